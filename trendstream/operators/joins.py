@@ -1,0 +1,23 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join whose hot keys in ``rows`` adaptive execution can spread over many tasks.
+
+    Spark splits an oversized join partition only if both sides come straight from a shuffle and
+    no later step relies on the join's partitioning. That fails when ``lookup`` was aggregated on
+    the same key, or the result will be. Joining on the key's hash as well matches the same rows
+    but gives the join a partitioning of its own. A small ``lookup`` is still broadcast.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")

@@ -1,0 +1,4 @@
+SELECT report_time, rank, term, count
+FROM snapshots
+WHERE origin = 'posts' AND report = 'hashtags' AND report_time <= (
+    SELECT max(posted_at) - INTERVAL 10 MINUTE FROM deliveries WHERE first_tag IS NOT NULL)

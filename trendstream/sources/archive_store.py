@@ -1,0 +1,86 @@
+"""Stored text archives.
+
+A file per archive would mean hundreds of millions of tiny files, and a few enormous ones. The
+store packs all archives into evenly sized UTF-8 text files instead, sorted by archive and
+ascending id, with the archive's URL-encoded name and a tab before each line. ``read_archive_files``
+and ``ArchiveStore.export`` convert from and to one file or folder per archive.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trendstream.operators.archives import ENTRY_KEY, merge_entries, saved_entries, split_lines
+from trendstream.sources.commit_table import CommitTable
+from trendstream.sources.quarantine import Quarantine
+from trendstream.sources.text_files import read_lines, write_text
+
+# Stands before a line that had to be URL-encoded, because a name in it holds a line feed.
+_ENCODED = "%"
+
+
+def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(archive, line_id, line)`` from files named after their archives, or from an export."""
+    exported = F.regexp_extract("file_name", "^archive=([^/]+)/", 1)
+    unescaped = F.url_decode(F.replace(exported, F.lit("+"), F.lit("%2B")))
+    archive = F.when(exported != "", unescaped).otherwise(F.col("file_name"))
+    return read_lines(spark, folder).select(archive.alias("archive"), "line_id", "line")
+
+
+def load_entries(
+    lines: DataFrame, quarantine: Quarantine, archive: Sequence[str] = ("archive",)
+) -> DataFrame:
+    """The entries in saved archive lines. Invalid lines are quarantined."""
+    split = split_lines(lines)
+    invalid = split.where(F.col("item_id").isNull()).withColumn("path", F.concat_ws("/", *archive))
+    quarantine.hold_lines(invalid, "path", "invalid_archive_line")
+    return saved_entries(split, archive)
+
+
+class ArchiveStore(CommitTable):
+    """All archives of one kind. An archive exists only as its lines, so none is ever empty."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, "packed string", file_format="text", options={"lineSep": "\n"})
+
+    def lines(self) -> DataFrame:
+        """``(archive, item_id, line)`` for every saved line."""
+        name = F.substring_index("packed", "\t", 1)
+        stored = F.substr("packed", F.length(name) + 2)
+        decoded = F.url_decode(F.substr(stored, F.lit(2)))
+        line = F.when(stored.startswith(_ENCODED), decoded).otherwise(stored)
+        unpacked = self.read().select(F.url_decode(name).alias("archive"), line.alias("line"))
+        item_id = F.substring_index("line", " ", 1).cast("bigint")
+        return unpacked.select("archive", item_id.alias("item_id"), "line")
+
+    def entries(self) -> DataFrame:
+        """``(archive, item_id, rest)`` for every saved line."""
+        rest = F.substr("line", F.instr("line", " ") + 1)
+        return self.lines().select(*ENTRY_KEY, rest.alias("rest"))
+
+    def upsert(self, incoming: DataFrame, imported: DataFrame | None = None) -> None:
+        """Save ``incoming`` entries over the stored ones, and ``imported`` older ones under them."""
+        older = [] if imported is None else [imported]
+
+        def merged(_: DataFrame) -> DataFrame:
+            entries = merge_entries(*older, self.entries(), incoming)
+            return entries.orderBy(*ENTRY_KEY).select(_packed().alias("packed"))
+
+        self.rewrite(merged)
+
+    def export(self, path: str, archives: Sequence[str] | None = None) -> None:
+        """Write some or all archives as plain lines, each in its folder ``archive=<name>``."""
+        lines = self.lines()
+        if archives is not None:
+            lines = lines.where(F.col("archive").isin(*archives))
+        write_text(lines, "line", path, order=["item_id"], folders=["archive"])
+
+
+def _packed() -> Column:
+    line = F.concat_ws(" ", F.col("item_id").cast("string"), "rest")
+    encoded = F.concat(F.lit(_ENCODED), F.url_encode(line))
+    stored = F.when(F.col("rest").contains("\n"), encoded).otherwise(line)
+    return F.concat_ws("\t", F.url_encode("archive"), stored)

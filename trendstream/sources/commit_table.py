@@ -1,0 +1,263 @@
+"""A stored table that a stopped or repeated job cannot leave half written.
+
+Spark writes each change to a hidden folder, which one rename then publishes:
+
+    <table>/commit=<number>_<replaces>_<label>/<partition folders>/part-*
+
+Published files are never touched again. A change that replaces rows only retires their folders,
+so running readers are safe, and the library deletes no stored data: ``retired`` lists what a
+retention job may remove. One job at a time may append to a table; a rewrite may run beside it.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import re
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from trendstream.sources.filesystem import FileSystem
+from trendstream.sources.tables import no_rows
+
+# The values of the partition columns, as folder names spell them.
+Partition = tuple[str, ...]
+
+
+class Commit(NamedTuple):
+    """One published change. In its partitions it replaces all commits up to ``replaces``."""
+
+    number: int
+    replaces: int
+    label: str
+
+    @property
+    def name(self) -> str:
+        return f"commit={self.number:08d}_{self.replaces:08d}_{self.label}"
+
+    @classmethod
+    def named(cls, name: str) -> Commit:
+        number, replaces, label = name.removeprefix("commit=").split("_", 2)
+        return cls(int(number), int(replaces), label)
+
+
+class Folder(NamedTuple):
+    """The files that one commit wrote for one partition."""
+
+    commit: Commit
+    partition: Partition
+    path: str
+
+
+class CommitTable:
+    """The table at ``path``. It is empty until its first commit creates it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._empty = no_rows(spark, schema)
+        self._partition_by = tuple(partition_by)
+        self._format = file_format
+        self._options = dict(options or {})
+        self._files = FileSystem(spark, path)
+        self._listed: dict[Commit, list[Folder]] = {}
+
+    def commits(self) -> list[Commit]:
+        """The published commits, oldest first."""
+        return sorted(map(Commit.named, self._files.glob(self.path, "commit=*")))
+
+    def has(self, label: str) -> bool:
+        """Whether a change was published under ``label``."""
+        return any(commit.label == label for commit in self.commits())
+
+    def folders(self, partitions: Collection[Partition] | None = None) -> list[Folder]:
+        """The folders that hold the rows of ``partitions``, or of the whole table."""
+        commits = self.commits()
+        newest_append = {commit.label: commit for commit in commits if not commit.replaces}
+        standing = [
+            folder
+            for commit in commits
+            if commit.replaces or newest_append[commit.label] == commit
+            for folder in self._folders_of(commit)
+            if partitions is None or folder.partition in partitions
+        ]
+        replaced = {f.partition: f.commit.replaces for f in standing if f.commit.replaces}
+        return [f for f in standing if f.commit.number > replaced.get(f.partition, 0)]
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that ``rows`` belong in."""
+        values = rows.select(*[F.col(name).cast("string") for name in self._partition_by])
+        return set(map(tuple, values.distinct().collect()))
+
+    def file_sizes(self, folder: Folder) -> list[int]:
+        """The size in bytes of each data file in one of the table's folders."""
+        return [entry.size for entry in self._files.entries(folder.path)]
+
+    def retired(self) -> list[str]:
+        """The paths that no new reader will open, oldest first."""
+        live = set(self.folders())
+        paths = []
+        for commit in self.commits():
+            folders = self._folders_of(commit)
+            if folders and live.isdisjoint(folders):
+                paths.append(f"{self.path}/{commit.name}")
+            else:
+                paths += [folder.path for folder in folders if folder not in live]
+        return paths
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of ``partitions``, or of the whole table, as of this call."""
+        return self.read_folders(self.folders(partitions))
+
+    def read_label(self, label: str) -> DataFrame:
+        """The rows last appended under ``label``, even if a rewrite has absorbed them since."""
+        newest = [commit for commit in self.commits() if commit.label == label][-1:]
+        return self.read_folders([folder for c in newest for folder in self._folders_of(c)])
+
+    def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
+        """The rows in some of the table's ``folders``."""
+        return self._load(self.path, [folder.path for folder in folders])
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add ``rows``, in place of any that were appended under the same label before.
+
+        No rows under a new label leave no trace.
+        """
+        with self._files.staging(self.path) as staging:
+            staged = f"{staging}/rows"
+            if self._write(rows, staged) or self.has(label):
+                self._publish(staged, label, replaces=0)
+
+    def append_once(self, rows: DataFrame, label: str) -> None:
+        """Add ``rows`` unless ``label`` is published already, as when a batch is replayed."""
+        if not self.has(label):
+            self.append(rows, label)
+
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        partitions: Collection[Partition] | None = None,
+        keep_count: bool = False,
+    ) -> None:
+        """Replace the rows of ``partitions``, or of the whole table, by ``change(rows)``.
+
+        With ``keep_count`` the new files are read back, and published only if they hold as many
+        rows as the old ones.
+        """
+        old = self.folders(partitions)
+        stored = self.read_folders(old)
+        with self._files.staging(self.path) as staging:
+            staged = f"{staging}/rows"
+            if not self._write(change(stored), staged) and not old:
+                return
+            written = set(self._partitions_in(staged))
+            if partitions is not None and not written <= set(partitions):
+                raise ValueError(f"rows fell outside the partitions rewritten in {self.path}")
+            if keep_count and self._load(staged, [staged]).count() != stored.count():
+                raise RuntimeError(f"rewriting {self.path} changed its number of rows")
+            for emptied in {folder.partition for folder in old} - written:
+                self._files.make_folder(self._partition_path(staged, emptied))
+            replaces = max((folder.commit.number for folder in old), default=0)
+            self._publish(staged, None, replaces)
+
+    def _write(self, rows: DataFrame, path: str) -> int:
+        written = Observation()
+        counted = rows.select(self._empty.columns).observe(written, F.count("*").alias("rows"))
+        counted.write.save(path, self._format, partitionBy=self._partition_by, **self._options)
+        return written.get["rows"]
+
+    def _publish(self, staged: str, label: str | None, replaces: int) -> None:
+        if label is not None and not re.fullmatch(r"[A-Za-z0-9._-]+", label):
+            raise ValueError(f"a label may hold letters, digits, '.', '_' and '-': {label!r}")
+        number = max((commit.number for commit in self.commits()), default=0) + 1
+        commit = Commit(number, replaces, label or f"rewrite-{number}")
+        self._files.rename(staged, f"{self.path}/{commit.name}")
+
+    def _load(self, base: str, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self._empty
+        rows = self.spark.read.load(
+            paths, self._format, self._empty.schema, basePath=base, **self._options
+        )
+        return rows.select(self._empty.columns)
+
+    def _folders_of(self, commit: Commit) -> list[Folder]:
+        if commit not in self._listed:
+            root = f"{self.path}/{commit.name}"
+            self._listed[commit] = [
+                Folder(commit, partition, self._partition_path(root, partition))
+                for partition in self._partitions_in(root)
+            ]
+        return self._listed[commit]
+
+    def _partitions_in(self, root: str) -> list[Partition]:
+        if not self._partition_by:
+            return [()]
+        found = self._files.glob(root, "/".join(f"{name}=*" for name in self._partition_by))
+        return [tuple(part.partition("=")[2] for part in path.split("/")) for path in found]
+
+    def _partition_path(self, root: str, partition: Partition) -> str:
+        names = (f"{name}={value}" for name, value in zip(self._partition_by, partition))
+        return "/".join([root, *names])
+
+
+class SummaryTable(CommitTable):
+    """A table of partial results, such as counts, that ``merge`` folds into one row per key.
+
+    ``merge`` must not care how its input was split or ordered. A change then only appends its own
+    partial results, however large the table is and however late its rows are. A partition is
+    folded for good once it consists of ``max_parts`` of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+        max_parts: int = 20,
+    ) -> None:
+        super().__init__(spark, path, schema, partition_by)
+        self.merge = merge
+        self.max_parts = max_parts
+
+    def add(self, partial: DataFrame, label: str) -> None:
+        """Merge ``partial`` results into the table, at most once per ``label``."""
+        parts = Counter(folder.partition for folder in self.folders())
+        if crowded := {partition for partition, n in parts.items() if n >= self.max_parts}:
+            self.rewrite(self.merge, crowded)
+        self.append_once(partial, label)
+
+    def current(self) -> DataFrame:
+        """The table with one row per key."""
+        return self.merge(self.read())
+
+
+def save_result(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as the table at ``path``, in place of an earlier run's, and read them back."""
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    table = CommitTable(rows.sparkSession, path, schema)
+    table.append(rows, "result")
+    return table.read()
+
+
+def write_once(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` at ``path`` unless an earlier run did, and return what is stored there."""
+    files = FileSystem(rows.sparkSession, path)
+    if not files.exists(path):
+        with files.staging(posixpath.dirname(path)) as staging:
+            rows.write.parquet(staging)
+            files.rename(staging, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

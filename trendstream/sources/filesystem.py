@@ -1,0 +1,98 @@
+"""File metadata through Hadoop, so that paths work on any storage that Spark can read."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or folder inside a folder."""
+
+    name: str
+    is_folder: bool
+    size: int
+    modified_ms: int
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+class FileSystem:
+    """The file system that holds ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and authority, as Spark reports it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
+    def entries(self, folder: str) -> list[Entry]:
+        """The visible children of ``folder``."""
+        found = (
+            Entry(s.getPath().getName(), s.isDirectory(), s.getLen(), s.getModificationTime())
+            for s in self._fs.listStatus(self._path(folder))
+        )
+        return [entry for entry in found if not is_hidden(entry.name)]
+
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths that match ``pattern`` under ``folder``, relative to it."""
+        statuses = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
+        if not statuses:
+            return []
+        # Joined inside the JVM, since fetching paths one by one takes a call for each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        joined = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+        levels = pattern.count("/") + 1
+        return ["/".join(path.split("/")[-levels:]) for path in joined.split("\0")]
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def rename(self, source: str, target: str) -> None:
+        """Give ``source`` a name that is not taken yet."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def set_modified(self, path: str, modified_ms: int) -> None:
+        self._fs.setTimes(self._path(path), modified_ms, -1)
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file. An existing one is never replaced."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    @contextmanager
+    def staging(self, parent: str) -> Iterator[str]:
+        """A fresh hidden path under ``parent``. What is still there afterwards is removed."""
+        path = f"{parent}/_staging-{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)

@@ -1,0 +1,40 @@
+"""Where input that a job cannot use is kept, unchanged, for inspection and repair."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trendstream.sources.commit_table import CommitTable
+
+MALFORMED_JSON = "malformed_json"
+
+
+class Quarantine(CommitTable):
+    """Rows of ``(origin, reason, raw)``: where the input stood, what is wrong, and its bytes."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, "origin string, reason string, raw binary")
+
+    def hold_lines(
+        self, lines: DataFrame, source: str, reason: str | Column, label: str = "lines"
+    ) -> None:
+        """Keep rejected text lines, located by the column ``source`` and their ``line_id``."""
+        self._hold(lines, [source, "line_id"], reason, "line", label)
+
+    def hold_records(self, records: DataFrame, label: str = "records") -> None:
+        """Keep topic records whose value is not a message."""
+        origin = ["topic", "partition_id", "offset_no"]
+        self._hold(records, origin, MALFORMED_JSON, "record_value", label)
+
+    def _hold(
+        self, rows: DataFrame, origin: Sequence[str], reason: str | Column, raw: str, label: str
+    ) -> None:
+        held = rows.select(
+            F.concat_ws("/", *[F.col(name).cast("string") for name in origin]).alias("origin"),
+            F.lit(reason).alias("reason"),
+            F.col(raw).cast("binary").alias("raw"),
+        )
+        self.append(held, label)

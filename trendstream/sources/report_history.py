@@ -1,0 +1,48 @@
+"""The stored history of ranked reports: one version of each snapshot."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trendstream.functions.times import utc_date
+from trendstream.operators.trends import SNAPSHOT, changed_snapshots
+from trendstream.reports import Report
+from trendstream.scratch import materialize
+from trendstream.sources.commit_table import CommitTable
+
+SCHEMA = "report string, report_date date, report_time timestamp, rank int, term string, count bigint"
+
+
+class ReportHistory(CommitTable):
+    """Snapshots of ``(report, report_time, rank, term, count)``, by report and UTC date."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, SCHEMA, partition_by=["report", "report_date"])
+
+    def write(self, snapshots: DataFrame) -> None:
+        """Add ``snapshots``. Each replaces, as a whole, a stored one of its report and time."""
+        dated = snapshots.withColumn("report_date", utc_date("report_time"))
+        partitions = None
+        if self.commits():
+            dated = materialize(dated)
+            partitions = self.partitions_of(dated)
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            kept = stored.join(dated, list(SNAPSHOT), "left_anti")
+            return kept.unionByName(dated).repartition("report", "report_date")
+
+        self.rewrite(replaced, partitions)
+
+    def write_missing(self, snapshots: DataFrame) -> None:
+        """Add those of the ``snapshots`` whose report and time are not in the history yet."""
+        self.write(snapshots.join(self.snapshots(), list(SNAPSHOT), "left_anti"))
+
+    def correct(self, snapshots: DataFrame) -> None:
+        """Write only the ``snapshots`` that differ from the stored ones; the rest stay untouched."""
+        self.write(changed_snapshots(materialize(snapshots), self.snapshots()))
+
+    def snapshots(self, report: Report | None = None) -> DataFrame:
+        """The stored snapshots of one report, or of all."""
+        rows = self.read().drop("report_date")
+        return rows if report is None else rows.where(F.col("report") == report.name)

@@ -1,0 +1,57 @@
+"""Report logs: text files with one ranked snapshot per line, as chart scripts read them."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trendstream.functions.snapshot_lines import format_snapshot_line, parse_snapshot_line
+from trendstream.functions.text import is_blank, trimmed
+from trendstream.reports import Report
+from trendstream.scratch import materialize
+from trendstream.sources.commit_table import CommitTable
+from trendstream.sources.quarantine import Quarantine
+
+
+def log_entries(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """One row per ranked entry in ``(file_name, line_id, line)``; malformed lines are quarantined.
+
+    An entry's ``rank`` is its place in the line, whatever the counts say.
+    """
+    is_malformed = F.col("entries").isNull()
+    parsed = materialize(
+        lines.where(~is_blank("line"))
+        .select("line_id", "file_name", "line", parse_snapshot_line(trimmed("line")).alias("entries"))
+        .withColumn("line", F.when(is_malformed, F.col("line")))
+    )
+    quarantine.hold_lines(parsed.where(is_malformed), "file_name", "malformed_snapshot")
+    ranked = parsed.select("line_id", "file_name", F.posexplode("entries").alias("index", "entry"))
+    return ranked.select("line_id", (F.col("index") + 1).alias("rank"), "file_name", "entry.*")
+
+
+class ReportLog(CommitTable):
+    """One report's log. Its files, in name order, hold the lines as they were appended."""
+
+    def __init__(self, spark: SparkSession, path: str, report: Report) -> None:
+        super().__init__(spark, path, "line string", file_format="text", options={"lineSep": "\n"})
+        self.report = report
+
+    def lines(self) -> DataFrame:
+        """Each logged ``line`` with its ``report_time``."""
+        report_time = F.get(parse_snapshot_line("line"), 0).report_time
+        return self.read().select(report_time.alias("report_time"), "line")
+
+    def extend(self, snapshots: DataFrame) -> None:
+        """Append a line, in time order, for each of the report's snapshots that has none yet."""
+        own = snapshots.where(F.col("report") == self.report.name)
+        ranked = F.sort_array(F.collect_list(F.struct("rank", "term", "count")))
+        lines = (
+            own.join(self.lines(), "report_time", "left_anti")
+            .groupBy("report_time")
+            .agg(ranked.alias("entries"))
+            .orderBy("report_time")
+            .select(format_snapshot_line(self.report.name, "report_time", "entries").alias("line"))
+        )
+        self.append(lines, uuid.uuid4().hex)

@@ -1,0 +1,50 @@
+"""Reports from Spark's watermarked windows: each is published once, when its look-back closes.
+
+This is the cheapest way to keep reports, since it stores nothing but the open windows. The price
+is that rows later than the allowed lateness may be dropped; ``streaming.trends`` counts them all.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from trendstream.functions import times
+from trendstream.operators.trends import rank_terms
+from trendstream.reports import Report
+from trendstream.sources.report_history import ReportHistory
+from trendstream.streaming.batches import for_each_batch
+
+
+def closed_window_counts(occurrences: DataFrame, report: Report, lateness: timedelta) -> DataFrame:
+    """A stream of ``(report, report_time, term, count)``, each look-back whole and exactly once."""
+    pane, lookback = times.interval(report.pane), times.interval(report.lookback)
+    watermarked = occurrences.withWatermark("term_time", times.interval(lateness))
+    counts = watermarked.groupBy(F.window("term_time", pane), "term").count()
+    if report.lookback != report.pane:
+        sliding = counts.groupBy(F.window("window", lookback, pane), "term")
+        counts = sliding.agg(F.sum("count").alias("count"))
+    closed = counts.select(
+        F.lit(report.name).alias("report"), F.col("window.end").alias("report_time"), "term", "count"
+    )
+    return closed.where(times.floor_time("report_time", report.every) == F.col("report_time"))
+
+
+def publish_closed_reports(
+    occurrences: DataFrame,
+    report: Report,
+    lateness: timedelta,
+    history: ReportHistory,
+    progress: str,
+    interval: timedelta | None = None,
+) -> StreamingQuery:
+    """Rank each look-back as it closes, and write its snapshot to the history."""
+
+    def handle(counts: DataFrame, _: str) -> None:
+        history.write(rank_terms(counts, [report]))
+
+    closed = closed_window_counts(occurrences, report, lateness)
+    return for_each_batch(closed, handle, progress, interval)
