@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import configured
 from trendstream.session import build_session
 
 # PySpark turns timestamps into naive datetimes of the process's zone.
@@ -36,10 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def many_slices(spark):
     """Keep small shuffles from being merged into one partition, so that groups get split."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,18 +1,22 @@
-"""Reading sample tables without Spark, and comparing results."""
+"""Building small inputs, reading sample tables without Spark, and comparing results."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trendstream.plans.sql import equivalent_sql, with_shared_views
 from trendstream.schemas import TABLES
+from trendstream.sources.filesystem import FileSystem
 
 T0 = datetime(2024, 3, 9)
 
@@ -40,6 +44,59 @@ def post(post_id: int, time: datetime = T0, tags: list | None = None, **columns)
     return base | {"entities": entities} | columns
 
 
+def occurrence_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Hashtag occurrences from ``(time, term)`` pairs."""
+    schema = "report string, term_time timestamp, term string"
+    return spark.createDataFrame([("hashtags", *row) for row in rows], schema)
+
+
+def evaluate(spark: SparkSession, values: list, expression: Column, kind: str = "string") -> list:
+    """``expression`` of the column ``value``, for each of the ``values`` in order."""
+    rows = spark.createDataFrame([[value] for value in values], f"value {kind}")
+    return [row[0] for row in rows.select(expression).collect()]
+
+
+def read_text(folder: Path) -> str:
+    """The content of all part files under ``folder``, in name order."""
+    return b"".join(path.read_bytes() for path in sorted(folder.rglob("part-*"))).decode()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings that the test session leaves at their defaults, for a while."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(after: bool = False) -> Iterator[None]:
+    """Raise ``Stopped`` just before, or just ``after``, any table's next change is published."""
+    rename = FileSystem.rename
+
+    def interrupted(files: FileSystem, source: str, target: str) -> None:
+        is_commit = "/commit=" in target
+        if after or not is_commit:
+            rename(files, source, target)
+        if is_commit:
+            raise Stopped
+
+    with patch.object(FileSystem, "rename", interrupted):
+        yield
+
+
 def table_rows(data_dir: str, table: str) -> list[dict]:
     """An input table as dicts, with naive UTC times."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
@@ -54,6 +111,11 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
     return _run(data_dir, with_shared_views(statement))[1]
 
 
+def expected_rows(query: Callable, data_dir: str) -> list[tuple]:
+    """The rows of the SQL statement beside a query."""
+    return _run(data_dir, equivalent_sql(query))[1]
+
+
 def assert_matches_sql(query: Callable, spark: SparkSession, data_dir: str) -> None:
     """The query returns the columns and rows of the SQL statement beside it."""
     columns, expected = _run(data_dir, equivalent_sql(query))

@@ -1,0 +1,330 @@
+"""The command line: one subcommand per job. Paths may be on any file system that Spark reads."""
+
+from __future__ import annotations
+
+import re
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date, datetime, timedelta, timezone
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from trendstream.functions.times import DAY, HOUR, MINUTE, SECOND
+from trendstream.operators import archives
+from trendstream.operators.follows import DIRECTIONS
+from trendstream.operators.offsets import EARLIEST, LATEST
+from trendstream.operators.redirects import redirect_paths
+from trendstream.operators.trends import term_series
+from trendstream.operators.word_lists import STOP_LISTS, Vocabulary, word_table
+from trendstream.plans.catalogue import all_queries
+from trendstream.plans.graphs.queries import export_follow_lists
+from trendstream.plans.trends import queries as trend_queries
+from trendstream.reports import STANDARD_REPORTS
+from trendstream.schemas import WORD_LISTS
+from trendstream.session import build_session
+from trendstream.sources import avro, datasets
+from trendstream.sources.archive_store import ArchiveStore, load_entries, read_archive_files
+from trendstream.sources.commit_table import save_result
+from trendstream.sources.quarantine import Quarantine
+from trendstream.sources.report_logs import ReportLog, log_entries
+from trendstream.sources.tables import read_table
+from trendstream.sources.term_tables import arrival_dates
+from trendstream.sources.text_files import read_feed_files, read_lines
+from trendstream.sources.topics import COMPRESSIONS, POST_TOPIC, Topic, open_topic
+from trendstream.sources.word_lists import bundled_stop_lists, read_word_list_files
+from trendstream.streaming.feed import publish_feed
+from trendstream.streaming.trends import TrendStore, analyse_topic, feed_to_charts
+
+Job = Callable[[SparkSession, Namespace], None]
+Option = tuple[str, dict]
+
+_COMMANDS: dict[str, tuple[Job, Sequence[Option]]] = {}
+_REPORTS = {report.name: report for report in STANDARD_REPORTS}
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the command-line ``arguments`` name."""
+    parser = ArgumentParser(prog="trendstream", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (job, options) in _COMMANDS.items():
+        subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        for flag, settings in options:
+            subparser.add_argument(flag, **settings)
+    args = parser.parse_args(arguments)
+    job, _ = _COMMANDS[args.command]
+    job(spark or build_session(f"trendstream {args.command}"), args)
+
+
+def _command(name: str, *options: Option) -> Callable[[Job], Job]:
+    def register(job: Job) -> Job:
+        _COMMANDS[name] = (job, options)
+        return job
+
+    return register
+
+
+def _option(flag: str, description: str, **settings) -> Option:
+    return flag, {"help": description, **settings}
+
+
+def _duration(text: str) -> timedelta:
+    if not (parts := re.fullmatch(r"([0-9]+)([smhd])", text)):
+        raise ArgumentTypeError(f"expected a duration like 30s, 10m, 12h or 1d, got {text!r}")
+    return int(parts[1]) * {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}[parts[2]]
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+_DATA = _option("--data", "folder of the input tables", required=True)
+_OUT = _option("--out", "folder to write to", required=True)
+_FEED = _option("--feed", "folder that receives files of JSON lines", required=True)
+_STORE = _option("--store", "folder of the term tables and report history", required=True)
+_PROGRESS = _option("--progress", "folder in which the job keeps its place", required=True)
+_INTERVAL = _option("--interval", "keep running, with a batch this often (30s)", type=_duration)
+_WATCH = _option("--watch", "watch words, in place of the list 'watch'", nargs="+")
+_TOPIC = (
+    _option("--topics", "kafka://host:port, or a folder of record logs", required=True),
+    _option("--topic", "name of the topic", default=POST_TOPIC),
+    _option("--compression", "of published records", choices=COMPRESSIONS, default="snappy"),
+)
+_VOCABULARY = (
+    _option("--word-lists", "a .parquet table or a folder of .txt lists (default: bundled lists)"),
+    _option("--stop-lists", "names of the stop lists to apply", nargs="+", default=STOP_LISTS),
+    _WATCH,
+)
+
+
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
+    return open_topic(spark, args.topics, args.topic, args.compression)
+
+
+def _vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:
+    if args.word_lists is None:
+        lists = bundled_stop_lists(spark)
+    elif args.word_lists.endswith(".parquet"):
+        lists = spark.read.schema(WORD_LISTS).parquet(args.word_lists)
+    else:
+        lists = read_word_list_files(spark, args.word_lists)
+    listed = Vocabulary.from_lists(lists, args.stop_lists)
+    return listed._replace(watch_words=word_table(spark, args.watch)) if args.watch else listed
+
+
+@_command("publish-feed", _FEED, *_TOPIC, _STORE, _PROGRESS, _INTERVAL)
+def _publish_feed(spark: SparkSession, args: Namespace) -> None:
+    """Copy a captured feed into the post topic."""
+    lines = read_feed_files(spark, args.feed, streaming=True)
+    quarantine = TrendStore(spark, args.store).quarantine
+    query = publish_feed(lines, _topic(spark, args), quarantine, args.progress, args.interval)
+    query.awaitTermination()
+
+
+@_command(
+    "analyse",
+    *_TOPIC,
+    *_VOCABULARY,
+    _STORE,
+    _PROGRESS,
+    _INTERVAL,
+    _option("--terms-only", "keep the term tables but no reports", action="store_true"),
+    _option("--from-latest", "on the first run, skip the present records", action="store_true"),
+    _option("--wall-clock", "time terms by their batch, not their record", action="store_true"),
+)
+def _analyse(spark: SparkSession, args: Namespace) -> None:
+    """Turn the post topic into term tables and the history of the four reports."""
+    analyse_topic(
+        _topic(spark, args).stream(args.progress, LATEST if args.from_latest else EARLIEST),
+        _vocabulary(spark, args),
+        TrendStore(spark, args.store),
+        args.progress,
+        args.interval,
+        reports=() if args.terms_only else STANDARD_REPORTS,
+        wall_clock=args.wall_clock,
+    ).awaitTermination()
+
+
+@_command("run", _FEED, *_TOPIC, *_VOCABULARY, _STORE, _PROGRESS)
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Take new feed files through all stages: topic, term tables, history and chart series."""
+    lines = read_feed_files(spark, args.feed, streaming=True)
+    store = TrendStore(spark, args.store)
+    feed_to_charts(lines, _topic(spark, args), _vocabulary(spark, args), store, args.progress)
+
+
+@_command(
+    "report",
+    _option("name", "which terms to rank", choices=_REPORTS),
+    _DATA,
+    _STORE,
+    _option("--lookback", "time that a snapshot covers (1h)", type=_duration),
+    _option("--every", "time between snapshots (10m)", type=_duration),
+    _option("--size", "number of terms in a snapshot", type=int),
+    _WATCH,
+)
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Compute one report's whole history from the stored posts."""
+    chosen = {name: getattr(args, name) for name in ("lookback", "every", "size")}
+    report = replace(_REPORTS[args.name], **{k: v for k, v in chosen.items() if v is not None})
+    watch_words = word_table(spark, args.watch) if args.watch else None
+    query = {
+        "hashtags": trend_queries.trending_hashtags,
+        "words": trend_queries.trending_words,
+        "participants": trend_queries.top_participants,
+        "keywords": partial(trend_queries.keyword_counts, watch_words=watch_words),
+    }[args.name]
+    query(spark, args.data, out_dir=args.store, report=report)
+
+
+@_command(
+    "backfill",
+    _DATA,
+    *_VOCABULARY,
+    _STORE,
+    _option("--days", "UTC dates of arrival (default: all)", nargs="+", type=date.fromisoformat),
+)
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load stored posts into the term tables; a repeated day replaces itself."""
+    posts = read_table(spark, args.data, "posts")
+    days = args.days or arrival_dates(posts)
+    TrendStore(spark, args.store).terms.backfill(posts, _vocabulary(spark, args), days)
+
+
+@_command("as-of", _STORE, _option("--time", "ISO time, UTC by default", type=_moment, required=True))
+def _as_of(spark: SparkSession, args: Namespace) -> None:
+    """Answer the four reports for one moment from the term tables, and add them to the history."""
+    store = TrendStore(spark, args.store)
+    store.history.write(store.terms.snapshots_as_of(args.time))
+    snapshots = store.history.snapshots()
+    _show(snapshots.where(snapshots.report_time == args.time).orderBy("report", "rank"))
+
+
+@_command("compact", _STORE)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the term tables' closed dates."""
+    TrendStore(spark, args.store).terms.compact()
+
+
+@_command("retired", _STORE)
+def _retired(spark: SparkSession, args: Namespace) -> None:
+    """List the store's folders that are no longer read, for a retention job to remove."""
+    for path in TrendStore(spark, args.store).retired():
+        print(path)
+
+
+@_command("write-logs", _STORE, _OUT)
+def _write_logs(spark: SparkSession, args: Namespace) -> None:
+    """Append the history's new snapshots to one text log per report."""
+    snapshots = TrendStore(spark, args.store).history.snapshots()
+    for report in STANDARD_REPORTS:
+        ReportLog(spark, f"{args.out}/{report.name}", report).extend(snapshots)
+
+
+@_command("read-logs", _option("--logs", "folder of report logs", required=True), _OUT)
+def _read_logs(spark: SparkSession, args: Namespace) -> None:
+    """Load report logs into a history table and a table of chart series."""
+    entries = log_entries(read_lines(spark, args.logs), Quarantine(spark, f"{args.out}/quarantine"))
+    save_result(term_series(save_result(entries, f"{args.out}/history")), f"{args.out}/series")
+
+
+@_command(
+    "archive",
+    _option("kind", "what to archive", choices=["timelines", "mentions", "messages"]),
+    _DATA,
+    _option("--archives", "folder of the stored archives", required=True),
+    _option("--import-from", "folder with one older text file per archive"),
+    _option("--export-to", "new folder that gets one subfolder of plain lines per archive"),
+    _option("--zone", "time zone of the dates", default="UTC"),
+    _option("--iso", "write ISO 8601 dates", action="store_true"),
+    _option("--expand-links", "follow redirects: on these hosts, or on all", nargs="*"),
+)
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Merge posts or private messages into text archives."""
+    table = partial(read_table, spark, args.data)
+    style = archives.LineStyle(args.zone, args.iso)
+    if args.expand_links is not None:
+        paths = redirect_paths(table("redirects"), args.expand_links or None)
+        style = replace(style, link_paths=paths)
+    if args.kind == "messages":
+        incoming = archives.message_entries(table("direct_messages"), style)
+    else:
+        entries = archives.timeline_entries if args.kind == "timelines" else archives.mention_entries
+        incoming = entries(table("posts"), table("accounts"), style)
+
+    imported = None
+    if args.import_from:
+        quarantine = Quarantine(spark, f"{args.archives}/{args.kind}_quarantine")
+        imported = load_entries(read_archive_files(spark, args.import_from), quarantine)
+    store = ArchiveStore(spark, f"{args.archives}/{args.kind}")
+    store.upsert(incoming, imported)
+    if args.export_to:
+        store.export(args.export_to)
+
+
+@_command(
+    "follow-lists",
+    _DATA,
+    _OUT,
+    _option("--accounts", "screen names (default: all)", nargs="+"),
+    _option("--directions", "lists to export", nargs="+", choices=DIRECTIONS, default=[*DIRECTIONS]),
+)
+def _follow_lists(spark: SparkSession, args: Namespace) -> None:
+    """Export the followers and followees of accounts."""
+    export_follow_lists(
+        spark, args.data, out_dir=args.out, owners=args.accounts, directions=args.directions
+    )
+
+
+@_command(
+    "to-avro",
+    _option("source", "folder of JSON lines"),
+    _option("target", "folder for the dataset"),
+    _option("--quarantine", "folder for malformed lines", required=True),
+    _option("--schema", "as Spark DDL: 'id bigint, text string' (default: inferred)"),
+    _option("--codec", "compression", choices=avro.CODECS, default="deflate"),
+    _option("--force", "overwrite an existing dataset", action="store_true"),
+)
+def _to_avro(spark: SparkSession, args: Namespace) -> None:
+    """Convert JSON lines to an Avro dataset."""
+    lines = read_lines(spark, datasets.resolve_latest(spark, args.source))
+    output = (args.target, Quarantine(spark, args.quarantine), args.codec, args.force)
+    if args.schema:
+        avro.json_lines_to_avro(lines, "file_name", StructType.fromDDL(args.schema), *output)
+    else:
+        avro.infer_and_convert(lines, "file_name", *output)
+
+
+@_command("to-jsonl", _option("source", "Avro file or folder"), _option("target", "new folder"))
+def _to_jsonl(spark: SparkSession, args: Namespace) -> None:
+    """Export an Avro dataset as JSON lines."""
+    avro.avro_to_json_lines(spark, datasets.resolve_latest(spark, args.source), args.target)
+
+
+@_command("inventory", _option("root", "folder"), _option("--depth", "deepest level", type=int))
+def _inventory(spark: SparkSession, args: Namespace) -> None:
+    """Total the data files beneath each folder of a tree."""
+    files = datasets.list_files(spark, datasets.resolve_latest(spark, args.root))
+    _show(datasets.folder_totals(files, args.depth).orderBy("folder"))
+
+
+@_command(
+    "query",
+    _option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="name"),
+    _DATA,
+    _option("--save", "new folder for the result, as Parquet (default: show its first rows)"),
+)
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of input tables."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.save:
+        datasets.write_dataset(result, args.save)
+    else:
+        _show(result)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(100, truncate=60)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from trendstream.functions.columns import ColumnOrName, as_column, let
 from trendstream.functions.text import replace_matches
@@ -16,6 +16,7 @@ LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+_SEAL = "_trendstream_seal"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,7 +39,7 @@ def parse_object(text: ColumnOrName, members: StructType) -> Column:
 
     def checked(envelope: Column) -> Column:
         intact = _is_intact(envelope, text) | is_object(text)
-        return F.when(intact, F.get(envelope["items"], 1).dropFields("_seal"))
+        return F.when(intact, F.get(envelope["items"], 1).dropFields(_SEAL))
 
     return let(_parse_sealed(text, members), checked)
 
@@ -61,9 +62,9 @@ def ascii_json(json: ColumnOrName) -> Column:
 
 
 def _parse_sealed(text: Column, members: StructType) -> Column:
-    item = StructType([*members, StructField("_seal", LongType())])
+    item = StructType([*members, StructField(_SEAL, StringType())])
     envelope = StructType().add("items", ArrayType(item)).add("unparsed", StringType())
-    seal = F.concat(F.lit('{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), _digest(text), F.lit('"}'))
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     return F.from_json(sealed, envelope, _STRICT)
 
@@ -74,7 +75,11 @@ def _is_intact(envelope: Column, text: Column) -> Column:
         envelope["unparsed"].isNull()
         & (F.size(envelope["items"]) == 3)
         & middle.isNotNull()
-        & (first["_seal"] == last["_seal"])
-        & (last["_seal"] == F.xxhash64(text))
+        & (first[_SEAL] == last[_SEAL])
+        & (last[_SEAL] == _digest(text))
     )
     return F.coalesce(intact, F.lit(False))
+
+
+def _digest(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))

@@ -19,5 +19,7 @@ def join_skewed(
     but gives the join a partitioning of its own. A small ``lookup`` is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    common_types = rows.select(keys).union(lookup.select(keys)).dtypes
+    key_hash = F.xxhash64(*[F.col(name).cast(kind) for name, kind in common_types])
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")

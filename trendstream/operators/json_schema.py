@@ -10,12 +10,7 @@ from pyspark.sql import types as T
 
 from trendstream.scratch import materialize, materialize_counting
 
-_SCALAR_TYPES = {
-    "boolean": T.BooleanType(),
-    "long": T.LongType(),
-    "double": T.DoubleType(),
-    "string": T.StringType(),
-}
+_SCALAR_TYPES = {"boolean": T.BooleanType(), "long": T.LongType(), "double": T.DoubleType()}
 
 
 def field_census(lines: DataFrame) -> DataFrame:
@@ -54,7 +49,10 @@ def describe_fields(census: DataFrame) -> DataFrame:
 
 
 def inferred_schema(census: DataFrame, max_fields: int = 100_000) -> T.StructType:
-    """The schema that holds every object: all fields nullable, and sorted by name."""
+    """The schema that holds every object: all fields nullable, and sorted by name.
+
+    Mixed fields, and records that never have a member, become strings that hold the JSON.
+    """
     fields = census.groupBy("steps").agg(_common_type()).limit(max_fields + 1).collect()
     if len(fields) > max_fields:
         raise ValueError(f"more than {max_fields} paths: the objects seem to use data as names")
@@ -66,10 +64,10 @@ def inferred_schema(census: DataFrame, max_fields: int = 100_000) -> T.StructTyp
         inside = children[path]
         if kind == "array":
             return T.ArrayType(built((*path, None), inside.get(None, "string")))
-        if kind == "record":
+        if kind == "record" and (inside or not path):
             members = sorted(inside.items())
             return T.StructType([T.StructField(n, built((*path, n), k)) for n, k in members])
-        return _SCALAR_TYPES[kind]
+        return _SCALAR_TYPES.get(kind, T.StringType())
 
     return built((), "record")
 

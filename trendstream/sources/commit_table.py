@@ -148,6 +148,7 @@ class CommitTable:
         self,
         change: Callable[[DataFrame], DataFrame],
         partitions: Collection[Partition] | None = None,
+        label: str | None = None,
         keep_count: bool = False,
     ) -> None:
         """Replace the rows of ``partitions``, or of the whole table, by ``change(rows)``.
@@ -169,7 +170,7 @@ class CommitTable:
             for emptied in {folder.partition for folder in old} - written:
                 self._files.make_folder(self._partition_path(staged, emptied))
             replaces = max((folder.commit.number for folder in old), default=0)
-            self._publish(staged, None, replaces)
+            self._publish(staged, label, replaces)
 
     def _write(self, rows: DataFrame, path: str) -> int:
         written = Observation()

@@ -13,28 +13,35 @@ MALFORMED_JSON = "malformed_json"
 
 
 class Quarantine(CommitTable):
-    """Rows of ``(origin, reason, raw)``: where the input stood, what is wrong, and its bytes."""
+    """Rows of ``(origin, reason, raw)``: where the input stood, what is wrong, and its bytes.
+
+    A streaming job passes its ``batch`` label, so that a replayed batch adds nothing. A job over
+    a whole input passes none, and replaces what its last run found.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, "origin string, reason string, raw binary")
 
     def hold_lines(
-        self, lines: DataFrame, source: str, reason: str | Column, label: str = "lines"
+        self, lines: DataFrame, source: str, reason: str | Column, batch: str | None = None
     ) -> None:
         """Keep rejected text lines, located by the column ``source`` and their ``line_id``."""
-        self._hold(lines, [source, "line_id"], reason, "line", label)
+        self._hold(lines, [source, "line_id"], F.lit(reason), "line", batch)
 
-    def hold_records(self, records: DataFrame, label: str = "records") -> None:
+    def hold_records(self, records: DataFrame, batch: str | None = None) -> None:
         """Keep topic records whose value is not a message."""
         origin = ["topic", "partition_id", "offset_no"]
-        self._hold(records, origin, MALFORMED_JSON, "record_value", label)
+        self._hold(records, origin, F.lit(MALFORMED_JSON), "record_value", batch)
 
     def _hold(
-        self, rows: DataFrame, origin: Sequence[str], reason: str | Column, raw: str, label: str
+        self, rows: DataFrame, origin: Sequence[str], reason: Column, raw: str, batch: str | None
     ) -> None:
         held = rows.select(
             F.concat_ws("/", *[F.col(name).cast("string") for name in origin]).alias("origin"),
-            F.lit(reason).alias("reason"),
+            reason.alias("reason"),
             F.col(raw).cast("binary").alias("raw"),
         )
-        self.append(held, label)
+        if batch is None:
+            self.append(held, "whole-input")
+        else:
+            self.append_once(held, batch)

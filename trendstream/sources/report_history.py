@@ -20,7 +20,7 @@ class ReportHistory(CommitTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, SCHEMA, partition_by=["report", "report_date"])
 
-    def write(self, snapshots: DataFrame) -> None:
+    def write(self, snapshots: DataFrame, label: str | None = None) -> None:
         """Add ``snapshots``. Each replaces, as a whole, a stored one of its report and time."""
         dated = snapshots.withColumn("report_date", utc_date("report_time"))
         partitions = None
@@ -32,7 +32,7 @@ class ReportHistory(CommitTable):
             kept = stored.join(dated, list(SNAPSHOT), "left_anti")
             return kept.unionByName(dated).repartition("report", "report_date")
 
-        self.rewrite(replaced, partitions)
+        self.rewrite(replaced, partitions, label)
 
     def write_missing(self, snapshots: DataFrame) -> None:
         """Add those of the ``snapshots`` whose report and time are not in the history yet."""

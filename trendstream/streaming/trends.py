@@ -53,12 +53,17 @@ class TrendStore:
         due = materialize(trends.with_report_times(touched, reports).drop("pane").distinct())
         marked = trends.with_report_times(self._panes_for(due, reports), reports)
         counts = trends.sum_panes(marked.join(due, list(trends.SNAPSHOT), "left_semi"))
-        self.history.write(trends.rank_terms(counts, reports))
+        self.history.write(trends.rank_terms(counts, reports), load_id)
 
     def refresh_series(self) -> None:
         """Rebuild the chart series from the stored history."""
         self.series.append(trends.term_series(self.history.snapshots()), "series")
 
+    def retired(self) -> list[str]:
+        """The folders of all the store's tables that no new reader will open."""
+        tables = (self.terms, self.panes, self.history, self.series, self.quarantine)
+        return [path for table in tables for path in table.retired()]
+
     def _panes_for(self, due: DataFrame, reports: Sequence[Report]) -> DataFrame:
         """The stored pane counts, narrowed to the dates and times that ``due`` snapshots cover."""
         lookbacks = {report.name: report.lookback for report in reports}
@@ -98,7 +103,7 @@ def analyse_topic(
                     "clock", "message.text", "message.entities", "message.user.screen_name"
                 )
                 store.terms.load(all_occurrences(posts, vocabulary, "clock"), label, batch_time)
-        if reports and store.terms.has(label):
+        if reports and store.terms.has(label) and not store.history.has(label):
             store.refresh_reports(label, reports)
 
     return for_each_batch(records.withColumn("clock", clock), handle, progress, interval)

@@ -44,6 +44,7 @@ def publish_closed_reports(
     """Rank each look-back as it closes, and write its snapshot to the history."""
 
     def handle(counts: DataFrame, _: str) -> None:
+        # A replayed batch is written again, not skipped: only reading it advances the state.
         history.write(rank_terms(counts, [report]))
 
     closed = closed_window_counts(occurrences, report, lateness)
