@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, post, sql_rows
@@ -148,9 +147,9 @@ def test_planted_themes_are_found_again_in_held_out_posts(spark):
     model = themes.learn_themes(posts.where("post_id < 750"), word_table(spark, ["the"]), themes=3)
 
     words = dict(themes.leading_words(model).collect())
-    held_out = themes.with_theme(posts.where("post_id >= 750"), model).orderBy("post_id").collect()
-    assert [row.theme for row in held_out[-2:]] == [None, None]
-    assert all(set(words[row.theme]) <= set(subjects[row.post_id % 3]) for row in held_out[:-2])
+    held_out = themes.post_themes(posts.where("post_id >= 750"), model).collect()
+    assert sorted(row.post_id for row in held_out) == list(range(750, 900))
+    assert all(set(words[row.theme]) <= set(subjects[row.post_id % 3]) for row in held_out)
 
 
 def test_discover_post_themes_query(spark, tiny_dir, tmp_path):
@@ -158,5 +157,5 @@ def test_discover_post_themes_query(spark, tiny_dir, tmp_path):
     usable = "SELECT count(text) FROM latest_deliveries WHERE posted_at IS NOT NULL"
     ((posts,),) = sql_rows(tiny_dir, usable)
     assert 0.9 * posts <= sum(row.posts for row in volume.collect()) <= posts
-    saved = themes.leading_words(PipelineModel.load(str(tmp_path / "theme_model")))
+    saved = themes.leading_words(spark.read.parquet(str(tmp_path / "theme_model")))
     assert volume.select(saved.columns).subtract(saved).isEmpty()

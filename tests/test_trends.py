@@ -66,16 +66,26 @@ def test_ties_are_cut_in_code_point_order(spark):
 @pytest.mark.parametrize(
     ("lookback", "every"), [(HOUR, 10 * MINUTE), (25 * MINUTE, 10 * MINUTE), (HOUR, DAY)]
 )
-def test_panes_give_what_counting_each_lookback_gives(spark, lookback, every):
+@pytest.mark.parametrize("prune_from", [0, 2**80], ids=["pruned", "unpruned"])
+def test_panes_give_what_counting_each_lookback_gives(spark, lookback, every, prune_from):
     chance = random.Random(2)
-    rows = [(at(60 * chance.randrange(3000)), chance.choice("aaabbcdef")) for _ in range(900)]
+    minutes = [round(chance.gauss(1400, 120)) for _ in range(6000)]
+    rows = [(at(minutes=minute), str(int(chance.paretovariate(0.5)))) for minute in minutes]
     expected = []
     for mark in (at(0) + every * step for step in range(3 * DAY // every)):
         counts = Counter(term for time, term in rows if mark - lookback <= time < mark)
         ranked = sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:3]
         expected += [("hashtags", mark, rank, *item) for rank, item in enumerate(ranked, start=1)]
     report = Report("hashtags", lookback, every, size=3)
-    assert_rows(trends.snapshots(occurrence_frame(spark, rows), [report]), expected)
+    assert_rows(trends.snapshots(occurrence_frame(spark, rows), [report], prune_from), expected)
+
+
+def test_a_steady_term_contends_although_it_leads_no_pane(spark):
+    report = Report("hashtags", HOUR, 10 * MINUTE, size=1)
+    counts = [(pane, term, n) for pane in range(6) for term, n in ((f"brief{pane}", 12), ("steady", 3))]
+    rows = [(at(600 * pane), term) for pane, term, n in [*counts, (0, "rare", 1)] for _ in range(n)]
+    panes = trends.pane_counts(occurrence_frame(spark, rows), [report])
+    assert_rows(trends.contenders(panes, [report]).select(panes.columns), panes.where("term != 'rare'"))
 
 
 def test_a_moment_covers_the_lookback_before_it(spark):

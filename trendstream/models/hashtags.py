@@ -40,7 +40,7 @@ class HashtagModel:
 
     @classmethod
     def train(
-        cls, posts: DataFrame, path: str, min_share: float = 0.03, caution: int = 3
+        cls, posts: DataFrame, path: str, min_share: float = 0.1, caution: int = 3
     ) -> HashtagModel:
         """Learn from ``(label, text)`` rows, and save the model in a new folder.
 
@@ -63,7 +63,9 @@ class HashtagModel:
         Where a text's words vote for too few hashtags, the commonest ones fill the list.
         """
         votes = join_skewed(_with_words(posts.select("post_id", "text")), self._votes, "word")
-        tallies = votes.groupBy("post_id", "label").agg(F.sum("vote").alias("votes"))
+        # One shuffle serves the tally, the ranking and the list.
+        by_post = votes.repartition("post_id")
+        tallies = by_post.groupBy("post_id", "label").agg(F.sum("vote").alias("votes"))
         in_order = F.sort_array(F.collect_list(F.struct("rank", "label")))
         winners = (
             top_k(tallies, SUGGESTIONS, ["post_id"], [F.desc("votes"), "label"])

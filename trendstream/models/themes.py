@@ -1,21 +1,28 @@
-"""Themes learned from the posts' words by online LDA (Hoffman, Blei and Bach, 2010)."""
+"""Themes learned from the posts' words by online LDA (Hoffman, Blei and Bach, 2010).
+
+A fitted model is a table of ``(theme, word, weight)``: how much of each word's use each theme
+accounts for. Its size is set by the vocabulary, whatever the number of posts.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from collections.abc import Sequence
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendstream.functions.columns import once
 from trendstream.functions.links import LINK_RULES
 from trendstream.functions.text import NAME_CHARACTER, matches
 from trendstream.functions.times import HOUR, floor_time
+from trendstream.operators.joins import join_skewed
+from trendstream.operators.ranking import top_k
+from trendstream.sources.tables import no_rows
 
-VOLUME_SCHEMA = "theme int, hour_start timestamp, posts bigint, top_words array<string>"
-
+_MODEL = "theme int, word string, weight double"
 _NOT_PROSE = rf"{LINK_RULES['display']}|@{NAME_CHARACTER}+|&#?\w+;"
 _WORD = r"\p{L}[\p{L}\p{M}\p{N}']+"
 
@@ -30,55 +37,63 @@ def learn_themes(
     posts: DataFrame,
     stop_words: DataFrame,
     themes: int = 12,
-    vocabulary_size: int = 20_000,
-    iterations: int = 20,
+    vocabulary_size: int = 10_000,
+    updates: int = 16,
     seed: int = 7,
-) -> PipelineModel | None:
-    """Fit a model to rows with ``words``; none if no word but stop words occurs twice.
+) -> DataFrame:
+    """Fit a model to rows with ``words``, over the commonest words that are not stop words.
 
-    The model holds one weight per theme and vocabulary word, whatever the number of posts.
+    The mini-batches of the ``updates`` add up to one pass over the posts.
     """
+    spark = posts.sparkSession
     words = posts.select(F.explode("words").alias("word")).groupBy("word").count()
     recurring = words.where("count > 1").join(stop_words, "word", "left_anti")
-    commonest = recurring.orderBy(F.desc("count"), "word").take(vocabulary_size)
-    if not commonest:
-        return None
-    counter = CountVectorizerModel.from_vocabulary([row.word for row in commonest], "words", "features")
-    # The mini-batches add up to two passes over the posts.
+    vocabulary = [r.word for r in recurring.orderBy(F.desc("count"), "word").take(vocabulary_size)]
+    if not vocabulary:
+        return no_rows(spark, _MODEL)
+
+    documents = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(posts)
     lda = LDA(
         k=themes,
-        maxIter=iterations,
-        subsamplingRate=min(2 / iterations, 1.0),
+        maxIter=updates,
+        subsamplingRate=1 / updates,
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=seed,
     )
-    return PipelineModel([counter, lda.fit(counter.transform(posts))])
-
+    weights = lda.fit(documents).topicsMatrix().toArray()
+    by_word = pd.DataFrame(weights, columns=range(1, themes + 1)).assign(word=vocabulary)
+    table = by_word.melt("word", var_name="theme", value_name="weight")
+    return spark.createDataFrame(pa.table(table[["theme", "word", "weight"]]), _MODEL)
 
-def with_theme(posts: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add each post's strongest ``theme``, from 1; null if the model knows none of its words."""
-    shares = once(vector_to_array(F.col("topicDistribution")))
-    largest = F.array_max("shares")
-    theme = F.when(largest > 0, F.array_position("shares", largest).cast("int"))
-    inferred = model.transform(posts).withColumn("shares", shares)
-    return inferred.select(*posts.columns, theme.alias("theme"))
 
+def post_themes(posts: DataFrame, model: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each ``post_id`` with its ``theme`` and the columns to ``keep``.
 
-def leading_words(model: PipelineModel, size: int = 10) -> DataFrame:
-    """Each ``theme`` with its ``top_words``, weightiest first."""
-    counter, lda = model.stages
-    vocabulary = F.split(F.lit(" ".join(counter.vocabulary)), " ")
-    words = F.transform("termIndices", lambda index: F.get(vocabulary, index))
-    return lda.describeTopics(size).select(
-        (F.col("topic") + 1).alias("theme"), words.alias("top_words")
-    )
-
-
-def hourly_volume(posts: DataFrame, model: PipelineModel, time: str) -> DataFrame:
+    Every word divides one vote among the themes by its weights, and the most votes win. A post
+    with no word that the model knows has no row.
+    """
+    themes = model.agg(F.max("theme")).first()[0] or 1
+    weights = F.sort_array(F.collect_list(F.struct("theme", "weight")))["weight"]
+    per_word = model.groupBy("word").agg(weights.alias("weights"), F.sum("weight").alias("total"))
+    uses = join_skewed(posts.withColumn("word", F.explode("words")), per_word, "word")
+    votes = F.array(*[F.sum(F.get("weights", n) / F.col("total")) for n in range(themes)])
+    winner = F.array_position("votes", F.array_max("votes")).cast("int")
+    tallies = uses.groupBy("post_id", *keep).agg(votes.alias("votes"))
+    return tallies.select("post_id", *keep, winner.alias("theme"))
+
+
+def leading_words(model: DataFrame, size: int = 10) -> DataFrame:
+    """Each ``theme`` with its ``top_words``: those both frequent in it and particular to it."""
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("word"))
+    scored = model.withColumn("salience", F.col("weight") * share)
+    leaders = top_k(scored, size, ["theme"], [F.desc("salience"), "word"])
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return leaders.groupBy("theme").agg(in_order["word"].alias("top_words"))
+
+
+def hourly_volume(posts: DataFrame, model: DataFrame, time: str) -> DataFrame:
     """The number of ``posts`` per theme and hour, beside the theme's ``top_words``."""
-    themed = with_theme(posts, model).where(F.col("theme").isNotNull())
-    volume = themed.groupBy("theme", floor_time(time, HOUR).alias("hour_start")).agg(
-        F.count("*").alias("posts")
-    )
+    themed = post_themes(posts.withColumn("hour_start", floor_time(time, HOUR)), model, ["hour_start"])
+    volume = themed.groupBy("theme", "hour_start").agg(F.count("*").alias("posts"))
     return volume.join(leading_words(model), "theme")

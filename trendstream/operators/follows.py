@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendstream.operators.joins import join_skewed
 from trendstream.operators.posts import with_account_name
-from trendstream.scratch import materialize, materialize_measuring
+from trendstream.scratch import cached, materialize, materialize_measuring
 
 # For each kind of list, the end of an edge that owns it and the end that is listed.
 DIRECTIONS = {"followers": ("followee", "follower"), "following": ("follower", "followee")}
@@ -88,10 +88,9 @@ def influence(
     )
     size = max(graph["size"], 1)
     shards = F.ceil(F.col("degree") / shard_size)
-    followees = _followee_lists(links, users.withColumn("shards", shards)).persist()
 
     scores, unshared = users.withColumn("score", F.lit(1 / size)), graph["sinks"] / size
-    try:
+    with cached(_followee_lists(links, users.withColumn("shards", shards))) as followees:
         for _ in range(iterations):
             offers = scores.where(~follows_nobody).select(
                 "user_id",
@@ -110,8 +109,6 @@ def influence(
                 unshared=F.sum(F.when(follows_nobody, F.col("score"))),
             )
             unshared = measured["unshared"] or 0.0
-    finally:
-        followees.unpersist()
     return scores.select("user_id", "score")
 
 

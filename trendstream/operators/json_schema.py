@@ -2,41 +2,43 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
+import json
+import sys
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import repeat
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendstream.scratch import materialize, materialize_counting
+from trendstream.scratch import materialize
+
+# Sent along with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_KINDS = {dict: "record", list: "array", str: "string", bool: "boolean"}
 _SCALAR_TYPES = {"boolean": T.BooleanType(), "long": T.LongType(), "double": T.DoubleType()}
 
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Count the non-null values of each ``kind`` at each path in the JSON objects in ``line``.
 
-    A path is a list of ``steps``: member names, with null for the elements of a list. The
-    objects are taken apart one level of nesting per pass, to any depth.
+    A path is a list of ``steps``: member names, with null for the elements of a list. Spark's own
+    functions would need a pass per level of nesting, and measure several times slower than this
+    walk, which hands Spark one row per path and batch of lines.
     """
-    spark = lines.sparkSession
-    is_nested = F.col("kind").isin("record", "array")
-    containers = lines.select(
-        F.array().cast("array<string>").alias("steps"), F.try_parse_json("line").alias("nested")
-    )
-    census, remaining = None, True
-    while remaining:
-        children = containers.lateralJoin(spark.tvf.variant_explode(F.col("nested").outer()))
-        level = children.withColumn("kind", _kind(F.col("value"))).select(
-            F.array_append("steps", F.col("key")).alias("steps"),
-            "kind",
-            F.when(is_nested, F.col("value")).alias("nested"),
-        )
-        level, remaining = materialize_counting(level, is_nested)
-        values = level.drop("nested")
-        census = values if census is None else census.union(values)
-        containers = level.where(is_nested).drop("kind")
-    return materialize(census.dropna().groupBy("steps", "kind").count())
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = Counter(found for line in batch["line"] for found in _values(json.loads(line)))
+            rows = [(list(steps), kind, count) for (steps, kind), count in counts.items()]
+            yield pd.DataFrame(rows, columns=["steps", "kind", "count"])
+
+    partial = lines.select("line").mapInPandas(tally, "steps array<string>, kind string, count bigint")
+    return materialize(partial.groupBy("steps", "kind").agg(F.sum("count").alias("count")))
 
 
 def describe_fields(census: DataFrame) -> DataFrame:
@@ -72,18 +74,17 @@ def inferred_schema(census: DataFrame, max_fields: int = 100_000) -> T.StructTyp
     return built((), "record")
 
 
-def _kind(value: Column) -> Column:
-    kinds = {
-        "OBJ": "record",
-        "ARR": "array",
-        "STR": "string",
-        "BOO": "boolean",
-        "BIG": "long",
-        "DEC": "double",
-        "DOU": "double",
-    }
-    by_initials = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
-    return F.try_element_at(by_initials, F.substring(F.schema_of_variant(value), 1, 3))
+def _values(message: dict) -> Iterator[tuple[tuple, str]]:
+    """The steps to each non-null value inside ``message``, and the value's kind."""
+    pending = [((), message)]
+    while pending:
+        steps, node = pending.pop()
+        for step, value in node.items() if isinstance(node, dict) else zip(repeat(None), node):
+            if isinstance(value, (dict, list)):
+                pending.append(((*steps, step), value))
+            if value is not None:
+                is_long = type(value) is int and -(2**63) <= value < 2**63
+                yield (*steps, step), "long" if is_long else _KINDS.get(type(value), "double")
 
 
 def _common_type() -> Column:

@@ -13,6 +13,7 @@ from trendstream.functions.columns import ColumnOrName, as_column, once
 from trendstream.functions.json_text import parse_object
 from trendstream.functions.text import is_blank
 from trendstream.functions.times import SECOND, floor_time, next_mark, parse_created_at
+from trendstream.operators.sizing import spread
 from trendstream.schemas import message_schema
 
 BATCH_INTERVAL = 30 * SECOND
@@ -21,7 +22,8 @@ BATCH_INTERVAL = 30 * SECOND
 def with_message(rows: DataFrame, text: ColumnOrName, members: Sequence[str]) -> DataFrame:
     """Add ``message``: the chosen members of the JSON in ``text``, null if that is malformed."""
     message = once(parse_object("_json", message_schema(members)))
-    return rows.withColumn("_json", as_column(text)).withColumn("message", message).drop("_json")
+    decoded = spread(rows).withColumn("_json", as_column(text))
+    return decoded.withColumn("message", message).drop("_json")
 
 
 def with_record_message(records: DataFrame, members: Sequence[str]) -> DataFrame:

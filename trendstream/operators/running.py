@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstream.functions.columns import ColumnOrName, as_column
-from trendstream.scratch import materialize
+from trendstream.scratch import materialize_counting
 
 SLICE = "_slice"
+MIN_SLICE_ROWS = 2_000
+MAX_SLICE_ROWS = 1_000_000
 _GROUP = "_group"
 
 
@@ -45,15 +47,20 @@ def max_before(value: ColumnOrName) -> Running:
 
 
 def with_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add the column ``SLICE``, which numbers consecutive, evenly filled ranges of ``order``.
+    """Add the column ``SLICE``, whose values rise along ``order`` and each hold few rows.
 
     Rows that tie in ``order`` are told apart by the task they come from, so a mass of copies is
     split as well. The range bounds come from a sample, so the result is materialized: every
     reader, and every retried task, sees the same slices.
     """
     by_origin = rows.withColumn(SLICE, F.spark_partition_id())
-    by_range = by_origin.repartitionByRange(*order, SLICE)
-    return materialize(by_range.withColumn(SLICE, F.spark_partition_id()))
+    in_order = by_origin.repartitionByRange(*order, SLICE).sortWithinPartitions(*order)
+    stored, count = materialize_counting(in_order.withColumn(SLICE, F.monotonically_increasing_id()))
+
+    # Many slices per task even out the luck of hashing them to tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = min(max(count // (16 * tasks), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    return stored.withColumn(SLICE, F.expr(f"{SLICE} div {size}"))
 
 
 def with_running(
@@ -61,18 +68,18 @@ def with_running(
 ) -> DataFrame:
     """Add running ``columns`` along ``order`` within each group; no ``by`` means one group."""
     values = rows.withColumns({name: running.value for name, running in columns.items()})
+    # As a struct, a key that holds nulls still joins to itself.
     sliced = with_slices(values, [*by, *order]).withColumn(_GROUP, F.struct(*by or [F.lit(0)]))
 
-    so_far = Window.partitionBy(SLICE, *by).orderBy(*order)
+    so_far = Window.partitionBy(SLICE, _GROUP).orderBy(*order)
     results = {}
     for name, running in columns.items():
         frame = so_far.rowsBetween(Window.unboundedPreceding, 0 if running.includes_own_row else -1)
         local = running.aggregate(name).over(frame)
         results[name] = running.combine(F.col("_carried")[name], local)
 
-    # Only a slice's first group can have earlier slices: at most one row per shuffle partition.
-    carried = F.broadcast(_carried_into_slices(sliced, columns))
-    joined = sliced.join(carried, [SLICE, _GROUP], "left")
+    # The join and the window share one shuffle.
+    joined = sliced.join(_carried_into_slices(sliced, columns), [SLICE, _GROUP], "left")
     return joined.withColumns(results).drop(SLICE, _GROUP, "_carried")
 
 

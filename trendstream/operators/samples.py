@@ -22,6 +22,7 @@ from trendstream.operators import sample_chains
 from trendstream.operators.joins import join_skewed
 from trendstream.operators.metrics import SERIES, MetricWindow
 from trendstream.operators.running import SLICE, with_slices
+from trendstream.scratch import materialize
 
 # Sent along with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sample_chains)
@@ -152,8 +153,7 @@ def _continued(steps: DataFrame, open_samples: DataFrame) -> DataFrame:
 
 def _carried_into_slices(sliced: DataFrame, chain: sample_chains.SampleChain) -> DataFrame:
     extents = sliced.groupBy(*SERIES).agg((F.min(SLICE) < F.max(SLICE)).alias("is_split"))
-    # Each boundary between slices splits one series at most.
-    split = sliced.join(F.broadcast(extents.where("is_split")), SERIES, "left_semi")
+    split = join_skewed(sliced, materialize(extents.where("is_split")), SERIES, "left_semi")
     pieces = sliced.select(*SERIES, SLICE)
     outcomes = split.groupBy(*pieces.columns).applyInPandas(
         lambda piece: chain.outcomes(piece),

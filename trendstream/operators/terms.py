@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trendstream.functions.columns import ColumnOrName, as_column
 from trendstream.functions.text import tokens
+from trendstream.operators.sizing import spread
 from trendstream.operators.word_lists import RETWEET_MARK, Vocabulary, list_words
 from trendstream.reports import HASHTAGS, KEYWORDS, PARTICIPANTS, WORDS, Report
 
@@ -35,7 +36,7 @@ def participant_terms(posts: DataFrame) -> DataFrame:
 
 def token_terms(posts: DataFrame) -> DataFrame:
     """Each lower-cased token of each post's text."""
-    return posts.withColumn("term", F.explode(tokens("text")))
+    return spread(posts).withColumn("term", F.explode(tokens("text")))
 
 
 def word_terms(posts: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from trendstream.functions.times import (
 from trendstream.operators.joins import join_skewed
 from trendstream.operators.ranking import top_k
 from trendstream.operators.running import max_before, with_running
+from trendstream.operators.sizing import spread
 from trendstream.operators.trends import pane_counts, with_report_times
 from trendstream.operators.word_lists import Vocabulary
 from trendstream.reports import Report
@@ -96,7 +97,8 @@ def keyword_contexts(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Both count once per post, and stop words are no context.
     """
     return (
-        posts.withColumn("words", F.array_distinct(tokens("text")))
+        spread(posts)
+        .withColumn("words", F.array_distinct(tokens("text")))
         # A plain explode would make Spark tokenize a second time, to test for an empty list.
         .withColumn("keyword", F.explode_outer("words"))
         .join(vocabulary.watch_words.select(F.col("word").alias("keyword")), "keyword", "left_semi")

@@ -22,8 +22,11 @@ from trendstream.functions.times import (
     next_mark,
     shifted,
 )
+from trendstream.operators.joins import join_skewed
 from trendstream.operators.ranking import top_k
+from trendstream.operators.sizing import input_bytes
 from trendstream.reports import Report
+from trendstream.scratch import materialize
 
 SNAPSHOT = ("report", "report_time")
 
@@ -76,9 +79,46 @@ def rank_terms(counts: DataFrame, reports: Sequence[Report]) -> DataFrame:
     return listed.select(*SNAPSHOT, "rank", "term", "count")
 
 
-def snapshots(occurrences: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """Every non-empty snapshot of the ``reports``, the partly filled ones at both ends too."""
-    return rank_terms(window_counts(occurrences, reports), reports)
+def contenders(panes: DataFrame, reports: Sequence[Report]) -> DataFrame:
+    """The pane counts of only those terms that might be listed in some snapshot.
+
+    Ranking just each pane's leaders gives a count that a snapshot's last place reaches at least.
+    To match it, a term must have an even share of it in one pane or another. Nearly all of a
+    long-tailed vocabulary never does, and can be left out without changing any snapshot (Cao and
+    Wang, "Efficient Top-K Query Calculation in Distributed Networks", 2004).
+    """
+    largest = max(report.size for report in reports)
+    leaders = top_k(panes, largest, ["report", "pane"], [F.desc("count"), "term"])
+    marked = with_report_times(leaders, reports).repartition(*SNAPSHOT)
+    sums = marked.groupBy(*SNAPSHOT, "term").agg(
+        F.sum("count").alias("count"), F.collect_set("pane").alias("panes")
+    )
+    descending = F.sort_array(F.collect_list("count"), asc=False)
+    last_place = F.try_element_at(descending, per_report(reports, lambda report: report.size))
+    bars = sums.groupBy(*SNAPSHOT).agg(
+        F.coalesce(last_place, F.lit(0)).alias("bar"),
+        F.array_distinct(F.flatten(F.collect_list("panes"))).alias("panes"),
+    )
+    shares = (
+        bars.withColumn("pane", F.explode("panes"))
+        .groupBy("report", "pane")
+        .agg(F.min(F.col("bar") / F.size("panes")).alias("share"))
+    )
+    strong = join_skewed(panes, shares, ["report", "pane"]).where(F.col("count") >= F.col("share"))
+    return panes.join(strong, ["report", "term"], "left_semi")
+
+
+def snapshots(
+    occurrences: DataFrame, reports: Sequence[Report], prune_from: int = 32 << 20
+) -> DataFrame:
+    """Every non-empty snapshot of the ``reports``, the partly filled ones at both ends too.
+
+    From ``prune_from`` bytes of input on, it pays to narrow the terms to the ``contenders`` first.
+    """
+    panes = pane_counts(occurrences, reports)
+    if input_bytes(occurrences) >= prune_from:
+        panes = contenders(materialize(panes), reports)
+    return rank_terms(sum_panes(with_report_times(panes, reports)), reports)
 
 
 def snapshots_as_of(

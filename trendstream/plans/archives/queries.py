@@ -15,7 +15,7 @@ from trendstream.operators.posts import (
     with_full_text,
     with_text,
 )
-from trendstream.scratch import output_folder
+from trendstream.scratch import materialize, output_folder
 from trendstream.sources.archive_store import ArchiveStore, load_entries
 from trendstream.sources.quarantine import Quarantine
 from trendstream.sources.tables import read_table
@@ -75,7 +75,7 @@ def archive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_post_log(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Export every author's posts as a readable multi-line log, newest first."""
     posts = with_text(latest_deliveries(read_table(spark, data_dir, "posts")))
-    entries = posts.select("post_id", "user_id", log_entry().alias("entry"))
+    entries = materialize(posts.select("post_id", "user_id", log_entry().alias("entry")))
     path = f"{output_folder(spark, out_dir)}/post_log"
     write_text(entries, "entry", path, order=["user_id", F.desc("post_id")], terminator="\n\n\n")
     return timelines.newest_first(entries).select("post_id", "user_id", "position", "entry")

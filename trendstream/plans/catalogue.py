@@ -1,4 +1,4 @@
-"""Finding the ready-made queries by name."""
+"""Finding the ready-made queries by name. Run as a module, it prints ``QUERIES.md``."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,22 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     for package in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         if package.ispkg:
             module = importlib.import_module(f"{package.name}.queries")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
+            for name, function in vars(module).items():
+                is_own = inspect.isfunction(function) and function.__module__ == module.__name__
+                if is_own and not name.startswith("_"):
                     found[name] = function
     return found
+
+
+def describe_queries() -> str:
+    """A Markdown list of the queries by subpackage, from the first lines of their docstrings."""
+    lines = ["# Queries", "", "Run one with `python -m trendstream query <name> --data <folder>`."]
+    for module, queries in groupby(all_queries().values(), key=lambda query: query.__module__):
+        package = importlib.import_module(module.removesuffix(".queries"))
+        lines += ["", f"## {package.__name__}", "", package.__doc__, ""]
+        lines += [f"- `{query.__name__}`: {query.__doc__.splitlines()[0]}" for query in queries]
+    return "\n".join(lines) + "\n"
+
+
+if __name__ == "__main__":
+    print(describe_queries(), end="")

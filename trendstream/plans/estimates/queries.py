@@ -14,7 +14,7 @@ from trendstream.operators.posts import dated, latest_deliveries, with_text
 from trendstream.operators.word_lists import WATCH_LIST, list_words, unite
 from trendstream.scratch import materialize, output_folder
 from trendstream.sources.commit_table import save_result
-from trendstream.sources.tables import no_rows, read_table, read_vocabulary
+from trendstream.sources.tables import read_table, read_vocabulary
 
 
 def approx_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +93,11 @@ def discover_post_themes(
     Each post counts once, toward its strongest theme. The model is saved.
     """
     posts = dated(with_text(latest_deliveries(read_table(spark, data_dir, "posts"))))
-    worded = materialize(themes.with_words(posts).select("posted_at", "words"))
+    worded = materialize(themes.with_words(posts).select("post_id", "posted_at", "words"))
     lists = list_words(read_table(spark, data_dir, "word_lists"))
     model = themes.learn_themes(worded, unite(lists.where(F.col("list_name") != WATCH_LIST)))
-    if model is None:
-        return no_rows(spark, themes.VOLUME_SCHEMA)
-    model.save(f"{output_folder(spark, out_dir)}/theme_model")
-    return themes.hourly_volume(worded, model, "posted_at")
+    saved = save_result(model, f"{output_folder(spark, out_dir)}/theme_model")
+    return themes.hourly_volume(worded, saved, "posted_at")
 
 
 def _daily_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,3 +62,16 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     count = F.count("*") if where is None else F.count(F.when(where, 1))
     stored, measured = materialize_measuring(rows, count=count)
     return stored, measured["count"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` at hand while several outputs are made from them.
+
+    The lineage stays, so blocks that are lost with an executor are simply computed again.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

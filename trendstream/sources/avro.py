@@ -13,6 +13,8 @@ from trendstream.functions.columns import once
 from trendstream.functions.json_text import LOSSLESS, is_object, parse_object
 from trendstream.operators.json_schema import field_census, inferred_schema
 from trendstream.operators.messages import without_keep_alives
+from trendstream.operators.sizing import spread
+from trendstream.scratch import cached
 from trendstream.sources.datasets import write_dataset
 from trendstream.sources.filesystem import FileSystem
 from trendstream.sources.quarantine import MALFORMED_JSON, Quarantine
@@ -53,11 +55,12 @@ def json_lines_to_avro(
 
     Blank lines are skipped. Other lines that are no object are quarantined under their ``source``.
     """
-    content = without_keep_alives(lines)
-    parsed = content.select(once(parse_object("line", schema)).alias("record")).dropna()
-    records = parsed.select(F.col("record").cast(_with_avro_names(schema))).select("record.*")
-    write_avro(records, path, codec, overwrite)
-    quarantine.hold_lines(content.where(~is_object("line")), source, MALFORMED_JSON)
+    parsed = spread(without_keep_alives(lines)).withColumn("record", parse_object("line", schema))
+    is_malformed = F.col("record").isNull()
+    with cached(parsed.withColumn("line", F.when(is_malformed, F.col("line")))) as rows:
+        named = rows.where(~is_malformed).select(F.col("record").cast(_with_avro_names(schema)))
+        write_avro(named.select("record.*"), path, codec, overwrite)
+        quarantine.hold_lines(rows.where(is_malformed), source, MALFORMED_JSON)
 
 
 def infer_and_convert(
@@ -72,13 +75,13 @@ def infer_and_convert(
 
     The schema is also saved in the dataset's folder, under its members' original names.
     """
-    census = field_census(lines.where(is_object("line")))
+    checked = spread(without_keep_alives(lines)).withColumn("is_object", once(is_object("line")))
+    census = field_census(checked.where("is_object"))
     schema = inferred_schema(census)
     if schema.fields:
         json_lines_to_avro(lines, source, schema, path, quarantine, codec, overwrite)
     else:
-        malformed = without_keep_alives(lines).where(~is_object("line"))
-        quarantine.hold_lines(malformed, source, MALFORMED_JSON)
+        quarantine.hold_lines(checked.where("NOT is_object"), source, MALFORMED_JSON)
     FileSystem(lines.sparkSession, path).write_text(f"{path}/{SCHEMA_FILE}", schema.json())
     return census
 

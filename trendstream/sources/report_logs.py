@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trendstream.functions.snapshot_lines import format_snapshot_line, parse_snapshot_line
 from trendstream.functions.text import is_blank, trimmed
+from trendstream.operators.sizing import spread
 from trendstream.reports import Report
 from trendstream.scratch import materialize
 from trendstream.sources.commit_table import CommitTable
@@ -22,7 +23,7 @@ def log_entries(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
     """
     is_malformed = F.col("entries").isNull()
     parsed = materialize(
-        lines.where(~is_blank("line"))
+        spread(lines.where(~is_blank("line")))
         .select("line_id", "file_name", "line", parse_snapshot_line(trimmed("line")).alias("entries"))
         .withColumn("line", F.when(is_malformed, F.col("line")))
     )

@@ -10,13 +10,14 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendstream.operators import offsets
 from trendstream.operators.offsets import EARLIEST, LATEST, AtTime, Position, TopicChoice
 from trendstream.operators.running import row_position, with_running
 from trendstream.schemas import TOPIC_RECORDS
+from trendstream.scratch import cached
 from trendstream.sources.commit_table import CommitTable, write_once
 
 POST_TOPIC = "posts"
@@ -72,13 +73,39 @@ class LogTopic:
         )
         placed = records.withColumn("partition_id", partition)
         numbered = with_running(placed, ["partition_id"], ["sequence"], position=row_position())
-        offset = F.get(F.lit(self._tails()), chosen.cast("int")) + F.col("position") - 1
-        self.mirror(numbered.withColumn("offset_no", offset), label)
+        self._append_after_tails(numbered, label)
+
+    def deal(self, records: DataFrame, label: str) -> None:
+        """Like ``publish``, for ``(record_time, record_value)`` rows whose order does not matter.
+
+        They go to the partitions in turn, which takes a count of each task's rows and no shuffle.
+        """
+        if self._log.has(label):
+            return
+        with cached(records.withColumn("row", F.monotonically_increasing_id())) as rows:
+            # The upper bits of such an id are the task's number, the lower ones count its rows.
+            in_task = rows.withColumn("task", F.shiftright("row", 33))
+            tasks = in_task.groupBy("task").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+            before = F.sum("n").over(Window.orderBy("task")) - F.col("n")
+            shifts = tasks.select("task", (before - F.col("first")).alias("shift"))
+            # One row per task of the batch.
+            numbered = in_task.join(F.broadcast(shifts), "task").withColumns(
+                {
+                    "partition_id": F.expr(f"(row + shift) % {self.partitions}"),
+                    "position": F.expr(f"(row + shift) div {self.partitions} + 1"),
+                    "record_key": F.lit(None).cast("binary"),
+                }
+            )
+            self._append_after_tails(numbered, label)
 
     def mirror(self, records: DataFrame, label: str) -> None:
         """Append records that already have their partitions and offsets, once per ``label``."""
         self._log.append_once(records.withColumn("topic", F.lit(self.name)), label)
 
+    def _append_after_tails(self, numbered: DataFrame, label: str) -> None:
+        tail = F.get(F.lit(self._tails()), F.col("partition_id").cast("int"))
+        self.mirror(numbered.withColumn("offset_no", tail + F.col("position") - 1), label)
+
     def _tails(self) -> list[int]:
         """Each partition's next offset. The newest batch usually knows them all."""
         folders, tails = self._log.folders(), {}
@@ -119,12 +146,19 @@ class KafkaTopic:
 
     def publish(self, records: DataFrame, label: str) -> None:
         """Send ``records``. The brokers stamp them with the time of sending."""
+        self._send(to_kafka_rows(records))
+
+    def deal(self, records: DataFrame, label: str) -> None:
+        """Like ``publish``, for records without a key whose order does not matter."""
+        self._send(records.select(F.col("record_value").alias("value")))
+
+    def _send(self, rows: DataFrame) -> None:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "kafka.compression.type": _checked(self.compression),
             "topic": self.name,
         }
-        to_kafka_rows(records).write.save(format="kafka", **options | self.options)
+        rows.write.save(format="kafka", **options | self.options)
 
 
 Topic = LogTopic | KafkaTopic

@@ -13,8 +13,9 @@ from trendstream.operators import terms, trends
 from trendstream.operators.messages import with_record_message
 from trendstream.operators.posts import dated
 from trendstream.reports import HASHTAGS, PARTICIPANTS
+from trendstream.scratch import cached
 from trendstream.sources.commit_table import SummaryTable
-from trendstream.streaming.batches import cached, for_each_batch
+from trendstream.streaming.batches import for_each_batch
 
 _HOURLY_TERM = ["day", "hour_start", "term"]
 

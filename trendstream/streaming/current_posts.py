@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendstream.operators.messages import is_malformed, with_record_message
+from trendstream.scratch import cached
 from trendstream.sources.commit_table import SummaryTable
 from trendstream.sources.quarantine import Quarantine
-from trendstream.streaming.batches import cached, for_each_batch
+from trendstream.streaming.batches import for_each_batch
 
 _SCHEMA = """
     shard bigint, post_id bigint, copies bigint, first_seen timestamp, deleted boolean,

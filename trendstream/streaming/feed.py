@@ -12,9 +12,11 @@ from trendstream.functions.codecs import encode_utf8
 from trendstream.functions.json_text import ascii_json, is_object
 from trendstream.operators.messages import without_keep_alives
 from trendstream.operators.records import HEADER_BYTES, MAX_RECORD_BYTES
+from trendstream.operators.sizing import spread
+from trendstream.scratch import cached
 from trendstream.sources.quarantine import MALFORMED_JSON, Quarantine
 from trendstream.sources.topics import Topic
-from trendstream.streaming.batches import cached, for_each_batch
+from trendstream.streaming.batches import for_each_batch
 
 
 def publish_feed(
@@ -33,18 +35,13 @@ def publish_feed(
         F.octet_length("line") > max_bytes - HEADER_BYTES, "too_large"
     )
     is_accepted = F.col("reason").isNull()
-    arrival = F.struct("received_at", "line_id", F.monotonically_increasing_id().alias("row"))
+    time = F.col("received_at").alias("record_time")
+    value = encode_utf8(ascii_json("line")).alias("record_value")
 
     def handle(batch: DataFrame, label: str) -> None:
-        with cached(without_keep_alives(batch).withColumn("reason", reason)) as checked:
-            quarantine.hold_lines(checked.where(~is_accepted), "connection_id", F.col("reason"), label)
-            records = checked.where(is_accepted).select(
-                F.col("received_at").alias("record_time"),
-                F.lit(None).cast("binary").alias("record_key"),
-                encode_utf8(ascii_json("line")).alias("record_value"),
-                F.lit(None).cast("bigint").alias("partition_id"),
-                arrival.alias("sequence"),
-            )
-            topic.publish(records, label)
+        with cached(spread(without_keep_alives(batch)).withColumn("reason", reason)) as checked:
+            rejected = checked.where(~is_accepted)
+            quarantine.hold_lines(rejected, "connection_id", F.col("reason"), label)
+            topic.deal(checked.where(is_accepted).select(time, value), label)
 
     return for_each_batch(lines, handle, progress, interval)

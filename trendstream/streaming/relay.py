@@ -14,8 +14,9 @@ from trendstream.functions.times import MINUTE, shifted
 from trendstream.operators.messages import with_message
 from trendstream.operators.posts import dated, with_text
 from trendstream.operators.running import max_before, with_running
+from trendstream.scratch import cached
 from trendstream.sources.commit_table import CommitTable, SummaryTable
-from trendstream.streaming.batches import cached, for_each_batch
+from trendstream.streaming.batches import for_each_batch
 
 _RELAYED = """
     line_id bigint, connection_id bigint, post_id bigint, posted_at timestamp,

@@ -16,13 +16,13 @@ from trendstream.operators.offsets import LATEST
 from trendstream.operators.terms import all_occurrences
 from trendstream.operators.word_lists import Vocabulary
 from trendstream.reports import STANDARD_REPORTS, Report
-from trendstream.scratch import materialize
+from trendstream.scratch import cached, materialize
 from trendstream.sources.commit_table import CommitTable, SummaryTable
 from trendstream.sources.quarantine import Quarantine
 from trendstream.sources.report_history import ReportHistory
 from trendstream.sources.term_tables import TermTables, daily_partitions
 from trendstream.sources.topics import Topic
-from trendstream.streaming.batches import cached, for_each_batch
+from trendstream.streaming.batches import for_each_batch
 from trendstream.streaming.feed import publish_feed
 
 _PANES = "report string, pane_date date, pane timestamp, term string, count bigint"
