@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import configured
+from trendstream.operators.skew import GROUP_ROWS_SETTING
 from trendstream.session import build_session
 
 # PySpark turns timestamps into naive datetimes of the process's zone.
@@ -36,8 +37,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_slices(spark):
-    """Keep small shuffles from being merged into one partition, so that groups get split."""
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    """Make groups of a few rows count as hot, and keep small shuffles spread over tasks."""
+    settings = {GROUP_ROWS_SETTING: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings):
         yield
 
 

@@ -14,9 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trendstream.filesystem import FileSystem
 from trendstream.plans.sql import equivalent_sql, with_shared_views
 from trendstream.schemas import TABLES
-from trendstream.sources.filesystem import FileSystem
 
 T0 = datetime(2024, 3, 9)
 
@@ -62,19 +62,24 @@ def read_text(folder: Path) -> str:
 
 
 def physical_plan(rows: DataFrame) -> str:
+    """The plan of ``rows`` as text; the final one if they have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings that the test session leaves at their defaults, for a while."""
+    """Change some of the session's settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Stopped(Exception):
@@ -141,8 +146,11 @@ def _run(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list:
+    def floats_last(row: tuple) -> tuple[str, str]:
+        return repr([value for value in row if type(value) is not float]), repr(row)
+
     plain = map(_plain, rows.collect() if isinstance(rows, DataFrame) else rows)
-    return sorted(plain, key=lambda row: (repr([v for v in row if type(v) is not float]), repr(row)))
+    return sorted(plain, key=floats_last)
 
 
 def _plain(value):

@@ -16,8 +16,8 @@ from tests.support import (
 from trendstream.operators import archives, timelines
 from trendstream.operators.redirects import redirect_paths
 from trendstream.plans.archives.queries import export_post_log
-from trendstream.sources.archive_store import ArchiveStore, load_entries, read_archive_files
-from trendstream.sources.quarantine import Quarantine
+from trendstream.stores.archives import ArchiveStore, load_entries, read_archive_files
+from trendstream.stores.quarantine import Quarantine
 
 
 @pytest.fixture
@@ -75,6 +75,18 @@ def test_incoming_beats_stored_which_beats_imported(store, entries):
     assert_rows(store.entries(), [("a", 1, "incoming"), ("a", 2, "stored"), ("a", 3, "imported")])
 
 
+def test_recent_posts_leave_the_files_of_old_ones_untouched(store, entries, tmp_path):
+    old, recent = 5 << 54, 6 << 54
+    store.upsert(entries(("a", old, "old"), ("a", recent, "recent")))
+    before = set(store.lines().inputFiles())
+    store.upsert(entries(("a", recent + 1, "new")))
+
+    (kept,) = before & set(store.lines().inputFiles())
+    assert "id_range=5" in kept
+    store.export(str(tmp_path / "export"))
+    assert read_text(tmp_path / "export").split()[1::2] == ["old", "recent", "new"]
+
+
 def test_the_store_keeps_every_character(store, entries):
     rows = [("a\tb/%+é\n", 2**63 - 1, "<x\ny> 100%"), ("", -1, "\r\ttrailing "), ("﻿", 1, "")]
     store.upsert(entries(*rows))
@@ -98,10 +110,12 @@ def test_archives_are_saved_in_ascending_id_order(spark, store, entries, tmp_pat
 
 def test_a_line_style_sets_zone_date_form_and_link_expansion(spark):
     original = {"screen_name": "", "text": " see\nhttp://s.example/1 "}
-    posts = frame(spark, "posts", [post(7, text="cut", retweeted_user_id=2, retweeted_status=original)])
+    retweet = post(7, text="cut", retweeted_user_id=2, retweeted_status=original)
+    posts = frame(spark, "posts", [retweet])
     names = [{"user_id": 1, "screen_name": "Ann"}, {"user_id": 2, "screen_name": "Bo"}]
     hop = {"url": "http://s.example/1", "target_url": "http://long.example/$1"}
-    style = archives.LineStyle("Europe/Paris", True, redirect_paths(frame(spark, "redirects", [hop])))
+    paths = redirect_paths(frame(spark, "redirects", [hop]))
+    style = archives.LineStyle("Europe/Paris", iso_dates=True, link_paths=paths)
     assert_rows(
         archives.timeline_entries(posts, frame(spark, "accounts", names), style),
         [("Ann", 7, r"2024-03-09T01:00:00+01:00 <Ann> RT @Bo:  see\nhttp://long.example/$1")],
@@ -111,8 +125,9 @@ def test_a_line_style_sets_zone_date_form_and_link_expansion(spark):
 def test_a_usable_sent_copy_replaces_the_received_one(spark):
     # Private messages made up for this test.
     copies = [(1, "received", "in"), (1, "sent", "out"), (2, "received", "in"), (2, "sent", None)]
+    mailbox = {"owner_name": "Ann", "created_at": created(at(0))}
     rows = [
-        {"message_id": n, "owner_name": "Ann", "box": box, "created_at": created(at(0)), "text": text}
+        mailbox | {"message_id": n, "box": box, "text": text}
         for n, box, text in [*copies, (3, "drafts", "unsent")]
     ]
     assert_rows(
@@ -136,6 +151,26 @@ def test_following_the_cursor_gives_the_next_page(spark):
     assert timelines.timeline_page(posts, size=3, max_id=cursor).isEmpty()
 
 
+def test_a_mention_reaches_every_account_of_that_name_once(spark):
+    texts = ["@ann @ANN", "mail@ann", None, "@Bo and @ann_", "hello @Ann!", "@nobody @ann"]
+    posts = frame(spark, "posts", [post(n, text=text) for n, text in enumerate(texts)])
+    names = [{"user_id": n, "screen_name": name} for n, name in enumerate(["Ann", "aNN", "bo"])]
+    pages = timelines.mention_timelines(posts, frame(spark, "accounts", names), size=3)
+    ann = [(user, *item) for user in (0, 1) for item in enumerate([0, 4, 5], start=1)]
+    assert_rows(pages.select("mentioned_id", "position", "post_id"), [*ann, (2, 1, 3)])
+
+
+def test_a_search_needs_all_of_its_tokens_whole(spark):
+    texts = ["Drain the swamp", "swamp\xa0DRAIN drain", "drain swamp,", "swamp", None, ""]
+    posts = frame(spark, "posts", [post(n, text=text) for n, text in enumerate(texts)])
+    asked = ["swamp Drain", "swamp Drain", "swamp", "absent", " ", None]
+    searches = spark.createDataFrame([[search] for search in asked], "search string")
+    assert_rows(
+        timelines.search_timelines(posts, searches, size=2).select("search", "post_id"),
+        [("swamp Drain", 0), ("swamp Drain", 1), ("swamp", 1), ("swamp", 3)],
+    )
+
+
 @pytest.mark.usefixtures("many_slices")
 def test_the_post_log_is_written_newest_first_between_blank_lines(spark, tiny_dir, tmp_path):
     log = export_post_log(spark, tiny_dir, out_dir=str(tmp_path)).orderBy("user_id", "position")

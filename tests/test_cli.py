@@ -5,9 +5,10 @@ import os
 
 import pytest
 
-from tests.support import assert_rows, at, read_text
+from tests.support import assert_rows, at, expected_rows, read_text
 from trendstream import cli
-from trendstream.streaming.trends import TrendStore
+from trendstream.plans.streams import queries
+from trendstream.stores.trend_store import TrendStore
 
 
 @pytest.fixture
@@ -31,7 +32,7 @@ def capture(tmp_path, name: str, minute: int, *texts: str) -> None:
 
 
 def test_the_application_picks_up_new_feed_files(spark, tmp_path, run):
-    command = "run --feed ~/feed --topics ~/topics --store ~/store --progress ~/progress --watch cat"
+    command = "run --feed ~/feed --topics ~/topics --store ~/store --progress ~/place --watch cat"
     capture(tmp_path, "first", 1, "The cat", "RT cat")
     run(command)
     capture(tmp_path, "second", 61, "cat")
@@ -42,9 +43,8 @@ def test_the_application_picks_up_new_feed_files(spark, tmp_path, run):
     store = TrendStore(spark, str(tmp_path / "store"))
     series = store.series.read()
     assert_rows(series.select("term").distinct(), [["cat"], ["Ann"]])
-    assert_rows(
-        series.where("report = 'keywords'").select("points"), [[[(at(hours=1), 2), (at(hours=2), 1)]]]
-    )
+    (keyword,) = series.where("report = 'keywords'").collect()
+    assert keyword.points == [(at(hours=1), 2), (at(hours=2), 1)]
     assert store.quarantine.read().count() == 2
     assert_rows(spark.read.parquet(str(tmp_path / "loaded/series")).select(series.columns), series)
 
@@ -67,6 +67,20 @@ def test_a_report_takes_its_lookback_cadence_and_size(spark, tmp_path, run):
     assert {(row.report_time.hour, row.rank) for row in snapshots} == {(0, 1), (0, 2)}
 
 
+def test_an_unknown_stop_list_is_refused(run):
+    with pytest.raises(LookupError, match="xx"):
+        run("backfill --data DATA --store ~/store --stop-lists en xx")
+
+
+@pytest.mark.parametrize(
+    ("job", "query"),
+    [("keyword-counts", queries.stream_keyword_counts), ("sessions", queries.stream_idle_periods)],
+)
+def test_a_table_is_followed_until_it_is_caught_up(spark, tmp_path, tiny_dir, run, job, query):
+    run(f"follow {job} --data DATA --out ~/kept --progress ~/progress --save ~/result")
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), expected_rows(query, tiny_dir))
+
+
 def test_term_tables_are_loaded_queried_and_compacted(run, capsys):
     for _ in range(2):
         run("backfill --data DATA --store ~/store --days 2024-03-09")
@@ -95,6 +109,8 @@ def test_json_lines_survive_conversion_to_avro_and_back(tmp_path, run, capsys):
     assert json.loads(read_text(tmp_path / "json")) == {"text": "é", "user": {"screen_name": "Ann"}}
     run("inventory ~/avro --depth 1")
     assert "one" in capsys.readouterr().out
+    run("schema ~/avro/one")
+    assert "screen_name: string" in capsys.readouterr().out
 
 
 def test_any_query_runs_by_name(spark, tmp_path, run):

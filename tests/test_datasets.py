@@ -13,9 +13,9 @@ from trendstream.operators.json_schema import describe_fields
 from trendstream.operators.sampling import sample_by_key, sample_rows
 from trendstream.plans.datasets.queries import sample_records
 from trendstream.sources import avro, datasets
-from trendstream.sources.quarantine import Quarantine
 from trendstream.sources.tables import read_table
 from trendstream.sources.text_files import read_delimited
+from trendstream.stores.quarantine import Quarantine
 
 
 def make_files(root, contents: dict[str, str]) -> str:
@@ -36,6 +36,11 @@ def test_avro_keeps_every_column_and_value(spark, tiny_dir, tmp_path, codec):
     assert_rows(loaded, posts)
 
 
+def test_avro_parts_are_read_by_number(spark, tmp_path):
+    avro.write_avro(spark.range(0, 6, numPartitions=3), str(tmp_path / "numbers"))
+    assert_rows(avro.read_avro(spark, str(tmp_path / "numbers"), parts=[1]), [[2], [3]])
+
+
 def test_a_dataset_is_replaced_only_on_request(spark, tmp_path):
     path = str(tmp_path / "numbers")
     avro.write_avro(spark.range(3), path)
@@ -50,7 +55,7 @@ def test_the_json_export_is_compact_and_loses_nothing(spark, tmp_path):
     schema = "time timestamp, gone string, inner struct<all: array<binary>>"
     rows = spark.createDataFrame([(at(0.000001), None, ([bytes(range(256))],))], schema)
     avro.write_avro(rows, str(tmp_path / "avro"))
-    avro.avro_to_json_lines(spark, str(tmp_path / "avro"), str(tmp_path / "json"))
+    avro.write_json_lines(avro.read_avro(spark, str(tmp_path / "avro")), str(tmp_path / "json"))
     line = read_text(tmp_path / "json")
     assert line.startswith('{"time":"2024-03-09T00:00:00.000001Z","gone":null,')
     assert json.loads(line)["inner"]["all"][0].encode("latin-1") == bytes(range(256))

@@ -71,7 +71,8 @@ def test_approx_hashtag_reach_query(spark, data_dir):
 
 
 def test_approx_metric_quantiles_query(spark, data_dir):
-    groups = "SELECT sensor_name, recorded_at::DATE, list(reading) FROM finite_readings GROUP BY ALL"
+    groups = """SELECT sensor_name, recorded_at::DATE, list(reading)
+        FROM finite_readings GROUP BY ALL"""
     values = {row[:2]: row[2] for row in sql_rows(data_dir, groups)}
     found = queries.approx_metric_quantiles(spark, data_dir).collect()
     assert len(found) == 3 * len(values)
@@ -90,7 +91,8 @@ def test_suggest_hashtags_query(spark, data_dir, tmp_path):
     suggested = queries.suggest_hashtags(spark, data_dir, out_dir=str(tmp_path)).collect()
 
     assert_rows([row[:2] for row in suggested], [row[:2] for row in posts if not row[2]])
-    assert all(len(labels.keys() & row.suggestions) == len(row.suggestions) == 3 for row in suggested)
+    for row in suggested:
+        assert len(labels.keys() & row.suggestions) == len(row.suggestions) == 3
     held_out = [row for row in suggested if row.label]
     hit_rate = sum(row.label in row.suggestions for row in held_out) / len(held_out)
     baseline = sum(row.label in dict(labels.most_common(3)) for row in held_out) / len(held_out)
@@ -101,7 +103,8 @@ def test_suggest_hashtags_query(spark, data_dir, tmp_path):
 
 def test_suggestions_never_come_from_the_hashtags_in_a_text(spark, tmp_path):
     examples = [("cats", "purr #cats"), ("dogs", "bark #dogs"), ("dogs", "")]
-    HashtagModel.train(spark.createDataFrame(examples, "label string, text string"), f"{tmp_path}/m")
+    labelled = spark.createDataFrame(examples, "label string, text string")
+    HashtagModel.train(labelled, f"{tmp_path}/m")
     texts = spark.createDataFrame([(1, "PURR"), (2, "#cats")], "post_id bigint, text string")
     suggested = HashtagModel(spark, f"{tmp_path}/m").suggest(texts).drop("text")
     assert_rows(suggested, [(1, ["cats", "dogs"]), (2, ["dogs", "cats"])])
@@ -139,10 +142,8 @@ def test_a_forecast_knows_nothing_of_its_own_hour(spark):
 def test_planted_themes_are_found_again_in_held_out_posts(spark):
     chance = random.Random(6)
     subjects = [[f"{stem}{n}" for n in range(12)] for stem in ("rain", "goal", "vote")]
-    rows = [
-        post(n, text=" ".join(["the", "@ann", "http://a.example", *chance.sample(subjects[n % 3], 6)]))
-        for n in range(900)
-    ]
+    noise = ["the", "@ann", "http://a.example"]
+    rows = [post(n, text=" ".join(noise + chance.sample(subjects[n % 3], 6))) for n in range(900)]
     posts = themes.with_words(frame(spark, "posts", [*rows, post(900, text="unknown"), post(901)]))
     model = themes.learn_themes(posts.where("post_id < 750"), word_table(spark, ["the"]), themes=3)
 

@@ -31,8 +31,9 @@ def page_rank(edges: list[tuple[int, int]], iterations: int = 20) -> dict[int, f
 def test_participant_influence_query(spark, data_dir):
     scores = page_rank(sql_rows(data_dir, "FROM follow_edges"))
     names = dict(sql_rows(data_dir, "SELECT user_id, screen_name FROM accounts"))
-    posts = dict(sql_rows(data_dir, "SELECT user_id, count(DISTINCT post_id) FROM posts GROUP BY 1"))
-    expected = [(user, names.get(user), score, posts.get(user, 0)) for user, score in scores.items()]
+    written = sql_rows(data_dir, "SELECT DISTINCT user_id, post_id FROM posts")
+    posts = Counter(user for user, _ in written)
+    expected = [(user, names.get(user), score, posts[user]) for user, score in scores.items()]
     assert_rows(queries.participant_influence(spark, data_dir), expected)
 
 
@@ -86,7 +87,8 @@ def test_redirects_agree_with_walking_hop_by_hop(spark, max_hops):
         while targets.get(seen[-1]) and len(seen) <= max_hops:
             seen.append(targets[seen[-1]])
         cut = "loop" if len(set(seen)) < len(seen) else "too_long"
-        expected.append((url, seen[-1], len(seen) - 1, cut if targets.get(seen[-1]) else "resolved"))
+        status = cut if targets.get(seen[-1]) else "resolved"
+        expected.append((url, seen[-1], len(seen) - 1, status))
     assert_rows(resolve_urls(spark.createDataFrame(targets.items(), REDIRECTS), max_hops), expected)
 
 
@@ -107,5 +109,6 @@ def test_expand_links_query(spark, data_dir):
         if row["text"] is not None:
             text = row["text"].strip()
             hops = [followed(url)[1] for url in link.findall(text)]
-            expected.append((*key, link.sub(lambda m: followed(m[0])[0], text), len(hops), sum(hops)))
+            expanded = link.sub(lambda found: followed(found[0])[0], text)
+            expected.append((*key, expanded, len(hops), sum(hops)))
     assert_rows(expand_links(spark, data_dir), expected)

@@ -29,6 +29,9 @@ MALFORMED = [
     '{"id":1},{"id":2}',
     '{"id":1}]}',
     '{"id":1}}',
+    '{"id":1},',
+    '{"id":1},{"more":[0',
+    '{"id":1}],"more":[{}',
     '{"id":1},{}],"items":[{},{"id":2}',
     '{"id":1,"user":{"id":tru},"text":"a"}',
     '{"id":1,"text":"cut',
@@ -45,7 +48,9 @@ def test_only_exactly_one_strict_object_is_a_message(spark):
 
 
 def test_damaged_messages_are_judged_as_python_judges_them(spark):
-    whole = '{"id":1,"text":"a\\n}","x":[-1.5e3,true,{}],"user":{"id":2},"entities":{"hashtags":[]}}'
+    whole = (
+        '{"id":1,"text":"a\\n}","x":[-1.5e3,true,{}],"user":{"id":2},"entities":{"hashtags":[]}}'
+    )
     chance, damaged = random.Random(1), []
     for _ in range(3000):
         start = chance.randrange(len(whole) + 1)

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, configured, frame
 from trendstream.functions.times import MINUTE, SECOND
 from trendstream.operators import histograms, metrics, quotas, samples, sensor_tree, sessions
+from trendstream.operators.skew import GROUP_ROWS_SETTING
 from trendstream.plans.metrics.queries import BIN_SCHEMES
 
 INF = float("inf")
@@ -35,7 +36,9 @@ def random_rows(seed: int, span: int, count: int = 800) -> list[tuple]:
     """Mostly one client, with equal times and gaps of exactly a sample's length."""
     chance = random.Random(seed)
     clients = [2] * 8 + [1, 3]
-    return [(chance.randrange(span), chance.randrange(9), chance.choice(clients)) for _ in range(count)]
+    return [
+        (chance.randrange(span), chance.randrange(9), chance.choice(clients)) for _ in range(count)
+    ]
 
 
 def samples_one_by_one(rows: list[tuple], max_count: int | None) -> list[list]:
@@ -57,14 +60,19 @@ def samples_one_by_one(rows: list[tuple], max_count: int | None) -> list[list]:
 @pytest.mark.parametrize("max_count", [None, 7, 250])
 def test_a_series_split_over_slices_gets_the_same_samples(spark, span, max_count):
     rows = random_rows(span, span)
-    cut = samples.cut_samples(readings(spark, rows), 30 * SECOND, max_count)
+    # The busy client's series is hot, and the other two are not.
+    with configured(spark, {GROUP_ROWS_SETTING: "200"}):
+        cut = samples.cut_samples(readings(spark, rows), 30 * SECOND, max_count)
     assert_rows(cut, samples_one_by_one(rows, max_count))
 
 
 def test_a_late_reading_joins_the_open_sample(spark):
     opened = samples.cut_samples(readings(spark, [(100, 1)]), 30 * SECOND)
-    more = samples.cut_samples(readings(spark, [(5, 2), (129, 4), (130, 8)]), 30 * SECOND, None, opened)
-    assert_rows(more.select("sample_no", "opened_at", "total"), [(1, at(100), 6.0), (2, at(130), 8.0)])
+    later = readings(spark, [(5, 2), (129, 4), (130, 8)])
+    more = samples.cut_samples(later, 30 * SECOND, open_samples=opened)
+    assert_rows(
+        more.select("sample_no", "opened_at", "total"), [(1, at(100), 6.0), (2, at(130), 8.0)]
+    )
 
 
 def test_a_first_reading_is_spread_over_a_padded_time(spark):
@@ -92,7 +100,8 @@ def test_bins_include_their_lower_edge_exactly(spark):
     expected = []
     for number, value in enumerate(values):
         constant, linear = (sum(edge <= value for edge in scheme) for scheme in edges.values())
-        expected += [(number, "constant", constant), (number, "linear", linear - 1 if linear else None)]
+        expected.append((number, "constant", constant))
+        expected.append((number, "linear", linear - 1 if linear else None))
     bins = histograms.histogram(table, ["reading_id"], BIN_SCHEMES)
     assert_rows(bins.select("reading_id", "scheme", "bin"), expected)
 
@@ -115,14 +124,15 @@ def test_trailing_stats_cover_the_half_open_minute(spark):
 
 @pytest.mark.parametrize(("is_upper", "violating"), [(True, [2, 3]), (False, [0])])
 def test_a_metric_equal_to_its_bound_passes(spark, is_upper, violating):
-    quota = {"sensor_name": "s", "quota_stat": "sum", "quota_bound": 2.0, "quota_is_upper": is_upper}
+    quota = {"quota_stat": "sum", "quota_bound": 2.0, "quota_is_upper": is_upper}
     table = readings(spark, [(0, 1), (1, 1), (2, 0), (2, 1)])
-    found = quotas.violations(table, frame(spark, "sensors", [quota]))
+    found = quotas.violations(table, frame(spark, "sensors", [quota | {"sensor_name": "s"}]))
     assert sorted(row.reading_id for row in found.collect()) == violating
 
 
 def test_a_sensor_on_a_cycle_receives_but_passes_nothing_on(spark):
-    parents = {"a": ["b", "c", None], "b": ["d"], "c": ["d"], "d": ["e", "top"], "e": ["d"], "f": ["f"]}
+    diamond = {"a": ["b", "c", None], "b": ["d"], "c": ["d"]}
+    parents = diamond | {"d": ["e", "top"], "e": ["d"], "f": ["f"]}
     rows = [{"sensor_name": name, "parents": above} for name, above in parents.items()]
     hierarchy = sensor_tree.sensor_hierarchy(frame(spark, "sensors", rows))
     assert_rows(hierarchy.cyclic, [["d"], ["e"], ["f"]])

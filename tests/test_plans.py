@@ -9,7 +9,7 @@ from trendstream.operators import terms, trends
 from trendstream.operators.posts import dated
 from trendstream.plans.catalogue import all_queries, describe_queries
 from trendstream.plans.topics.queries import classify_feed_messages, topic_range_scan
-from trendstream.reports import HASHTAGS, STANDARD_REPORTS
+from trendstream.reports import HASHTAGS
 from trendstream.schemas import TABLES
 from trendstream.sources.tables import read_table, read_vocabulary
 
@@ -35,16 +35,17 @@ def test_the_list_of_queries_is_up_to_date():
 
 def test_the_hashtag_report_reads_two_columns_and_aggregates_before_shuffling(spark, tiny_dir):
     tags = terms.hashtag_terms(dated(read_table(spark, tiny_dir, "posts")))
-    plan = physical_plan(trends.snapshots(terms.occurrences(tags, HASHTAGS, "posted_at"), [HASHTAGS]))
+    panes = trends.pane_counts(tags, HASHTAGS, "posted_at")
+    plan = physical_plan(trends.rank_panes(panes, HASHTAGS))
     assert "ReadSchema: struct<created_at:string,entities:" in plan
     assert plan.count("Exchange") == 3
     assert all(step in plan for step in ("partial_count", "partial_sum", "10, Partial"))
 
 
-def test_all_reports_come_from_one_scan_inside_the_jvm(spark, tiny_dir):
+def test_the_terms_of_all_reports_come_from_one_scan_inside_the_jvm(spark, tiny_dir):
     posts = read_table(spark, tiny_dir, "posts")
     found = terms.all_occurrences(posts, read_vocabulary(spark, tiny_dir), "received_at")
-    plan = physical_plan(trends.snapshots(found, STANDARD_REPORTS))
+    plan = physical_plan(found)
     assert plan.count("regexp_extract_all") == 1
     assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop"))
 

@@ -10,8 +10,8 @@ from tests.support import assert_rows, at, evaluate, read_text, table_rows
 from trendstream.functions.snapshot_lines import TERM_KEYS, parse_snapshot_line
 from trendstream.plans.history import queries
 from trendstream.reports import WORDS
-from trendstream.sources.quarantine import Quarantine
-from trendstream.sources.report_logs import ReportLog
+from trendstream.stores.quarantine import Quarantine
+from trendstream.stores.report_logs import ReportLog
 
 AWKWARD_TERMS = ["o'clock", "\"'", "}, {'count': 9}]", "a\\n;$1", "\n\r\t\x00\xa0​\U000e0001", ""]
 SNAPSHOT_SCHEMA = "report string, report_time timestamp, rank int, term string, count bigint"
@@ -63,7 +63,7 @@ def test_one_flaw_rejects_the_whole_line(spark):
 
 def test_a_log_grows_in_time_order_without_repeats_and_reads_back(spark, tmp_path):
     times = [at(600), at(0), at(1200.5)]
-    entries = [("words", time, n, term, 7) for time in times for n, term in enumerate(AWKWARD_TERMS)]
+    entries = [("words", time, *entry, 7) for time in times for entry in enumerate(AWKWARD_TERMS)]
     snapshots = spark.createDataFrame(entries, SNAPSHOT_SCHEMA)
     log = ReportLog(spark, str(tmp_path), WORDS)
     for part in (snapshots.where(snapshots.report_time < at(1200)), snapshots, snapshots):

@@ -7,21 +7,31 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, configured, physical_plan
-from trendstream.operators.joins import join_skewed
 from trendstream.operators.ranking import first_rows, top_k
-from trendstream.operators.running import (
+from trendstream.operators.running import max_before, row_position, running_sum, with_running
+from trendstream.operators.skew import (
+    GROUP_ROWS_SETTING,
     SLICE,
-    max_before,
-    row_position,
-    running_sum,
-    with_running,
+    join_skewed,
+    split_hot_groups,
     with_slices,
 )
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
 
-def test_running_values_carry_across_slices(spark):
+def test_only_groups_above_the_limit_are_hot(spark):
+    keys = ["hot"] * 21 + [None] * 30 + ["full"] * 20 + ["single"]
+    table = spark.createDataFrame([[key] for key in keys], "key string")
+    small, hot, total = split_hot_groups(table, ["key"])
+    assert_rows(small.groupBy("key").count(), [("full", 20), ("single", 1)])
+    assert_rows(hot.groupBy("key").count(), [("hot", 21), (None, 30)])
+    assert total == len(keys)
+    assert split_hot_groups(small, ["key"]).hot is None
+
+
+@pytest.mark.parametrize("limit", ["20", "100", "1000"], ids=["all hot", "some hot", "none hot"])
+def test_running_values_carry_across_slices(spark, limit):
     chance = random.Random(3)
     keys = ["hot"] * 6 + [None] * 3 + ["a", "z"]
     rows = [(chance.choice(keys), order, chance.randrange(-9, 9)) for order in range(600)]
@@ -34,7 +44,8 @@ def test_running_values_carry_across_slices(spark):
 
     table = spark.createDataFrame(rows, "key string, place int, value bigint")
     columns = {"n": row_position(), "sum": running_sum("value"), "best": max_before("value")}
-    assert_rows(with_running(table, ["key"], [F.desc("place")], **columns), expected)
+    with configured(spark, {GROUP_ROWS_SETTING: limit}):
+        assert_rows(with_running(table, ["key"], [F.desc("place")], **columns), expected)
 
 
 def test_a_mass_of_copies_is_split_and_numbered_without_gaps(spark):

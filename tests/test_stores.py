@@ -2,16 +2,21 @@
 
 import shutil
 from datetime import date, timezone
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, at, occurrence_frame, stop_at_commit
 from trendstream.operators.trends import add_counts
-from trendstream.scratch import materialize
-from trendstream.sources.commit_table import CommitTable, SummaryTable, write_once
-from trendstream.sources.report_history import ReportHistory
-from trendstream.sources.term_tables import TermTables
+from trendstream.scratch import materialize, workspace
+from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.report_history import ReportHistory
+from trendstream.stores.results import write_once
+from trendstream.stores.summary_table import SummaryTable
+from trendstream.stores.term_tables import TermTables
+from trendstream.stores.term_views import create_views, publish_views
 
 SCHEMA = "part string, count bigint"
 
@@ -46,6 +51,12 @@ def test_a_repeated_label_replaces_all_its_rows_and_no_others(table, rows):
     assert_rows(table.read(), [("a", 3)])
 
 
+def test_a_path_is_never_taken_for_a_pattern(spark, rows, tmp_path):
+    table = CommitTable(spark, str(tmp_path / "site[1] {a}"), SCHEMA, ["part"])
+    table.append(rows(("a", 1)))
+    assert_rows(table.read(), [("a", 1)])
+
+
 def test_no_rows_leave_no_trace(table, rows, tmp_path):
     table.append(rows(), "empty")
     assert table.read().isEmpty()
@@ -115,10 +126,19 @@ def test_reports_count_every_load_in_the_lookback(spark, term_tables):
     moment = at(hours=24.25).replace(tzinfo=timezone.utc)
     listed = term_tables.snapshots_as_of(moment).select("rank", "term", "count")
     assert_rows(listed, [(1, "x", 3), (2, "a", 1), (3, "b", 1), (4, "c", 1)])
-    term_tables.create_views()
+    create_views(term_tables)
     assert spark.sql("SELECT count(*) FROM hashtags_terms").first()[0] == 6
 
 
+def test_catalog_views_show_each_stored_row_once(spark, term_tables, tmp_path):
+    publish_views(TermTables(spark, str(tmp_path / "unused")), "trends")
+    assert spark.table("trends.words_terms").isEmpty()
+
+    term_tables.compact()
+    publish_views(term_tables, "trends")
+    assert_rows(spark.table("trends.hashtags_terms"), term_tables.read())
+
+
 def test_a_report_opens_only_the_dates_it_covers(term_tables):
     opened = term_tables.snapshots_as_of(at(hours=30).replace(tzinfo=timezone.utc)).inputFiles()
     assert opened and all("term_date=2024-03-10" in path for path in opened)
@@ -165,3 +185,12 @@ def test_a_snapshot_is_replaced_as_a_whole(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_workspace_removes_only_what_was_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with pytest.raises(Stopped), workspace(spark):
+        inside = materialize(outside).inputFiles()
+        raise Stopped
+    assert not any(Path(urlparse(path).path).exists() for path in inside)
+    assert outside.count() == materialize(outside).count() == 3

@@ -20,15 +20,16 @@ from tests.support import (
     stop_at_commit,
     table_rows,
 )
-from trendstream.functions.times import DAY, HOUR, MINUTE
+from trendstream.functions.times import DAY, HOUR, MINUTE, SECOND
 from trendstream.operators.word_lists import Vocabulary, word_table
 from trendstream.plans.streams import queries
-from trendstream.reports import KEYWORDS, Report
-from trendstream.sources.quarantine import Quarantine
-from trendstream.sources.report_history import ReportHistory
-from trendstream.sources.tables import read_table, read_vocabulary
+from trendstream.reports import KEYWORDS, STANDARD_REPORTS, Report
+from trendstream.sources.tables import read_table, read_vocabulary, stream_table
 from trendstream.sources.topics import LogTopic
-from trendstream.streaming.batches import replay
+from trendstream.stores.quarantine import Quarantine
+from trendstream.stores.report_history import ReportHistory
+from trendstream.stores.trend_store import TrendStore
+from trendstream.streaming.batches import await_all, for_each_batch, replay
 from trendstream.streaming.counts import KeywordCounts, SlidingCounts
 from trendstream.streaming.current_posts import CurrentPosts
 from trendstream.streaming.feed import publish_feed
@@ -36,7 +37,7 @@ from trendstream.streaming.reader_group import ReaderGroup
 from trendstream.streaming.relay import Relay
 from trendstream.streaming.samples import SensorSamples
 from trendstream.streaming.sessions import ConnectionSessions
-from trendstream.streaming.trends import TrendStore, analyse_topic, follow_topic
+from trendstream.streaming.trends import follow_topic, keep_report, store_terms
 from trendstream.streaming.windows import publish_closed_reports
 
 
@@ -58,10 +59,10 @@ def post_records(spark, tiny_dir):
 def crashing(start_job):
     """The job, made to fail right after every commit it makes, and restarted until it ends."""
 
-    def restarted(stream):
+    def restarted(*arguments):
         for _ in range(12):
             with stop_at_commit(after=True):
-                query = start_job(stream)
+                query = start_job(*arguments)
                 try:
                     query.awaitTermination()
                     return query
@@ -114,8 +115,14 @@ def test_publishing_a_feed_survives_crashes(spark, folder, progress):
 
 def test_reports_survive_crashes_and_any_order(spark, tiny_dir, post_records, folder, progress):
     store, vocabulary = TrendStore(spark, folder), read_vocabulary(spark, tiny_dir)
-    job = partial(analyse_topic, vocabulary=vocabulary, store=store, progress=progress)
-    replay(post_records, F.xxhash64("offset_no"), crashing(job), 2)
+
+    def analyse(records):
+        storing = crashing(store_terms)(records, vocabulary, store, f"{progress}/terms")
+        for report in STANDARD_REPORTS:
+            crashing(keep_report)(store, report, f"{progress}/{report.name}")
+        return storing
+
+    replay(post_records, F.xxhash64("offset_no"), analyse, 2)
     assert_rows(store.history.snapshots(), expected_rows(queries.topic_to_reports, tiny_dir))
     assert_rows(
         store.terms.read().groupBy("report", "batch_time", "term").count(),
@@ -123,6 +130,33 @@ def test_reports_survive_crashes_and_any_order(spark, tiny_dir, post_records, fo
     )
 
 
+def test_reports_count_neither_compacted_copies_nor_backfills(spark, folder, progress):
+    store, no_words = TrendStore(spark, folder), word_table(spark, [])
+    report = Report("words", lookback=DAY, every=DAY)
+
+    def analyse(records):
+        storing = store_terms(records, Vocabulary(no_words, no_words), store, f"{progress}/terms")
+        storing.awaitTermination()
+        store.terms.compact([at(0).date()])
+        return keep_report(store, report, f"{progress}/report")
+
+    backfilled = occurrence_frame(spark, [(at(0), "old")]).withColumn("report", F.lit("words"))
+    store.terms.load(backfilled, "2024-03-09")
+    replay(messages(spark, {"text": "new"}, {"text": "new"}), "offset_no", analyse, 2)
+    assert_rows(store.history.snapshots(), [("words", at(days=1), 1, "new", 2)])
+
+
+def test_the_first_failure_stops_the_other_queries(spark, tiny_dir, progress):
+    def fail(batch, label):
+        raise ValueError("made to fail")
+
+    accounts = stream_table(spark, tiny_dir, "accounts")
+    endless = for_each_batch(accounts, lambda batch, label: None, f"{progress}/a", SECOND)
+    with pytest.raises(StreamingQueryException, match="made to fail"):
+        await_all([endless, for_each_batch(accounts, fail, f"{progress}/b", SECOND)])
+    assert not endless.isActive
+
+
 def test_following_a_topic_skips_its_backlog_but_nothing_later(spark, folder, progress):
     topic, store = LogTopic(spark, folder, "posts"), TrendStore(spark, folder)
     vocabulary = Vocabulary(word_table(spark, []), word_table(spark, []))
@@ -130,7 +164,7 @@ def test_following_a_topic_skips_its_backlog_but_nothing_later(spark, folder, pr
     started = datetime.now()
     for offset in range(3):
         topic.mirror(records.where(F.col("offset_no") == offset), f"batch-{offset}")
-        follow_topic(topic, vocabulary, store, progress, interval=None).awaitTermination()
+        follow_topic(topic, vocabulary, store, progress, interval=None)
 
     (term,) = store.terms.read().collect()
     assert term.term == "live" and started <= term.batch_time <= datetime.now()
@@ -138,8 +172,9 @@ def test_following_a_topic_skips_its_backlog_but_nothing_later(spark, folder, pr
     assert store.history.snapshots().count() == 6
 
 
-def test_a_group_commits_only_what_it_has_delivered(spark, tiny_dir, post_records, folder, progress):
-    group, marks = ReaderGroup(spark, folder, "trends"), read_table(spark, tiny_dir, "consumer_marks")
+def test_a_group_commits_only_what_it_delivered(spark, tiny_dir, post_records, folder, progress):
+    group = ReaderGroup(spark, folder, "trends")
+    marks = read_table(spark, tiny_dir, "consumer_marks")
 
     def job(stream):
         delivered = group.delivered.read().select("partition_id", "offset_no")
@@ -150,14 +185,15 @@ def test_a_group_commits_only_what_it_has_delivered(spark, tiny_dir, post_record
     both_policies = expected_rows(queries.resume_from_marks, tiny_dir)
     delivered = group.delivered.read().drop("topic", "record_key")
     assert_rows(delivered, [row[1:] for row in both_policies if row[0] == "earliest"])
-    assert_rows(*(t.groupBy("partition_id").max("offset_no") for t in (group.marks.read(), delivered)))
+    committed = group.marks.read().groupBy("partition_id").max("offset_no")
+    assert_rows(committed, delivered.groupBy("partition_id").max("offset_no"))
 
 
 def test_sliding_counts_survive_crashes_and_any_order(spark, tiny_dir, folder, progress):
     table = SlidingCounts(spark, folder)
     job = crashing(partial(table.follow, progress=progress))
     replay(read_table(spark, tiny_dir, "posts"), F.xxhash64("post_id"), job)
-    assert_rows(table.counts(), expected_rows(queries.stream_sliding_counts, tiny_dir))
+    assert_rows(table.result(), expected_rows(queries.stream_sliding_counts, tiny_dir))
 
 
 def test_a_redelivered_post_is_recognised_across_batches(spark, folder, progress):
@@ -165,7 +201,7 @@ def test_a_redelivered_post_is_recognised_across_batches(spark, folder, progress
     records = messages(spark, use | {"id": 1}, use, use | {"id": 2}, use | {"id": 1})
     table = KeywordCounts(spark, folder, word_table(spark, ["swamp"]))
     replay(records, "offset_no", crashing(partial(table.follow, progress=progress)), 2)
-    assert_rows(table.counts(), [(at(0), "swamp", 8, 2)])
+    assert_rows(table.result(), [(at(0), "swamp", 8, 2)])
 
 
 def test_a_delete_notice_holds_whenever_it_comes(spark, folder, progress):
@@ -179,14 +215,14 @@ def test_a_delete_notice_holds_whenever_it_comes(spark, folder, progress):
     )
     table = CurrentPosts(spark, folder)
     replay(records, -F.col("offset_no"), crashing(partial(table.follow, progress=progress)), 2)
-    assert_rows(table.posts(), [(3, 2, at(2), at(4), None, "new")])
+    assert_rows(table.result(), [(3, 2, at(2), at(4), None, "new")])
 
 
 def test_late_lines_extend_and_join_sessions(spark, tiny_dir, folder, progress):
     table = ConnectionSessions(spark, folder)
     job = crashing(partial(table.follow, progress=progress))
     replay(read_table(spark, tiny_dir, "feed_lines"), F.xxhash64("line_id"), job)
-    assert_rows(table.sessions(), expected_rows(queries.stream_idle_periods, tiny_dir))
+    assert_rows(table.result(), expected_rows(queries.stream_idle_periods, tiny_dir))
 
 
 @pytest.mark.usefixtures("many_slices")
@@ -198,7 +234,7 @@ def test_open_samples_survive_crashes(spark, folder, progress):
     job = crashing(partial(table.follow, progress=progress))
     replay(frame(spark, "sensor_readings", rows), "recorded_at", job)
     assert_rows(
-        table.samples().select("sample_no", "opened_at", "count", "live"),
+        table.result().select("sample_no", "opened_at", "count", "live"),
         [
             (1, at(5), 2, False),
             (2, at(35), 3, False),
@@ -233,7 +269,7 @@ def test_relay_clocks_survive_crashes(spark, tiny_dir, folder, progress):
     relay = Relay(spark, folder)
     job = crashing(partial(relay.follow, progress=progress))
     replay(read_table(spark, tiny_dir, "feed_lines"), "line_id", job, 2)
-    assert_rows(relay.relayed.read(), relayed_line_by_line(tiny_dir))
+    assert_rows(relay.result(), relayed_line_by_line(tiny_dir))
 
 
 @pytest.mark.parametrize(
@@ -243,7 +279,7 @@ def test_relay_clocks_survive_crashes(spark, tiny_dir, folder, progress):
         (Report("daily", lookback=HOUR, every=DAY), [(at(hours=24), "b", 1)]),
     ],
 )
-def test_closed_reports_drop_what_is_behind_the_watermark(spark, folder, progress, report, expected):
+def test_closed_reports_drop_rows_behind_the_watermark(spark, folder, progress, report, expected):
     arrivals = [(0, "a"), (0.5, "a"), (23.5, "b"), (0.6, "late"), (30, "open"), (30, "open")]
     found = occurrence_frame(spark, [(at(hours=hour), term) for hour, term in arrivals])
     history = ReportHistory(spark, folder)

@@ -13,7 +13,7 @@ from trendstream.operators import offsets, records
 from trendstream.operators.offsets import AtOffset, AtTime, FromHead, FromTail, TopicChoice
 from trendstream.plans.topics import queries
 from trendstream.sources import topics
-from trendstream.sources.quarantine import Quarantine
+from trendstream.stores.quarantine import Quarantine
 
 
 def moment(seconds: int) -> AtTime:
@@ -57,7 +57,11 @@ def test_a_position_outside_the_log_gives_way_to_the_policy(spark, log, mark, la
     ("choice", "expected", "option"),
     [
         (TopicChoice(["a", "b.a"]), ["a0", "a1", "b.a0", "b.a1"], {"subscribe": "a,b.a"}),
-        (TopicChoice(pattern="x|a"), ["a.b0", "a.b1", "a0", "a1"], {"subscribePattern": "(?:x|a).*"}),
+        (
+            TopicChoice(pattern="x|a"),
+            ["a.b0", "a.b1", "a0", "a1"],
+            {"subscribePattern": "(?:x|a).*"},
+        ),
         (TopicChoice(partitions={"a": [1]}), ["a1"], {"assign": '{"a": [1]}'}),
     ],
 )
@@ -72,7 +76,8 @@ def test_kafka_is_asked_to_seek_to_times(spark):
     options = topics.kafka_options("broker.example:9092", TopicChoice(["t"]), moment(0), moment(1))
     assert options["startingTimestamp"] == "1709942400000"
     assert options["endingTimestamp"] == "1709942401000"
-    assert topics.open_topic(spark, "kafka://broker.example:9092", "t").servers == "broker.example:9092"
+    topic = topics.open_topic(spark, "kafka://broker.example:9092", "t")
+    assert topic.servers == "broker.example:9092"
 
 
 def test_records_keep_their_order_and_content_on_the_way_to_and_from_kafka(spark):
@@ -139,7 +144,8 @@ def test_decode_topic_records_query(spark, data_dir):
     expected = []
     for row in table_rows(data_dir, "topic_records"):
         topic, partition, offset, _, key, value = row.values()
-        key_text, value_text = text(key), text(value, "latin-1" if topic == "old.posts" else "utf-8")
+        key_text = text(key)
+        value_text = text(value, "latin-1" if topic == "old.posts" else "utf-8")
         if topic == "profiles":
             key_text = str(int.from_bytes(key, "big", signed=True)) if len(key or "") == 8 else None
         failed = (key is None) != (key_text is None) or (value is None) != (value_text is None)

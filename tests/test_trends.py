@@ -11,12 +11,13 @@ from trendstream.functions.times import DAY, HOUR, MINUTE, SECOND
 from trendstream.operators import terms, trend_analysis, trends
 from trendstream.operators.posts import dated
 from trendstream.operators.word_lists import Vocabulary, word_table
-from trendstream.reports import HASHTAGS, STANDARD_REPORTS, Report
+from trendstream.reports import HASHTAGS, Report
 
 
 @pytest.fixture
 def vocabulary(spark):
-    return Vocabulary(word_table(spark, ["rt", "the", "the"]), word_table(spark, ["cat", "the"] * 2))
+    stop_words = word_table(spark, ["rt", "the", "the"])
+    return Vocabulary(stop_words, watch_words=word_table(spark, ["cat", "the"] * 2))
 
 
 def test_only_the_first_hashtag_counts_unless_all_are_asked_for(spark):
@@ -59,7 +60,8 @@ def test_a_keyword_is_a_whole_token(spark):
 def test_ties_are_cut_in_code_point_order(spark):
     tied = ["z", "é", "😀", "￮", "Z", "a"]
     report = Report("hashtags", HOUR, HOUR, size=5)
-    listed = trends.snapshots(occurrence_frame(spark, [(at(0), t) for t in tied]), [report])
+    found = occurrence_frame(spark, [(at(0), term) for term in tied])
+    listed = trends.snapshots(found, report, "term_time")
     assert_rows(listed.select("rank", "term"), enumerate(sorted(tied)[:5], start=1))
 
 
@@ -77,34 +79,44 @@ def test_panes_give_what_counting_each_lookback_gives(spark, lookback, every, pr
         ranked = sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:3]
         expected += [("hashtags", mark, rank, *item) for rank, item in enumerate(ranked, start=1)]
     report = Report("hashtags", lookback, every, size=3)
-    assert_rows(trends.snapshots(occurrence_frame(spark, rows), [report], prune_from), expected)
+    panes = trends.pane_counts(occurrence_frame(spark, rows), report, "term_time")
+    assert_rows(trends.rank_panes(panes, report, prune_from), expected)
 
 
 def test_a_steady_term_contends_although_it_leads_no_pane(spark):
     report = Report("hashtags", HOUR, 10 * MINUTE, size=1)
-    counts = [(pane, term, n) for pane in range(6) for term, n in ((f"brief{pane}", 12), ("steady", 3))]
-    rows = [(at(600 * pane), term) for pane, term, n in [*counts, (0, "rare", 1)] for _ in range(n)]
-    panes = trends.pane_counts(occurrence_frame(spark, rows), [report])
-    assert_rows(trends.contenders(panes, [report]).select(panes.columns), panes.where("term != 'rare'"))
+    counts = [(pane, f"brief{pane}", 12) for pane in range(6)] + [(0, "rare", 1)]
+    counts += [(pane, "steady", 3) for pane in range(6)]
+    rows = [(at(600 * pane), term) for pane, term, n in counts for _ in range(n)]
+    panes = trends.pane_counts(occurrence_frame(spark, rows), report, "term_time")
+    contending = trends.contenders(panes, report).select(panes.columns)
+    assert_rows(contending, panes.where("term != 'rare'"))
 
 
 def test_a_moment_covers_the_lookback_before_it(spark):
     moment = at(7.5, hours=2)
     times = {"early": moment - HOUR - SECOND / 1e6, "start": moment - HOUR, "end": moment}
     found = occurrence_frame(spark, [(time, term) for term, time in times.items()])
-    listed = trends.snapshots_as_of(found, STANDARD_REPORTS, moment.replace(tzinfo=timezone.utc))
+    as_of = moment.replace(tzinfo=timezone.utc)
+    listed = trends.snapshot_as_of(found, HASHTAGS, "term_time", as_of)
     assert_rows(listed, [("hashtags", moment, 1, "start", 1)])
 
 
 def test_an_empty_report_ends_a_streak(spark):
     found = occurrence_frame(spark, [(at(minutes=minute), "a") for minute in (0, 20, 95)])
-    runs = trend_analysis.streaks(trends.snapshots(found, [HASHTAGS]), HASHTAGS)
+    runs = trend_analysis.streaks(trends.snapshots(found, HASHTAGS, "term_time"), HASHTAGS)
     assert_rows(
         runs.select("first_report", "reports", "peak_count", "peak_time"),
         [(at(minutes=10), 8, 2, at(minutes=30)), (at(minutes=100), 6, 1, at(minutes=100))],
     )
 
 
+def test_a_redelivered_post_counts_once_for_each_token_of_any_of_its_texts(spark):
+    texts = [(1, "a b a"), (2, "a"), (2, "a"), (2, "A c"), (3, None), (4, " "), (5, "b")]
+    posts = frame(spark, "posts", [post(post_id, text=text) for post_id, text in texts])
+    assert_rows(trend_analysis.token_totals(posts), [("a", 5, 2), ("b", 2, 2), ("c", 1, 1)])
+
+
 def test_posts_that_arrive_together_do_not_make_each_other_late(spark):
     times = [(500, 0), (100, 0), (470, 1), (469, 2)]
     rows = [post(1, at(created), received_at=at(received)) for created, received in times]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from trendstream.operators.word_lists import Vocabulary, filter_words, list_words, requested_words
-from trendstream.sources.word_lists import bundled_stop_lists, read_word_list_files
+from trendstream.sources.word_lists import bundled_word_lists, read_word_list_files
 
 
 def lists(spark, *rows):
@@ -13,11 +13,12 @@ def lists(spark, *rows):
 
 
 def test_bundled_lists_load_by_code_and_by_name(spark):
-    bundled = bundled_stop_lists(spark)
+    bundled = bundled_word_lists(spark)
     sizes = requested_words(bundled, ["en", "english", "es"]).groupBy("request").count()
     assert_rows(sizes, [("en", 174), ("english", 174), ("es", 308)])
-    assert bundled.select("list_name").distinct().count() == 14
+    assert bundled.select("lang").dropna().distinct().count() == 14
     assert Vocabulary.from_lists(bundled).stop_words.distinct().count() == 478
+    assert Vocabulary.from_lists(bundled).watch_words.count() == 6
 
 
 def test_an_unknown_language_fails_only_when_strict(spark):

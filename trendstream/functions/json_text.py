@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from trendstream.functions.columns import ColumnOrName, as_column, let
 from trendstream.functions.text import replace_matches
@@ -16,7 +18,8 @@ LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-_SEAL = "_trendstream_seal"
+# A member name that no input can know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,9 +31,8 @@ def parse_object(text: ColumnOrName, members: StructType) -> Column:
     """A struct of the given ``members``; null unless ``text`` is exactly one strict JSON object.
 
     ``from_json`` alone stops at the end of the first value and ignores what follows. So the
-    text is parsed as the middle item of a list between two seals: it is exactly one object
-    only if that list has three items and both seals arrive. A seal holds the text's own hash,
-    which the text cannot imitate.
+    text is parsed as the first item of a list that ends in a seal: it is exactly one value only
+    if the seal arrives as the second item.
 
     A member of an unexpected type is null and does not spoil its object. Telling that from a
     syntax error takes a second parse, which only the rows with either problem pay for.
@@ -38,16 +40,15 @@ def parse_object(text: ColumnOrName, members: StructType) -> Column:
     text = as_column(text)
 
     def checked(envelope: Column) -> Column:
-        intact = _is_intact(envelope, text) | is_object(text)
-        return F.when(intact, F.get(envelope["items"], 1).dropFields(_SEAL))
+        intact = _is_intact(envelope) | is_object(text)
+        return F.when(intact, F.get(envelope[_SEAL], 0).dropFields(_SEAL))
 
     return let(_parse_sealed(text, members), checked)
 
 
 def is_object(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one strict JSON object; false for null."""
-    text = as_column(text)
-    return let(_parse_sealed(text, StructType()), lambda envelope: _is_intact(envelope, text))
+    return let(_parse_sealed(as_column(text), StructType()), _is_intact)
 
 
 def ascii_json(json: ColumnOrName) -> Column:
@@ -62,24 +63,12 @@ def ascii_json(json: ColumnOrName) -> Column:
 
 
 def _parse_sealed(text: Column, members: StructType) -> Column:
-    item = StructType([*members, StructField(_SEAL, StringType())])
-    envelope = StructType().add("items", ArrayType(item)).add("unparsed", StringType())
-    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), _digest(text), F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    item = StructType([*members, StructField(_SEAL, BooleanType())])
+    envelope = StructType().add(_SEAL, ArrayType(item)).add("unparsed", StringType())
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     return F.from_json(sealed, envelope, _STRICT)
 
 
-def _is_intact(envelope: Column, text: Column) -> Column:
-    first, middle, last = (F.get(envelope["items"], index) for index in range(3))
-    intact = (
-        envelope["unparsed"].isNull()
-        & (F.size(envelope["items"]) == 3)
-        & middle.isNotNull()
-        & (first[_SEAL] == last[_SEAL])
-        & (last[_SEAL] == _digest(text))
-    )
-    return F.coalesce(intact, F.lit(False))
-
-
-def _digest(text: Column) -> Column:
-    return F.hex(F.xxhash64(text))
+def _is_intact(envelope: Column) -> Column:
+    value, seal = (F.get(envelope[_SEAL], index) for index in range(2))
+    return envelope["unparsed"].isNull() & value.isNotNull() & seal[_SEAL].isNotNull()

@@ -11,7 +11,8 @@ from trendstream.functions.columns import ColumnOrName, as_column, let
 
 # Unicode white space and the separators U+001C to U+001F. Java's \s knows 6 of these 29.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
-NON_SPACE = r"[^\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
+# Any other character. Printable ASCII is named first only because that test is the quickest.
+NON_SPACE = r"[!-~[^\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]]"
 
 LINE_BREAK = r"\r\n|[\n\x0b\f\r\x1c\x1d\x1e\x85\u2028\u2029]"
 NAME_CHARACTER = "[A-Za-z0-9_]"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +53,17 @@ def instant(micros: int) -> datetime:
     return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
 
 
+def midnight(day: date) -> datetime:
+    """The instant at which a UTC date begins."""
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+
+
+def dates_between(first: datetime, last: datetime) -> list[date]:
+    """The UTC dates of two instants, and all between."""
+    start, end = (moment.astimezone(timezone.utc).date() for moment in (first, last))
+    return [start + days * DAY for days in range((end - start).days + 1)]
+
+
 def interval(duration: timedelta) -> str:
     """``duration`` as Spark's windows, watermarks and triggers take it."""
     return f"{in_seconds(duration)} seconds"
@@ -79,7 +90,7 @@ def utc_date(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / in_seconds(DAY)).cast("int"))
 
 
-def marks_covering(time: ColumnOrName, lookback: Duration, every: Duration) -> Column:
+def marks_covering(time: ColumnOrName, lookback: timedelta, every: timedelta) -> Column:
     """The multiples T of ``every``, in epoch seconds, with ``T - lookback <= time < T``.
 
     Null if there are none, which happens when the look-back is shorter than the cadence.

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.functions.text import non_empty, tokens
-from trendstream.operators.joins import join_skewed
 from trendstream.operators.ranking import top_k
+from trendstream.operators.skew import join_skewed
 from trendstream.operators.terms import first_hashtag
 from trendstream.scratch import materialize
 

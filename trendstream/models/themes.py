@@ -18,19 +18,20 @@ from pyspark.sql import functions as F
 from trendstream.functions.links import LINK_RULES
 from trendstream.functions.text import NAME_CHARACTER, matches
 from trendstream.functions.times import HOUR, floor_time
-from trendstream.operators.joins import join_skewed
 from trendstream.operators.ranking import top_k
+from trendstream.operators.skew import join_skewed
 from trendstream.sources.tables import no_rows
 
 _MODEL = "theme int, word string, weight double"
 _NOT_PROSE = rf"{LINK_RULES['display']}|@{NAME_CHARACTER}+|&#?\w+;"
-_WORD = r"\p{L}[\p{L}\p{M}\p{N}']+"
+_WORD = r"\p{L}[\p{L}\p{M}\p{N}']++"
 
 
 def with_words(posts: DataFrame) -> DataFrame:
     """Add the ``words`` of each text: no links, mentions, entities or punctuation."""
-    prose = F.regexp_replace(F.lower("text"), _NOT_PROSE, " ")
-    return posts.withColumn("words", F.coalesce(matches(prose, _WORD), F.array()))
+    # What is not prose matches first, and leaves the group empty.
+    words = F.array_remove(matches(F.lower("text"), f"{_NOT_PROSE}|({_WORD})", 1), "")
+    return posts.withColumn("words", F.coalesce(words, F.array()))
 
 
 def learn_themes(
@@ -52,7 +53,7 @@ def learn_themes(
     if not vocabulary:
         return no_rows(spark, _MODEL)
 
-    documents = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(posts)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     lda = LDA(
         k=themes,
         maxIter=updates,
@@ -61,7 +62,7 @@ def learn_themes(
         optimizeDocConcentration=False,
         seed=seed,
     )
-    weights = lda.fit(documents).topicsMatrix().toArray()
+    weights = lda.fit(vectorizer.transform(posts)).topicsMatrix().toArray()
     by_word = pd.DataFrame(weights, columns=range(1, themes + 1)).assign(word=vocabulary)
     table = by_word.melt("word", var_name="theme", value_name="weight")
     return spark.createDataFrame(pa.table(table[["theme", "word", "weight"]]), _MODEL)
@@ -94,6 +95,7 @@ def leading_words(model: DataFrame, size: int = 10) -> DataFrame:
 
 def hourly_volume(posts: DataFrame, model: DataFrame, time: str) -> DataFrame:
     """The number of ``posts`` per theme and hour, beside the theme's ``top_words``."""
-    themed = post_themes(posts.withColumn("hour_start", floor_time(time, HOUR)), model, ["hour_start"])
+    hourly = posts.withColumn("hour_start", floor_time(time, HOUR))
+    themed = post_themes(hourly, model, keep=["hour_start"])
     volume = themed.groupBy("theme", "hour_start").agg(F.count("*").alias("posts"))
     return volume.join(leading_words(model), "theme")

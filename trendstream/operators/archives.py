@@ -8,25 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.functions.columns import once
 from trendstream.functions.rendering import filled
-from trendstream.functions.text import mentioned_names, one_line, trimmed
+from trendstream.functions.text import one_line, trimmed
 from trendstream.functions.times import format_time
-from trendstream.operators.joins import join_skewed
 from trendstream.operators.posts import (
     dated,
     latest_deliveries,
     with_author_name,
     with_full_text,
+    with_mentioned_account,
     with_text,
 )
 from trendstream.operators.ranking import latest
 from trendstream.operators.redirects import with_expanded_links
+from trendstream.operators.timelines import PAGE_SIZE, home_timelines
 
 ENTRY_KEY = ("archive", "item_id")
 
@@ -84,17 +84,17 @@ def with_line_fields(entries: DataFrame) -> DataFrame:
     )
 
 
-def owned_posts(posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The archivable posts of known accounts, with the account's name as their ``archive``."""
-    named = with_author_name(_archivable(posts), accounts)
-    return named.withColumnRenamed("account_name", "archive").where(F.col("archive").isNotNull())
+def timeline_ids(posts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ``archive`` and ``item_id`` of the ``timeline_entries``, found without moving a text."""
+    emptied = posts.withColumn("text", F.when(F.col("text").isNotNull(), ""))
+    return _owned(emptied, accounts).select(*ENTRY_KEY)
 
 
 def timeline_entries(
     posts: DataFrame, accounts: DataFrame, style: LineStyle = LineStyle()
 ) -> DataFrame:
     """Each known account's own posts, retweets in full, in an archive named after the account."""
-    owned = with_full_text(owned_posts(posts, accounts), accounts)
+    owned = with_full_text(_owned(posts, accounts), accounts)
     lines = style.with_rest(owned, ["item_id"], "author_name", "full_text")
     return lines.select(*ENTRY_KEY, "rest")
 
@@ -102,16 +102,24 @@ def timeline_entries(
 def mention_entries(
     posts: DataFrame, accounts: DataFrame, style: LineStyle = LineStyle()
 ) -> DataFrame:
-    """The posts that mention each account, in any case, in an archive named by the account's id."""
+    """The posts that mention each account, in an archive named by the account's id."""
     mentioning = with_author_name(_archivable(posts).where(F.col("text").contains("@")), accounts)
-    names = F.array_distinct(F.transform(mentioned_names("text"), lambda name: F.lower(name)))
-    mentions = style.with_rest(mentioning, ["item_id"], "author_name", "text").select(
-        "item_id", "rest", F.explode(names).alias("name")
-    )
-    owners = accounts.select(
-        F.lower("screen_name").alias("name"), F.col("user_id").cast("string").alias("archive")
-    )
-    return join_skewed(mentions, owners, "name").select(*ENTRY_KEY, "rest")
+    lines = style.with_rest(mentioning, ["post_id"], "author_name", "text")
+    return _filed_under("mentioned_id", with_mentioned_account(lines, accounts))
+
+
+def home_entries(
+    posts: DataFrame,
+    accounts: DataFrame,
+    edges: DataFrame,
+    style: LineStyle = LineStyle(),
+    size: int = PAGE_SIZE,
+) -> DataFrame:
+    """The ``size`` newest posts of each home timeline, in an archive named by the reader's id."""
+    named = with_full_text(with_author_name(_archivable(posts), accounts), accounts)
+    lines = style.with_rest(named, ["post_id"], "author_name", "full_text")
+    pages = home_timelines(lines.select("post_id", "user_id", "rest"), edges, size)
+    return _filed_under("reader_id", pages)
 
 
 def message_entries(messages: DataFrame, style: LineStyle = LineStyle()) -> DataFrame:
@@ -123,10 +131,14 @@ def message_entries(messages: DataFrame, style: LineStyle = LineStyle()) -> Data
     return lines.select(*ENTRY_KEY, "rest")
 
 
-def merge_entries(*editions: DataFrame) -> DataFrame:
-    """Upsert by archive and id: an entry in a later edition replaces those in earlier ones."""
-    numbered = [rows.withColumn("edition", F.lit(number)) for number, rows in enumerate(editions)]
-    return latest(reduce(DataFrame.unionByName, numbered), ENTRY_KEY, ["edition"]).drop("edition")
+def merge_entries(entries: DataFrame, key: Sequence[str] = ENTRY_KEY) -> DataFrame:
+    """Upsert: keep each entry in its highest ``edition``. An edition holds a ``key`` only once.
+
+    The result is sorted by ``key`` across tasks. One shuffle by ranges serves both the merge and
+    that order, and spreads even a huge archive evenly.
+    """
+    merged = latest(entries.repartitionByRange(*key), key, ["edition"])
+    return merged.drop("edition").sortWithinPartitions(*key)
 
 
 def merge_stats(old: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -146,4 +158,15 @@ def merge_stats(old: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _archivable(posts: DataFrame) -> DataFrame:
-    return dated(with_text(latest_deliveries(posts))).withColumnRenamed("post_id", "item_id")
+    return dated(with_text(latest_deliveries(posts)))
+
+
+def _owned(posts: DataFrame, accounts: DataFrame) -> DataFrame:
+    named = with_author_name(_archivable(posts), accounts).dropna(subset="account_name")
+    return named.withColumnsRenamed({"account_name": "archive", "post_id": "item_id"})
+
+
+def _filed_under(owner_id: str, lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.col(owner_id).cast("string").alias("archive"), F.col("post_id").alias("item_id"), "rest"
+    )

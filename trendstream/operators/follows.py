@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendstream.operators.joins import join_skewed
 from trendstream.operators.posts import with_account_name
+from trendstream.operators.skew import join_skewed
 from trendstream.scratch import cached, materialize, materialize_measuring
 
 # For each kind of list, the end of an edge that owns it and the end that is listed.
@@ -55,9 +55,10 @@ def list_totals(
 def follow_counts(edges: DataFrame, accounts: DataFrame) -> DataFrame:
     """The ``followers``, ``followees`` and ``mutuals`` of every account and every id in an edge."""
     follower, followee = F.col("follower_id"), F.col("followee_id")
-    ties = edges.groupBy(
-        F.least(follower, followee).alias("low"), F.greatest(follower, followee).alias("high")
-    ).agg(F.max(follower <= followee).alias("upward"), F.max(follower >= followee).alias("downward"))
+    pair = F.least(follower, followee).alias("low"), F.greatest(follower, followee).alias("high")
+    ties = edges.groupBy(*pair).agg(
+        F.max(follower <= followee).alias("upward"), F.max(follower >= followee).alias("downward")
+    )
     ends = ties.withColumn("user_id", F.explode(F.array_distinct(F.array("low", "high"))))
 
     is_low, upward, downward = F.col("user_id") == F.col("low"), F.col("upward"), F.col("downward")

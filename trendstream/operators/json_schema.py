@@ -19,6 +19,7 @@ from trendstream.scratch import materialize
 # Sent along with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_CENSUS = "steps array<string>, kind string, count bigint"
 _KINDS = {dict: "record", list: "array", str: "string", bool: "boolean"}
 _SCALAR_TYPES = {"boolean": T.BooleanType(), "long": T.LongType(), "double": T.DoubleType()}
 
@@ -37,7 +38,7 @@ def field_census(lines: DataFrame) -> DataFrame:
             rows = [(list(steps), kind, count) for (steps, kind), count in counts.items()]
             yield pd.DataFrame(rows, columns=["steps", "kind", "count"])
 
-    partial = lines.select("line").mapInPandas(tally, "steps array<string>, kind string, count bigint")
+    partial = lines.select("line").mapInPandas(tally, _CENSUS)
     return materialize(partial.groupBy("steps", "kind").agg(F.sum("count").alias("count")))
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from trendstream.functions import rendering
 from trendstream.functions.columns import once
 from trendstream.functions.entities import decode_entities
-from trendstream.functions.text import is_blank, non_empty
+from trendstream.functions.text import is_blank, mentioned_names, non_empty
 from trendstream.functions.times import parse_created_at
-from trendstream.operators.joins import join_skewed
 from trendstream.operators.ranking import latest
+from trendstream.operators.skew import join_skewed
 
 DELIVERY = ("post_id", "received_at")
 STYLES = ("default", "verbose", "urls", "json")
@@ -66,6 +66,15 @@ def with_full_text(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     return named.withColumns(columns).drop("_original_account")
 
 
+def with_mentioned_account(posts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each post once for every account, ``mentioned_id``, that its text names in any case."""
+    names = F.array_distinct(F.transform(mentioned_names("text"), lambda name: F.lower(name)))
+    known = accounts.select(
+        F.lower("screen_name").alias("_name"), F.col("user_id").alias("mentioned_id")
+    )
+    return join_skewed(posts.withColumn("_name", F.explode(names)), known, "_name").drop("_name")
+
+
 def with_renderings(posts: DataFrame) -> DataFrame:
     """Add ``<style>_text`` for each of the ``STYLES``; null where it would be blank."""
     decoded = F.col("_decoded")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from trendstream.functions.columns import is_finite
 from trendstream.functions.times import MINUTE, in_micros
-from trendstream.operators.joins import join_skewed
 from trendstream.operators.metrics import SERIES
+from trendstream.operators.skew import join_skewed
 
 QUOTA = ["quota_stat", "quota_bound", "quota_is_upper"]
 STATS = ("avg", "count", "max", "min", "sum")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendstream.functions.links import LINK_RULES, host, links
 from trendstream.functions.text import replace_matches, trimmed
-from trendstream.operators.joins import join_skewed
+from trendstream.operators.skew import join_skewed
 from trendstream.scratch import materialize
 
 MAX_HOPS = 10
@@ -81,8 +81,8 @@ def with_expanded_links(
     Also adds the text's number of ``links`` and their total ``hops``. ``key`` must identify a
     row. Only the links go through the lookup; the texts do not.
     """
-    body = trimmed(text)
-    found = rows.select(*key, F.explode(links(body, "archive")).alias("url"))
+    linking = rows.where(F.col(text).contains("://"))
+    found = linking.select(*key, F.explode(links(trimmed(text), "archive")).alias("url"))
     targets = (
         join_skewed(found, paths.select("url", *_path_end()), "url")
         .groupBy(*key)
@@ -91,6 +91,7 @@ def with_expanded_links(
             F.sum("hops").cast("int").alias("hops"),
         )
     )
+    body = F.col("expanded_text")
     replaced = replace_matches(
         body, LINK_RULES["archive"], lambda url: F.try_element_at("_targets", url)
     )
@@ -99,7 +100,8 @@ def with_expanded_links(
         "links": F.size(links(body, "archive")),
         "hops": F.coalesce("hops", F.lit(0)),
     }
-    return rows.join(targets, list(key), "left").withColumns(columns).drop("_targets")
+    joined = rows.withColumn("expanded_text", trimmed(text)).join(targets, list(key), "left")
+    return joined.withColumns(columns).drop("_targets")
 
 
 def _path_end() -> list[Column]:

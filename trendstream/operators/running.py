@@ -1,24 +1,23 @@
 """Running values over ordered groups of any size.
 
-A window over a group puts the whole group in one task. Here the rows are first cut into ranges
-of about equal size, the *slices*, so a hot group spans many of them. Each slice runs its own
-window, and adds what the group's earlier slices contributed.
+A window over a group puts the whole group in one task, which is fine for all but the hot groups.
+Those are cut into slices. Each slice runs its own window, and adds what the group's earlier
+slices contributed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendstream.functions.columns import ColumnOrName, as_column
-from trendstream.scratch import materialize_counting
+from trendstream.operators.skew import SLICE, split_hot_groups, with_slices
+from trendstream.scratch import cached
 
-SLICE = "_slice"
-MIN_SLICE_ROWS = 2_000
-MAX_SLICE_ROWS = 1_000_000
 _GROUP = "_group"
 
 
@@ -30,6 +29,11 @@ class Running(NamedTuple):
     combine: Callable[[Column, Column], Column]
     includes_own_row: bool
 
+    def over(self, ordered: WindowSpec, name: str) -> Column:
+        """The running aggregate of the column ``name`` within one window partition."""
+        last = Window.currentRow if self.includes_own_row else -1
+        return self.aggregate(name).over(ordered.rowsBetween(Window.unboundedPreceding, last))
+
 
 def running_sum(value: ColumnOrName) -> Running:
     """The sum of ``value`` up to and including each row."""
@@ -46,44 +50,73 @@ def max_before(value: ColumnOrName) -> Running:
     return Running(as_column(value), F.max, F.greatest, False)
 
 
-def with_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add the column ``SLICE``, whose values rise along ``order`` and each hold few rows.
-
-    Rows that tie in ``order`` are told apart by the task they come from, so a mass of copies is
-    split as well. The range bounds come from a sample, so the result is materialized: every
-    reader, and every retried task, sees the same slices.
-    """
-    by_origin = rows.withColumn(SLICE, F.spark_partition_id())
-    in_order = by_origin.repartitionByRange(*order, SLICE).sortWithinPartitions(*order)
-    stored, count = materialize_counting(in_order.withColumn(SLICE, F.monotonically_increasing_id()))
-
-    # Many slices per task even out the luck of hashing them to tasks.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = min(max(count // (16 * tasks), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    return stored.withColumn(SLICE, F.expr(f"{SLICE} div {size}"))
-
-
 def with_running(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **columns: Running
 ) -> DataFrame:
     """Add running ``columns`` along ``order`` within each group; no ``by`` means one group."""
-    values = rows.withColumns({name: running.value for name, running in columns.items()})
-    # As a struct, a key that holds nulls still joins to itself.
-    sliced = with_slices(values, [*by, *order]).withColumn(_GROUP, F.struct(*by or [F.lit(0)]))
-
-    so_far = Window.partitionBy(SLICE, _GROUP).orderBy(*order)
-    results = {}
-    for name, running in columns.items():
-        frame = so_far.rowsBetween(Window.unboundedPreceding, 0 if running.includes_own_row else -1)
-        local = running.aggregate(name).over(frame)
-        results[name] = running.combine(F.col("_carried")[name], local)
+    if not by:
+        return with_running_in_slices(with_slices(rows, order), by, order, SLICE, **columns)
+    small, hot, _ = split_hot_groups(rows, by)
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    result = _with_values(small, columns).withColumns(
+        {name: running.over(ordered, name) for name, running in columns.items()}
+    )
+    if hot is None:
+        return result
+    sliced = with_slices(hot, [*by, *order])
+    return result.unionByName(with_running_in_slices(sliced, by, order, SLICE, **columns))
+
+
+def with_running_in_slices(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    slices: ColumnOrName,
+    **columns: Running,
+) -> DataFrame:
+    """Like ``with_running``, for rows whose ``slices`` are known, such as ranges of offsets.
 
+    ``slices`` must never fall along ``order``, and each value must hold few rows of a group.
+    """
+    # As a struct, a key that holds nulls still joins to itself.
+    places = {SLICE: as_column(slices), _GROUP: F.struct(*by or [F.lit(0)])}
+    sliced = _with_values(rows, columns).withColumns(places)
+    ordered = Window.partitionBy(SLICE, _GROUP).orderBy(*order)
+    results = {
+        name: running.combine(F.col("_carried")[name], running.over(ordered, name))
+        for name, running in columns.items()
+    }
     # The join and the window share one shuffle.
     joined = sliced.join(_carried_into_slices(sliced, columns), [SLICE, _GROUP], "left")
     return joined.withColumns(results).drop(SLICE, _GROUP, "_carried")
 
 
-def _carried_into_slices(sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
+@contextmanager
+def numbered_by_task(rows: DataFrame, order: str) -> Iterator[DataFrame]:
+    """``rows`` with a ``row_no`` from 0 without gaps, for use inside the block. None is shuffled.
+
+    Each task numbers its own rows by ``order``, and tasks follow each other by their first rows.
+    """
+    in_order = rows.sortWithinPartitions(order).withColumns(
+        {"_task": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
+    )
+    with cached(in_order) as kept:
+        tasks = kept.groupBy("_task").agg(
+            F.count("*").alias("size"), F.min("row_no").alias("first_no"), F.min(order).alias("at")
+        )
+        before = F.sum("size").over(Window.orderBy("at", "_task")) - F.col("size")
+        # One row per task, whatever the number of rows.
+        shifts = tasks.select("_task", (before - F.col("first_no")).alias("_shift"))
+        shifted = kept.join(F.broadcast(shifts), "_task")
+        yield shifted.withColumn("row_no", F.col("row_no") + F.col("_shift")).drop(*shifts.columns)
+
+
+def _with_values(rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns({name: running.value for name, running in columns.items()})
+
+
+def _carried_into_slices(sliced: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+    """What a group has gathered before each of its slices but the first."""
     totals = sliced.groupBy(SLICE, _GROUP).agg(
         *[running.aggregate(name).alias(name) for name, running in columns.items()]
     )

@@ -1,4 +1,4 @@
-"""The steps of ``samples.with_samples`` that run inside tasks, vectorized with NumPy.
+"""The steps of cutting samples that run inside tasks, vectorized with NumPy.
 
 Their input rows hold a series' keys; ``at``, the time in microseconds; ``tie``, which orders
 equal times; and ``sample_no`` and ``held``, the number and size of the sample that the row would
@@ -8,6 +8,8 @@ open as the first of its series. Both are 1 unless the row stands for a sample c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -48,22 +50,21 @@ class SampleChain:
 
     def carried_samples(self, outcomes: pd.DataFrame) -> pd.DataFrame:
         """The sample that is open at the start of each of a series' slices but the first."""
-        slices = iter(outcomes.sort_values([self.slice, "entry"]).groupby(self.slice))
-        first = next(slices)[1].iloc[0]
-        number = first["first_no"] + first["opened"] - 1
-        opened_at, held = first["last_at"], first["last_held"]
+        in_order = outcomes.rename(columns={self.slice: "slice"}).sort_values(["slice", "entry"])
+        slices = groupby(in_order.itertuples(index=False), key=attrgetter("slice"))
+        first = next(next(slices)[1])
+        series = [getattr(first, key) for key in self.keys]
+        number, opened_at, held = first.first_no + first.opened - 1, first.last_at, first.last_held
         carried = []
         for slice_no, entries in slices:
-            carried.append((*first[self.keys], slice_no, opened_at, number, held))
-            closes = entries["at"] >= opened_at + self.max_age
-            if self.max_count:
-                closes |= held + entries["entry"] >= self.max_count
-            if closes.any():
-                entry = entries[closes].iloc[0]
-                number += entry["opened"]
-                opened_at, held = entry["last_at"], entry["last_held"]
+            carried.append((*series, slice_no, opened_at, number, held))
+            for entry in entries:
+                is_full = self.max_count and held + entry.entry >= self.max_count
+                if is_full or entry.at >= opened_at + self.max_age:
+                    number, opened_at, held = number + entry.opened, entry.last_at, entry.last_held
+                    break
             else:
-                held += entries["size"].iloc[0]
+                held += entry.size
         return pd.DataFrame(carried, columns=[*self.keys, self.slice, "at", "sample_no", "held"])
 
     def assign(self, rows: pd.DataFrame) -> pd.DataFrame:

@@ -1,9 +1,9 @@
 """Samples: windows that open at a reading, not on the clock, and close on age or on count.
 
-Where a sample opens depends on where the one before it did, which looks like a job for one task
-per series. To split even the busiest series, its rows are cut into slices and handled in three
-steps. Each slice works out how it would end for every way it could begin. A short walk over
-these outcomes finds how each slice really begins. Then all slices are finished independently.
+Where a sample opens depends on where the one before it did, so a series is a job for one task.
+Only a hot series is cut into slices, and handled in three steps. Each slice works out how it would
+end for every way it could begin. A short walk over these outcomes finds how each slice really
+begins. Then all slices are finished independently.
 
 A *sample* is a row of ``(<series>, sample_no, opened_at, last_at, count, total)``.
 """
@@ -19,10 +19,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from trendstream.functions.times import in_micros, in_seconds, next_mark
 from trendstream.operators import sample_chains
-from trendstream.operators.joins import join_skewed
 from trendstream.operators.metrics import SERIES, MetricWindow
-from trendstream.operators.running import SLICE, with_slices
-from trendstream.scratch import materialize
+from trendstream.operators.skew import SLICE, join_skewed, slice_rows, split_hot_groups, with_slices
 
 # Sent along with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sample_chains)
@@ -49,14 +47,7 @@ def cut_samples(
     A continued sample's row counts only these ``readings``. A reading older than the open sample
     is treated as if it had been taken when that sample opened.
     """
-    rows = readings.select(
-        *SERIES,
-        "recorded_at",
-        F.col("reading_id").alias("tie"),
-        _long(1).alias("count"),
-        F.col("reading").alias("total"),
-    )
-    sampled = with_samples(rows, max_age, max_count, open_samples)
+    sampled = _with_samples(readings, max_age, max_count, open_samples)
     return merge_samples(sampled.withColumnRenamed("recorded_at", "last_at"))
 
 
@@ -90,15 +81,12 @@ def sampled_rates(
     opening, padded with whole samples until it covers all samples but one; otherwise a first
     reading would look like a huge rate.
     """
-    instants = readings.groupBy(*SERIES, "recorded_at").agg(
-        _long(0).alias("tie"), F.count("*").alias("count"), F.sum("reading").alias("total")
-    )
     step = in_seconds(window.sample)
     first_mark = F.unix_seconds(next_mark("recorded_at", window.sample))
     marks = [F.timestamp_seconds(first_mark + step * later) for later in range(window.samples)]
     age = F.unix_micros("measured_at") - F.unix_micros("opened_at")
     measured = (
-        with_samples(instants, window.sample)
+        _with_samples(readings, window.sample)
         .withColumn("measured_at", F.explode(F.array(*marks)))
         .where(age < in_micros(window.span))
         .groupBy(*SERIES, "measured_at")
@@ -115,31 +103,54 @@ def sampled_rates(
     return measured.select(*SERIES, "measured_at", elapsed.alias("elapsed_seconds"), *rates)
 
 
-def with_samples(
-    rows: DataFrame,
+def _with_samples(
+    readings: DataFrame,
     max_age: timedelta,
     max_count: int | None = None,
     open_samples: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``sample_no`` and ``opened_at`` to ``(<series>, recorded_at, tie, count, total)``."""
+    """``(<series>, recorded_at, count, total, sample_no, opened_at)`` for the readings.
+
+    Readings that share an instant and a sample may share a row.
+    """
     chain = sample_chains.SampleChain(SERIES, SLICE, in_micros(max_age), max_count)
-    steps = rows.withColumns(
-        {"at": F.unix_micros("recorded_at"), "sample_no": _long(1), "held": _long(1)}
-    ).drop("recorded_at")
+    steps = readings.select(
+        *SERIES,
+        F.unix_micros("recorded_at").alias("at"),
+        F.col("reading_id").alias("tie"),
+        F.col("reading").alias("total"),
+    ).withColumns({name: _long(1) for name in ("count", "sample_no", "held")})
     if open_samples is not None:
         steps = _continued(steps, open_samples)
-    sliced = with_slices(steps, [*SERIES, "at", "tie"])
-    return (
-        sliced.unionByName(_carried_into_slices(sliced, chain))
-        .groupBy(SLICE)
-        .applyInPandas(lambda part: chain.assign(part), _with_longs(sliced, "opened_at"))
-        .where(F.col("count") > 0)
-        .withColumn("recorded_at", F.timestamp_micros("at"))
-        .withColumn("opened_at", F.timestamp_micros("opened_at"))
-        .select(*rows.columns, "sample_no", "opened_at")
+    sliced = _in_slices(steps, chain)
+    assigned = sliced.groupBy(SLICE).applyInPandas(
+        lambda part: chain.assign(part), _with_longs(sliced, "opened_at")
+    )
+    return assigned.where(F.col("count") > 0).select(
+        *SERIES,
+        F.timestamp_micros("at").alias("recorded_at"),
+        "count",
+        "total",
+        "sample_no",
+        F.timestamp_micros("opened_at").alias("opened_at"),
     )
 
 
+def _in_slices(steps: DataFrame, chain: sample_chains.SampleChain) -> DataFrame:
+    """Slices that need nothing from outside: bundles of whole series, and pieces of hot ones."""
+    small, hot, total = split_hot_groups(steps, SERIES)
+    bundles = total // slice_rows(steps.sparkSession, total) + 1
+    bundled = small.withColumn(SLICE, F.pmod(F.xxhash64(*SERIES), bundles) - bundles)
+    if hot is None:
+        return bundled
+    if chain.max_count is None:
+        hot = hot.groupBy(*SERIES, "at", "sample_no", "held").agg(
+            F.min("tie").alias("tie"), F.sum("total").alias("total"), F.sum("count").alias("count")
+        )
+    pieces = with_slices(hot, [*SERIES, "at", "tie"])
+    return bundled.unionByName(pieces).unionByName(_carried_into_slices(pieces, chain))
+
+
 def _continued(steps: DataFrame, open_samples: DataFrame) -> DataFrame:
     """Put each series' open sample in front of its rows."""
     carried = open_samples.select(
@@ -152,10 +163,8 @@ def _continued(steps: DataFrame, open_samples: DataFrame) -> DataFrame:
 
 
 def _carried_into_slices(sliced: DataFrame, chain: sample_chains.SampleChain) -> DataFrame:
-    extents = sliced.groupBy(*SERIES).agg((F.min(SLICE) < F.max(SLICE)).alias("is_split"))
-    split = join_skewed(sliced, materialize(extents.where("is_split")), SERIES, "left_semi")
     pieces = sliced.select(*SERIES, SLICE)
-    outcomes = split.groupBy(*pieces.columns).applyInPandas(
+    outcomes = sliced.groupBy(*pieces.columns).applyInPandas(
         lambda piece: chain.outcomes(piece),
         _with_longs(pieces, "at", "entry", "size", "first_no", "opened", "last_at", "last_held"),
     )

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendstream.operators.joins import join_skewed
 from trendstream.operators.ranking import top_k
+from trendstream.operators.skew import join_skewed
 
 # 2^13 HyperLogLog registers: a standard error of about 1.1 % in at most 8 KiB.
 REGISTER_BITS = 13

@@ -39,9 +39,14 @@ def token_terms(posts: DataFrame) -> DataFrame:
     return spread(posts).withColumn("term", F.explode(tokens("text")))
 
 
+def without_stop_words(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The rows whose ``term`` is not a ``word`` of the stop list."""
+    return terms.join(_as_terms(stop_words), "term", "left_anti")
+
+
 def word_terms(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The tokens that are not stop words, whatever the post's language."""
-    return token_terms(posts).join(_as_terms(stop_words), "term", "left_anti")
+    return without_stop_words(token_terms(posts), stop_words)
 
 
 def own_language_terms(posts: DataFrame, word_lists: DataFrame) -> DataFrame:
@@ -57,7 +62,7 @@ def keyword_terms(posts: DataFrame, watch_words: DataFrame) -> DataFrame:
 
 
 def occurrences(terms: DataFrame, report: Report, time: ColumnOrName) -> DataFrame:
-    """Terms of one report as ``(report, term_time, term)``, the shape that reports count."""
+    """Terms of one report as ``(report, term_time, term)``, as the term tables take them."""
     return terms.select(
         F.lit(report.name).alias("report"), as_column(time).alias("term_time"), "term"
     )

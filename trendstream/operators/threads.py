@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendstream.operators.joins import join_skewed
+from trendstream.operators.skew import join_skewed
 from trendstream.scratch import materialize, materialize_counting
 
 

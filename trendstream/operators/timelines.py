@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendstream.operators.joins import join_skewed
+from trendstream.functions.text import tokens
+from trendstream.operators.posts import with_mentioned_account
 from trendstream.operators.ranking import top_k
 from trendstream.operators.running import row_position, with_running
+from trendstream.operators.skew import join_skewed
+from trendstream.scratch import materialize
 
 PAGE_SIZE = 20
 
@@ -41,7 +44,7 @@ def home_timelines(posts: DataFrame, edges: DataFrame, size: int = PAGE_SIZE) ->
     No page can hold more than an author's ``size`` newest posts, so only their ids travel along
     the edges. The other columns are fetched for the posts that make it onto a page.
     """
-    recent = _newest(posts, "user_id", size)
+    recent = materialize(_newest(posts, "user_id", size))
     offered = recent.groupBy(F.col("user_id").alias("followee_id")).agg(
         F.collect_list("post_id").alias("post_ids"), F.max("post_id").alias("post_id")
     )
@@ -53,6 +56,28 @@ def home_timelines(posts: DataFrame, edges: DataFrame, size: int = PAGE_SIZE) ->
     return join_skewed(timeline_page(candidates, "reader_id", size), recent, "post_id")
 
 
+def mention_timelines(posts: DataFrame, accounts: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """For each account, ``mentioned_id``, the page of the newest posts that mention it."""
+    return timeline_page(with_mentioned_account(posts, accounts), "mentioned_id", size)
+
+
+def search_timelines(posts: DataFrame, searches: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """For each ``search``, the page of the newest posts that hold all of its tokens.
+
+    A post is matched only against the searches whose longest token it holds, so any number of
+    searches are answered in one pass. A blank search finds nothing.
+    """
+    wanted = searches.select("search").distinct().withColumn("_wanted", tokens("search"))
+    by_length = F.transform("_wanted", lambda token: F.struct(F.length(token), token.alias("text")))
+    anchored = wanted.withColumn("_anchor", F.array_max(by_length)["text"])
+    held = posts.withColumn("_held", F.array_distinct(tokens("text")))
+    # A plain explode would make Spark tokenize a second time, to test for an empty list.
+    per_token = held.withColumn("_anchor", F.explode_outer("_held"))
+    candidates = join_skewed(per_token, anchored, "_anchor")
+    found = candidates.where(F.size(F.array_except("_wanted", "_held")) == 0)
+    return timeline_page(found.select("search", *posts.columns), "search", size)
+
+
 def _newest(posts: DataFrame, by: str, size: int) -> DataFrame:
     return top_k(posts, size, [by], [F.desc("post_id")], "_age").drop("_age")
 

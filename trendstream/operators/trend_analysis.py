@@ -19,20 +19,21 @@ from trendstream.functions.times import (
     shifted,
     utc_date,
 )
-from trendstream.operators.joins import join_skewed
 from trendstream.operators.ranking import top_k
 from trendstream.operators.running import max_before, with_running
 from trendstream.operators.sizing import spread
-from trendstream.operators.trends import pane_counts, with_report_times
+from trendstream.operators.skew import join_skewed
+from trendstream.operators.terms import token_terms, without_stop_words
+from trendstream.operators.trends import in_lookbacks, pane_counts
 from trendstream.operators.word_lists import Vocabulary
 from trendstream.reports import Report
-from trendstream.scratch import materialize_measuring
+from trendstream.scratch import materialize, materialize_measuring
 
 
-def rising_terms(occurrences: DataFrame, report: Report) -> DataFrame:
+def rising_terms(terms: DataFrame, report: Report, time: str) -> DataFrame:
     """At each report time, rank the terms by their ``gain`` over the look-back before."""
     both_lookbacks = replace(report, lookback=2 * report.lookback)
-    marked = with_report_times(pane_counts(occurrences, [report]), [both_lookbacks])
+    marked = in_lookbacks(pane_counts(terms, report, time), both_lookbacks)
     is_recent = F.col("pane") >= shifted("report_time", -report.lookback)
     counts = marked.groupBy("report_time", "term").agg(
         F.sum(F.when(is_recent, F.col("count")).otherwise(0)).alias("count"),
@@ -63,24 +64,45 @@ def streaks(snapshots: DataFrame, report: Report) -> DataFrame:
     )
 
 
-def closing_counts(occurrences: DataFrame, closing: timedelta = HOUR) -> DataFrame:
+def closing_counts(terms: DataFrame, time: str, closing: timedelta = HOUR) -> DataFrame:
     """At each UTC midnight, a term's ``day_count`` and its ``count`` in the ``closing`` stretch.
 
-    Terms are ranked by the latter; those absent from the stretch have no rank.
+    Terms are ranked by the latter; those absent from the stretch have no rank. All terms are
+    listed, so this is meant for a watch list, not for an open vocabulary.
     """
-    midnight = next_mark("term_time", DAY)
-    counts = occurrences.groupBy(midnight.alias("report_time"), "term").agg(
-        F.count_if(F.col("term_time") >= shifted(midnight, -closing)).alias("count"),
+    midnight = next_mark(time, DAY)
+    counts = terms.groupBy(midnight.alias("report_time"), "term").agg(
+        F.count_if(F.col(time) >= shifted(midnight, -closing)).alias("count"),
         F.count("*").alias("day_count"),
     )
     rank = F.row_number().over(Window.partitionBy("report_time").orderBy(F.desc("count"), "term"))
     return counts.withColumn("rank", F.when(F.col("count") > 0, rank))
 
 
-def term_totals(terms: DataFrame) -> DataFrame:
-    """Each term's ``count`` of occurrences and the number of distinct ``posts`` it occurs in."""
-    return terms.groupBy("term").agg(
-        F.count("*").alias("count"), F.count_distinct("post_id").alias("posts")
+def token_totals(posts: DataFrame) -> DataFrame:
+    """Each token, as ``term``, with its ``count`` and the distinct ``posts`` that it occurs in.
+
+    Most posts are delivered once, and their tokens can be told from repeats within the row. Only
+    the tokens of redelivered posts have to be shuffled together with their ids.
+    """
+    redelivered = materialize(posts.groupBy("post_id").count().where("count > 1").drop("count"))
+    is_repeat = F.col("term").eqNullSafe(F.get("tokens", F.col("index") - 1))
+    single = (
+        spread(posts.join(redelivered, "post_id", "left_anti"))
+        .select(F.sort_array(tokens("text")).alias("tokens"))
+        .select("tokens", F.posexplode_outer("tokens").alias("index", "term"))
+        .select("term", F.lit(1).alias("count"), (~is_repeat).cast("int").alias("posts"))
+    )
+    several = (
+        token_terms(posts.join(redelivered, "post_id", "left_semi"))
+        .groupBy("term", "post_id")
+        .agg(F.count("*").alias("count"), F.lit(1).alias("posts"))
+    )
+    return (
+        single.dropna()
+        .unionByName(several.drop("post_id"))
+        .groupBy("term")
+        .agg(F.sum("count").alias("count"), F.sum("posts").alias("posts"))
     )
 
 
@@ -103,7 +125,7 @@ def keyword_contexts(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .withColumn("keyword", F.explode_outer("words"))
         .join(vocabulary.watch_words.select(F.col("word").alias("keyword")), "keyword", "left_semi")
         .withColumn("term", F.explode(F.array_remove("words", F.col("keyword"))))
-        .join(vocabulary.stop_words.select(F.col("word").alias("term")), "term", "left_anti")
+        .transform(without_stop_words, vocabulary.stop_words)
         .drop("words")
     )
 

@@ -1,28 +1,21 @@
-"""Ranked reports over sliding look-backs, from ``(report, term_time, term)`` occurrences.
+"""Ranked reports over sliding look-backs, from one row per occurrence of a ``term``.
 
 A sliding window would copy every occurrence into each look-back that covers it. Instead,
 occurrences are counted once per *pane*, and only those counts are copied (Li et al., "No Pane,
-No Gain", 2005). Both steps aggregate before they shuffle, which absorbs hot terms.
+No Gain", 2005). Counting comes before the first shuffle, which absorbs hot terms.
 
 A *snapshot* is one report at one time: rows of ``(report, report_time, rank, term, count)``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendstream.functions.times import (
-    floor_time,
-    in_seconds,
-    marks_covering,
-    next_mark,
-    shifted,
-)
-from trendstream.operators.joins import join_skewed
+from trendstream.functions.times import floor_time, marks_covering, next_mark, shifted
 from trendstream.operators.ranking import top_k
 from trendstream.operators.sizing import input_bytes
 from trendstream.reports import Report
@@ -30,30 +23,25 @@ from trendstream.scratch import materialize
 
 SNAPSHOT = ("report", "report_time")
 
+# From this many bytes of stored pane counts on, narrowing them to the contenders pays off.
+PRUNE_FROM_BYTES = 4 << 20
 
-def per_report(reports: Sequence[Report], setting: Callable[[Report], int]) -> Column:
-    """The ``setting`` of each row's ``report``; null for other reports."""
-    is_report = F.col("report").eqNullSafe
-    return F.coalesce(*[F.when(is_report(report.name), setting(report)) for report in reports])
 
+def snapshots(terms: DataFrame, report: Report, time: str) -> DataFrame:
+    """Every non-empty snapshot of the ``report``, the partly filled ones at both ends too."""
+    return rank_panes(materialize(pane_counts(terms, report, time)), report)
 
-def lookback_of(reports: Sequence[Report]) -> Column:
-    """The look-back of each row's report, in seconds."""
-    return per_report(reports, lambda report: in_seconds(report.lookback))
 
+def snapshot_as_of(terms: DataFrame, report: Report, time: str, as_of: datetime) -> DataFrame:
+    """The report's snapshot for one moment, which need not be a multiple of its cadence."""
+    start, end = F.lit(as_of - report.lookback), F.lit(as_of)
+    trailing = terms.where((F.col(time) >= start) & (F.col(time) < end))
+    return rank_terms(trailing.groupBy(end.alias("report_time"), "term").count(), report)
 
-def pane_counts(occurrences: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """``(report, pane, term, count)``, where ``pane`` is the start of the interval counted."""
-    pane = floor_time("term_time", per_report(reports, lambda report: in_seconds(report.pane)))
-    return occurrences.groupBy("report", pane.alias("pane"), "term").count()
 
-
-def with_report_times(panes: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """Repeat each row for every ``report_time`` whose look-back covers its ``pane``."""
-    every = per_report(reports, lambda report: in_seconds(report.every))
-    marks = marks_covering("pane", lookback_of(reports), every)
-    marked = panes.withColumn("report_time", F.explode(marks))
-    return marked.withColumn("report_time", F.timestamp_seconds("report_time"))
+def pane_counts(terms: DataFrame, report: Report, time: str) -> DataFrame:
+    """``(pane, term, count)``, where ``pane`` is the start of the interval counted."""
+    return terms.groupBy(floor_time(time, report.pane).alias("pane"), "term").count()
 
 
 def add_counts(counts: DataFrame) -> DataFrame:
@@ -61,25 +49,41 @@ def add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*counts.drop("count").columns).agg(F.sum("count").alias("count"))
 
 
-def sum_panes(marked: DataFrame) -> DataFrame:
-    """``(report, report_time, term, count)`` from pane counts that carry their report times."""
-    return add_counts(marked.select(*SNAPSHOT, "term", "count"))
+def with_report_times(panes: DataFrame, report: Report) -> DataFrame:
+    """Repeat each row for every ``report_time`` whose look-back covers its ``pane``."""
+    marks = marks_covering("pane", report.lookback, report.every)
+    marked = panes.withColumn("report_time", F.explode(marks))
+    return marked.withColumn("report_time", F.timestamp_seconds("report_time"))
+
+
+def in_lookbacks(panes: DataFrame, report: Report) -> DataFrame:
+    """``with_report_times`` for pane counts, laid out so that sums by term need no more shuffle.
+
+    The copies are made after the shuffle. No term is hot here: it has one count per pane.
+    """
+    return with_report_times(panes.repartition("term"), report)
 
 
-def window_counts(occurrences: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """The full count of every term in every look-back that holds it."""
-    return sum_panes(with_report_times(pane_counts(occurrences, reports), reports))
+def window_counts(panes: DataFrame, report: Report) -> DataFrame:
+    """``(report_time, term, count)``: the full count of every term in every look-back."""
+    return add_counts(in_lookbacks(panes, report).select("report_time", "term", "count"))
 
 
-def rank_terms(counts: DataFrame, reports: Sequence[Report]) -> DataFrame:
+def rank_terms(counts: DataFrame, report: Report) -> DataFrame:
     """Snapshots from full counts. Ties go to the smaller term, and add no rows at the cut."""
-    largest = max(report.size for report in reports)
-    ranked = top_k(counts, largest, SNAPSHOT, [F.desc("count"), "term"])
-    listed = ranked.where(F.col("rank") <= per_report(reports, lambda report: report.size))
-    return listed.select(*SNAPSHOT, "rank", "term", "count")
+    ranked = top_k(counts, report.size, ["report_time"], [F.desc("count"), "term"])
+    named = ranked.withColumn("report", F.lit(report.name))
+    return named.select(*SNAPSHOT, "rank", "term", "count")
 
 
-def contenders(panes: DataFrame, reports: Sequence[Report]) -> DataFrame:
+def rank_panes(panes: DataFrame, report: Report, prune_from: int = PRUNE_FROM_BYTES) -> DataFrame:
+    """Snapshots from stored pane counts, which hold one row per pane and term."""
+    if input_bytes(panes) >= prune_from:
+        panes = contenders(panes, report)
+    return rank_terms(window_counts(panes, report), report)
+
+
+def contenders(panes: DataFrame, report: Report) -> DataFrame:
     """The pane counts of only those terms that might be listed in some snapshot.
 
     Ranking just each pane's leaders gives a count that a snapshot's last place reaches at least.
@@ -87,85 +91,54 @@ def contenders(panes: DataFrame, reports: Sequence[Report]) -> DataFrame:
     long-tailed vocabulary never does, and can be left out without changing any snapshot (Cao and
     Wang, "Efficient Top-K Query Calculation in Distributed Networks", 2004).
     """
-    largest = max(report.size for report in reports)
-    leaders = top_k(panes, largest, ["report", "pane"], [F.desc("count"), "term"])
-    marked = with_report_times(leaders, reports).repartition(*SNAPSHOT)
-    sums = marked.groupBy(*SNAPSHOT, "term").agg(
+    leaders = top_k(panes, report.size, ["pane"], [F.desc("count"), "term"])
+    marked = with_report_times(leaders, report).repartition("report_time")
+    sums = marked.groupBy("report_time", "term").agg(
         F.sum("count").alias("count"), F.collect_set("pane").alias("panes")
     )
-    descending = F.sort_array(F.collect_list("count"), asc=False)
-    last_place = F.try_element_at(descending, per_report(reports, lambda report: report.size))
-    bars = sums.groupBy(*SNAPSHOT).agg(
+    last_place = F.get(F.sort_array(F.collect_list("count"), asc=False), report.size - 1)
+    bars = sums.groupBy("report_time").agg(
         F.coalesce(last_place, F.lit(0)).alias("bar"),
         F.array_distinct(F.flatten(F.collect_list("panes"))).alias("panes"),
     )
     shares = (
         bars.withColumn("pane", F.explode("panes"))
-        .groupBy("report", "pane")
+        .groupBy("pane")
         .agg(F.min(F.col("bar") / F.size("panes")).alias("share"))
     )
-    strong = join_skewed(panes, shares, ["report", "pane"]).where(F.col("count") >= F.col("share"))
-    return panes.join(strong, ["report", "term"], "left_semi")
-
-
-def snapshots(
-    occurrences: DataFrame, reports: Sequence[Report], prune_from: int = 32 << 20
-) -> DataFrame:
-    """Every non-empty snapshot of the ``reports``, the partly filled ones at both ends too.
-
-    From ``prune_from`` bytes of input on, it pays to narrow the terms to the ``contenders`` first.
-    """
-    panes = pane_counts(occurrences, reports)
-    if input_bytes(occurrences) >= prune_from:
-        panes = contenders(materialize(panes), reports)
-    return rank_terms(sum_panes(with_report_times(panes, reports)), reports)
-
-
-def snapshots_as_of(
-    occurrences: DataFrame, reports: Sequence[Report], as_of: datetime
-) -> DataFrame:
-    """Each report's snapshot for one moment, which need not be a multiple of its cadence."""
-    time, moment = F.col("term_time"), F.lit(as_of)
-    # The constant bounds reach the scan; the third narrows them for each report.
-    trailing = occurrences.where(
-        (time < moment)
-        & (time >= F.lit(as_of - max(report.lookback for report in reports)))
-        & (time >= shifted(moment, -lookback_of(reports)))
-    )
-    counts = trailing.groupBy("report", moment.alias("report_time"), "term").count()
-    return rank_terms(counts, reports)
+    # Materialized, both lookups have a known size; while it is small, no pane count is shuffled.
+    strong = panes.join(materialize(shares), "pane").where(F.col("count") >= F.col("share"))
+    return panes.join(materialize(strong.select("term").distinct()), "term", "left_semi")
 
 
 def first_editions(terms: DataFrame, report: Report, time: str, arrival: str) -> DataFrame:
     """The snapshots as first published: each counts only the terms that had arrived by then."""
     panes = terms.groupBy(
-        F.lit(report.name).alias("report"),
         floor_time(time, report.pane).alias("pane"),
         next_mark(arrival, report.every).alias("known_at"),
         "term",
     ).count()
-    known = with_report_times(panes, [report]).where(F.col("known_at") <= F.col("report_time"))
-    return rank_terms(sum_panes(known), [report])
+    known = in_lookbacks(panes, report).where(F.col("known_at") <= F.col("report_time"))
+    return rank_terms(add_counts(known.select("report_time", "term", "count")), report)
 
 
 def window_totals(
     rows: DataFrame, report: Report, time: str, key: str, user: str, least: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``report_time`` and ``key``: the ``count`` of rows, the exact number of distinct
-    ``users``, and the minimum of each column in ``least``.
+    """The ``count`` of rows and the exact distinct ``users`` per ``report_time`` and ``key``.
 
-    A user is counted in a look-back through their first pane in it, which is the one whose
-    predecessor lies before the look-back. So no user ids are copied into the look-backs.
+    Also gives the minimum of each column in ``least``. A user is counted in a look-back through
+    their first pane in it, which is the one whose predecessor lies before the look-back. So no
+    user ids are copied into the look-backs.
     """
     minima = [F.min(name).alias(name) for name in least]
     panes = rows.groupBy(key, user, floor_time(time, report.pane).alias("pane")).agg(
         F.count("*").alias("count"), *minima
     )
     previous = F.lag("pane").over(Window.partitionBy(key, user).orderBy("pane"))
-    linked = panes.withColumns({"report": F.lit(report.name), "previous": previous})
     seen_before = F.col("previous") >= shifted("report_time", -report.lookback)
     return (
-        with_report_times(linked, [report])
+        with_report_times(panes.withColumn("previous", previous), report)
         .groupBy("report_time", key)
         .agg(
             F.sum("count").alias("count"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.functions.text import substituted, trimmed
+from trendstream.scratch import materialize
 
 STOP_LISTS = ("english", "spanish")
 WATCH_LIST = "watch"
@@ -38,6 +39,10 @@ class Vocabulary(NamedTuple):
             list_words(word_lists, [watch_list]).select("word"),
         )
 
+    def pinned(self) -> Vocabulary:
+        """The same words, prepared once, so that a long-running job does not redo it per batch."""
+        return Vocabulary(*(materialize(words.distinct()) for words in self))
+
 
 def word_table(spark: SparkSession, words: Sequence[str]) -> DataFrame:
     """Words given as an argument, as a table with the column ``word``."""

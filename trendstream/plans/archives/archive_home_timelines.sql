@@ -1,0 +1,16 @@
+WITH lines AS (
+    SELECT post.user_id AS followee_id, post_id, concat(
+        post_id, strftime(posted_at, ' %Y-%m-%d %H:%M:%S UTC <'),
+        coalesce(nullif(post.screen_name, ''), author.screen_name), '> ',
+        replace(replace(coalesce(
+            'RT @' || coalesce(nullif(retweeted_status.screen_name, ''), original.screen_name, '')
+                || ': ' || retweeted_status.text,
+            text), chr(10), '\n'), chr(13), '\r')) AS line
+    FROM latest_deliveries AS post
+    LEFT JOIN accounts AS author ON author.user_id = post.user_id
+    LEFT JOIN accounts AS original ON original.user_id = retweeted_user_id
+    WHERE text IS NOT NULL AND posted_at IS NOT NULL
+)
+SELECT follower_id AS user_id, post_id, line
+FROM (SELECT DISTINCT * FROM follow_edges) JOIN lines USING (followee_id)
+QUALIFY row_number() OVER (PARTITION BY follower_id ORDER BY post_id DESC) <= 20

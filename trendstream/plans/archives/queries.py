@@ -16,14 +16,18 @@ from trendstream.operators.posts import (
     with_text,
 )
 from trendstream.scratch import materialize, output_folder
-from trendstream.sources.archive_store import ArchiveStore, load_entries
-from trendstream.sources.quarantine import Quarantine
-from trendstream.sources.tables import read_table
+from trendstream.sources.tables import read_table, read_vocabulary
 from trendstream.sources.text_files import write_text
+from trendstream.stores.archives import ArchiveStore, load_entries
+from trendstream.stores.quarantine import Quarantine
 
 
 def archive_timelines(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, style: LineStyle = LineStyle()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    style: LineStyle = LineStyle(),
 ) -> DataFrame:
     """Merge the posts into each account's saved archive, with names resolved and retweets whole."""
     out_dir = output_folder(spark, out_dir)
@@ -43,13 +47,30 @@ def archive_mentions(
     """Keep for every account an archive of the posts that mention it."""
     store = ArchiveStore(spark, f"{output_folder(spark, out_dir)}/mentions")
     store.upsert(archives.mention_entries(*_posts_and_accounts(spark, data_dir), style))
-    return store.lines().select(
-        F.col("archive").cast("bigint").alias("user_id"), F.col("item_id").alias("post_id"), "line"
-    )
+    return _lines_by_user(store)
+
+
+def archive_home_timelines(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    style: LineStyle = LineStyle(),
+    size: int = timelines.PAGE_SIZE,
+) -> DataFrame:
+    """Add the newest page of every user's home timeline to an archive of what they were shown."""
+    store = ArchiveStore(spark, f"{output_folder(spark, out_dir)}/home")
+    edges = read_table(spark, data_dir, "follow_edges")
+    store.upsert(archives.home_entries(*_posts_and_accounts(spark, data_dir), edges, style, size))
+    return _lines_by_user(store)
 
 
 def archive_direct_messages(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, style: LineStyle = LineStyle()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    style: LineStyle = LineStyle(),
 ) -> DataFrame:
     """Merge received and sent private messages into each owner's saved archive."""
     out_dir = output_folder(spark, out_dir)
@@ -69,7 +90,7 @@ def scan_archives(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 def archive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total and the newly added posts of each timeline archive, with a grand total."""
     old = archives.split_lines(_saved_lines(spark, data_dir, "timelines")).dropna(subset="item_id")
-    return archives.merge_stats(old, archives.owned_posts(*_posts_and_accounts(spark, data_dir)))
+    return archives.merge_stats(old, archives.timeline_ids(*_posts_and_accounts(spark, data_dir)))
 
 
 def export_post_log(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -83,18 +104,34 @@ def export_post_log(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 def timeline_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author's timeline in pages of twenty posts, each with the cursor for the next."""
-    posts = latest_deliveries(read_table(spark, data_dir, "posts"))
-    pages = timelines.timeline_pages(posts.select("post_id", "user_id", "text"))
+    pages = timelines.timeline_pages(materialize(_latest_posts(spark, data_dir)))
     return pages.select("post_id", "user_id", "page_no", "position", "next_max_id", "text")
 
 
 def home_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the twenty newest posts of the accounts they follow, oldest first."""
-    posts = latest_deliveries(read_table(spark, data_dir, "posts"))
-    pages = timelines.home_timelines(posts, read_table(spark, data_dir, "follow_edges"))
-    return pages.select(
-        "reader_id", "position", "post_id", F.col("user_id").alias("author_id"), "text"
-    )
+    edges = read_table(spark, data_dir, "follow_edges")
+    return _page_rows(timelines.home_timelines(_latest_posts(spark, data_dir), edges), "reader_id")
+
+
+def mention_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every account, the twenty newest posts that mention it, oldest first."""
+    accounts = read_table(spark, data_dir, "accounts")
+    pages = timelines.mention_timelines(_latest_posts(spark, data_dir), accounts)
+    return _page_rows(pages, "mentioned_id")
+
+
+def search_posts(
+    spark: SparkSession, data_dir: str, *, searches: DataFrame | None = None
+) -> DataFrame:
+    """For every search, the twenty newest posts that hold all of its words, oldest first.
+
+    By default each watch word is a search.
+    """
+    if searches is None:
+        searches = read_vocabulary(spark, data_dir).watch_words.toDF("search")
+    pages = timelines.search_timelines(_latest_posts(spark, data_dir), searches)
+    return _page_rows(pages, "search")
 
 
 def resolve_screen_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +145,21 @@ def _posts_and_accounts(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "accounts")
 
 
+def _latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = latest_deliveries(read_table(spark, data_dir, "posts"))
+    return posts.select("post_id", "user_id", "text")
+
+
+def _page_rows(pages: DataFrame, owner: str) -> DataFrame:
+    return pages.select(owner, "position", "post_id", F.col("user_id").alias("author_id"), "text")
+
+
+def _lines_by_user(store: ArchiveStore) -> DataFrame:
+    return store.lines().select(
+        F.col("archive").cast("bigint").alias("user_id"), F.col("item_id").alias("post_id"), "line"
+    )
+
+
 def _saved_lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
     lines = read_table(spark, data_dir, "saved_lines").where(F.col("folder").isin(*folders))
     return lines.withColumnRenamed("file_name", "archive")

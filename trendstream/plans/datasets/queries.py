@@ -14,8 +14,8 @@ from trendstream.schemas import message_schema
 from trendstream.scratch import materialize, new_folder, output_folder
 from trendstream.sources import avro
 from trendstream.sources.datasets import write_dataset
-from trendstream.sources.quarantine import Quarantine
 from trendstream.sources.tables import read_table
+from trendstream.stores.quarantine import Quarantine
 
 _BRIEF_POST = ["post_id", "received_at", "user_id", "text"]
 

@@ -13,8 +13,8 @@ from trendstream.operators.metrics import finite
 from trendstream.operators.posts import dated, latest_deliveries, with_text
 from trendstream.operators.word_lists import WATCH_LIST, list_words, unite
 from trendstream.scratch import materialize, output_folder
-from trendstream.sources.commit_table import save_result
 from trendstream.sources.tables import read_table, read_vocabulary
+from trendstream.stores.results import save_result
 
 
 def approx_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from trendstream.operators import follows, threads
 from trendstream.operators.posts import latest_deliveries
 from trendstream.operators.redirects import resolve_urls
 from trendstream.scratch import materialize, output_folder
-from trendstream.sources.commit_table import save_result
 from trendstream.sources.tables import read_table
 from trendstream.sources.text_files import write_text
+from trendstream.stores.results import save_result
 
 
 def export_follow_lists(

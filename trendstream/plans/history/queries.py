@@ -10,12 +10,13 @@ from trendstream.operators import terms, trends
 from trendstream.operators.posts import dated
 from trendstream.reports import HASHTAGS
 from trendstream.scratch import materialize, output_folder
-from trendstream.sources.commit_table import save_result
-from trendstream.sources.quarantine import Quarantine
-from trendstream.sources.report_history import ReportHistory
-from trendstream.sources.report_logs import ReportLog, log_entries
 from trendstream.sources.tables import read_table, read_vocabulary
-from trendstream.sources.term_tables import TermTables, arrival_dates
+from trendstream.stores.quarantine import Quarantine
+from trendstream.stores.report_history import ReportHistory
+from trendstream.stores.report_logs import ReportLog, log_entries
+from trendstream.stores.results import save_result
+from trendstream.stores.term_tables import TermTables, arrival_dates
+from trendstream.stores.term_views import create_views
 
 
 def backfill_term_tables(
@@ -48,7 +49,7 @@ def reports_as_of(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     history = ReportHistory(spark, f"{out_dir}/history")
     posts = read_table(spark, data_dir, "posts")
     tables.backfill(posts, read_vocabulary(spark, data_dir), arrival_dates(posts))
-    tables.create_views()
+    create_views(tables)
     as_of = instant(posts.agg(F.unix_micros(F.max("received_at"))).first()[0] or 0)
     history.write(tables.snapshots_as_of(as_of))
     return history.snapshots().where(F.col("report_time") == F.lit(as_of))
@@ -65,7 +66,7 @@ def restate_report_history(
     tags = terms.hashtag_terms(dated(read_table(spark, data_dir, "posts")))
     first = materialize(trends.first_editions(tags, HASHTAGS, "posted_at", "received_at"))
     history.write_missing(first)
-    history.correct(trends.snapshots(terms.occurrences(tags, HASHTAGS, "posted_at"), [HASHTAGS]))
+    history.correct(trends.snapshots(tags, HASHTAGS, "posted_at"))
     return trends.compare_editions(first, history.snapshots(HASHTAGS)).drop("report")
 
 
@@ -75,7 +76,7 @@ def write_report_logs(
     """Log the hashtag reports, by arrival time, with one line per snapshot, and read them back."""
     log = ReportLog(spark, f"{output_folder(spark, out_dir)}/hashtags_log", HASHTAGS)
     tags = terms.hashtag_terms(read_table(spark, data_dir, "posts"))
-    log.extend(trends.snapshots(terms.occurrences(tags, HASHTAGS, "received_at"), [HASHTAGS]))
+    log.extend(trends.snapshots(tags, HASHTAGS, "received_at"))
     return log.lines()
 
 

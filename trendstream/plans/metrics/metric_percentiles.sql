@@ -1,6 +1,7 @@
 WITH hours AS (
     SELECT sensor_name, date_trunc('hour', recorded_at) AS hour_start, scheme, count(*) AS count,
-        list(if(overflows, 'inf'::DOUBLE, coalesce(lower_edge, '-inf'::DOUBLE)) ORDER BY bin) AS edges
+        list(if(overflows, 'inf'::DOUBLE, coalesce(lower_edge, '-inf'::DOUBLE)) ORDER BY bin)
+            AS edges
     FROM binned_readings GROUP BY ALL
 )
 SELECT sensor_name, hour_start, scheme, percentile, count,

@@ -12,8 +12,8 @@ from trendstream.functions.times import HOUR, floor_time
 from trendstream.operators import histograms, metrics, quotas, samples, sensor_tree, sessions
 from trendstream.operators.metrics import SERIES
 from trendstream.scratch import materialize, output_folder
-from trendstream.sources.commit_table import save_result
 from trendstream.sources.tables import read_table
+from trendstream.stores.results import save_result
 
 BIN_SCHEMES = (histograms.ConstantBins(12, 0.0, 100.0), histograms.LinearBins(11, 110.0))
 

@@ -11,6 +11,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trendstream.functions.times import MINUTE
 from trendstream.operators import terms
@@ -19,10 +20,11 @@ from trendstream.operators.posts import dated
 from trendstream.reports import HASHTAGS
 from trendstream.schemas import message_schema
 from trendstream.scratch import new_folder, output_folder
-from trendstream.sources.quarantine import Quarantine
-from trendstream.sources.report_history import ReportHistory
 from trendstream.sources.tables import read_table, read_vocabulary, stream_table
 from trendstream.sources.topics import POST_TOPIC, LogTopic
+from trendstream.stores.quarantine import Quarantine
+from trendstream.stores.report_history import ReportHistory
+from trendstream.stores.trend_store import TrendStore
 from trendstream.streaming.batches import replay
 from trendstream.streaming.counts import KeywordCounts, SlidingCounts
 from trendstream.streaming.current_posts import CurrentPosts
@@ -31,7 +33,7 @@ from trendstream.streaming.reader_group import ReaderGroup
 from trendstream.streaming.relay import Relay
 from trendstream.streaming.samples import SensorSamples
 from trendstream.streaming.sessions import ConnectionSessions
-from trendstream.streaming.trends import TrendStore, analyse_topic, feed_to_charts
+from trendstream.streaming.trends import analyse_topic, feed_to_charts, store_terms
 from trendstream.streaming.windows import publish_closed_reports
 
 
@@ -64,7 +66,7 @@ def topic_to_term_tables(
     store = TrendStore(spark, out_dir)
     records = _post_records(stream_table(spark, data_dir, "topic_records"))
     vocabulary = read_vocabulary(spark, data_dir)
-    analyse_topic(records, vocabulary, store, f"{out_dir}/progress", reports=()).awaitTermination()
+    store_terms(records, vocabulary, store, f"{out_dir}/progress/terms").awaitTermination()
     return store.terms.read().groupBy("report", "batch_time", "term").count()
 
 
@@ -75,8 +77,7 @@ def topic_to_reports(
     out_dir = output_folder(spark, out_dir)
     store = TrendStore(spark, out_dir)
     records = _post_records(stream_table(spark, data_dir, "topic_records"))
-    vocabulary = read_vocabulary(spark, data_dir)
-    analyse_topic(records, vocabulary, store, f"{out_dir}/progress").awaitTermination()
+    analyse_topic(records, read_vocabulary(spark, data_dir), store, f"{out_dir}/progress")
     return store.history.snapshots()
 
 
@@ -115,7 +116,7 @@ def relay_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     relay = Relay(spark, folder)
     lines = read_table(spark, data_dir, "feed_lines")
     replay(lines, "line_id", partial(relay.follow, progress=f"{folder}/progress"))
-    return relay.relayed.read()
+    return relay.result()
 
 
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = SlidingCounts(spark, f"{folder}/counts")
     posts = read_table(spark, data_dir, "posts").select("received_at", *SlidingCounts.INPUT)
     replay(posts, "received_at", partial(table.follow, progress=f"{folder}/progress"))
-    return table.counts()
+    return table.result()
 
 
 def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeywordCounts(spark, folder, read_vocabulary(spark, data_dir).watch_words)
     records = _post_records(read_table(spark, data_dir, "topic_records"))
     replay(records, "record_time", partial(table.follow, progress=f"{folder}/progress"))
-    return table.counts()
+    return table.result()
 
 
 def stream_closed_reports(
@@ -146,12 +147,11 @@ def stream_closed_reports(
     folder = new_folder(spark, "closed")
     history = ReportHistory(spark, f"{folder}/history")
     tags = terms.hashtag_terms(dated(read_table(spark, data_dir, "posts")))
-    replay(
-        terms.occurrences(tags, HASHTAGS, "posted_at"),
-        "term_time",
-        lambda found: publish_closed_reports(found, HASHTAGS, lateness, history, f"{folder}/progress"),
-        instalments=2,
-    )
+
+    def publish(found: DataFrame) -> StreamingQuery:
+        return publish_closed_reports(found, HASHTAGS, lateness, history, f"{folder}/progress")
+
+    replay(terms.occurrences(tags, HASHTAGS, "posted_at"), "term_time", publish, instalments=2)
     return history.snapshots().drop("report")
 
 
@@ -161,7 +161,7 @@ def stream_idle_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ConnectionSessions(spark, f"{folder}/sessions")
     lines = read_table(spark, data_dir, "feed_lines")
     replay(lines, "line_id", partial(table.follow, progress=f"{folder}/progress"))
-    return table.sessions()
+    return table.result()
 
 
 def stream_sample_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def stream_sample_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     table = SensorSamples(spark, folder, max_count=10)
     readings = read_table(spark, data_dir, "sensor_readings").drop("tags")
     replay(readings, "recorded_at", partial(table.follow, progress=f"{folder}/progress"))
-    return table.samples().drop("last_at")
+    return table.result().drop("last_at")
 
 
 def stream_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def stream_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     table = CurrentPosts(spark, folder)
     records = _post_records(read_table(spark, data_dir, "topic_records"))
     replay(records, "record_time", partial(table.follow, progress=f"{folder}/progress"))
-    return table.posts()
+    return table.result()
 
 
 def _post_records(records: DataFrame) -> DataFrame:

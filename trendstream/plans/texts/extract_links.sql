@@ -4,5 +4,6 @@ WITH found AS (
         regexp_extract_all(text, 'https?://[^ )]+')]) AS urls
     FROM distinct_deliveries
 )
-SELECT post_id, received_at, rule, generate_subscripts(urls, 1)::INT AS position, unnest(urls) AS url
+SELECT post_id, received_at, rule, generate_subscripts(urls, 1)::INT AS position,
+    unnest(urls) AS url
 FROM found

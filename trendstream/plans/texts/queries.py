@@ -18,8 +18,8 @@ from trendstream.operators.posts import (
     with_text,
 )
 from trendstream.operators.redirects import redirect_paths, with_expanded_links
-from trendstream.operators.terms import word_terms
-from trendstream.operators.trend_analysis import term_totals
+from trendstream.operators.terms import without_stop_words
+from trendstream.operators.trend_analysis import token_totals
 from trendstream.scratch import materialize, output_folder
 from trendstream.sources.tables import read_table
 from trendstream.sources.text_files import write_text
@@ -52,7 +52,8 @@ def filtered_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lists = word_lists.list_words(read_table(spark, data_dir, "word_lists"), word_lists.STOP_LISTS)
     filtered = word_lists.filter_words(lists, {"english": [without_o]}, [also_with_comma, short])
-    return term_totals(word_terms(read_table(spark, data_dir, "posts"), word_lists.unite(filtered)))
+    totals = token_totals(read_table(spark, data_dir, "posts"))
+    return without_stop_words(totals, word_lists.unite(filtered))
 
 
 def normalize_dates(
@@ -60,8 +61,8 @@ def normalize_dates(
 ) -> DataFrame:
     """Each delivery's creation time, parsed and written in five styles for a time zone."""
     posts = _deliveries(spark, data_dir).withColumn("posted_at", parse_created_at("created_at"))
-    written = [format_time("posted_at", style, zone).alias(f"{style}_text") for style in TIME_STYLES]
-    return posts.select(*DELIVERY, "posted_at", *written)
+    written = {f"{style}_text": format_time("posted_at", style, zone) for style in TIME_STYLES}
+    return posts.select(*DELIVERY, "posted_at").withColumns(written)
 
 
 def decode_entities(spark: SparkSession, data_dir: str) -> DataFrame:

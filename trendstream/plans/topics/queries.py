@@ -11,12 +11,13 @@ from trendstream.functions.codecs import decode_int64, decode_latin1, decode_utf
 from trendstream.functions.times import DAY
 from trendstream.operators import messages, offsets, records
 from trendstream.operators.offsets import AtTime, FromHead, FromTail, TopicChoice
-from trendstream.operators.running import row_position, with_running
+from trendstream.operators.running import row_position, with_running_in_slices
+from trendstream.operators.skew import max_group_rows
 from trendstream.scratch import output_folder
-from trendstream.sources.commit_table import save_result
-from trendstream.sources.quarantine import Quarantine
 from trendstream.sources.tables import read_table
 from trendstream.sources.topics import POST_TOPIC, LogTopic
+from trendstream.stores.quarantine import Quarantine
+from trendstream.stores.results import save_result
 
 REPLAYED_DAY = datetime(2024, 3, 10, tzinfo=timezone.utc)
 _RECORD = ("topic", "partition_id", "offset_no")
@@ -70,7 +71,11 @@ def publish_keyed_posts(
         .withColumns({"key_text": decode_utf8("record_key"), "post": post})
         .select("key_text", "record_time", "post.*", "partition_id", "offset_no")
     )
-    numbered = with_running(published, ["key_text"], ["offset_no"], key_position=row_position())
+    # A key's records share a partition, so a range of offsets bounds their number.
+    ranges = F.floor(F.col("offset_no") / max_group_rows(spark))
+    numbered = with_running_in_slices(
+        published, ["key_text"], ["offset_no"], ranges, key_position=row_position()
+    )
     return numbered.select("key_text", "key_position", *published.columns[1:])
 
 

@@ -5,6 +5,7 @@ WITH counts AS (
 )
 SELECT report_time, term,
     CASE WHEN count > 0
-        THEN row_number() OVER (PARTITION BY report_time ORDER BY count DESC, term) END::INT AS rank,
+        THEN row_number() OVER (PARTITION BY report_time ORDER BY count DESC, term)
+    END::INT AS rank,
     count, day_count
 FROM counts

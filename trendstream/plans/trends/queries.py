@@ -18,8 +18,8 @@ from trendstream.operators.ranking import top_k
 from trendstream.operators.redirects import linked_hosts, redirect_paths
 from trendstream.reports import HASHTAGS, KEYWORDS, PARTICIPANTS, WORDS, Report
 from trendstream.scratch import output_folder
-from trendstream.sources.report_history import ReportHistory
 from trendstream.sources.tables import read_table, read_vocabulary
+from trendstream.stores.report_history import ReportHistory
 
 RETWEETS = Report("retweets", lookback=12 * HOUR, every=HOUR)
 ALLOWED_LATENESS = (30 * SECOND, 10 * MINUTE, HOUR, 12 * HOUR)
@@ -29,7 +29,7 @@ def trending_hashtags(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, report: Report = HASHTAGS
 ) -> DataFrame:
     """The ten first hashtags that led the last hour, every ten minutes."""
-    return _published(terms.hashtag_terms(_dated_posts(spark, data_dir)), report, out_dir)
+    return _published(_first_hashtags(spark, data_dir), report, out_dir)
 
 
 def trending_words(
@@ -75,7 +75,7 @@ def keyword_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each midnight's watch-word report over the day's last hour, beside the day's counts."""
     watch_words = read_vocabulary(spark, data_dir).watch_words
     found = terms.keyword_terms(_dated_posts(spark, data_dir), watch_words)
-    counts = trend_analysis.closing_counts(terms.occurrences(found, KEYWORDS, "posted_at"))
+    counts = trend_analysis.closing_counts(found, "posted_at")
     return counts.select("report_time", "term", "rank", "count", "day_count")
 
 
@@ -88,13 +88,13 @@ def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rising_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hashtags that gained most against the hour before, every ten minutes."""
-    rising = trend_analysis.rising_terms(_hashtag_occurrences(spark, data_dir), HASHTAGS)
+    rising = trend_analysis.rising_terms(_first_hashtags(spark, data_dir), HASHTAGS, "posted_at")
     return rising.select("report_time", "rank", "term", "count", "previous_count", "gain")
 
 
 def top_ten_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each hashtag stayed in the trending top ten, and how high it rose."""
-    snapshots = trends.snapshots(_hashtag_occurrences(spark, data_dir), [HASHTAGS])
+    snapshots = trends.snapshots(_first_hashtags(spark, data_dir), HASHTAGS, "posted_at")
     return trend_analysis.streaks(snapshots, HASHTAGS)
 
 
@@ -145,14 +145,13 @@ def _dated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated(read_table(spark, data_dir, "posts"))
 
 
-def _hashtag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
-    found = terms.hashtag_terms(_dated_posts(spark, data_dir))
-    return terms.occurrences(found, HASHTAGS, "posted_at")
+def _first_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.hashtag_terms(_dated_posts(spark, data_dir))
 
 
 def _published(found: DataFrame, report: Report, out_dir: str | None) -> DataFrame:
     """Rank the terms ``found``, write the snapshots to the history, and read them back."""
     spark = found.sparkSession
     history = ReportHistory(spark, f"{output_folder(spark, out_dir)}/history")
-    history.write(trends.snapshots(terms.occurrences(found, report, "posted_at"), [report]))
+    history.write(trends.snapshots(found, report, "posted_at"))
     return history.snapshots(report).drop("report")

@@ -8,7 +8,8 @@ totals AS (
     FROM windowed GROUP BY ALL
 )
 SELECT report_time,
-    row_number() OVER (PARTITION BY report_time ORDER BY retweeters DESC, retweeted_id)::INT AS rank,
+    row_number() OVER (PARTITION BY report_time ORDER BY retweeters DESC, retweeted_id)::INT
+        AS rank,
     retweeted_id, retweeters, retweets, screen_name AS author_name
 FROM totals LEFT JOIN accounts ON user_id = author_id
 QUALIFY rank <= 10

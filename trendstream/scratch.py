@@ -7,10 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trendstream.filesystem import FileSystem
+
+_WORKSPACE: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -27,10 +32,25 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch data of a unit of work in a fresh folder, and remove that afterwards.
+
+    No DataFrame that reads such data may be used after the block. Outside any workspace, scratch
+    data stays, since a caller may still be reading it.
+    """
+    parent = _application_folder(spark)
+    with FileSystem(spark, parent).staging(parent) as folder:
+        token = _WORKSPACE.set(folder)
+        try:
+            yield
+        finally:
+            _WORKSPACE.reset(token)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_root(spark)}/trendstream-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_WORKSPACE.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -75,3 +95,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/trendstream-{spark.sparkContext.applicationId}"

@@ -1 +1 @@
-"""Readers and writers: input tables, topics, stored results and plain datasets."""
+"""Readers and writers for data that other systems own: input tables, topics and file datasets."""

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from trendstream.filesystem import FileSystem
 from trendstream.functions.codecs import bytes_as_text
 from trendstream.functions.columns import once
 from trendstream.functions.json_text import LOSSLESS, is_object, parse_object
@@ -15,9 +17,8 @@ from trendstream.operators.json_schema import field_census, inferred_schema
 from trendstream.operators.messages import without_keep_alives
 from trendstream.operators.sizing import spread
 from trendstream.scratch import cached
-from trendstream.sources.datasets import write_dataset
-from trendstream.sources.filesystem import FileSystem
-from trendstream.sources.quarantine import MALFORMED_JSON, Quarantine
+from trendstream.sources.datasets import part_paths, write_dataset
+from trendstream.stores.quarantine import MALFORMED_JSON, Quarantine
 
 # By class name, since the short name is registered only where the spark-avro package is added.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -37,9 +38,14 @@ def write_avro(
     write_dataset(rows, path, AVRO, "overwrite" if overwrite else "create", **options)
 
 
-def read_avro(spark: SparkSession, path: str) -> DataFrame:
-    """Read an Avro file or folder. The result's ``schema`` is the stored one, in column order."""
-    return spark.read.load(path, AVRO)
+def read_avro(spark: SparkSession, path: str, parts: Sequence[int] | None = None) -> DataFrame:
+    """Read an Avro file, a folder, or a folder's numbered ``parts``.
+
+    The result's ``schema`` is the stored one, in column order.
+    """
+    if parts is None:
+        return spark.read.load(path, AVRO)
+    return spark.read.load(part_paths(spark, path, parts), AVRO)
 
 
 def json_lines_to_avro(
@@ -86,11 +92,10 @@ def infer_and_convert(
     return census
 
 
-def avro_to_json_lines(spark: SparkSession, source: str, target: str) -> None:
-    """Export an Avro dataset as compact JSON lines. Nulls stay, and bytes become ISO-8859-1."""
-    records = read_avro(spark, source)
+def write_json_lines(records: DataFrame, path: str) -> None:
+    """Export Avro records as compact JSON lines. Nulls stay, and bytes become ISO-8859-1."""
     as_text = bytes_as_text(F.struct("*"), records.schema)
-    write_dataset(records.select(F.to_json(as_text, LOSSLESS)), target, "text")
+    write_dataset(records.select(F.to_json(as_text, LOSSLESS)), path, "text")
 
 
 def _with_avro_names(kind: DataType) -> DataType:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.sources.filesystem import FileSystem, literal_path
+from trendstream.filesystem import FileSystem, literal_path
 
 # This library's write modes, and Spark's names for them.
 WRITE_MODES = {"create": "errorifexists", "append": "append", "overwrite": "overwrite"}
@@ -39,6 +39,17 @@ def part_files(spark: SparkSession, folder: str) -> dict[int, list[str]]:
     return dict(parts)
 
 
+def part_paths(spark: SparkSession, folder: str, parts: Sequence[int] | None = None) -> list[str]:
+    """The paths, as readers take them, of the numbered ``parts`` or of all. None may be missing."""
+    available = part_files(spark, folder)
+    wanted = set(available if parts is None else parts)
+    if not wanted:
+        raise FileNotFoundError(f"no part files to read in {folder}")
+    if missing := wanted - set(available):
+        raise FileNotFoundError(f"{folder} has no part {', '.join(map(str, sorted(missing)))}")
+    return [literal_path(path) for number in sorted(wanted) for path in available[number]]
+
+
 def read_parts(
     spark: SparkSession,
     folder: str,
@@ -47,15 +58,9 @@ def read_parts(
     **options: str,
 ) -> DataFrame:
     """The rows of the numbered ``parts``, or of all, each with its ``part_no``."""
-    available = part_files(spark, folder)
-    wanted = set(available if parts is None else parts)
-    if not wanted:
-        raise FileNotFoundError(f"no part files to read in {folder}")
-    if missing := wanted - set(available):
-        raise FileNotFoundError(f"{folder} has no part {', '.join(map(str, sorted(missing)))}")
-    paths = [literal_path(path) for number in wanted for path in available[number]]
+    rows = spark.read.load(part_paths(spark, folder, parts), file_format, **options)
     part_no = F.regexp_extract("_metadata.file_name", _PART_NAME, 1).cast("int")
-    return spark.read.load(paths, file_format, **options).withColumn("part_no", part_no)
+    return rows.withColumn("part_no", part_no)
 
 
 def random_parts(spark: SparkSession, folder: str, n: int, seed: int | None = None) -> list[int]:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from trendstream.operators.word_lists import Vocabulary
 from trendstream.schemas import TABLES
 
+# The most input that a streaming job takes in one batch, however far it has fallen behind.
+BATCH_BYTES = 64 << 30
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
@@ -20,7 +23,7 @@ def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, batch_bytes: int = 1 << 36
+    spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Read an input table, and files added to it later, as a stream of bounded batches."""
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)

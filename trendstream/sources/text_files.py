@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendstream.filesystem import FileSystem
 from trendstream.functions.columns import ColumnOrName
-from trendstream.sources.filesystem import FileSystem
-from trendstream.sources.tables import no_rows
+from trendstream.sources.tables import BATCH_BYTES, no_rows
 
 _LINES = "file_name string, line_id struct<block: bigint, row: bigint>, line string"
 
@@ -47,7 +47,7 @@ def read_delimited(
 
 
 def read_feed_files(
-    spark: SparkSession, path: str, streaming: bool = False, batch_bytes: int = 1 << 36
+    spark: SparkSession, path: str, streaming: bool = False, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """A feed captured as files of JSON lines, with the columns of the ``feed_lines`` table.
 

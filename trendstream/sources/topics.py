@@ -10,15 +10,16 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.operators import offsets
 from trendstream.operators.offsets import EARLIEST, LATEST, AtTime, Position, TopicChoice
-from trendstream.operators.running import row_position, with_running
+from trendstream.operators.running import numbered_by_task, row_position, with_running
 from trendstream.schemas import TOPIC_RECORDS
-from trendstream.scratch import cached
-from trendstream.sources.commit_table import CommitTable, write_once
+from trendstream.sources.tables import BATCH_BYTES
+from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.results import write_once
 
 POST_TOPIC = "posts"
 COMPRESSIONS = ("none", "gzip", "snappy", "lz4", "zstd")
@@ -35,7 +36,7 @@ class LogTopic:
         name: str,
         partitions: int = 64,
         compression: str = "snappy",
-        batch_bytes: int = 1 << 36,
+        batch_bytes: int = BATCH_BYTES,
     ) -> None:
         self.spark = spark
         self.name = name
@@ -50,8 +51,7 @@ class LogTopic:
 
     def stream(self, progress: str, start: Position = EARLIEST) -> DataFrame:
         """The records as a stream. The first run pins ``start`` in the ``progress`` folder."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", self._batch_bytes)
-        records = reader.schema(TOPIC_RECORDS).parquet(f"{self._log.path}/commit=*")
+        records = self._log.stream_appends(batch_bytes=self._batch_bytes)
         if start == EARLIEST:
             return records
         starts = offsets.partition_offsets(self.read(), start_offset=start)
@@ -76,27 +76,20 @@ class LogTopic:
         self._append_after_tails(numbered, label)
 
     def deal(self, records: DataFrame, label: str) -> None:
-        """Like ``publish``, for ``(record_time, record_value)`` rows whose order does not matter.
+        """Like ``publish``, for ``(record_time, record_value)`` rows without a key.
 
-        They go to the partitions in turn, which takes a count of each task's rows and no shuffle.
+        They go to the partitions in turn, which takes no shuffle. Offsets follow time as far as
+        the tasks that read the rows cover separate stretches of it, as the files of a feed do.
         """
         if self._log.has(label):
             return
-        with cached(records.withColumn("row", F.monotonically_increasing_id())) as rows:
-            # The upper bits of such an id are the task's number, the lower ones count its rows.
-            in_task = rows.withColumn("task", F.shiftright("row", 33))
-            tasks = in_task.groupBy("task").agg(F.count("*").alias("n"), F.min("row").alias("first"))
-            before = F.sum("n").over(Window.orderBy("task")) - F.col("n")
-            shifts = tasks.select("task", (before - F.col("first")).alias("shift"))
-            # One row per task of the batch.
-            numbered = in_task.join(F.broadcast(shifts), "task").withColumns(
-                {
-                    "partition_id": F.expr(f"(row + shift) % {self.partitions}"),
-                    "position": F.expr(f"(row + shift) div {self.partitions} + 1"),
-                    "record_key": F.lit(None).cast("binary"),
-                }
-            )
-            self._append_after_tails(numbered, label)
+        with numbered_by_task(records, "record_time") as rows:
+            places = {
+                "partition_id": F.col("row_no") % self.partitions,
+                "position": F.expr(f"row_no div {self.partitions}") + 1,
+                "record_key": F.lit(None).cast("binary"),
+            }
+            self._append_after_tails(rows.withColumns(places), label)
 
     def mirror(self, records: DataFrame, label: str) -> None:
         """Append records that already have their partitions and offsets, once per ``label``."""
@@ -149,7 +142,7 @@ class KafkaTopic:
         self._send(to_kafka_rows(records))
 
     def deal(self, records: DataFrame, label: str) -> None:
-        """Like ``publish``, for records without a key whose order does not matter."""
+        """Like ``publish``, for records without a key. Each task sends its own."""
         self._send(records.select(F.col("record_value").alias("value")))
 
     def _send(self, rows: DataFrame) -> None:

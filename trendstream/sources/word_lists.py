@@ -6,6 +6,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendstream.operators.word_lists import WATCH_LIST
 from trendstream.schemas import WORD_LISTS
 
 # ISO 639-1 codes of the languages that stop lists are commonly kept for.
@@ -38,6 +39,9 @@ _DROPPED = {
 }
 _ADDED = {"spanish": "sido siendo vosotras vosotros"}
 
+# The words that the keyword report counts unless it is given others.
+WATCH_WORDS = ("trump", "maga", "dictator", "impeach", "drain", "swamp")
+
 
 def read_word_list_files(spark: SparkSession, folder: str) -> DataFrame:
     """UTF-8 files named ``<list_name>.txt``, with one entry per line."""
@@ -50,9 +54,9 @@ def read_word_list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def bundled_stop_lists(spark: SparkSession) -> DataFrame:
-    """Stop lists for 14 languages, from those that come with Spark."""
-    rows = []
+def bundled_word_lists(spark: SparkSession) -> DataFrame:
+    """The standard watch list, and stop lists for the 14 languages that Spark brings lists for."""
+    rows = [(WATCH_LIST, None, word) for word in WATCH_WORDS]
     for name, code in LANGUAGE_CODES.items():
         if name not in _NOT_IN_SPARK:
             words = set(StopWordsRemover.loadDefaultStopWords(name))

@@ -4,6 +4,9 @@ A file per archive would mean hundreds of millions of tiny files, and a few enor
 store packs all archives into evenly sized UTF-8 text files instead, sorted by archive and
 ascending id, with the archive's URL-encoded name and a tab before each line. ``read_archive_files``
 and ``ArchiveStore.export`` convert from and to one file or folder per archive.
+
+Each range of ids has its own folder. Ids rise with time, so a run that brings recent posts
+rewrites only the newest folder, however long the archives have grown.
 """
 
 from __future__ import annotations
@@ -14,9 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.operators.archives import ENTRY_KEY, merge_entries, saved_entries, split_lines
-from trendstream.sources.commit_table import CommitTable
-from trendstream.sources.quarantine import Quarantine
 from trendstream.sources.text_files import read_lines, write_text
+from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.quarantine import Quarantine
+
+# A range holds 2^54 ids: about 50 days, where ids count milliseconds from their 22nd bit on.
+_RANGE_BITS = 54
 
 # Stands before a line that had to be URL-encoded, because a name in it holds a line feed.
 _ENCODED = "%"
@@ -44,32 +50,30 @@ class ArchiveStore(CommitTable):
     """All archives of one kind. An archive exists only as its lines, so none is ever empty."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, "packed string", file_format="text", options={"lineSep": "\n"})
+        schema = "id_range bigint, packed string"
+        super().__init__(spark, path, schema, ["id_range"], "text", {"lineSep": "\n"})
 
     def lines(self) -> DataFrame:
         """``(archive, item_id, line)`` for every saved line."""
-        name = F.substring_index("packed", "\t", 1)
-        stored = F.substr("packed", F.length(name) + 2)
-        decoded = F.url_decode(F.substr(stored, F.lit(2)))
-        line = F.when(stored.startswith(_ENCODED), decoded).otherwise(stored)
-        unpacked = self.read().select(F.url_decode(name).alias("archive"), line.alias("line"))
-        item_id = F.substring_index("line", " ", 1).cast("bigint")
-        return unpacked.select("archive", item_id.alias("item_id"), "line")
+        return _unpacked(self.read()).select(*ENTRY_KEY, "line")
 
     def entries(self) -> DataFrame:
         """``(archive, item_id, rest)`` for every saved line."""
-        rest = F.substr("line", F.instr("line", " ") + 1)
-        return self.lines().select(*ENTRY_KEY, rest.alias("rest"))
+        return _unpacked(self.read()).select(*ENTRY_KEY, "rest")
 
     def upsert(self, incoming: DataFrame, imported: DataFrame | None = None) -> None:
-        """Save ``incoming`` entries over the stored ones, and ``imported`` older ones under them."""
-        older = [] if imported is None else [imported]
+        """Save ``incoming`` entries over the stored ones, and ``imported`` ones under them."""
+        new = incoming.withColumn("edition", F.lit(1))
+        if imported is not None:
+            new = new.unionByName(imported.withColumn("edition", F.lit(-1)))
+        new, ranges = self.locate(new.withColumn("id_range", F.shiftright("item_id", _RANGE_BITS)))
 
-        def merged(_: DataFrame) -> DataFrame:
-            entries = merge_entries(*older, self.entries(), incoming)
-            return entries.orderBy(*ENTRY_KEY).select(_packed().alias("packed"))
+        def merged(stored: DataFrame) -> DataFrame:
+            old = _unpacked(stored).withColumn("edition", F.lit(0)).select(new.columns)
+            entries = merge_entries(new.union(old), key=["id_range", *ENTRY_KEY])
+            return entries.select("id_range", _packed().alias("packed"))
 
-        self.rewrite(merged)
+        self.rewrite(merged, ranges)
 
     def export(self, path: str, archives: Sequence[str] | None = None) -> None:
         """Write some or all archives as plain lines, each in its folder ``archive=<name>``."""
@@ -84,3 +88,16 @@ def _packed() -> Column:
     encoded = F.concat(F.lit(_ENCODED), F.url_encode(line))
     stored = F.when(F.col("rest").contains("\n"), encoded).otherwise(line)
     return F.concat_ws("\t", F.url_encode("archive"), stored)
+
+
+def _unpacked(stored: DataFrame) -> DataFrame:
+    name = F.substring_index("packed", "\t", 1)
+    text = F.substr("packed", F.length(name) + 2)
+    decoded = F.url_decode(F.substr(text, F.lit(2)))
+    line = F.when(text.startswith(_ENCODED), decoded).otherwise(text)
+    return stored.withColumns({"archive": F.url_decode(name), "line": line}).withColumns(
+        {
+            "item_id": F.substring_index("line", " ", 1).cast("bigint"),
+            "rest": F.substr("line", F.instr("line", " ") + 1),
+        }
+    )

@@ -1,4 +1,4 @@
-"""A stored table that a stopped or repeated job cannot leave half written.
+"""Folders of Spark output that a stopped or repeated job cannot leave half written.
 
 Spark writes each change to a hidden folder, which one rename then publishes:
 
@@ -6,22 +6,26 @@ Spark writes each change to a hidden folder, which one rename then publishes:
 
 Published files are never touched again. A change that replaces rows only retires their folders,
 so running readers are safe, and the library deletes no stored data: ``retired`` lists what a
-retention job may remove. One job at a time may append to a table; a rewrite may run beside it.
+retention job may remove. Jobs may append side by side, but only one at a time may rewrite a given
+partition.
 """
 
 from __future__ import annotations
 
-import posixpath
+import logging
 import re
-from collections import Counter
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.sources.filesystem import FileSystem
-from trendstream.sources.tables import no_rows
+from trendstream.filesystem import FileSystem, literal_path
+from trendstream.scratch import materialize_measuring
+from trendstream.sources.tables import BATCH_BYTES, no_rows
+
+_LOG = logging.getLogger(__name__)
 
 # The values of the partition columns, as folder names spell them.
 Partition = tuple[str, ...]
@@ -36,10 +40,12 @@ class Commit(NamedTuple):
 
     @property
     def name(self) -> str:
+        """The name of the commit's folder."""
         return f"commit={self.number:08d}_{self.replaces:08d}_{self.label}"
 
     @classmethod
     def named(cls, name: str) -> Commit:
+        """The commit whose folder has this name."""
         number, replaces, label = name.removeprefix("commit=").split("_", 2)
         return cls(int(number), int(replaces), label)
 
@@ -95,20 +101,15 @@ class CommitTable:
         replaced = {f.partition: f.commit.replaces for f in standing if f.commit.replaces}
         return [f for f in standing if f.commit.number > replaced.get(f.partition, 0)]
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong in."""
-        values = rows.select(*[F.col(name).cast("string") for name in self._partition_by])
-        return set(map(tuple, values.distinct().collect()))
-
     def file_sizes(self, folder: Folder) -> list[int]:
         """The size in bytes of each data file in one of the table's folders."""
         return [entry.size for entry in self._files.entries(folder.path)]
 
     def retired(self) -> list[str]:
         """The paths that no new reader will open, oldest first."""
-        live = set(self.folders())
+        commits, live = self.commits(), set(self.folders())
         paths = []
-        for commit in self.commits():
+        for commit in commits:
             folders = self._folders_of(commit)
             if folders and live.isdisjoint(folders):
                 paths.append(f"{self.path}/{commit.name}")
@@ -129,15 +130,35 @@ class CommitTable:
         """The rows in some of the table's ``folders``."""
         return self._load(self.path, [folder.path for folder in folders])
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def stream_appends(
+        self, label_prefix: str = "", within: Partition = (), batch_bytes: int = BATCH_BYTES
+    ) -> DataFrame:
+        """Appended rows as a stream, without the partition columns. Rewrites are not seen.
+
+        ``within`` gives values for the leading partition columns.
+        """
+        appends = f"{literal_path(self.path)}/commit=*_{0:08d}_{label_prefix}*"
+        pattern = self._partition_path(appends, within + ("*",) * len(self._partition_by))
+        schema = self._empty.drop(*self._partition_by).schema
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.load(pattern, self._format, schema, **self._options)
+
+    def locate(self, rows: DataFrame) -> tuple[DataFrame, set[Partition]]:
+        """Materialize ``rows``, and find in the same pass the partitions that they belong in."""
+        values = F.concat_ws("/", *[F.col(name).cast("string") for name in self._partition_by])
+        stored, found = materialize_measuring(rows, partitions=F.collect_set(values))
+        return stored, {tuple(partition.split("/")) for partition in found["partitions"]}
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, in place of any that were appended under the same label before.
 
         No rows under a new label leave no trace.
         """
         with self._files.staging(self.path) as staging:
             staged = f"{staging}/rows"
-            if self._write(rows, staged) or self.has(label):
-                self._publish(staged, label, replaces=0)
+            count = self._write(rows, staged)
+            if count or (label and self.has(label)):
+                self._publish(staged, count, label, replaces=0)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` unless ``label`` is published already, as when a batch is replayed."""
@@ -160,7 +181,8 @@ class CommitTable:
         stored = self.read_folders(old)
         with self._files.staging(self.path) as staging:
             staged = f"{staging}/rows"
-            if not self._write(change(stored), staged) and not old:
+            count = self._write(change(stored), staged)
+            if not count and not old:
                 return
             written = set(self._partitions_in(staged))
             if partitions is not None and not written <= set(partitions):
@@ -170,7 +192,7 @@ class CommitTable:
             for emptied in {folder.partition for folder in old} - written:
                 self._files.make_folder(self._partition_path(staged, emptied))
             replaces = max((folder.commit.number for folder in old), default=0)
-            self._publish(staged, label, replaces)
+            self._publish(staged, count, label, replaces)
 
     def _write(self, rows: DataFrame, path: str) -> int:
         written = Observation()
@@ -178,19 +200,19 @@ class CommitTable:
         counted.write.save(path, self._format, partitionBy=self._partition_by, **self._options)
         return written.get["rows"]
 
-    def _publish(self, staged: str, label: str | None, replaces: int) -> None:
+    def _publish(self, staged: str, count: int, label: str | None, replaces: int) -> None:
         if label is not None and not re.fullmatch(r"[A-Za-z0-9._-]+", label):
             raise ValueError(f"a label may hold letters, digits, '.', '_' and '-': {label!r}")
         number = max((commit.number for commit in self.commits()), default=0) + 1
-        commit = Commit(number, replaces, label or f"rewrite-{number}")
+        commit = Commit(number, replaces, label or uuid.uuid4().hex)
         self._files.rename(staged, f"{self.path}/{commit.name}")
+        _LOG.info("published %d rows as %s/%s", count, self.path, commit.name)
 
     def _load(self, base: str, paths: list[str]) -> DataFrame:
         if not paths:
             return self._empty
-        rows = self.spark.read.load(
-            paths, self._format, self._empty.schema, basePath=base, **self._options
-        )
+        reader = self.spark.read.options(basePath=base, **self._options)
+        rows = reader.load(list(map(literal_path, paths)), self._format, self._empty.schema)
         return rows.select(self._empty.columns)
 
     def _folders_of(self, commit: Commit) -> list[Folder]:
@@ -211,54 +233,3 @@ class CommitTable:
     def _partition_path(self, root: str, partition: Partition) -> str:
         names = (f"{name}={value}" for name, value in zip(self._partition_by, partition))
         return "/".join([root, *names])
-
-
-class SummaryTable(CommitTable):
-    """A table of partial results, such as counts, that ``merge`` folds into one row per key.
-
-    ``merge`` must not care how its input was split or ordered. A change then only appends its own
-    partial results, however large the table is and however late its rows are. A partition is
-    folded for good once it consists of ``max_parts`` of them.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        partition_by: Sequence[str] = (),
-        max_parts: int = 20,
-    ) -> None:
-        super().__init__(spark, path, schema, partition_by)
-        self.merge = merge
-        self.max_parts = max_parts
-
-    def add(self, partial: DataFrame, label: str) -> None:
-        """Merge ``partial`` results into the table, at most once per ``label``."""
-        parts = Counter(folder.partition for folder in self.folders())
-        if crowded := {partition for partition, n in parts.items() if n >= self.max_parts}:
-            self.rewrite(self.merge, crowded)
-        self.append_once(partial, label)
-
-    def current(self) -> DataFrame:
-        """The table with one row per key."""
-        return self.merge(self.read())
-
-
-def save_result(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as the table at ``path``, in place of an earlier run's, and read them back."""
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-    table = CommitTable(rows.sparkSession, path, schema)
-    table.append(rows, "result")
-    return table.read()
-
-
-def write_once(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` at ``path`` unless an earlier run did, and return what is stored there."""
-    files = FileSystem(rows.sparkSession, path)
-    if not files.exists(path):
-        with files.staging(posixpath.dirname(path)) as staging:
-            rows.write.parquet(staging)
-            files.rename(staging, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

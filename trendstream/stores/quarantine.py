@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.sources.commit_table import CommitTable
+from trendstream.stores.commit_table import CommitTable
 
 MALFORMED_JSON = "malformed_json"
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from trendstream.functions.times import utc_date
 from trendstream.operators.trends import SNAPSHOT, changed_snapshots
 from trendstream.reports import Report
 from trendstream.scratch import materialize
-from trendstream.sources.commit_table import CommitTable
+from trendstream.stores.commit_table import CommitTable, Partition
 
-SCHEMA = "report string, report_date date, report_time timestamp, rank int, term string, count bigint"
+SCHEMA = """
+    report string, report_date date, report_time timestamp, rank int, term string, count bigint
+"""
 
 
 class ReportHistory(CommitTable):
@@ -20,17 +24,25 @@ class ReportHistory(CommitTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, SCHEMA, partition_by=["report", "report_date"])
 
-    def write(self, snapshots: DataFrame, label: str | None = None) -> None:
-        """Add ``snapshots``. Each replaces, as a whole, a stored one of its report and time."""
+    def write(
+        self,
+        snapshots: DataFrame,
+        label: str | None = None,
+        within: Collection[Partition] | None = None,
+    ) -> None:
+        """Add ``snapshots``. Each replaces, as a whole, a stored one of its report and time.
+
+        A caller that knows which partitions they lie ``within`` may save a pass over them.
+        """
         dated = snapshots.withColumn("report_date", utc_date("report_time"))
-        partitions = None
-        if self.commits():
-            dated = materialize(dated)
-            partitions = self.partitions_of(dated)
+        if not self.folders(within):
+            self.append(_by_partition(dated), label)
+            return
+        dated, partitions = self.locate(dated)
 
         def replaced(stored: DataFrame) -> DataFrame:
             kept = stored.join(dated, list(SNAPSHOT), "left_anti")
-            return kept.unionByName(dated).repartition("report", "report_date")
+            return _by_partition(kept.unionByName(dated))
 
         self.rewrite(replaced, partitions, label)
 
@@ -39,10 +51,15 @@ class ReportHistory(CommitTable):
         self.write(snapshots.join(self.snapshots(), list(SNAPSHOT), "left_anti"))
 
     def correct(self, snapshots: DataFrame) -> None:
-        """Write only the ``snapshots`` that differ from the stored ones; the rest stay untouched."""
+        """Write only the ``snapshots`` that differ from the stored ones, and leave the rest."""
         self.write(changed_snapshots(materialize(snapshots), self.snapshots()))
 
     def snapshots(self, report: Report | None = None) -> DataFrame:
         """The stored snapshots of one report, or of all."""
         rows = self.read().drop("report_date")
         return rows if report is None else rows.where(F.col("report") == report.name)
+
+
+def _by_partition(rows: DataFrame) -> DataFrame:
+    """One file per report and date, whose size is set by the report's cadence and length."""
+    return rows.repartition("report", "report_date")

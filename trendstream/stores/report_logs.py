@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from trendstream.functions.text import is_blank, trimmed
 from trendstream.operators.sizing import spread
 from trendstream.reports import Report
 from trendstream.scratch import materialize
-from trendstream.sources.commit_table import CommitTable
-from trendstream.sources.quarantine import Quarantine
+from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.quarantine import Quarantine
 
 
 def log_entries(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
@@ -24,7 +22,8 @@ def log_entries(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
     is_malformed = F.col("entries").isNull()
     parsed = materialize(
         spread(lines.where(~is_blank("line")))
-        .select("line_id", "file_name", "line", parse_snapshot_line(trimmed("line")).alias("entries"))
+        .select("line_id", "file_name", "line")
+        .withColumn("entries", parse_snapshot_line(trimmed("line")))
         .withColumn("line", F.when(is_malformed, F.col("line")))
     )
     quarantine.hold_lines(parsed.where(is_malformed), "file_name", "malformed_snapshot")
@@ -55,4 +54,4 @@ class ReportLog(CommitTable):
             .orderBy("report_time")
             .select(format_snapshot_line(self.report.name, "report_time", "entries").alias("line"))
         )
-        self.append(lines, uuid.uuid4().hex)
+        self.append(lines)

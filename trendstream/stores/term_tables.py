@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Sequence
-from datetime import date, datetime, time, timedelta, timezone
-from functools import partial
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.functions.times import DAY, next_mark, utc_date
+from trendstream.functions.times import DAY, dates_between, midnight, next_mark, utc_date
 from trendstream.operators.messages import BATCH_INTERVAL
 from trendstream.operators.posts import dated
 from trendstream.operators.terms import all_occurrences
-from trendstream.operators.trends import snapshots_as_of
+from trendstream.operators.trends import snapshot_as_of
 from trendstream.operators.word_lists import Vocabulary
 from trendstream.reports import STANDARD_REPORTS, Report
-from trendstream.sources.commit_table import CommitTable, Partition
+from trendstream.stores.commit_table import CommitTable
 
 SCHEMA = """
     report string, term_date date, term_time timestamp, batch_time timestamp, term string,
@@ -42,7 +42,11 @@ class TermTables(CommitTable):
         if batch_time is None:
             batch_time = next_mark("term_time", BATCH_INTERVAL)
         return occurrences.withColumns(
-            {"term_date": utc_date("term_time"), "batch_time": batch_time, "load_id": F.lit(load_id)}
+            {
+                "term_date": utc_date("term_time"),
+                "batch_time": batch_time,
+                "load_id": F.lit(load_id),
+            }
         )
 
     def load(self, occurrences: DataFrame, load_id: str, batch_time: Column | None = None) -> None:
@@ -51,40 +55,32 @@ class TermTables(CommitTable):
 
     def reload(self, occurrences: DataFrame, load_id: str) -> None:
         """Like ``load``, for a load whose earlier rows compaction may have mixed with others."""
-        compacted = [folder for folder in self.folders() if folder.commit.replaces]
-        if compacted:
-            earlier = self.read_folders(compacted).where(F.col("load_id") == load_id)
-            self.rewrite(
-                lambda rows: rows.where(F.col("load_id") != load_id), self.partitions_of(earlier)
-            )
+        is_earlier = F.col("load_id") == load_id
+        if compacted := [folder for folder in self.folders() if folder.commit.replaces]:
+            earlier = self.read_folders(compacted).where(is_earlier)
+            _, partitions = self.locate(earlier.select("report", "term_date").distinct())
+            self.rewrite(lambda rows: rows.where(~is_earlier), partitions)
         self.load(occurrences, load_id)
 
     def backfill(self, posts: DataFrame, vocabulary: Vocabulary, days: Iterable[date]) -> None:
         """Load stored posts by their creation time, with one load for each UTC day of arrival."""
+        arrival = F.col("received_at")
         for day in days:
-            start = datetime.combine(day, time.min, timezone.utc)
-            arrival = F.col("received_at")
+            start = midnight(day)
             arrived = posts.where((arrival >= F.lit(start)) & (arrival < F.lit(start + DAY)))
             self.reload(all_occurrences(dated(arrived), vocabulary, "posted_at"), day.isoformat())
 
-    def create_views(self, reports: Sequence[Report] = STANDARD_REPORTS) -> None:
-        """Offer the present rows to SQL as the temporary views ``terms`` and ``<report>_terms``."""
-        rows = self.read()
-        rows.createOrReplaceTempView("terms")
-        for report in reports:
-            own = rows.where(F.col("report") == report.name)
-            own.createOrReplaceTempView(f"{report.name}_terms")
-
     def snapshots_as_of(
         self, as_of: datetime, reports: Sequence[Report] = STANDARD_REPORTS
     ) -> DataFrame:
         """The reports for one moment. Only the dates that a look-back touches are opened."""
-        partitions = {
-            partition
-            for report in reports
-            for partition in daily_partitions(report.name, as_of - report.lookback, as_of)
-        }
-        return snapshots_as_of(self.read(partitions), reports, as_of)
+
+        def snapshot(report: Report) -> DataFrame:
+            days = dates_between(as_of - report.lookback, as_of)
+            terms = self.read({(report.name, day.isoformat()) for day in days})
+            return snapshot_as_of(terms, report, "term_time", as_of)
+
+        return reduce(DataFrame.union, map(snapshot, reports))
 
     def closed_dates(self) -> list[date]:
         """All stored dates but the greatest, which is still being written."""
@@ -104,8 +100,11 @@ class TermTables(CommitTable):
         the new files are known to hold as many rows. A stop at any point is harmless.
         """
         chosen = {day.isoformat() for day in (self.closed_dates() if dates is None else dates)}
-        for partition in sorted({f.partition for f in self.folders() if f.partition[1] in chosen}):
-            sizes = [size for folder in self.folders([partition]) for size in self.file_sizes(folder)]
+        file_sizes = defaultdict(list)
+        for folder in self.folders():
+            if folder.partition[1] in chosen:
+                file_sizes[folder.partition] += self.file_sizes(folder)
+        for partition, sizes in sorted(file_sizes.items()):
             files = sum(sizes) // file_bytes + 1
             if files < len(sizes):
                 self.rewrite(partial(_in_time_order, files=files), [partition], keep_count=True)
@@ -116,12 +115,6 @@ def arrival_dates(posts: DataFrame) -> list[date]:
     return posts.agg(F.sort_array(F.collect_set(utc_date("received_at")))).first()[0]
 
 
-def daily_partitions(report: str, first: datetime, last: datetime) -> list[Partition]:
-    """The partitions of a table laid out by report and UTC date that span two instants."""
-    start, end = (moment.astimezone(timezone.utc).date() for moment in (first, last))
-    return [(report, str(start + timedelta(days))) for days in range((end - start).days + 1)]
-
-
 def _in_time_order(rows: DataFrame, files: int) -> DataFrame:
     """Files that each cover a stretch of time, so that a look-back can skip most of them."""
     return rows.repartitionByRange(files, "term_time", "term").sortWithinPartitions("term_time")

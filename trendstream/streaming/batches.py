@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+import time
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trendstream.filesystem import FileSystem
 from trendstream.functions import times
 from trendstream.functions.columns import ColumnOrName, as_column
-from trendstream.scratch import new_folder
-from trendstream.sources.filesystem import FileSystem
+from trendstream.scratch import new_folder, workspace
+
+_LOG = logging.getLogger(__name__)
+
+BATCH_LABEL_PREFIX = "batch-"
 
 
 def for_each_batch(
@@ -25,13 +31,17 @@ def for_each_batch(
 
     After a failure Spark hands over the same batch again, under the same label, so a handler
     that writes once per label has exactly-once effect. Labels of different queries never clash.
+    A batch's scratch data goes with it, so a job can run for months.
     """
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        started = time.monotonic()
+        with workspace(batch.sparkSession):
+            handle(batch, f"{BATCH_LABEL_PREFIX}{query_id}-{batch_id}")
+        _LOG.info("batch %d of %s took %.1f s", batch_id, progress, time.monotonic() - started)
 
-    writer = stream.writeStream.foreachBatch(labelled)
+    writer = stream.writeStream.queryName(progress).foreachBatch(labelled)
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -39,6 +49,17 @@ def for_each_batch(
     return writer.start(checkpointLocation=f"{progress}/checkpoint")
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all ``queries`` have ended. The first failure stops the rest, and is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def replay(
     rows: DataFrame,
     order: ColumnOrName,
@@ -47,6 +68,7 @@ def replay(
 ) -> None:
     """Deliver stored ``rows`` to a streaming job in instalments of ascending ``order``.
 
+    This is how a job takes in a table whose files are not laid out in arrival order.
     ``start_job`` is called after each instalment has arrived, and must start a query that ends
     when it has caught up. Rows that tie in ``order``, a number or a time, arrive together.
     """

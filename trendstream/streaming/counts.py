@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +13,25 @@ from trendstream.functions.times import HOUR, floor_time, utc_date
 from trendstream.operators import terms, trends
 from trendstream.operators.messages import with_record_message
 from trendstream.operators.posts import dated
-from trendstream.reports import HASHTAGS, PARTICIPANTS
-from trendstream.scratch import cached
-from trendstream.sources.commit_table import SummaryTable
+from trendstream.reports import HASHTAGS, PARTICIPANTS, Report
+from trendstream.stores.summary_table import SummaryTable
 from trendstream.streaming.batches import for_each_batch
 
 _HOURLY_TERM = ["day", "hour_start", "term"]
 
 
 class SlidingCounts:
-    """The full count of every hashtag and participant in every look-back."""
+    """The full count of every hashtag and participant in every look-back.
+
+    Counts are stored per pane, a sixth or a twelfth of a look-back, and summed when read.
+    """
 
     INPUT = ("created_at", "entities", "screen_name")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = "report string, day date, report_time timestamp, term string, count bigint"
-        self._table = SummaryTable(spark, folder, schema, trends.add_counts, ["report", "day"])
+        schema = "report string, day date, pane timestamp, term string, count bigint"
+        self._table = SummaryTable(spark, folder, schema, trends.add_counts, ["day"])
+        self._terms = {HASHTAGS: terms.first_hashtag(), PARTICIPANTS: F.col("screen_name")}
 
     def follow(
         self, posts: DataFrame, progress: str, interval: timedelta | None = None
@@ -35,17 +39,29 @@ class SlidingCounts:
         """Count a stream of posts by their creation time."""
         return for_each_batch(posts.select(*self.INPUT), self._add, progress, interval)
 
-    def counts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """``(report, window_end, term, count)``, including the windows that are still open."""
-        return self._table.current().drop("day").withColumnRenamed("report_time", "window_end")
+        panes = self._table.read()
+
+        def windows(report: Report) -> DataFrame:
+            counts = trends.window_counts(panes.where(F.col("report") == report.name), report)
+            return counts.select(F.lit(report.name).alias("report"), "*")
+
+        all_windows = reduce(DataFrame.union, map(windows, self._terms))
+        return all_windows.withColumnRenamed("report_time", "window_end")
 
     def _add(self, batch: DataFrame, label: str) -> None:
-        posts = dated(batch)
-        found = terms.occurrences(terms.hashtag_terms(posts), HASHTAGS, "posted_at").union(
-            terms.occurrences(terms.participant_terms(posts), PARTICIPANTS, "posted_at")
-        )
-        counts = trends.window_counts(found, [HASHTAGS, PARTICIPANTS])
-        self._table.add(counts.withColumn("day", utc_date("report_time")), label)
+        occurrences = [
+            F.struct(
+                F.lit(report.name).alias("report"),
+                floor_time("posted_at", report.pane).alias("pane"),
+                term.alias("term"),
+            )
+            for report, term in self._terms.items()
+        ]
+        found = dated(batch).select(F.inline(F.array(*occurrences))).where(F.col("term") != "")
+        counts = found.groupBy("report", "pane", "term").count()
+        self._table.add(counts.withColumn("day", utc_date("pane")), label)
 
 
 class KeywordCounts:
@@ -67,7 +83,7 @@ class KeywordCounts:
         """Count the posts in a stream of topic records by their creation time."""
         return for_each_batch(records.select("record_value"), self._add, progress, interval)
 
-    def counts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """``(hour_start, term, count, posts)``, including the hour that is still open."""
         return self._totals.current().drop("day")
 
@@ -79,15 +95,15 @@ class KeywordCounts:
             "term",
             F.col("id").alias("post_id"),
         )
-        with cached(uses.count()) as per_post:
-            seen = self._seen.read(self._seen.partitions_of(per_post))
-            unseen = per_post.drop("count").dropna().join(seen, seen.columns, "left_anti")
-            parts = per_post.withColumn("posts", F.lit(0)).unionByName(
-                unseen.withColumns({"count": F.lit(0), "posts": F.lit(1)})
-            )
-            # Totals first: were posts marked as seen first, a replayed batch would not count them.
-            self._totals.add(_add_totals(parts), label)
-            self._seen.add(unseen, label)
+        per_post, days = self._seen.locate(uses.count())
+        seen = self._seen.read(days)
+        unseen = per_post.drop("count").dropna().join(seen, seen.columns, "left_anti")
+        parts = per_post.withColumn("posts", F.lit(0)).unionByName(
+            unseen.withColumns({"count": F.lit(0), "posts": F.lit(1)})
+        )
+        # Totals first: were posts marked as seen first, a replayed batch would not count them.
+        self._totals.add(_add_totals(parts), label)
+        self._seen.add(unseen, label)
 
 
 def _add_totals(parts: DataFrame) -> DataFrame:

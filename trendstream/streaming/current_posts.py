@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendstream.operators.messages import is_malformed, with_record_message
 from trendstream.scratch import cached
-from trendstream.sources.commit_table import SummaryTable
-from trendstream.sources.quarantine import Quarantine
+from trendstream.stores.quarantine import Quarantine
+from trendstream.stores.summary_table import SummaryTable
 from trendstream.streaming.batches import for_each_batch
 
 _SCHEMA = """
@@ -42,9 +42,10 @@ class CurrentPosts:
         """Apply a stream of topic records, in whatever order they come."""
         return for_each_batch(records, self._apply, progress, interval)
 
-    def posts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Each undeleted post: its ``copies``, when it was seen, and its newest name and text."""
-        return self._table.current().where(~F.col("deleted")).select(
+        existing = self._table.current().where(~F.col("deleted"))
+        return existing.select(
             "post_id",
             "copies",
             "first_seen",

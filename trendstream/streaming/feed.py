@@ -14,8 +14,8 @@ from trendstream.operators.messages import without_keep_alives
 from trendstream.operators.records import HEADER_BYTES, MAX_RECORD_BYTES
 from trendstream.operators.sizing import spread
 from trendstream.scratch import cached
-from trendstream.sources.quarantine import MALFORMED_JSON, Quarantine
 from trendstream.sources.topics import Topic
+from trendstream.stores.quarantine import MALFORMED_JSON, Quarantine
 from trendstream.streaming.batches import for_each_batch
 
 

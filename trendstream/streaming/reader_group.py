@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendstream.operators.offsets import PARTITION, from_offsets, resume_offsets
 from trendstream.schemas import CONSUMER_MARKS, TOPIC_RECORDS
-from trendstream.sources.commit_table import CommitTable, write_once
+from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.results import write_once
 from trendstream.streaming.batches import for_each_batch
 
 

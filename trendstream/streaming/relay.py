@@ -15,7 +15,8 @@ from trendstream.operators.messages import with_message
 from trendstream.operators.posts import dated, with_text
 from trendstream.operators.running import max_before, with_running
 from trendstream.scratch import cached
-from trendstream.sources.commit_table import CommitTable, SummaryTable
+from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.summary_table import SummaryTable
 from trendstream.streaming.batches import for_each_batch
 
 _RELAYED = """
@@ -32,8 +33,10 @@ class Relay:
     can be spread over many tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, head_start: timedelta = 10 * MINUTE) -> None:
-        self.relayed = CommitTable(spark, f"{folder}/relayed", _RELAYED)
+    def __init__(
+        self, spark: SparkSession, folder: str, head_start: timedelta = 10 * MINUTE
+    ) -> None:
+        self._relayed = CommitTable(spark, f"{folder}/relayed", _RELAYED)
         self._head_start = head_start
         self._clocks = SummaryTable(
             spark, f"{folder}/clocks", "connection_id bigint, posted_at timestamp", _latest_clocks
@@ -45,6 +48,10 @@ class Relay:
         """Relay from a stream of feed lines whose batches come in ``line_id`` order."""
         return for_each_batch(lines, self._relay, progress, interval)
 
+    def result(self) -> DataFrame:
+        """The posts relayed so far, each with the line and the connection that brought it."""
+        return self._relayed.read()
+
     def _relay(self, lines: DataFrame, label: str) -> None:
         stored = self._clocks.read()
         start = shifted(F.min_by("received_at", "line_id"), -self._head_start)
@@ -52,9 +59,9 @@ class Relay:
         clocks = stored.union(first.join(stored, "connection_id", "left_anti"))
         # A clock has no line id, so it sorts before all of its connection's posts.
         with cached(_posts(lines).unionByName(clocks, allowMissingColumns=True)) as timeline:
-            if not self.relayed.has(label):
+            if not self._relayed.has(label):
                 new = newer_than_seen(timeline, "connection_id", "line_id")
-                self.relayed.append(relayable(new), label)
+                self._relayed.append(relayable(new), label)
             # Only now: a batch replayed against its own clocks would relay nothing.
             self._clocks.add(_latest_clocks(timeline), label)
 
@@ -76,8 +83,8 @@ def relayable(posts: DataFrame) -> DataFrame:
 def _posts(lines: DataFrame) -> DataFrame:
     parsed = with_message(lines, "line", ["id", "created_at", "text", "user"])
     usable = dated(with_text(parsed.select("line_id", "connection_id", "message.*")))
-    return usable.select(
-        "line_id", "connection_id", F.col("id").alias("post_id"), "posted_at", "user.screen_name", "text"
+    return usable.withColumnRenamed("id", "post_id").select(
+        "line_id", "connection_id", "post_id", "posted_at", "user.screen_name", "text"
     )
 
 

@@ -7,10 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trendstream.functions.times import utc_date
 from trendstream.operators.metrics import SERIES, MetricWindow, finite
 from trendstream.operators.ranking import latest
 from trendstream.operators.samples import cut_samples, merge_samples, with_liveness
-from trendstream.sources.commit_table import CommitTable, SummaryTable
+from trendstream.scratch import materialize
+from trendstream.stores.summary_table import SummaryTable
 from trendstream.streaming.batches import for_each_batch
 
 _SCHEMA = """
@@ -35,7 +37,9 @@ class SensorSamples:
     ) -> None:
         self._window = window
         self._max_count = max_count
-        self._parts = CommitTable(spark, f"{folder}/samples", _SCHEMA)
+        self._samples = SummaryTable(
+            spark, f"{folder}/samples", f"{_SCHEMA}, day date", _merge_by_day, ["day"]
+        )
         self._open = SummaryTable(spark, f"{folder}/open", _SCHEMA, _newest_samples)
 
     def follow(
@@ -44,17 +48,25 @@ class SensorSamples:
         """Sample a stream of readings whose batches come in time order."""
         return for_each_batch(finite(readings).drop("tags"), self._add, progress, interval)
 
-    def samples(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Every sample so far, open ones too, and whether it is still ``live``."""
-        return with_liveness(merge_samples(self._parts.read()), self._window)
+        return with_liveness(self._samples.current().drop("day"), self._window)
 
     def _add(self, readings: DataFrame, label: str) -> None:
-        if not self._parts.has(label):
-            open_samples = self._open.current()
+        if not self._samples.has(label):
+            open_samples = materialize(self._open.current()) if self._open.commits() else None
             parts = cut_samples(readings, self._window.sample, self._max_count, open_samples)
-            self._parts.append(parts, label)
+            self._samples.add(_with_day(parts), label)
         # Only now: a replayed batch must start from the samples that were open before it.
-        self._open.add(latest(self._parts.read_label(label), SERIES, ["sample_no"]), label)
+        self._open.add(latest(self._samples.read_label(label), SERIES, ["sample_no"]), label)
+
+
+def _with_day(samples: DataFrame) -> DataFrame:
+    return samples.withColumn("day", utc_date("opened_at"))
+
+
+def _merge_by_day(parts: DataFrame) -> DataFrame:
+    return _with_day(merge_samples(parts))
 
 
 def _newest_samples(parts: DataFrame) -> DataFrame:

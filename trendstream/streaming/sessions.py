@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendstream.functions.times import MINUTE
 from trendstream.operators.messages import without_keep_alives
 from trendstream.operators.sessions import as_sessions, merge_sessions, with_silences
-from trendstream.sources.commit_table import SummaryTable
+from trendstream.stores.summary_table import SummaryTable
 from trendstream.streaming.batches import for_each_batch
 
 _CONNECTION = ["connection_id"]
@@ -38,7 +38,7 @@ class ConnectionSessions:
         activity = as_sessions(without_keep_alives(lines), _CONNECTION, "received_at")
         return for_each_batch(activity, add, progress, interval)
 
-    def sessions(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Every session so far, with its ``lines``, its ``timeout_at`` and its ``resumed_at``."""
         sessions = with_silences(self._table.current(), _CONNECTION, self._timeout)
         return sessions.withColumnRenamed("events", "lines")

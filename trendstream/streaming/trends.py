@@ -1,124 +1,104 @@
-"""The live trend analysis: from the post topic to term tables, report history and chart series."""
+"""The live trend analysis: from the post topic to term tables, report history and chart series.
+
+One streaming query stores terms, batch by batch. Each report is a query of its own that follows
+the stored terms on the report's cadence, so a twelve-hour look-back is not ranked anew every 30
+seconds, and a slow or failed report holds up neither the others nor the intake.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendstream.functions.times import instant, utc_date
-from trendstream.operators import trends
 from trendstream.operators.messages import BATCH_INTERVAL, is_malformed, with_record_message
 from trendstream.operators.offsets import LATEST
 from trendstream.operators.terms import all_occurrences
 from trendstream.operators.word_lists import Vocabulary
 from trendstream.reports import STANDARD_REPORTS, Report
-from trendstream.scratch import cached, materialize
-from trendstream.sources.commit_table import CommitTable, SummaryTable
-from trendstream.sources.quarantine import Quarantine
-from trendstream.sources.report_history import ReportHistory
-from trendstream.sources.term_tables import TermTables, daily_partitions
+from trendstream.scratch import cached
 from trendstream.sources.topics import Topic
-from trendstream.streaming.batches import for_each_batch
+from trendstream.stores.trend_store import TrendStore
+from trendstream.streaming.batches import BATCH_LABEL_PREFIX, await_all, for_each_batch
 from trendstream.streaming.feed import publish_feed
 
-_PANES = "report string, pane_date date, pane timestamp, term string, count bigint"
-_SERIES = "report string, term string, points array<struct<report_time: timestamp, count: bigint>>"
-
-
-class TrendStore:
-    """Everything that the trend analysis keeps, under one ``folder``."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.terms = TermTables(spark, f"{folder}/terms")
-        self.history = ReportHistory(spark, f"{folder}/history")
-        self.series = CommitTable(spark, f"{folder}/series", _SERIES)
-        self.quarantine = Quarantine(spark, f"{folder}/quarantine")
-        self.panes = SummaryTable(
-            spark, f"{folder}/panes", _PANES, trends.add_counts, ["report", "pane_date"]
-        )
-
-    def refresh_reports(self, load_id: str, reports: Sequence[Report] = STANDARD_REPORTS) -> None:
-        """Bring up to date the snapshots whose look-back one newly stored load falls in.
-
-        They are recomputed from stored pane counts, so a late record corrects old snapshots and
-        nothing has to be held in memory or dropped behind a watermark.
-        """
-        counted = trends.pane_counts(self.terms.read_label(load_id), reports).dropna()
-        self.panes.add(counted.withColumn("pane_date", utc_date("pane")), load_id)
-        touched = self.panes.read_label(load_id).select("report", "pane").distinct()
-        due = materialize(trends.with_report_times(touched, reports).drop("pane").distinct())
-        marked = trends.with_report_times(self._panes_for(due, reports), reports)
-        counts = trends.sum_panes(marked.join(due, list(trends.SNAPSHOT), "left_semi"))
-        self.history.write(trends.rank_terms(counts, reports), load_id)
-
-    def refresh_series(self) -> None:
-        """Rebuild the chart series from the stored history."""
-        self.series.append(trends.term_series(self.history.snapshots()), "series")
-
-    def retired(self) -> list[str]:
-        """The folders of all the store's tables that no new reader will open."""
-        tables = (self.terms, self.panes, self.history, self.series, self.quarantine)
-        return [path for table in tables for path in table.retired()]
-
-    def _panes_for(self, due: DataFrame, reports: Sequence[Report]) -> DataFrame:
-        """The stored pane counts, narrowed to the dates and times that ``due`` snapshots cover."""
-        lookbacks = {report.name: report.lookback for report in reports}
-        mark = F.unix_micros("report_time")
-        days = due.groupBy("report", utc_date("report_time")).agg(F.min(mark), F.max(mark))
-        partitions, since = set(), datetime.max.replace(tzinfo=timezone.utc)
-        for name, _, *marks in days.collect():
-            first, last = map(instant, marks)
-            partitions.update(daily_partitions(name, first - lookbacks[name], last))
-            since = min(since, first - lookbacks[name])
-        return self.panes.read(partitions).where(F.col("pane") >= F.lit(since))
-
 
-def analyse_topic(
+def store_terms(
     records: DataFrame,
     vocabulary: Vocabulary,
     store: TrendStore,
     progress: str,
     interval: timedelta | None = None,
-    reports: Sequence[Report] = STANDARD_REPORTS,
     wall_clock: bool = False,
 ) -> StreamingQuery:
-    """Store the terms of every message in ``records``, and keep the history of the ``reports``.
+    """Append the terms of every message in ``records`` to the term tables.
 
-    With no reports, only the term tables are kept. A term's time is its record's or, with
-    ``wall_clock``, its batch's; Spark gives a replayed batch its original clock. Repeated posts
-    count again, and delete notices retract nothing.
+    A term's time is its record's or, with ``wall_clock``, its batch's; Spark gives a replayed
+    batch its original clock. Repeated posts count again, and delete notices retract nothing.
     """
     clock = F.current_timestamp() if wall_clock else F.col("record_time")
     batch_time = F.col("term_time") if wall_clock else None
 
     def handle(batch: DataFrame, label: str) -> None:
-        if not store.terms.has(label):
-            with cached(with_record_message(batch, ["text", "entities", "user"])) as parsed:
-                store.quarantine.hold_records(parsed.where(is_malformed()), label)
-                posts = parsed.select(
-                    "clock", "message.text", "message.entities", "message.user.screen_name"
-                )
-                store.terms.load(all_occurrences(posts, vocabulary, "clock"), label, batch_time)
-        if reports and store.terms.has(label) and not store.history.has(label):
-            store.refresh_reports(label, reports)
+        if store.terms.has(label):
+            return
+        with cached(with_record_message(batch, ["text", "entities", "user"])) as parsed:
+            store.quarantine.hold_records(parsed.where(is_malformed()), label)
+            posts = parsed.select(
+                "clock", "message.text", "message.entities", "message.user.screen_name"
+            )
+            store.terms.load(all_occurrences(posts, vocabulary, "clock"), label, batch_time)
 
     return for_each_batch(records.withColumn("clock", clock), handle, progress, interval)
 
 
+def keep_report(
+    store: TrendStore, report: Report, progress: str, interval: timedelta | None = None
+) -> StreamingQuery:
+    """Keep the history of one report up to date with the terms that ``store_terms`` appends."""
+    terms = store.terms.stream_appends(BATCH_LABEL_PREFIX, within=(report.name,))
+    refresh = partial(store.refresh_report, report)
+    return for_each_batch(terms.select("term_time", "term"), refresh, progress, interval)
+
+
+def analyse_topic(
+    records: DataFrame,
+    vocabulary: Vocabulary,
+    store: TrendStore,
+    progress: str,
+    interval: timedelta | None = None,
+    reports: Sequence[Report] = STANDARD_REPORTS,
+    wall_clock: bool = False,
+) -> None:
+    """Run ``store_terms`` and, for each of the ``reports``, ``keep_report``.
+
+    With an ``interval`` for the terms, all run side by side until one fails. Without one, this
+    returns when the history has caught up with the records that had arrived.
+    """
+    storing = store_terms(records, vocabulary, store, f"{progress}/terms", interval, wall_clock)
+    if interval is None:
+        storing.awaitTermination()
+    reporting = [
+        keep_report(store, report, f"{progress}/reports/{report.name}", interval and report.every)
+        for report in reports
+    ]
+    await_all([storing, *reporting])
+
+
 def follow_topic(
     topic: Topic,
     vocabulary: Vocabulary,
     store: TrendStore,
     progress: str,
     interval: timedelta | None = BATCH_INTERVAL,
-) -> StreamingQuery:
-    """Attach to a live topic at its latest offset, and stamp terms with each batch's clock."""
+) -> None:
+    """Analyse a live topic from its latest offset on, and stamp terms with each batch's clock."""
     records = topic.stream(progress, start=LATEST)
-    return analyse_topic(records, vocabulary, store, progress, interval, wall_clock=True)
+    analyse_topic(records, vocabulary, store, progress, interval, wall_clock=True)
 
 
 def feed_to_charts(
@@ -130,5 +110,5 @@ def feed_to_charts(
     """
     publish_feed(lines, topic, store.quarantine, f"{progress}/feed").awaitTermination()
     analysis = f"{progress}/analysis"
-    analyse_topic(topic.stream(analysis), vocabulary, store, analysis).awaitTermination()
+    analyse_topic(topic.stream(analysis), vocabulary, store, analysis)
     store.refresh_series()

@@ -15,21 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 from trendstream.functions import times
 from trendstream.operators.trends import rank_terms
 from trendstream.reports import Report
-from trendstream.sources.report_history import ReportHistory
+from trendstream.stores.report_history import ReportHistory
 from trendstream.streaming.batches import for_each_batch
 
 
 def closed_window_counts(occurrences: DataFrame, report: Report, lateness: timedelta) -> DataFrame:
-    """A stream of ``(report, report_time, term, count)``, each look-back whole and exactly once."""
+    """A stream of ``(report_time, term, count)``, each look-back whole and exactly once."""
     pane, lookback = times.interval(report.pane), times.interval(report.lookback)
     watermarked = occurrences.withWatermark("term_time", times.interval(lateness))
     counts = watermarked.groupBy(F.window("term_time", pane), "term").count()
     if report.lookback != report.pane:
         sliding = counts.groupBy(F.window("window", lookback, pane), "term")
         counts = sliding.agg(F.sum("count").alias("count"))
-    closed = counts.select(
-        F.lit(report.name).alias("report"), F.col("window.end").alias("report_time"), "term", "count"
-    )
+    closed = counts.select(F.col("window.end").alias("report_time"), "term", "count")
     return closed.where(times.floor_time("report_time", report.every) == F.col("report_time"))
 
 
@@ -45,7 +43,7 @@ def publish_closed_reports(
 
     def handle(counts: DataFrame, _: str) -> None:
         # A replayed batch is written again, not skipped: only reading it advances the state.
-        history.write(rank_terms(counts, [report]))
+        history.write(rank_terms(counts, report))
 
     closed = closed_window_counts(occurrences, report, lateness)
     return for_each_batch(closed, handle, progress, interval)
