@@ -8,8 +8,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import configured
+from tests.awkward_tables import AwkwardTables
+from tests.support import configured, frame
 from trendstream.operators.skew import GROUP_ROWS_SETTING
+from trendstream.schemas import TABLES
 from trendstream.session import build_session
 
 # PySpark turns timestamps into naive datetimes of the process's zone.
@@ -21,6 +23,8 @@ time.tzset()
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # These jobs are too short to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
@@ -48,16 +52,38 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """Small tables of hard cases that the tests build, each a folder of several files."""
+    folder, tables = tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=1)
+    for name in TABLES:
+        frame(spark, name, getattr(tables, name)()).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(params=["sf0.01", "odd"])
+def sample_dir(request, data_root) -> str:
+    """The regular sample tables, and their copy with more nulls and repeats."""
+    return _tables(request, data_root)
+
+
+@pytest.fixture(params=["sf0.01", "odd", "awkward"])
 def data_dir(request, data_root) -> str:
-    """The regular sample tables, and their copy with more nulls and repeats, cut into slices."""
-    if request.param == "odd":
-        if not (data_root / "odd").is_dir():
-            pytest.skip("the odd tables are not installed")
-        request.getfixturevalue("many_slices")
-    return str(data_root / request.param)
+    """Each of the sample tables, and the awkward ones."""
+    return _tables(request, data_root)
 
 
 @pytest.fixture
 def tiny_dir(data_root) -> str:
     return str(data_root / "sf0.001")
+
+
+def _tables(request: pytest.FixtureRequest, data_root: Path) -> str:
+    """The folder of the requested tables. All but the regular ones are processed in slices."""
+    if request.param != "sf0.01":
+        request.getfixturevalue("many_slices")
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward_dir")
+    if request.param == "odd" and not (data_root / "odd").is_dir():
+        pytest.skip("the odd tables are not installed")
+    return str(data_root / request.param)

@@ -136,6 +136,14 @@ def test_a_usable_sent_copy_replaces_the_received_one(spark):
     )
 
 
+def test_each_author_can_get_a_log_folder(spark, tiny_dir, tmp_path):
+    log = export_post_log(spark, tiny_dir, out_dir=str(tmp_path), by_author=True).collect()
+    busiest = max(log, key=lambda row: row.position).user_id
+    own = sorted((row.position, row.entry) for row in log if row.user_id == busiest)
+    written = read_text(tmp_path / f"post_log/user_id={busiest}")
+    assert written == "".join(f"{entry}\n\n\n" for _, entry in own)
+
+
 def test_without_archives_the_grand_total_is_zero(entries):
     assert_rows(archives.merge_stats(entries(), entries()), [(None, 0, 0, 0)])
 

@@ -83,12 +83,12 @@ def test_approx_metric_quantiles_query(spark, data_dir):
         assert sum(value <= estimate for value in group) >= (share - 0.002) * n - 1
 
 
-def test_suggest_hashtags_query(spark, data_dir, tmp_path):
+def test_suggest_hashtags_query(spark, sample_dir, tmp_path):
     split = """SELECT post_id, first_tag, first_tag IS NOT NULL AND minute(received_at) % 5 <> 0
         FROM latest_deliveries WHERE text IS NOT NULL"""
-    posts = sql_rows(data_dir, split)
+    posts = sql_rows(sample_dir, split)
     labels = Counter(label for _, label, trains in posts if trains)
-    suggested = queries.suggest_hashtags(spark, data_dir, out_dir=str(tmp_path)).collect()
+    suggested = queries.suggest_hashtags(spark, sample_dir, out_dir=str(tmp_path)).collect()
 
     assert_rows([row[:2] for row in suggested], [row[:2] for row in posts if not row[2]])
     for row in suggested:
@@ -110,15 +110,16 @@ def test_suggestions_never_come_from_the_hashtags_in_a_text(spark, tmp_path):
     assert_rows(suggested, [(1, ["cats", "dogs"]), (2, ["dogs", "cats"])])
 
 
-def test_forecast_keyword_counts_query(spark, data_dir, tmp_path):
+def test_forecast_keyword_counts_query(spark, sample_dir, tmp_path):
     uses = """SELECT term, hour FROM (
         SELECT date_trunc('hour', received_at) AS hour, unnest(tokens) AS term FROM deliveries
     ) WHERE term IN (FROM watch_words)"""
-    counts = Counter(sql_rows(data_dir, uses))
-    ((newest,),) = sql_rows(data_dir, "SELECT date_trunc('hour', max(received_at)) FROM deliveries")
-    words = sql_rows(data_dir, "FROM watch_words")
+    counts = Counter(sql_rows(sample_dir, uses))
+    last_hour = "SELECT date_trunc('hour', max(received_at)) FROM deliveries"
+    ((newest,),) = sql_rows(sample_dir, last_hour)
+    words = sql_rows(sample_dir, "FROM watch_words")
     tested = [(word, newest - back * HOUR) for (word,) in words for back in range(24)]
-    found = queries.forecast_keyword_counts(spark, data_dir, out_dir=str(tmp_path)).collect()
+    found = queries.forecast_keyword_counts(spark, sample_dir, out_dir=str(tmp_path)).collect()
 
     assert_rows([row[:3] for row in found], [(*key, counts[key]) for key in tested])
     assert all(row.forecast >= 0 for row in found)

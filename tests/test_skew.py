@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, configured, physical_plan
 from trendstream.operators.ranking import first_rows, top_k
 from trendstream.operators.running import max_before, row_position, running_sum, with_running
+from trendstream.operators.sizing import broadcast_if_small
 from trendstream.operators.skew import (
     GROUP_ROWS_SETTING,
     SLICE,
@@ -71,6 +72,16 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark):
         assert "skew=true" in physical_plan(joined)
 
 
+def test_only_a_lookup_of_known_small_size_is_broadcast(spark):
+    def is_broadcast(lookup) -> bool:
+        return "Broadcast" in physical_plan(spark.range(9).join(broadcast_if_small(lookup), "id"))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert is_broadcast(spark.range(1000))
+        assert not is_broadcast(spark.range(10**7))
+        assert not is_broadcast(spark.createDataFrame([[1]], "id bigint"))
+
+
 def test_null_keys_match_nothing(spark):
     rows = spark.createDataFrame([(None,), (1,)], "key int")
     lookup = spark.createDataFrame([(None, "x"), (1, "y")], "key bigint, found string")

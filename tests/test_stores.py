@@ -88,6 +88,17 @@ def test_an_append_during_a_rewrite_is_kept(table, rows):
     assert_rows(table.read(), [("a", 1), ("a", 2)])
 
 
+def test_of_two_rewrites_at_once_the_slower_one_fails(table, rows):
+    def slow_change(old):
+        table.rewrite(lambda _: rows(("a", 2)))
+        return old
+
+    table.append(rows(("a", 1)), "load")
+    with pytest.raises(RuntimeError, match="another job"):
+        table.rewrite(slow_change)
+    assert_rows(table.read(), [("a", 2)])
+
+
 def test_a_rewrite_is_checked_before_it_is_published(table, rows):
     table.append(rows(("a", 1), ("a", 2)), "load")
     with pytest.raises(RuntimeError, match="number of rows"):
@@ -160,7 +171,8 @@ def test_compaction_rewrites_closed_dates_only_and_survives_a_stop(term_tables):
 
 def test_a_load_can_be_repeated_after_compaction(spark, term_tables):
     term_tables.compact()
-    term_tables.reload(occurrence_frame(spark, [(at(hours=1), "new")]), "a")
+    term_tables.unmix(["a"])
+    term_tables.load(occurrence_frame(spark, [(at(hours=1), "new")]), "a")
     counts = term_tables.read().groupBy("term").count()
     assert_rows(counts, [("new", 1), ("b", 1), ("c", 1), ("x", 2)])
 

@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however their input is batched, and wherever they stop."""
 
 import json
+from collections import Counter
 from datetime import datetime
 from functools import partial
 
@@ -95,9 +96,9 @@ def test_feed_to_topic_query(spark, data_dir, folder):
         [(*row[:2], json.dumps(json.loads(row.message)), *row[3:5]) for row in records],
         [("posts", None, json.dumps(v), v.get("id"), v.get("text")) for v in accepted],
     )
-    assert_rows(
-        Quarantine(spark, f"{folder}/quarantine").read().groupBy("reason").count(),
-        [("too_large", len(lines) - len(fits)), ("malformed_json", len(fits) - len(accepted))],
+    held = Quarantine(spark, f"{folder}/quarantine").read().collect()
+    assert Counter(row.reason for row in held) == Counter(
+        too_large=len(lines) - len(fits), malformed_json=len(fits) - len(accepted)
     )
 
 
@@ -213,8 +214,8 @@ def test_a_delete_notice_holds_whenever_it_comes(spark, folder, progress):
         *[notice(1), {"id": 2, "text": "gone"}, {"id": 3, "text": "old"}],
         *[{"id": 1, "text": "gone"}, {"id": 3, "text": "new"} | notice(2), {"id": 3, "text": ""}],
     )
-    table = CurrentPosts(spark, folder)
-    replay(records, -F.col("offset_no"), crashing(partial(table.follow, progress=progress)), 2)
+    table = CurrentPosts(spark, folder, fold_after=2)
+    replay(records, -F.col("offset_no"), crashing(partial(table.follow, progress=progress)))
     assert_rows(table.result(), [(3, 2, at(2), at(4), None, "new")])
 
 

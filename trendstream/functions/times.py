@@ -19,7 +19,7 @@ Duration = timedelta | Column
 
 # The ways to write an instant, as Spark datetime patterns.
 TIME_STYLES = {
-    "iso": "yyyy-MM-dd'T'HH:mm:ssxxx",
+    "iso": "yyyy-MM-dd'T'HH:mm:ssxxxxx",
     "date": "yyyy-MM-dd",
     "time": "HH:mm:ss",
     "date_time": "yyyy-MM-dd HH:mm:ss",

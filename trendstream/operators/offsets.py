@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendstream.operators.sizing import broadcast_if_small
 from trendstream.scratch import materialize
 
 PARTITION = ["topic", "partition_id"]
@@ -99,16 +100,16 @@ def partition_offsets(records: DataFrame, **positions: Position) -> DataFrame:
 
 def scan_range(records: DataFrame, start: Position = EARLIEST, end: Position = LATEST) -> DataFrame:
     """The records from ``start`` up to ``end``, with each partition's ``start_offset``."""
-    # Materialized, the bounds are known to be small, so the records are never shuffled.
+    # Materialized, the bounds have a size to check, and the records need not be shuffled.
     bounds = materialize(partition_offsets(records, start_offset=start, end_offset=end))
     within = F.col("offset_no").between(F.col("start_offset"), F.col("end_offset") - 1)
-    return records.join(bounds, PARTITION).where(within).drop("end_offset")
+    return records.join(broadcast_if_small(bounds), PARTITION).where(within).drop("end_offset")
 
 
 def replay_from(records: DataFrame, starts: Mapping[str, Position]) -> DataFrame:
     """Several replays to the end in one pass; ``whence`` names the start that a row belongs to."""
     bounds = partition_offsets(records, **starts).unpivot(PARTITION, None, "whence", "start_offset")
-    joined = records.join(materialize(bounds), PARTITION)
+    joined = records.join(broadcast_if_small(materialize(bounds)), PARTITION)
     return joined.where(F.col("offset_no") >= F.col("start_offset"))
 
 
@@ -138,7 +139,8 @@ def resume_offsets(
 def from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
     """The records at or after their partition's ``start_offset``; all of an unlisted partition."""
     reached = F.coalesce(F.col("offset_no") >= F.col("start_offset"), F.lit(True))
-    return records.join(starts, PARTITION, "left").where(reached).drop("start_offset")
+    placed = records.join(broadcast_if_small(starts), PARTITION, "left")
+    return placed.where(reached).drop("start_offset")
 
 
 def group_lag(records: DataFrame, marks: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trendstream.functions.columns import is_finite
 from trendstream.functions.times import MINUTE, in_micros
 from trendstream.operators.metrics import SERIES
+from trendstream.operators.sizing import broadcast_if_small
 from trendstream.operators.skew import join_skewed
 
 QUOTA = ["quota_stat", "quota_bound", "quota_is_upper"]
@@ -67,11 +68,8 @@ def violations(readings: DataFrame, sensors: DataFrame, span: timedelta = MINUTE
 
     A statistic equal to its bound passes. Incomplete quotas are ignored.
     """
-    quotas = sensors.select("sensor_name", *QUOTA).where(
-        F.col("quota_stat").isin(*STATS)
-        & is_finite("quota_bound")
-        & F.col("quota_is_upper").isNotNull()
-    )
+    is_usable = F.col("quota_stat").isin(*STATS) & is_finite("quota_bound")
+    quotas = broadcast_if_small(sensors.select("sensor_name", *QUOTA).where(is_usable).dropna())
     limited = readings.join(quotas, "sensor_name", "left_semi")
     chosen = F.coalesce(*[F.when(F.col("quota_stat") == name, F.col(name)) for name in STATS])
     observed, bound = F.col("observed"), F.col("quota_bound")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendstream.functions.columns import ColumnOrName, as_column
+from trendstream.operators.sizing import spread_by
 from trendstream.operators.skew import SLICE, split_hot_groups, with_slices
 from trendstream.scratch import cached
 
@@ -86,8 +87,9 @@ def with_running_in_slices(
         name: running.combine(F.col("_carried")[name], running.over(ordered, name))
         for name, running in columns.items()
     }
+    carried = _carried_into_slices(sliced, columns)
     # The join and the window share one shuffle.
-    joined = sliced.join(_carried_into_slices(sliced, columns), [SLICE, _GROUP], "left")
+    joined = spread_by(sliced, SLICE, _GROUP).join(carried, [SLICE, _GROUP], "left")
     return joined.withColumns(results).drop(SLICE, _GROUP, "_carried")
 
 

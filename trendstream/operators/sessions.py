@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trendstream.functions.columns import ColumnOrName
 from trendstream.functions.times import Duration, floor_time, shifted
 from trendstream.operators.metrics import SERIES
+from trendstream.operators.sizing import broadcast_if_small
 
 
 def as_sessions(events: DataFrame, by: Sequence[str], time: str) -> DataFrame:
@@ -54,7 +55,8 @@ def sensor_expiries(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     # No two timestamps lie further apart than the upper bound, and adding more could overflow.
     limits = sensors.where(expiry.between(1, 10**12)).select("sensor_name", expiry)
     by = [*SERIES, "expiry_seconds"]
-    activity = as_sessions(readings.join(limits, "sensor_name"), by, "recorded_at")
+    expiring = readings.join(broadcast_if_small(limits), "sensor_name")
+    activity = as_sessions(expiring, by, "recorded_at")
     silences = with_silences(merge_sessions(activity, by, expiry), by, expiry)
     now = readings.agg(F.max("recorded_at")).scalar()
     return silences.where(F.col("timeout_at") < now).select(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+_BROADCAST_BYTES = 4 << 20
 _MIN_TASK_BYTES = 128 << 10
 _AMPLE_TASK_BYTES = 4 << 20
 
@@ -14,6 +16,27 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a word list, a table of definitions or the like for broadcast, if its files are small.
+
+    A larger one, or one of unknown size, is left to an ordinary join.
+    """
+    return F.broadcast(lookup) if input_bytes(lookup) <= _BROADCAST_BYTES else lookup
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into all tasks, ahead of work that is large for the bytes it reads.
+
+    Given a number of tasks, adaptive execution does not merge them because their input is small.
+    """
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out over the cores, ahead of costly work on each row.
 

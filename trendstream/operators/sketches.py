@@ -15,7 +15,7 @@ REGISTER_BITS = 13
 
 
 def frequent_terms(
-    terms: DataFrame, by: str, size: int = 10, tracked: int = 10_000, shards: int = 32
+    terms: DataFrame, by: str, size: int = 10, tracked: int = 10_000, shards: int = 16
 ) -> DataFrame:
     """Each group's leading terms, with an ``estimate`` of their count and the exact ``total``.
 

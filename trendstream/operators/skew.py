@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.functions.columns import ColumnOrName
+from trendstream.operators.sizing import broadcast_if_small, shuffle_tasks
 from trendstream.scratch import materialize_counting
 
 # The session setting for how many rows of one group a single task may be given.
@@ -66,6 +67,7 @@ def split_hot_groups(rows: DataFrame, by: Sequence[str]) -> Groups:
     total = seen.get["total"] or 0
     if not found:
         return Groups(rows, None, total)
+    hot = broadcast_if_small(hot)
     return Groups(
         small=hashed.join(hot, "_group_hash", "left_anti").drop("_group_hash"),
         hot=hashed.join(hot, "_group_hash", "left_semi").drop("_group_hash"),
@@ -89,5 +91,5 @@ def with_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 def slice_rows(spark: SparkSession, total: int) -> int:
     """How many of ``total`` rows go in a slice. Several slices per task even out their hashing."""
-    limit, tasks = max_group_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit, tasks = max_group_rows(spark), shuffle_tasks(spark)
     return min(max(total // (4 * tasks), limit // 10, 1), 10 * limit)

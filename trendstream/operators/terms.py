@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trendstream.functions.columns import ColumnOrName, as_column
 from trendstream.functions.text import tokens
-from trendstream.operators.sizing import spread
+from trendstream.operators.sizing import broadcast_if_small, spread
 from trendstream.operators.word_lists import RETWEET_MARK, Vocabulary, list_words
 from trendstream.reports import HASHTAGS, KEYWORDS, PARTICIPANTS, WORDS, Report
 
@@ -41,7 +41,12 @@ def token_terms(posts: DataFrame) -> DataFrame:
 
 def without_stop_words(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The rows whose ``term`` is not a ``word`` of the stop list."""
-    return terms.join(_as_terms(stop_words), "term", "left_anti")
+    return terms.join(broadcast_if_small(_as_terms(stop_words)), "term", "left_anti")
+
+
+def only_watch_words(terms: DataFrame, watch_words: DataFrame) -> DataFrame:
+    """The rows whose ``term`` is a ``word`` of the watch list."""
+    return terms.join(broadcast_if_small(_as_terms(watch_words)), "term", "left_semi")
 
 
 def word_terms(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -53,12 +58,12 @@ def own_language_terms(posts: DataFrame, word_lists: DataFrame) -> DataFrame:
     """The tokens that are not stop words of the post's own ``lang``, which is ``und`` if null."""
     stop_words = list_words(word_lists).select("lang", F.col("word").alias("term"))
     found = token_terms(posts.fillna({"lang": "und"})).where(F.col("term") != RETWEET_MARK)
-    return found.join(stop_words, ["lang", "term"], "left_anti")
+    return found.join(broadcast_if_small(stop_words), ["lang", "term"], "left_anti")
 
 
 def keyword_terms(posts: DataFrame, watch_words: DataFrame) -> DataFrame:
     """The tokens that equal a watch word."""
-    return token_terms(posts).join(_as_terms(watch_words), "term", "left_semi")
+    return only_watch_words(token_terms(posts), watch_words)
 
 
 def occurrences(terms: DataFrame, report: Report, time: ColumnOrName) -> DataFrame:
@@ -84,7 +89,7 @@ def all_occurrences(posts: DataFrame, vocabulary: Vocabulary, time: ColumnOrName
         posts.withColumn("term_time", as_column(time))
         .select("term_time", F.posexplode(candidates).alias("slot", "term"))
         .where(F.col("term") != "")
-        .join(_word_roles(vocabulary), "term", "left")
+        .join(broadcast_if_small(_word_roles(vocabulary)), "term", "left")
         .select(F.explode(reports).alias("report"), "term_time", "term")
         .where(F.col("report").isNotNull())
     )

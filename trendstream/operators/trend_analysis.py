@@ -23,7 +23,7 @@ from trendstream.operators.ranking import top_k
 from trendstream.operators.running import max_before, with_running
 from trendstream.operators.sizing import spread
 from trendstream.operators.skew import join_skewed
-from trendstream.operators.terms import token_terms, without_stop_words
+from trendstream.operators.terms import only_watch_words, token_terms, without_stop_words
 from trendstream.operators.trends import in_lookbacks, pane_counts
 from trendstream.operators.word_lists import Vocabulary
 from trendstream.reports import Report
@@ -122,8 +122,9 @@ def keyword_contexts(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         spread(posts)
         .withColumn("words", F.array_distinct(tokens("text")))
         # A plain explode would make Spark tokenize a second time, to test for an empty list.
-        .withColumn("keyword", F.explode_outer("words"))
-        .join(vocabulary.watch_words.select(F.col("word").alias("keyword")), "keyword", "left_semi")
+        .withColumn("term", F.explode_outer("words"))
+        .transform(only_watch_words, vocabulary.watch_words)
+        .withColumnRenamed("term", "keyword")
         .withColumn("term", F.explode(F.array_remove("words", F.col("keyword"))))
         .transform(without_stop_words, vocabulary.stop_words)
         .drop("words")

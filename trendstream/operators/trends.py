@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trendstream.functions.times import floor_time, marks_covering, next_mark, shifted
 from trendstream.operators.ranking import top_k
-from trendstream.operators.sizing import input_bytes
+from trendstream.operators.sizing import broadcast_if_small, input_bytes, spread_by
 from trendstream.reports import Report
 from trendstream.scratch import materialize
 
@@ -25,11 +25,16 @@ SNAPSHOT = ("report", "report_time")
 
 # From this many bytes of stored pane counts on, narrowing them to the contenders pays off.
 PRUNE_FROM_BYTES = 4 << 20
+# Less input than this hardly gives so many.
+_STORE_PANES_FROM_BYTES = 4 * PRUNE_FROM_BYTES
 
 
 def snapshots(terms: DataFrame, report: Report, time: str) -> DataFrame:
     """Every non-empty snapshot of the ``report``, the partly filled ones at both ends too."""
-    return rank_panes(materialize(pane_counts(terms, report, time)), report)
+    panes = pane_counts(terms, report, time)
+    if input_bytes(terms) < _STORE_PANES_FROM_BYTES:
+        return rank_terms(window_counts(panes, report), report)
+    return rank_panes(materialize(panes), report)
 
 
 def snapshot_as_of(terms: DataFrame, report: Report, time: str, as_of: datetime) -> DataFrame:
@@ -61,7 +66,7 @@ def in_lookbacks(panes: DataFrame, report: Report) -> DataFrame:
 
     The copies are made after the shuffle. No term is hot here: it has one count per pane.
     """
-    return with_report_times(panes.repartition("term"), report)
+    return with_report_times(spread_by(panes, "term"), report)
 
 
 def window_counts(panes: DataFrame, report: Report) -> DataFrame:
@@ -107,7 +112,7 @@ def contenders(panes: DataFrame, report: Report) -> DataFrame:
         .agg(F.min(F.col("bar") / F.size("panes")).alias("share"))
     )
     # Materialized, both lookups have a known size; while it is small, no pane count is shuffled.
-    strong = panes.join(materialize(shares), "pane").where(F.col("count") >= F.col("share"))
+    strong = panes.join(broadcast_if_small(materialize(shares)), "pane").where("count >= share")
     return panes.join(materialize(strong.select("term").distinct()), "term", "left_semi")
 
 

@@ -93,12 +93,23 @@ def archive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.merge_stats(old, archives.timeline_ids(*_posts_and_accounts(spark, data_dir)))
 
 
-def export_post_log(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Export every author's posts as a readable multi-line log, newest first."""
+def export_post_log(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, by_author: bool = False
+) -> DataFrame:
+    """Export every author's posts as a readable multi-line log, newest first.
+
+    The logs follow each other through evenly sized files or, ``by_author``, get a folder each.
+    """
     posts = with_text(latest_deliveries(read_table(spark, data_dir, "posts")))
     entries = materialize(posts.select("post_id", "user_id", log_entry().alias("entry")))
-    path = f"{output_folder(spark, out_dir)}/post_log"
-    write_text(entries, "entry", path, order=["user_id", F.desc("post_id")], terminator="\n\n\n")
+    write_text(
+        entries,
+        "entry",
+        f"{output_folder(spark, out_dir)}/post_log",
+        order=["user_id", F.desc("post_id")],
+        folders=["user_id"] if by_author else [],
+        terminator="\n\n\n",
+    )
     return timelines.newest_first(entries).select("post_id", "user_id", "position", "entry")
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendstream.concurrency import side_by_side
 from trendstream.operators.json_schema import describe_fields
 from trendstream.operators.ranking import first_rows
 from trendstream.operators.sampling import sample_by_key, sample_rows
@@ -47,7 +48,7 @@ def avro_round_trip(spark: SparkSession, data_dir: str, *, out_dir: str | None =
         avro.write_avro(posts, f"{out_dir}/posts_{codec}", codec)
         return avro.read_avro(spark, f"{out_dir}/posts_{codec}").withColumn("codec", F.lit(codec))
 
-    return reduce(DataFrame.union, map(saved_and_loaded, avro.CODECS)).select(
+    return reduce(DataFrame.union, side_by_side(spark, saved_and_loaded, avro.CODECS)).select(
         "codec",
         "post_id",
         "received_at",

@@ -28,8 +28,9 @@ def backfill_term_tables(
     """
     tables = TermTables(spark, f"{output_folder(spark, out_dir)}/terms")
     posts = read_table(spark, data_dir, "posts")
-    days = arrival_dates(posts)
-    tables.backfill(posts, read_vocabulary(spark, data_dir), days + days[:1])
+    vocabulary, days = read_vocabulary(spark, data_dir), arrival_dates(posts)
+    tables.backfill(posts, vocabulary, days)
+    tables.backfill(posts, vocabulary, days[:1])
     return (
         tables.read()
         .groupBy("report", F.col("load_id").try_cast("date").alias("load_date"), "term_date")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trendstream.concurrency import side_by_side
 from trendstream.functions.times import MINUTE
 from trendstream.operators import terms
 from trendstream.operators.offsets import RESET_POLICIES
@@ -107,7 +108,7 @@ def resume_from_marks(
         records = reader.delivered.read().drop("topic", "record_key")
         return records.select(F.lit(policy).alias("reset_policy"), "*")
 
-    return reduce(DataFrame.union, map(delivered, RESET_POLICIES))
+    return reduce(DataFrame.union, side_by_side(spark, delivered, RESET_POLICIES))
 
 
 def relay_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +143,8 @@ def stream_closed_reports(
 ) -> DataFrame:
     """The hashtag snapshots that a watermarked stream has closed and published by its end.
 
-    Posts are delivered in creation order, so none is dropped; the last look-backs stay open.
+    The last look-backs stay open. Posts are delivered in creation order, so the only late ones are
+    those dated before 1970, where Spark's watermark starts.
     """
     folder = new_folder(spark, "closed")
     history = ReportHistory(spark, f"{folder}/history")

@@ -1,4 +1,8 @@
-SELECT report_time, rank, term, count
-FROM snapshots
-WHERE origin = 'posts' AND report = 'hashtags' AND report_time <= (
+SELECT report_time,
+    row_number() OVER (PARTITION BY report_time ORDER BY count(*) DESC, term)::INT AS rank,
+    term, count(*) AS count
+FROM windowed_terms
+WHERE origin = 'posts' AND report = 'hashtags' AND time >= '1970-01-01' AND report_time <= (
     SELECT max(posted_at) - INTERVAL 10 MINUTE FROM deliveries WHERE first_tag IS NOT NULL)
+GROUP BY report_time, term
+QUALIFY rank <= 10

@@ -21,6 +21,9 @@ TUNING = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Lets streaming queries share generated code, and keeps it from one batch to the next.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs about a millisecond each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

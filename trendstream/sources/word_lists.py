@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.operators.word_lists import WATCH_LIST
-from trendstream.schemas import WORD_LISTS
 
 # ISO 639-1 codes of the languages that stop lists are commonly kept for.
 LANGUAGE_CODES = {
@@ -63,4 +63,5 @@ def bundled_word_lists(spark: SparkSession) -> DataFrame:
             words -= set(_DROPPED.get(name, "").split())
             words |= set(_ADDED.get(name, "").split())
             rows += [(name, code, word) for word in sorted(words)]
-    return spark.createDataFrame(rows, WORD_LISTS)
+    # Through Arrow, the rows reach Spark as a table of known size.
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["list_name", "lang", "entry"]))

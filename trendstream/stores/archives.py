@@ -16,14 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendstream.functions.ids import id_range
 from trendstream.operators.archives import ENTRY_KEY, merge_entries, saved_entries, split_lines
 from trendstream.sources.text_files import read_lines, write_text
 from trendstream.stores.commit_table import CommitTable
 from trendstream.stores.quarantine import Quarantine
 
-# A range holds 2^54 ids: about 50 days, where ids count milliseconds from their 22nd bit on.
-_RANGE_BITS = 54
-
 # Stands before a line that had to be URL-encoded, because a name in it holds a line feed.
 _ENCODED = "%"
 
@@ -66,7 +64,7 @@ class ArchiveStore(CommitTable):
         new = incoming.withColumn("edition", F.lit(1))
         if imported is not None:
             new = new.unionByName(imported.withColumn("edition", F.lit(-1)))
-        new, ranges = self.locate(new.withColumn("id_range", F.shiftright("item_id", _RANGE_BITS)))
+        new, ranges = self.locate(new.withColumn("id_range", id_range("item_id")))
 
         def merged(stored: DataFrame) -> DataFrame:
             old = _unpacked(stored).withColumn("edition", F.lit(0)).select(new.columns)

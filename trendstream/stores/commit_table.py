@@ -7,7 +7,7 @@ Spark writes each change to a hidden folder, which one rename then publishes:
 Published files are never touched again. A change that replaces rows only retires their folders,
 so running readers are safe, and the library deletes no stored data: ``retired`` lists what a
 retention job may remove. Jobs may append side by side, but only one at a time may rewrite a given
-partition.
+partition; a rewrite that finds its rows replaced in the meantime fails and changes nothing.
 """
 
 from __future__ import annotations
@@ -192,6 +192,8 @@ class CommitTable:
             for emptied in {folder.partition for folder in old} - written:
                 self._files.make_folder(self._partition_path(staged, emptied))
             replaces = max((folder.commit.number for folder in old), default=0)
+            if [f for f in self.folders(partitions) if f.commit.number <= replaces] != old:
+                raise RuntimeError(f"another job changed the rows being rewritten in {self.path}")
             self._publish(staged, count, label, replaces)
 
     def _write(self, rows: DataFrame, path: str) -> int:

@@ -32,13 +32,13 @@ class SummaryTable(CommitTable):
         self.max_parts = max_parts
 
     def add(self, partial: DataFrame, label: str) -> None:
-        """Take in ``partial`` results with one row per key, at most once per ``label``."""
+        """Take in ``partial`` results, at most once per ``label``."""
         if crowded := {partition for partition, n in self._parts().items() if n >= self.max_parts}:
             self.rewrite(self.merge, crowded)
         self.append_once(partial, label)
 
     def is_folded(self, partitions: Collection[Partition] | None = None) -> bool:
-        """Whether ``partitions``, or all, are stored with one row per key."""
+        """Whether each of the ``partitions``, or of all, consists of a single part."""
         return all(parts == 1 for parts in self._parts(partitions).values())
 
     def current(self) -> DataFrame:

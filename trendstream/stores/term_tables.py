@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendstream.concurrency import side_by_side
 from trendstream.functions.times import DAY, dates_between, midnight, next_mark, utc_date
 from trendstream.operators.messages import BATCH_INTERVAL
 from trendstream.operators.posts import dated
@@ -17,7 +18,7 @@ from trendstream.operators.terms import all_occurrences
 from trendstream.operators.trends import snapshot_as_of
 from trendstream.operators.word_lists import Vocabulary
 from trendstream.reports import STANDARD_REPORTS, Report
-from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.commit_table import CommitTable, Partition
 
 SCHEMA = """
     report string, term_date date, term_time timestamp, batch_time timestamp, term string,
@@ -53,22 +54,25 @@ class TermTables(CommitTable):
         """Store ``occurrences``, in place of those that were stored under the same ``load_id``."""
         self.append(self.stamped(occurrences, load_id, batch_time), load_id)
 
-    def reload(self, occurrences: DataFrame, load_id: str) -> None:
-        """Like ``load``, for a load whose earlier rows compaction may have mixed with others."""
-        is_earlier = F.col("load_id") == load_id
+    def unmix(self, load_ids: Collection[str]) -> None:
+        """Take the rows of loads that are about to be repeated out of compacted files."""
+        is_repeated = F.col("load_id").isin(*load_ids)
         if compacted := [folder for folder in self.folders() if folder.commit.replaces]:
-            earlier = self.read_folders(compacted).where(is_earlier)
+            earlier = self.read_folders(compacted).where(is_repeated)
             _, partitions = self.locate(earlier.select("report", "term_date").distinct())
-            self.rewrite(lambda rows: rows.where(~is_earlier), partitions)
-        self.load(occurrences, load_id)
+            self.rewrite(lambda rows: rows.where(~is_repeated), partitions)
 
     def backfill(self, posts: DataFrame, vocabulary: Vocabulary, days: Iterable[date]) -> None:
         """Load stored posts by their creation time, with one load for each UTC day of arrival."""
-        arrival = F.col("received_at")
-        for day in days:
-            start = midnight(day)
+        loads = {day.isoformat(): midnight(day) for day in days}
+
+        def load_day(load_id: str) -> None:
+            arrival, start = F.col("received_at"), loads[load_id]
             arrived = posts.where((arrival >= F.lit(start)) & (arrival < F.lit(start + DAY)))
-            self.reload(all_occurrences(dated(arrived), vocabulary, "posted_at"), day.isoformat())
+            self.load(all_occurrences(dated(arrived), vocabulary, "posted_at"), load_id)
+
+        self.unmix(loads)
+        side_by_side(self.spark, load_day, loads)
 
     def snapshots_as_of(
         self, as_of: datetime, reports: Sequence[Report] = STANDARD_REPORTS
@@ -104,11 +108,14 @@ class TermTables(CommitTable):
         for folder in self.folders():
             if folder.partition[1] in chosen:
                 file_sizes[folder.partition] += self.file_sizes(folder)
-        for partition, sizes in sorted(file_sizes.items()):
-            files = sum(sizes) // file_bytes + 1
-            if files < len(sizes):
+
+        def merge_files(partition: Partition) -> None:
+            files = sum(file_sizes[partition]) // file_bytes + 1
+            if files < len(file_sizes[partition]):
                 self.rewrite(partial(_in_time_order, files=files), [partition], keep_count=True)
 
+        side_by_side(self.spark, merge_files, sorted(file_sizes))
+
 
 def arrival_dates(posts: DataFrame) -> list[date]:
     """The UTC dates on which posts arrived, in order."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendstream.filesystem import FileSystem
 from trendstream.functions.times import dates_between, in_seconds, instant, utc_date
 from trendstream.operators import trends
+from trendstream.operators.sizing import broadcast_if_small
 from trendstream.reports import Report
 from trendstream.scratch import materialize, materialize_measuring
 from trendstream.stores.commit_table import CommitTable
@@ -84,5 +85,5 @@ def _covered_panes(
     starts = F.explode(F.sequence(end - in_seconds(report.lookback), end - step, step))
     wanted = due.select(starts.alias("start")).select(F.timestamp_seconds("start").alias("pane"))
     recent = panes.read(partitions).where(F.col("pane") >= F.lit(since))
-    counts = recent.join(wanted, "pane", "left_semi")
+    counts = recent.join(broadcast_if_small(wanted), "pane", "left_semi")
     return counts if panes.is_folded(partitions) else materialize(panes.merge(counts))

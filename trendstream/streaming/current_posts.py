@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trendstream.functions.ids import id_range
 from trendstream.operators.messages import is_malformed, with_record_message
 from trendstream.scratch import cached
 from trendstream.stores.quarantine import Quarantine
@@ -15,7 +16,7 @@ from trendstream.stores.summary_table import SummaryTable
 from trendstream.streaming.batches import for_each_batch
 
 _SCHEMA = """
-    shard bigint, post_id bigint, copies bigint, first_seen timestamp, deleted boolean,
+    id_range bigint, post_id bigint, copies bigint, first_seen timestamp, deleted boolean,
     newest struct<
         record_time: timestamp, partition_id: bigint, offset_no: bigint,
         screen_name: string, text: string
@@ -26,15 +27,15 @@ _SCHEMA = """
 class CurrentPosts:
     """A deleted post leaves a marker without its text, so that later copies stay deleted.
 
-    Ids rise with time, so sharding by ranges of ``shard_ids`` keeps a batch to a few shards.
+    A batch only appends its changes, and readers merge them. Merging for good rewrites a whole
+    range of posts, so it waits until ``fold_after`` batches have touched that range.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, shard_ids: int = 1 << 44, shards: int = 256
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, fold_after: int = 1000) -> None:
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
-        self._table = SummaryTable(spark, f"{folder}/posts", _SCHEMA, _merge, ["shard"])
-        self._shard = F.pmod(F.floor(F.col("post_id") / shard_ids), shards)
+        self._table = SummaryTable(
+            spark, f"{folder}/posts", _SCHEMA, _merge, ["id_range"], max_parts=fold_after
+        )
 
     def follow(
         self, records: DataFrame, progress: str, interval: timedelta | None = None
@@ -57,31 +58,35 @@ class CurrentPosts:
     def _apply(self, batch: DataFrame, label: str) -> None:
         with cached(with_record_message(batch, ["id", "text", "user", "delete"])) as parsed:
             self.quarantine.hold_records(parsed.where(is_malformed()), label)
-            self._table.add(_merge(_changes(parsed).withColumn("shard", self._shard)), label)
+            changes = _copies(parsed).unionByName(_deletions(parsed), allowMissingColumns=True)
+            self._table.add(changes, label)
 
 
-def _changes(parsed: DataFrame) -> DataFrame:
-    """A row for each copy and for each delete notice. One message can be both."""
-    copied = F.when(F.col("message.text") != "", F.col("message.id"))
-    subjects = F.posexplode(F.array(copied, "message.delete.status.id")).alias("role", "post_id")
+def _copies(parsed: DataFrame) -> DataFrame:
     copy = F.struct(
         "record_time", "partition_id", "offset_no", "message.user.screen_name", "message.text"
     )
-    return (
-        parsed.select("*", subjects)
-        .where(F.col("post_id").isNotNull())
-        .select(
-            "post_id",
-            F.lit(1).alias("copies"),
-            F.col("record_time").alias("first_seen"),
-            (F.col("role") == 1).alias("deleted"),
-            copy.alias("newest"),
-        )
+    return parsed.where(F.col("message.id").isNotNull() & (F.col("message.text") != "")).select(
+        id_range("message.id").alias("id_range"),
+        F.col("message.id").alias("post_id"),
+        F.lit(1).cast("bigint").alias("copies"),
+        F.col("record_time").alias("first_seen"),
+        F.lit(False).alias("deleted"),
+        copy.alias("newest"),
+    )
+
+
+def _deletions(parsed: DataFrame) -> DataFrame:
+    """Notices reach back to any range. Gathered by range, they make few files."""
+    post_id = F.col("message.delete.status.id")
+    markers = parsed.where(post_id.isNotNull()).select(
+        id_range(post_id).alias("id_range"), post_id.alias("post_id"), F.lit(True).alias("deleted")
     )
+    return markers.hint("rebalance", "id_range")
 
 
 def _merge(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("shard", "post_id").agg(
+    return changes.groupBy("id_range", "post_id").agg(
         F.sum("copies").alias("copies"),
         F.min("first_seen").alias("first_seen"),
         F.max("deleted").alias("deleted"),
