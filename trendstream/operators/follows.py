@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.operators.posts import with_account_name
+from trendstream.operators.sizing import spread_by
 from trendstream.operators.skew import join_skewed
-from trendstream.scratch import cached, materialize, materialize_measuring
+from trendstream.scratch import cached, materialize, materialize_counting, materialize_measuring
 
 # For each kind of list, the end of an edge that owns it and the end that is listed.
 DIRECTIONS = {"followers": ("followee", "follower"), "following": ("follower", "followee")}
@@ -81,43 +82,42 @@ def influence(
     """
     links = materialize(edges.where(F.col("follower_id") != F.col("followee_id")).distinct())
     ends = links.select(F.posexplode(F.array("followee_id", "follower_id")).alias("out", "user_id"))
-    follows_nobody = F.col("degree") == 0
-    users, graph = materialize_measuring(
-        ends.groupBy("user_id").agg(F.sum("out").alias("degree")),
-        size=F.count("*"),
-        sinks=F.count(F.when(follows_nobody, 1)),
-    )
-    size = max(graph["size"], 1)
-    shards = F.ceil(F.col("degree") / shard_size)
-
-    scores, unshared = users.withColumn("score", F.lit(1 / size)), graph["sinks"] / size
-    with cached(_followee_lists(links, users.withColumn("shards", shards))) as followees:
+    users, count = materialize_counting(ends.groupBy("user_id").agg(F.sum("out").alias("degree")))
+    users = users.withColumn("shards", F.ceil(F.col("degree") / shard_size))
+    sharded = users.where(F.col("degree") > shard_size).select("user_id", "shards")
+
+    # A score is a base that all users get, plus what the user has earned from followers.
+    size = max(count, 1)
+    base, earned = 1 / size, sharded.withColumn("earned", F.lit(0.0))
+    with cached(_followee_lists(links, users)) as lists:
         for _ in range(iterations):
-            offers = scores.where(~follows_nobody).select(
-                "user_id",
-                F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
-                (F.col("score") / F.col("degree")).alias("share"),
-            )
-            received = followees.join(offers, ["user_id", "shard"]).select(
-                F.explode("followees").alias("user_id"), "share"
-            )
-            base = (1 - damping + damping * unshared) / size
-            score = base + damping * F.coalesce(F.sum("share"), F.lit(0.0))
-            scores, measured = materialize_measuring(
-                received.unionByName(users, allowMissingColumns=True)
-                .groupBy("user_id")
-                .agg(F.max("degree").alias("degree"), score.alias("score")),
-                unshared=F.sum(F.when(follows_nobody, F.col("score"))),
+            shares = _shares(lists, earned).unionByName(sharded, allowMissingColumns=True)
+            # With the base applied last, the code generated for the edges never changes.
+            received = base * F.sum("of_base") + F.sum("of_earned")
+            summed = shares.groupBy("user_id").agg(
+                F.max("shards").alias("shards"), (damping * received).alias("earned")
             )
-            unshared = measured["unshared"] or 0.0
-    return scores.select("user_id", "score")
+            earned, measured = materialize_measuring(summed, total=F.sum("earned"))
+            base = (1 - (measured["total"] or 0)) / size
+    score = base + F.coalesce("earned", F.lit(0.0))
+    return users.join(earned, "user_id", "left").select("user_id", score.alias("score"))
 
 
 def _followee_lists(links: DataFrame, users: DataFrame) -> DataFrame:
-    """Each user's ``followees``, hashed into as many lists as the user has ``shards``."""
-    outgoing = links.withColumnRenamed("follower_id", "user_id")
-    sized = join_skewed(outgoing, users.where("shards > 1"), "user_id", "left")
-    shard = F.pmod(F.xxhash64("followee_id"), F.coalesce("shards", F.lit(1)))
-    return sized.groupBy("user_id", shard.alias("shard")).agg(
+    """Each user's ``degree`` and ``followees``, in as many lists as the user has ``shards``."""
+    sized = join_skewed(links.withColumnRenamed("follower_id", "user_id"), users, "user_id")
+    shard = F.pmod(F.xxhash64("followee_id"), "shards")
+    sharded = spread_by(sized.withColumn("shard", shard), "user_id", "shard")
+    return sharded.groupBy("user_id", "shard", "degree").agg(
         F.collect_list("followee_id").alias("followees")
     )
+
+
+def _shares(lists: DataFrame, earned: DataFrame) -> DataFrame:
+    """For each edge, its followee's share ``of_base`` and ``of_earned`` score of the follower."""
+    each_shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1))
+    return lists.join(earned.withColumn("shard", each_shard), ["user_id", "shard"], "left").select(
+        F.explode("followees").alias("user_id"),
+        (1 / F.col("degree")).alias("of_base"),
+        (F.coalesce("earned", F.lit(0.0)) / F.col("degree")).alias("of_earned"),
+    )

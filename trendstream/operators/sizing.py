@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
+# All in bytes of compressed files.
 _BROADCAST_BYTES = 4 << 20
 _MIN_TASK_BYTES = 128 << 10
 _AMPLE_TASK_BYTES = 4 << 20
@@ -26,15 +29,33 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_TASKS))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The session's number of shuffle tasks, or fewer if ``rows`` cannot keep so many busy."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    one_wave = min(size // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return min(max(size // _AMPLE_TASK_BYTES, one_wave, 1), shuffle_tasks(spark))
+
+
+def session_for(rows: DataFrame) -> SparkSession:
+    """A session of its own for a stateful stream over ``rows``, with ``tasks_for`` them.
+
+    Such a stream keeps a state store for every shuffle task, and cannot adapt their number.
+    """
+    session = rows.sparkSession.newSession()
+    session.conf.set(_SHUFFLE_TASKS, tasks_for(rows))
+    return session
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into all tasks, ahead of work that is large for the bytes it reads.
+    """Shuffle by ``keys`` ahead of work that is large for the bytes it reads.
 
     Given a number of tasks, adaptive execution does not merge them because their input is small.
+    With two at least, the plan has the same shape at every size.
     """
-    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+    return rows.repartition(max(tasks_for(rows), 2), *keys)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -45,6 +66,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(rows) >= cores * _AMPLE_TASK_BYTES:
+        return rows
+    tasks = tasks_for(rows)
+    return rows.repartition(tasks) if tasks > 1 else rows

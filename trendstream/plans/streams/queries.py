@@ -18,6 +18,7 @@ from trendstream.functions.times import MINUTE
 from trendstream.operators import terms
 from trendstream.operators.offsets import RESET_POLICIES
 from trendstream.operators.posts import dated
+from trendstream.operators.sizing import session_for
 from trendstream.reports import HASHTAGS
 from trendstream.schemas import message_schema
 from trendstream.scratch import new_folder, output_folder
@@ -148,7 +149,8 @@ def stream_closed_reports(
     """
     folder = new_folder(spark, "closed")
     history = ReportHistory(spark, f"{folder}/history")
-    tags = terms.hashtag_terms(dated(read_table(spark, data_dir, "posts")))
+    session = session_for(read_table(spark, data_dir, "posts"))
+    tags = terms.hashtag_terms(dated(read_table(session, data_dir, "posts")))
 
     def publish(found: DataFrame) -> StreamingQuery:
         return publish_closed_reports(found, HASHTAGS, lateness, history, f"{folder}/progress")

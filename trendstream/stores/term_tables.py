@@ -50,6 +50,16 @@ class TermTables(CommitTable):
             }
         )
 
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of ``partitions``, or of all tables, in one scan per report.
+
+        Words far outnumber other terms. A single scan would pack all their files into few tasks.
+        """
+        by_report = defaultdict(list)
+        for folder in self.folders(partitions):
+            by_report[folder.partition[0]].append(folder)
+        return reduce(DataFrame.union, map(self.read_folders, by_report.values() or [[]]))
+
     def load(self, occurrences: DataFrame, load_id: str, batch_time: Column | None = None) -> None:
         """Store ``occurrences``, in place of those that were stored under the same ``load_id``."""
         self.append(self.stamped(occurrences, load_id, batch_time), load_id)

@@ -14,7 +14,7 @@ from trendstream.functions.times import MINUTE, shifted
 from trendstream.operators.messages import with_message
 from trendstream.operators.posts import dated, with_text
 from trendstream.operators.running import max_before, with_running
-from trendstream.scratch import cached
+from trendstream.scratch import materialize
 from trendstream.stores.commit_table import CommitTable
 from trendstream.stores.summary_table import SummaryTable
 from trendstream.streaming.batches import for_each_batch
@@ -58,12 +58,12 @@ class Relay:
         first = lines.groupBy("connection_id").agg(start.alias("posted_at"))
         clocks = stored.union(first.join(stored, "connection_id", "left_anti"))
         # A clock has no line id, so it sorts before all of its connection's posts.
-        with cached(_posts(lines).unionByName(clocks, allowMissingColumns=True)) as timeline:
-            if not self._relayed.has(label):
-                new = newer_than_seen(timeline, "connection_id", "line_id")
-                self._relayed.append(relayable(new), label)
-            # Only now: a batch replayed against its own clocks would relay nothing.
-            self._clocks.add(_latest_clocks(timeline), label)
+        timeline = materialize(_posts(lines).unionByName(clocks, allowMissingColumns=True))
+        if not self._relayed.has(label):
+            new = newer_than_seen(timeline, "connection_id", "line_id")
+            self._relayed.append(relayable(new), label)
+        # Only now: a batch replayed against its own clocks would relay nothing.
+        self._clocks.add(_latest_clocks(timeline), label)
 
 
 def newer_than_seen(posts: DataFrame, feed: str, arrival: str) -> DataFrame:
