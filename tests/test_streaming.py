@@ -2,8 +2,10 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -38,7 +40,7 @@ from trendstream.streaming.reader_group import ReaderGroup
 from trendstream.streaming.relay import Relay
 from trendstream.streaming.samples import SensorSamples
 from trendstream.streaming.sessions import ConnectionSessions
-from trendstream.streaming.trends import follow_topic, keep_report, store_terms
+from trendstream.streaming.trends import analyse_topic, follow_topic, keep_report, store_terms
 from trendstream.streaming.windows import publish_closed_reports
 
 
@@ -147,6 +149,31 @@ def test_reports_count_neither_compacted_copies_nor_backfills(spark, folder, pro
     assert_rows(store.history.snapshots(), [("words", at(days=1), 1, "new", 2)])
 
 
+def test_a_running_analysis_reports_what_arrives(spark, folder, progress):
+    topic, store = LogTopic(spark, folder, "posts"), TrendStore(spark, folder)
+    vocabulary = Vocabulary(word_table(spark, []), word_table(spark, []))
+    report = Report("words", lookback=2 * SECOND, every=2 * SECOND)
+    records = messages(spark, {"text": "a"}, {"text": "b b"})
+
+    def wait_for(*expected: tuple) -> None:
+        deadline = monotonic() + 120
+        while sorted(store.history.snapshots().select("rank", "term").collect()) != list(expected):
+            assert monotonic() < deadline and not running.done()
+            sleep(0.5)
+
+    with ThreadPoolExecutor() as pool:
+        stream = topic.stream(progress)
+        running = pool.submit(analyse_topic, stream, vocabulary, store, progress, SECOND, [report])
+        try:
+            topic.mirror(records.where("offset_no = 0"), "first")
+            wait_for((1, "a"))
+            topic.mirror(records.where("offset_no = 1"), "second")
+            wait_for((1, "b"), (2, "a"))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_the_first_failure_stops_the_other_queries(spark, tiny_dir, progress):
     def fail(batch, label):
         raise ValueError("made to fail")

@@ -50,9 +50,11 @@ def test_one_pass_finds_the_terms_of_all_reports(spark, vocabulary):
     )
 
 
-def test_a_keyword_is_a_whole_token(spark):
+@pytest.mark.parametrize("unused_words", [0, 100], ids=["short list", "long list"])
+def test_a_keyword_is_a_whole_token(spark, unused_words):
     posts = frame(spark, "posts", [post(1, text="C++ c++, c++\n#c++ a.b axb Big big")])
-    found = terms.keyword_terms(posts, word_table(spark, ["c++", "a.b", "Big", "a.b axb"]))
+    watched = [*map(str, range(unused_words)), "c++", "a.b", "Big", "a.b axb"]
+    found = terms.keyword_terms(posts, word_table(spark, watched))
     assert_rows(found.groupBy("term").count(), [("c++", 2), ("a.b", 1)])
     assert terms.keyword_terms(posts, word_table(spark, [])).isEmpty()
 

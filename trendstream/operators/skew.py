@@ -14,12 +14,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.functions.columns import ColumnOrName
-from trendstream.operators.sizing import broadcast_if_small, shuffle_tasks
-from trendstream.scratch import materialize_counting
+from trendstream.operators.sizing import broadcast_if_small, shuffle_tasks, tasks_for
+from trendstream.scratch import materialize_counting, materialize_measuring
 
-# The session setting for how many rows of one group a single task may be given.
+# The session setting for the most rows of one group that a single task is ever given.
 GROUP_ROWS_SETTING = "spark.trendstream.maxGroupRows"
-DEFAULT_GROUP_ROWS = 100_000
+_DEFAULT_GROUP_ROWS = 1_000_000
+
+# Splitting a group of up to this many rows costs more than it saves.
+_SMALL_GROUP_ROWS = 10_000
+# Several slices per task even out the luck of hashing them to tasks.
+_SLICES_PER_TASK = 4
 
 SLICE = "_slice"
 
@@ -32,11 +37,6 @@ class Groups(NamedTuple):
     total: int
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The number of rows above which a group is hot."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-
-
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -55,19 +55,22 @@ def join_skewed(
 
 
 def split_hot_groups(rows: DataFrame, by: Sequence[str]) -> Groups:
-    """Set apart the groups that are too large for one task.
+    """Set apart the groups that exceed a task's fair share of the rows, or the session's limit.
 
     Groups are counted by their hash, which also covers null keys. A collision can only make a
     small group pass for a hot one.
     """
+    limit = _max_group_rows(rows.sparkSession)
     hashed, seen = rows.withColumn("_group_hash", F.xxhash64(*by)), Observation()
     sizes = hashed.groupBy("_group_hash").count().observe(seen, F.sum("count").alias("total"))
-    is_hot = F.col("count") > max_group_rows(rows.sparkSession)
-    hot, found = materialize_counting(sizes.where(is_hot).select("_group_hash"))
+    large, found = materialize_measuring(
+        sizes.where(F.col("count") > min(_SMALL_GROUP_ROWS, limit)), largest=F.max("count")
+    )
     total = seen.get["total"] or 0
-    if not found:
+    allowed = min(total // tasks_for(rows), limit)
+    if (found["largest"] or 0) <= allowed:
         return Groups(rows, None, total)
-    hot = broadcast_if_small(hot)
+    hot = broadcast_if_small(large.where(F.col("count") > allowed).select("_group_hash"))
     return Groups(
         small=hashed.join(hot, "_group_hash", "left_anti").drop("_group_hash"),
         hot=hashed.join(hot, "_group_hash", "left_semi").drop("_group_hash"),
@@ -90,6 +93,10 @@ def with_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def slice_rows(spark: SparkSession, total: int) -> int:
-    """How many of ``total`` rows go in a slice. Several slices per task even out their hashing."""
-    limit, tasks = max_group_rows(spark), shuffle_tasks(spark)
-    return min(max(total // (4 * tasks), limit // 10, 1), 10 * limit)
+    """How many of ``total`` rows go in one slice."""
+    per_task = max(total // shuffle_tasks(spark), _SMALL_GROUP_ROWS)
+    return min(per_task // _SLICES_PER_TASK, _max_group_rows(spark))
+
+
+def _max_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))

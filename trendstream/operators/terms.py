@@ -6,15 +6,21 @@ and a ``term``. Repeats all count; null and empty terms never do. They work on s
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendstream.functions.columns import ColumnOrName, as_column
+from trendstream.functions.columns import ColumnOrName, as_column, once
 from trendstream.functions.text import tokens
 from trendstream.operators.sizing import broadcast_if_small, spread
 from trendstream.operators.word_lists import RETWEET_MARK, Vocabulary, list_words
 from trendstream.reports import HASHTAGS, KEYWORDS, PARTICIPANTS, WORDS, Report
 
+# Up to this many words, searching a text for each is quicker than cutting it into tokens.
+_SHORT_WATCH_LIST = 32
+
 
 def first_hashtag() -> Column:
     """The text of a post's first hashtag, lower-cased. Later ones never stand in for it."""
@@ -61,9 +67,18 @@ def own_language_terms(posts: DataFrame, word_lists: DataFrame) -> DataFrame:
     return found.join(broadcast_if_small(stop_words), ["lang", "term"], "left_anti")
 
 
+def possibly_watched(posts: DataFrame, watch_words: DataFrame) -> DataFrame:
+    """Drop, by a cheap test, most of the posts without a watch word; for a long list, none."""
+    words = [row.word for row in watch_words.take(_SHORT_WATCH_LIST + 1)]
+    if len(words) > _SHORT_WATCH_LIST:
+        return posts
+    holds_any = reduce(or_, map(F.col("_lowered").contains, words), F.lit(False))
+    return posts.withColumn("_lowered", once(F.lower("text"))).where(holds_any).drop("_lowered")
+
+
 def keyword_terms(posts: DataFrame, watch_words: DataFrame) -> DataFrame:
     """The tokens that equal a watch word."""
-    return only_watch_words(token_terms(posts), watch_words)
+    return only_watch_words(token_terms(possibly_watched(posts, watch_words)), watch_words)
 
 
 def occurrences(terms: DataFrame, report: Report, time: ColumnOrName) -> DataFrame:

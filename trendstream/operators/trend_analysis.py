@@ -23,7 +23,12 @@ from trendstream.operators.ranking import top_k
 from trendstream.operators.running import max_before, with_running
 from trendstream.operators.sizing import spread
 from trendstream.operators.skew import join_skewed
-from trendstream.operators.terms import only_watch_words, token_terms, without_stop_words
+from trendstream.operators.terms import (
+    only_watch_words,
+    possibly_watched,
+    token_terms,
+    without_stop_words,
+)
 from trendstream.operators.trends import in_lookbacks, pane_counts
 from trendstream.operators.word_lists import Vocabulary
 from trendstream.reports import Report
@@ -119,7 +124,7 @@ def keyword_contexts(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Both count once per post, and stop words are no context.
     """
     return (
-        spread(posts)
+        spread(possibly_watched(posts, vocabulary.watch_words))
         .withColumn("words", F.array_distinct(tokens("text")))
         # A plain explode would make Spark tokenize a second time, to test for an empty list.
         .withColumn("term", F.explode_outer("words"))

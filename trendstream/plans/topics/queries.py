@@ -12,7 +12,6 @@ from trendstream.functions.times import DAY
 from trendstream.operators import messages, offsets, records
 from trendstream.operators.offsets import AtTime, FromHead, FromTail, TopicChoice
 from trendstream.operators.running import row_position, with_running_in_slices
-from trendstream.operators.skew import max_group_rows
 from trendstream.scratch import output_folder
 from trendstream.sources.tables import read_table
 from trendstream.sources.topics import POST_TOPIC, LogTopic
@@ -20,6 +19,7 @@ from trendstream.stores.quarantine import Quarantine
 from trendstream.stores.results import save_result
 
 REPLAYED_DAY = datetime(2024, 3, 10, tzinfo=timezone.utc)
+_OFFSETS_PER_SLICE = 20_000
 _RECORD = ("topic", "partition_id", "offset_no")
 
 
@@ -72,7 +72,7 @@ def publish_keyed_posts(
         .select("key_text", "record_time", "post.*", "partition_id", "offset_no")
     )
     # A key's records share a partition, so a range of offsets bounds their number.
-    ranges = F.floor(F.col("offset_no") / max_group_rows(spark))
+    ranges = F.floor(F.col("offset_no") / _OFFSETS_PER_SLICE)
     numbered = with_running_in_slices(
         published, ["key_text"], ["offset_no"], ranges, key_position=row_position()
     )

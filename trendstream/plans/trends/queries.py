@@ -59,7 +59,7 @@ def keyword_counts(
     if watch_words is None:
         watch_words = read_vocabulary(spark, data_dir).watch_words
     report = report or replace(KEYWORDS, size=max(watch_words.count(), 1))
-    found = terms.keyword_terms(_dated_posts(spark, data_dir), watch_words)
+    found = dated(terms.keyword_terms(read_table(spark, data_dir, "posts"), watch_words))
     return _published(found, report, out_dir)
 
 
@@ -74,7 +74,7 @@ def trending_all_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each midnight's watch-word report over the day's last hour, beside the day's counts."""
     watch_words = read_vocabulary(spark, data_dir).watch_words
-    found = terms.keyword_terms(_dated_posts(spark, data_dir), watch_words)
+    found = dated(terms.keyword_terms(read_table(spark, data_dir, "posts"), watch_words))
     counts = trend_analysis.closing_counts(found, "posted_at")
     return counts.select("report_time", "term", "rank", "count", "day_count")
 

@@ -89,7 +89,7 @@ class KeywordCounts:
 
     def _add(self, batch: DataFrame, label: str) -> None:
         messages = with_record_message(batch, ["id", "created_at", "text"]).select("message.*")
-        uses = terms.keyword_terms(dated(messages), self._watch_words).groupBy(
+        uses = dated(terms.keyword_terms(messages, self._watch_words)).groupBy(
             utc_date("posted_at").alias("day"),
             floor_time("posted_at", HOUR).alias("hour_start"),
             "term",
