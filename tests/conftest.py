@@ -32,7 +32,8 @@ def spark(tmp_path_factory):
         # to summer time in the middle of the sample tables.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("trendstream-tests", "local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("trendstream-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -5,9 +5,10 @@ import os
 
 import pytest
 
-from tests.support import assert_rows, at, expected_rows, read_text
+from tests.support import assert_rows, at, expected_rows, frame, read_text
 from trendstream import cli
 from trendstream.plans.streams import queries
+from trendstream.sources.topics import LogTopic
 from trendstream.stores.trend_store import TrendStore
 
 
@@ -61,6 +62,18 @@ def test_the_stages_can_run_apart(spark, tmp_path, run):
     assert store.history.snapshots().isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("bounds", "minutes"),
+    [("--start head+1", [2]), ("--end tail-1", [1]), ("--start 0 --end 2024-03-09T00:02", [1])],
+)
+def test_a_topic_is_replayed_between_positions(spark, tmp_path, run, bounds, minutes):
+    rows = [{"partition_id": 0, "offset_no": n, "record_time": at(minutes=n + 1)} for n in (0, 1)]
+    LogTopic(spark, str(tmp_path), "posts").mirror(frame(spark, "topic_records", rows), "batch")
+    run(f"replay --topics ~ {bounds} --save ~/replayed")
+    replayed = spark.read.parquet(str(tmp_path / "replayed")).collect()
+    assert [row.record_time.minute for row in replayed] == minutes
+
+
 def test_a_report_takes_its_lookback_cadence_and_size(spark, tmp_path, run):
     run("report hashtags --data DATA --store ~/store --lookback 2d --every 1d --size 2")
     snapshots = TrendStore(spark, str(tmp_path / "store")).history.snapshots().collect()

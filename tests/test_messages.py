@@ -47,7 +47,7 @@ def test_only_exactly_one_strict_object_is_a_message(spark):
     assert parsed == [None] * len(MALFORMED)
 
 
-def test_damaged_messages_are_judged_as_python_judges_them(spark):
+def test_damaged_messages_are_accepted_only_if_python_accepts_them(spark):
     whole = (
         '{"id":1,"text":"a\\n}","x":[-1.5e3,true,{}],"user":{"id":2},"entities":{"hashtags":[]}}'
     )

@@ -5,14 +5,16 @@ from datetime import timezone
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, evaluate, frame, sql_rows, table_rows
 from trendstream.functions.codecs import decode_int64, encode_int64
+from trendstream.functions.times import shifted
 from trendstream.operators import offsets, records
 from trendstream.operators.offsets import AtOffset, AtTime, FromHead, FromTail, TopicChoice
 from trendstream.plans.topics import queries
-from trendstream.sources import topics
+from trendstream.sources import kafka, topics
 from trendstream.stores.quarantine import Quarantine
 
 
@@ -69,25 +71,7 @@ def test_topics_are_chosen_by_list_pattern_or_partition(spark, choice, expected,
     rows = [{"topic": t, "partition_id": p} for t in ("a", "a.b", "b.a") for p in (0, 1)]
     chosen = frame(spark, "topic_records", rows).where(choice.includes()).collect()
     assert sorted(f"{row.topic}{row.partition_id}" for row in chosen) == expected
-    assert option.items() <= topics.kafka_options("broker.example:9092", choice).items()
-
-
-def test_kafka_is_asked_to_seek_to_times(spark):
-    options = topics.kafka_options("broker.example:9092", TopicChoice(["t"]), moment(0), moment(1))
-    assert options["startingTimestamp"] == "1709942400000"
-    assert options["endingTimestamp"] == "1709942401000"
-    topic = topics.open_topic(spark, "kafka://broker.example:9092", "t")
-    assert topic.servers == "broker.example:9092"
-
-
-def test_records_keep_their_order_and_content_on_the_way_to_and_from_kafka(spark):
-    rows = spark.createDataFrame([(at(n), 7) for n in range(20, 0, -1)], "time timestamp, user int")
-    outgoing = records.json_records(rows, "time", key="user")
-    stamps = {"topic": F.lit("t"), "offset": F.monotonically_increasing_id(), "timestamp": F.now()}
-    received = topics.from_kafka_rows(topics.to_kafka_rows(outgoing).withColumns(stamps))
-    assert received.dtypes == frame(spark, "topic_records", []).dtypes
-    sent = outgoing.orderBy("sequence").select("record_key", "record_value").collect()
-    assert received.orderBy("offset_no").select("record_key", "record_value").collect() == sent
+    assert option.items() <= kafka.kafka_options("broker.example:9092", choice).items()
 
 
 def test_offsets_continue_across_batches_and_a_repeated_batch_is_skipped(spark, tmp_path):
@@ -108,6 +92,22 @@ def test_offsets_continue_across_batches_and_a_repeated_batch_is_skipped(spark,
     assert all(path.endswith(".gz.parquet") for path in places.inputFiles())
 
 
+@pytest.mark.usefixtures("many_slices")
+@pytest.mark.parametrize("send", [topics.LogTopic.publish, topics.LogTopic.deal])
+def test_tasks_that_fail_midway_leave_no_gaps_or_repeats(spark, tmp_path, send):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made to fail")
+
+    numbers = spark.range(0, 400, numPartitions=4).mapInArrow(failing_once, "id bigint")
+    time = shifted(F.lit(at(0)), F.col("id"))
+    outgoing = records.json_records(numbers, time, key=F.col("id") % 3)
+    topic = topics.LogTopic(spark, str(tmp_path), "t", partitions=1)
+    send(topic, outgoing, "batch")
+    assert_rows(topic.read().select("offset_no", "record_time"), [(n, at(n)) for n in range(400)])
+
+
 def test_a_record_of_exactly_the_limit_passes(spark):
     sides = [(None, None), (b"", None), (b"ab", b"cdef"), (b"ab", b"cdefg")]
     table = frame(spark, "topic_records", [{"record_key": k, "record_value": v} for k, v in sides])

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from trendstream.cli import archives, datasets, queries, streams, trends
+from trendstream.cli import archives, datasets, queries, streams, topics, trends
 from trendstream.scratch import workspace
 from trendstream.session import build_session
 
-_GROUPS = (trends, streams, archives, datasets, queries)
+_GROUPS = (trends, streams, topics, archives, datasets, queries)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

@@ -99,11 +99,11 @@ def partition_offsets(records: DataFrame, **positions: Position) -> DataFrame:
 
 
 def scan_range(records: DataFrame, start: Position = EARLIEST, end: Position = LATEST) -> DataFrame:
-    """The records from ``start`` up to ``end``, with each partition's ``start_offset``."""
+    """The records from ``start`` up to ``end`` in each partition."""
     # Materialized, the bounds have a size to check, and the records need not be shuffled.
     bounds = materialize(partition_offsets(records, start_offset=start, end_offset=end))
     within = F.col("offset_no").between(F.col("start_offset"), F.col("end_offset") - 1)
-    return records.join(broadcast_if_small(bounds), PARTITION).where(within).drop("end_offset")
+    return records.join(broadcast_if_small(bounds), PARTITION).where(within).select(records.columns)
 
 
 def replay_from(records: DataFrame, starts: Mapping[str, Position]) -> DataFrame:

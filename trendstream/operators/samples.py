@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from trendstream.functions.times import in_micros, in_seconds, next_mark
 from trendstream.operators import sample_chains
 from trendstream.operators.metrics import SERIES, MetricWindow
+from trendstream.operators.sizing import spread_by
 from trendstream.operators.skew import SLICE, join_skewed, slice_rows, split_hot_groups, with_slices
 
 # Sent along with each task, so executors need not have this package installed.
@@ -122,7 +123,7 @@ def _with_samples(
     ).withColumns({name: _long(1) for name in ("count", "sample_no", "held")})
     if open_samples is not None:
         steps = _continued(steps, open_samples)
-    sliced = _in_slices(steps, chain)
+    sliced = spread_by(_in_slices(steps, chain), SLICE)
     assigned = sliced.groupBy(SLICE).applyInPandas(
         lambda part: chain.assign(part), _with_longs(sliced, "opened_at")
     )
@@ -164,7 +165,8 @@ def _continued(steps: DataFrame, open_samples: DataFrame) -> DataFrame:
 
 def _carried_into_slices(sliced: DataFrame, chain: sample_chains.SampleChain) -> DataFrame:
     pieces = sliced.select(*SERIES, SLICE)
-    outcomes = sliced.groupBy(*pieces.columns).applyInPandas(
+    by_piece = spread_by(sliced, SLICE).groupBy(*pieces.columns)
+    outcomes = by_piece.applyInPandas(
         lambda piece: chain.outcomes(piece),
         _with_longs(pieces, "at", "entry", "size", "first_no", "opened", "last_at", "last_held"),
     )

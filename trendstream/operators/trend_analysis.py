@@ -99,7 +99,7 @@ def token_totals(posts: DataFrame) -> DataFrame:
         .select("term", F.lit(1).alias("count"), (~is_repeat).cast("int").alias("posts"))
     )
     several = (
-        token_terms(posts.join(redelivered, "post_id", "left_semi"))
+        token_terms(join_skewed(posts, redelivered, "post_id", "left_semi"))
         .groupBy("term", "post_id")
         .agg(F.count("*").alias("count"), F.lit(1).alias("posts"))
     )

@@ -45,7 +45,7 @@ def topic_range_scan(
 ) -> DataFrame:
     """One day of all topics whose names start with "posts", between the offsets of its ends."""
     chosen = _records(spark, data_dir).where(TopicChoice(pattern=POST_TOPIC).includes())
-    return offsets.scan_range(chosen, AtTime(day), AtTime(day + DAY)).drop("start_offset")
+    return offsets.scan_range(chosen, AtTime(day), AtTime(day + DAY))
 
 
 def topic_seek_replay(spark: SparkSession, data_dir: str, *, distance: int = 100) -> DataFrame:

@@ -14,6 +14,7 @@ from trendstream.concurrency import side_by_side
 from trendstream.functions.times import DAY, dates_between, midnight, next_mark, utc_date
 from trendstream.operators.messages import BATCH_INTERVAL
 from trendstream.operators.posts import dated
+from trendstream.operators.sizing import spread
 from trendstream.operators.terms import all_occurrences
 from trendstream.operators.trends import snapshot_as_of
 from trendstream.operators.word_lists import Vocabulary
@@ -79,7 +80,7 @@ class TermTables(CommitTable):
         def load_day(load_id: str) -> None:
             arrival, start = F.col("received_at"), loads[load_id]
             arrived = posts.where((arrival >= F.lit(start)) & (arrival < F.lit(start + DAY)))
-            self.load(all_occurrences(dated(arrived), vocabulary, "posted_at"), load_id)
+            self.load(all_occurrences(dated(spread(arrived)), vocabulary, "posted_at"), load_id)
 
         self.unmix(loads)
         side_by_side(self.spark, load_day, loads)

@@ -53,10 +53,13 @@ class Relay:
         return self._relayed.read()
 
     def _relay(self, lines: DataFrame, label: str) -> None:
-        stored = self._clocks.read()
         start = shifted(F.min_by("received_at", "line_id"), -self._head_start)
-        first = lines.groupBy("connection_id").agg(start.alias("posted_at"))
-        clocks = stored.union(first.join(stored, "connection_id", "left_anti"))
+        clocks = (
+            lines.groupBy("connection_id")
+            .agg(start.alias("start"))
+            .join(self._clocks.current(), "connection_id", "left")
+            .select("connection_id", F.coalesce("posted_at", "start").alias("posted_at"))
+        )
         # A clock has no line id, so it sorts before all of its connection's posts.
         timeline = materialize(_posts(lines).unionByName(clocks, allowMissingColumns=True))
         if not self._relayed.has(label):

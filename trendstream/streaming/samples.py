@@ -54,12 +54,19 @@ class SensorSamples:
 
     def _add(self, readings: DataFrame, label: str) -> None:
         if not self._samples.has(label):
-            open_samples = materialize(self._open.current()) if self._open.commits() else None
+            open_samples = self._open_samples_of(readings)
             parts = cut_samples(readings, self._window.sample, self._max_count, open_samples)
             self._samples.add(_with_day(parts), label)
         # Only now: a replayed batch must start from the samples that were open before it.
         self._open.add(latest(self._samples.read_label(label), SERIES, ["sample_no"]), label)
 
+    def _open_samples_of(self, readings: DataFrame) -> DataFrame | None:
+        """The open samples of just the series in a batch; none before the first batch."""
+        if not self._open.commits():
+            return None
+        active = self._open.read().join(readings.select(SERIES).distinct(), SERIES, "left_semi")
+        return materialize(self._open.merge(active))
+
 
 def _with_day(samples: DataFrame) -> DataFrame:
     return samples.withColumn("day", utc_date("opened_at"))
