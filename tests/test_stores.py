@@ -14,6 +14,7 @@ from trendstream.scratch import materialize, workspace
 from trendstream.stores.commit_table import CommitTable
 from trendstream.stores.report_history import ReportHistory
 from trendstream.stores.results import write_once
+from trendstream.stores.retention import retired_folders
 from trendstream.stores.summary_table import SummaryTable
 from trendstream.stores.term_tables import TermTables
 from trendstream.stores.term_views import create_views, publish_views
@@ -120,6 +121,17 @@ def test_removing_what_is_retired_changes_no_rows(spark, table, rows):
     assert reopened.retired() == []
 
 
+def test_retired_folders_are_found_in_every_table_under_a_root(spark, rows, term_tables, tmp_path):
+    nested = CommitTable(spark, str(tmp_path / "job/counts"), SCHEMA, ["part"])
+    nested.append(rows(("a", 1), ("b", 2)), "kept")
+    nested.rewrite(lambda old: old, [("a",)])
+    for changed in (rows(("c", 3)), rows()):
+        nested.append(changed, "emptied")
+    term_tables.compact()
+    assert len(nested.retired()) == 2 and len(term_tables.retired()) == 3
+    assert retired_folders(spark, str(tmp_path)) == nested.retired() + term_tables.retired()
+
+
 def test_a_summary_table_folds_its_parts(spark, rows, tmp_path):
     summary = SummaryTable(spark, str(tmp_path), SCHEMA, add_counts, ["part"], max_parts=2)
     for batch in [0, 1, 2, 2, 3, 4, 0]:

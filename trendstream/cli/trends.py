@@ -21,6 +21,7 @@ from trendstream.sources.text_files import read_feed_files, read_lines
 from trendstream.stores.quarantine import Quarantine
 from trendstream.stores.report_logs import ReportLog, log_entries
 from trendstream.stores.results import save_result
+from trendstream.stores.retention import retired_folders
 from trendstream.stores.term_tables import arrival_dates
 from trendstream.stores.term_views import publish_views
 from trendstream.stores.trend_store import TrendStore
@@ -152,10 +153,10 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     TrendStore(spark, args.store).terms.compact()
 
 
-@COMMANDS.add("retired", _STORE)
+@COMMANDS.add("retired", option("--store", "folder that any job stores under", required=True))
 def _retired(spark: SparkSession, args: Namespace) -> None:
-    """List the store's folders that are no longer read, for a retention job to remove."""
-    for path in TrendStore(spark, args.store).retired():
+    """List the stored folders that are no longer read, for a retention job to remove."""
+    for path in retired_folders(spark, args.store):
         print(path)
 
 

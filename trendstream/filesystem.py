@@ -43,9 +43,11 @@ class FileSystem:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
     def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at ``path``."""
         return self._fs.isDirectory(self._path(path))
 
     def entries(self, folder: str) -> list[Entry]:
@@ -68,6 +70,7 @@ class FileSystem:
         return ["/".join(path.split("/")[-levels:]) for path in joined.split("\0")]
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(path))
 
     def rename(self, source: str, target: str) -> None:
@@ -78,6 +81,7 @@ class FileSystem:
             raise OSError(f"could not rename {source} to {target}")
 
     def set_modified(self, path: str, modified_ms: int) -> None:
+        """Set a modification time, in milliseconds since the epoch."""
         self._fs.setTimes(self._path(path), modified_ms, -1)
 
     def write_text(self, path: str, text: str) -> None:

@@ -23,10 +23,12 @@ class ConstantBins:
             raise ValueError("constant bins need at least 3 bins and low < high")
 
     def lower_edge(self, number: Column) -> Column:
+        """Where a bin starts; null for the underflow bin."""
         width = (self.high - self.low) / (self.bins - 2)
         return F.when(number > 0, self.low + (number - 1) * width)
 
     def nearby_bin(self, value: Column) -> Column:
+        """The bin of ``value``, or one beside it."""
         return F.width_bucket(value, F.lit(self.low), F.lit(self.high), self.bins - 2)
 
 
@@ -47,9 +49,11 @@ class LinearBins:
         return self.high / (self.bins * (self.bins - 1))
 
     def lower_edge(self, number: Column) -> Column:
+        """Where a bin starts."""
         return number * (number + 1.0) * self._scale
 
     def nearby_bin(self, value: Column) -> Column:
+        """The bin of ``value``, or one beside it; null for a negative value."""
         capped = F.least(value, F.lit(self.high))
         return F.when(value >= 0, F.floor(F.sqrt(capped / self._scale)))
 

@@ -29,6 +29,7 @@ class MetricWindow:
 
     @property
     def span(self) -> timedelta:
+        """How far back the metric looks."""
         return self.samples * self.sample
 
 

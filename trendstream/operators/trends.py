@@ -41,7 +41,8 @@ def snapshot_as_of(terms: DataFrame, report: Report, time: str, as_of: datetime)
     """The report's snapshot for one moment, which need not be a multiple of its cadence."""
     start, end = F.lit(as_of - report.lookback), F.lit(as_of)
     trailing = terms.where((F.col(time) >= start) & (F.col(time) < end))
-    return rank_terms(trailing.groupBy(end.alias("report_time"), "term").count(), report)
+    leaders = trailing.groupBy("term").count().orderBy(F.desc("count"), "term").limit(report.size)
+    return rank_terms(leaders.withColumn("report_time", end), report)
 
 
 def pane_counts(terms: DataFrame, report: Report, time: str) -> DataFrame:

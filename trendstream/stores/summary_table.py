@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendstream.stores.commit_table import CommitTable, Partition
 
+# Folding rewrites a partition. That is worth it often for a table that every batch reads, but for
+# a large one that batches only append to, once per hour of 30-second batches is enough.
+FEW_PARTS = 20
+MANY_PARTS = 120
+
 
 class SummaryTable(CommitTable):
     """A table of partial results that ``merge`` folds into one row per key.
@@ -25,7 +30,7 @@ class SummaryTable(CommitTable):
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
-        max_parts: int = 20,
+        max_parts: int = FEW_PARTS,
     ) -> None:
         super().__init__(spark, path, schema, partition_by)
         self.merge = merge

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.filesystem import FileSystem
 from trendstream.functions.times import dates_between, in_seconds, instant, utc_date
 from trendstream.operators import trends
 from trendstream.operators.sizing import broadcast_if_small
@@ -63,13 +62,6 @@ class TrendStore:
         """Rebuild the chart series from the stored history."""
         self.series.append(trends.term_series(self.history.snapshots()), "series")
 
-    def retired(self) -> list[str]:
-        """The folders of all the store's tables that no new reader will open."""
-        counted = FileSystem(self._spark, self._panes_folder).glob(self._panes_folder, "*")
-        tables = [self.terms, self.history, self.series, self.quarantine]
-        tables += map(self._panes, counted)
-        return [path for table in tables for path in table.retired()]
-
     def _panes(self, name: str) -> SummaryTable:
         path = f"{self._panes_folder}/{name}"
         return SummaryTable(self._spark, path, _PANES, trends.add_counts, ["pane_date"])

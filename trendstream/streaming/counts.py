@@ -14,7 +14,7 @@ from trendstream.operators import terms, trends
 from trendstream.operators.messages import with_record_message
 from trendstream.operators.posts import dated
 from trendstream.reports import HASHTAGS, PARTICIPANTS, Report
-from trendstream.stores.summary_table import SummaryTable
+from trendstream.stores.summary_table import MANY_PARTS, SummaryTable
 from trendstream.streaming.batches import for_each_batch
 
 _HOURLY_TERM = ["day", "hour_start", "term"]
@@ -30,7 +30,7 @@ class SlidingCounts:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "report string, day date, pane timestamp, term string, count bigint"
-        self._table = SummaryTable(spark, folder, schema, trends.add_counts, ["day"])
+        self._table = SummaryTable(spark, folder, schema, trends.add_counts, ["day"], MANY_PARTS)
         self._terms = {HASHTAGS: terms.first_hashtag(), PARTICIPANTS: F.col("screen_name")}
 
     def follow(

@@ -12,7 +12,7 @@ from trendstream.operators.metrics import SERIES, MetricWindow, finite
 from trendstream.operators.ranking import latest
 from trendstream.operators.samples import cut_samples, merge_samples, with_liveness
 from trendstream.scratch import materialize
-from trendstream.stores.summary_table import SummaryTable
+from trendstream.stores.summary_table import MANY_PARTS, SummaryTable
 from trendstream.streaming.batches import for_each_batch
 
 _SCHEMA = """
@@ -38,7 +38,7 @@ class SensorSamples:
         self._window = window
         self._max_count = max_count
         self._samples = SummaryTable(
-            spark, f"{folder}/samples", f"{_SCHEMA}, day date", _merge_by_day, ["day"]
+            spark, f"{folder}/samples", f"{_SCHEMA}, day date", _merge_by_day, ["day"], MANY_PARTS
         )
         self._open = SummaryTable(spark, f"{folder}/open", _SCHEMA, _newest_samples)
 

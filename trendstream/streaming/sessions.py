@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendstream.functions.times import MINUTE
 from trendstream.operators.messages import without_keep_alives
 from trendstream.operators.sessions import as_sessions, merge_sessions, with_silences
-from trendstream.stores.summary_table import SummaryTable
+from trendstream.stores.summary_table import MANY_PARTS, SummaryTable
 from trendstream.streaming.batches import for_each_batch
 
 _CONNECTION = ["connection_id"]
@@ -25,7 +25,7 @@ class ConnectionSessions:
 
     def __init__(self, spark: SparkSession, folder: str, timeout: timedelta = MINUTE) -> None:
         self._timeout = timeout
-        self._table = SummaryTable(spark, folder, _SCHEMA, self._merge)
+        self._table = SummaryTable(spark, folder, _SCHEMA, self._merge, max_parts=MANY_PARTS)
 
     def follow(
         self, lines: DataFrame, progress: str, interval: timedelta | None = None
