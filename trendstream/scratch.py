@@ -38,7 +38,7 @@ def workspace(spark: SparkSession) -> Iterator[None]:
     No DataFrame that reads such data may be used after the block. Outside any workspace, scratch
     data stays, since a caller may still be reading it.
     """
-    parent = _application_folder(spark)
+    parent = application_folder(spark)
     with FileSystem(spark, parent).staging(parent) as folder:
         token = _WORKSPACE.set(folder)
         try:
@@ -49,7 +49,7 @@ def workspace(spark: SparkSession) -> Iterator[None]:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in this application's part of the shared folder."""
-    return f"{_WORKSPACE.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_WORKSPACE.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -57,7 +57,7 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and read them from there.
 
     This cuts the lineage and pins anything that is not deterministic. It also tells the
@@ -65,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -96,5 +96,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder, which outlasts every workspace."""
     return f"{shared_root(spark)}/trendstream-{spark.sparkContext.applicationId}"
