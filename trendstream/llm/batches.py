@@ -95,7 +95,9 @@ def in_portions(
             start += len(portion)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``keys`` anew, so that no group lies in two of them."""
     held = None
     for batch in batches:
@@ -149,7 +151,7 @@ def from_byte_strings(strings: pa.Array, element: str) -> tuple[np.ndarray, np.n
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 form of ``texts``; a null is empty."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def as_strings(texts: pa.Array) -> list[str]:

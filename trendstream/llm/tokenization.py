@@ -5,6 +5,8 @@ Ids travel between tasks as little-endian byte strings, two bytes each where the
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -20,9 +22,17 @@ from trendstream.llm import batches
 
 # Characters that end a sentence in Latin, Arabic, Indic and East Asian writing.
 _SENTENCE_MARKS = tuple(".!?…؟।。！？")
-# Texts by which a tokenizer shows that it drops white space and joins nothing across it.
-_PROBES = ["one two", " It's\t3.5,\n\nor -  - so \r\n", "a\x0bb\x0cc"]
-_WORDS_PER_CALL = 256
+# A plain word is some of the basic Latin and Cyrillic letters, and then any of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x130), *range(0x410, 0x450)])))
+_MARKS = '!"#$%&()*+,-./:;=?@'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+# Texts on which encoding word by word must agree with the library before it is relied on.
+_PROBES = [
+    "one two",
+    " It's\t3.5,\n\nor -  - so \r\n",
+    "a\x0bb\x0cc",
+    " ".join([_LETTERS, _LETTERS[::-1], *(f"Word{mark} a{mark}{mark}." for mark in _MARKS)]),
+]
 
 
 class Vocabulary(NamedTuple):
@@ -71,11 +81,18 @@ class Encoder:
         tokenizer.no_truncation()
         spellings = (tokenizer.decode([n]).removesuffix("</w>") for n in range(vocabulary.size))
         self._ends_sentence = np.array([text.endswith(_SENTENCE_MARKS) for text in spellings])
+        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array(
+            [], pa.large_binary()
+        )
+        self._spelling = {ord(letter): self._pre_tokenized(letter) for letter in _LETTERS}
+        self._ids_of_marks = lru_cache(4096)(self._library_ids)
+        probes = [
+            *_PROBES, *(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        ]
         self._splits_words = all(
-            b"".join(self._library_ids(text.split()).to_pylist()) == self._library_ids([text])[0].as_py()
-            for text in _PROBES
+            list(chain(*map(self._ids_of_word, text.split()))) == self._library_ids(text)
+            for text in probes
         )
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> batches.Columns:
         """The ids, their number and the sentence ends of each of ``texts``."""
@@ -87,7 +104,7 @@ class Encoder:
             offsets = word_ends[words.offsets.to_numpy()]
             breaks = word_ends[np.diff(word_ends, prepend=0) > 0]
         else:
-            encoded = self._library_ids(batches.as_strings(texts))
+            encoded = self._encode_each(texts, self._library_ids)
             ids, offsets = batches.from_byte_strings(encoded, self._vocabulary.id_type)
             breaks = np.arange(1, len(ids) + 1)
         ends = breaks[self._ends_sentence[ids[breaks - 1]]]
@@ -96,7 +113,9 @@ class Encoder:
         ends -= offsets[:-1].repeat(np.diff(end_offsets))
         ids = np.insert(ids, offsets[1:], self._vocabulary.end_id)
         offsets = offsets + np.arange(len(offsets))
-        return batches.byte_strings(ids, offsets), np.diff(offsets), batches.lists(ends, end_offsets)
+        return (
+            batches.byte_strings(ids, offsets), np.diff(offsets), batches.lists(ends, end_offsets)
+        )
 
     def _remembered_ids(self, words: pa.Array) -> pa.Array:
         """The ids of distinct ``words``. A full memory keeps its older half, the commoner words."""
@@ -110,21 +129,37 @@ class Encoder:
         unseen = np.flatnonzero(places[:-1] < 0)
         places[unseen] = len(self._words) + np.arange(len(unseen))
         new = words.take(unseen)
-        self._word_ids = pa.concat_arrays([self._word_ids, self._library_ids(batches.as_strings(new))])
+        self._word_ids = pa.concat_arrays(
+            [self._word_ids, self._encode_each(new, self._ids_of_word)]
+        )
         self._words = pa.concat_arrays([self._words, new])
         return self._word_ids.take(places[:-1])
 
-    def _library_ids(self, texts: list[str]) -> pa.Array:
-        """The ids of each of ``texts``, encoded apart from the others."""
-        ids, lengths = [], np.zeros(len(texts), np.int64)
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            owners = np.array(encoding.word_ids, np.int64)
-            lengths[start : start + len(some)] = np.bincount(owners, minlength=len(some))
-        flat = np.fromiter(chain.from_iterable(ids), self._vocabulary.id_type)
-        return batches.byte_strings(flat, batches.offsets_of(lengths))
+    def _encode_each(self, texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.Array:
+        ids, offsets = [], [0]
+        for text in batches.as_strings(texts):
+            ids += ids_of(text)
+            offsets.append(len(ids))
+        return batches.byte_strings(np.array(ids, self._vocabulary.id_type), np.array(offsets))
+
+    def _ids_of_word(self, word: str) -> list[int]:
+        """Preparing a word costs the library more than merging it, so plain ones go straight in."""
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._library_ids(word)
+        tokens = self._tokenizer.model.tokenize(plain[1].translate(self._spelling))
+        return [token.id for token in tokens] + self._ids_of_marks(plain[2])
+
+    def _pre_tokenized(self, text: str) -> str:
+        """``text`` as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        return text
+
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)
