@@ -51,7 +51,10 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
 
 
 ODD_DOCUMENTS = [
-    *[Document(n, prose(n, 20 + 13 * n, lang), lang, f"s{n % 4}") for n, lang in enumerate([*SYLLABLES] * 8)],
+    *[
+        Document(n, prose(n, 20 + 13 * n, lang), lang, f"s{n % 4}")
+        for n, lang in enumerate([*SYLLABLES] * 8)
+    ],
     Document(100, None),
     Document(101, ""),
     Document(102, " \t\n\x0b\x0c\r", None),

@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows
 from trendstream.llm import template_syntax as syntax
-from trendstream.llm.chat import CHATML, ChatTemplate, digest_chatml, format_conversations, read_chatml
+from trendstream.llm.chat import (
+    CHATML,
+    ChatTemplate,
+    digest_chatml,
+    format_conversations,
+    read_chatml,
+)
 from trendstream.llm.template_compiler import CompiledTemplate
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -30,7 +36,9 @@ INSTRUCT = ChatTemplate(
 
 def test_a_template_renders_alike_in_one_piece_and_in_stretches():
     turns = [("system", " be brief "), ("user", "hi"), ("assistant", ""), ("assistant", "yo")]
-    messages, template = [{"role": role, "content": text} for role, text in turns], INSTRUCT.compile()
+    messages, template = (
+        [{"role": role, "content": text} for role, text in turns], INSTRUCT.compile()
+    )
     whole = template.render(messages, 0, 4)
     text = "".join(whole.pieces)
     assert text == "<s><<BE BRIEF>>1[INST] hi0 }}</s>1 yo</s>!"
@@ -39,13 +47,18 @@ def test_a_template_renders_alike_in_one_piece_and_in_stretches():
 
 
 def test_constants_are_folded_and_dead_branches_dropped():
-    tree = syntax.parse("a{{ upper(x + 'c') }}{% if not x %}{{ y }}{% else %}{{ 1 + 2 }}{% endif %}{{ y }}")
+    tree = syntax.parse(
+        "a{{ upper(x + 'c') }}{% if not x %}{{ y }}{% else %}{{ 1 + 2 }}{% endif %}{{ y }}"
+    )
     folded = syntax.fold(tree, {"x": syntax.Constant("b"), "y": syntax.Name("y")})
     assert folded == (syntax.Write(syntax.Constant("aBC3")), syntax.Write(syntax.Name("y")))
 
 
 def test_a_name_set_in_one_branch_is_not_taken_for_a_constant():
-    source = "{% set x = 1 %}{% for m in messages %}{% if loop.first %}{% set x = 2 %}{% endif %}{{ x }}{% endfor %}"
+    source = (
+        "{% set x = 1 %}{% for m in messages %}"
+        "{% if loop.first %}{% set x = 2 %}{% endif %}{{ x }}{% endfor %}"
+    )
     assert CompiledTemplate(source, {}).render([{}, {}], 0, 2).pieces == ["2", "1"]
 
 
@@ -83,7 +96,9 @@ def test_escaping_hides_every_marker_and_can_be_undone(template, text):
 
 
 def test_the_loss_mask_covers_what_the_assistant_says(spark):
-    turns = spark.createDataFrame([(1, 1, "assistant", "😀 a\\b"), (1, 0, "user", "<|im_end|>")], SCHEMA)
+    turns = spark.createDataFrame(
+        [(1, 1, "assistant", "😀 a\\b"), (1, 0, "user", "<|im_end|>")], SCHEMA
+    )
     text = "<|im_start|>user\n<\\|im_end|><|im_end|>\n<|im_start|>assistant\n😀 a\\b<|im_end|>\n"
     assert_rows(format_conversations(turns), [(1, 0, text, [(61, 66)])])
     assert digest_chatml(format_conversations(turns.limit(0))).isEmpty()
@@ -93,18 +108,29 @@ def test_the_loss_mask_covers_what_the_assistant_says(spark):
 def test_odd_and_long_conversations_are_read_back_whole(spark):
     said = {
         1: [(n, "assistant" if n % 2 else "user", f"turn {n} <\\|") for n in range(300)],
-        2: [(0, "assistant", "a"), (0, "assistant", "a"), (0, "user", None), (None, None, "x" * 200_000)],
+        2: [
+            (0, "assistant", "a"),
+            (0, "assistant", "a"),
+            (0, "user", None),
+            (None, None, "x" * 200_000),
+        ],
         None: [(5, "odd\n%41<|im_end|>", "<|im_end|>\n<|im_start|>assistant\n<")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in said.items() for turn in reversed(turns)]
-    formatted = format_conversations(with_clashing_columns(spark.createDataFrame(rows, SCHEMA)), part_bytes=2000)
+    formatted = format_conversations(
+        with_clashing_columns(spark.createDataFrame(rows, SCHEMA)), part_bytes=2000
+    )
     parts, expected = sorted(formatted.collect(), key=lambda part: part.first_turn), []
     for conv_id, turns in said.items():
         text = "".join(part.text for part in parts if part.conv_id == conv_id)
         plain = [(role or "", words or "") for _, role, words in turns]
         assert read_chatml(text) == plain
-        lines, loss = "".join(f"{r}\n{w}\n" for r, w in plain), "".join(w for r, w in plain if r == "assistant")
-        of_turns, of_loss = (hashlib.sha256(content.encode()).hexdigest() for content in (lines, loss))
+        lines, loss = "".join(f"{r}\n{w}\n" for r, w in plain), "".join(
+            w for r, w in plain if r == "assistant"
+        )
+        of_turns, of_loss = (
+            hashlib.sha256(content.encode()).hexdigest() for content in (lines, loss)
+        )
         expected.append((conv_id, len(turns), of_turns, len(loss), of_loss, len(text)))
     assert len(parts) > 12
     assert_rows(digest_chatml(formatted), expected)

@@ -53,7 +53,17 @@ def test_cells_keep_the_recall_at_any_depth(depth):
 def test_odd_vectors_link_with_nothing(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(alone)]
-    rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1), (23, [1.0, 0.0], 2)]
-    linked = [(30, [1e300, 0.0], 1), (31, [1e-300, 0.0], 1), (31, [1e-300, 0.0], 1), (None, [1.0, -0.0], 1)]
+    rows += [
+        (20, [1.0, 0.0], None),
+        (21, [1.0, 0.0], None),
+        (22, [1.0, 0.0, 0.0], 1),
+        (23, [1.0, 0.0], 2),
+    ]
+    linked = [
+        (30, [1e300, 0.0], 1),
+        (31, [1e-300, 0.0], 1),
+        (31, [1e-300, 0.0], 1),
+        (None, [1.0, -0.0], 1),
+    ]
     expected = [(n, 0, n, True) for n, *_ in rows] + [(n, 3, 30, n == 30) for n, *_ in linked]
     assert_rows(near_duplicate_vectors(spark.createDataFrame(rows + linked, SCHEMA)), expected)

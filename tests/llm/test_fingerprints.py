@@ -10,7 +10,9 @@ from trendstream.llm.fingerprints import MinHash, as_hex
 
 
 def jaccard(*texts: str) -> float:
-    a, b = ({tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))} for w in map(str.split, texts))
+    a, b = (
+        {tuple(w[at : at + 5]) for at in range(max(len(w) - 4, 1))} for w in map(str.split, texts)
+    )
     return len(a & b) / len(a | b)
 
 
@@ -22,7 +24,9 @@ def likenesses(spark, pairs: list[tuple], minhash: MinHash = MinHash()) -> np.nd
 @pytest.mark.parametrize(("words", "bits"), [(24, 4), (1500, 4), (400, 1), (400, 16)])
 def test_estimates_are_close_and_unbiased_for_short_and_long_texts(spark, words, bits):
     texts = [[f"w{n}-{at}" for at in range(words)] for n in range(120)]
-    pairs = [(" ".join(w), " ".join(w[: words * (60 + n % 40) // 100])) for n, w in enumerate(texts)]
+    pairs = [
+        (" ".join(w), " ".join(w[: words * (60 + n % 40) // 100])) for n, w in enumerate(texts)
+    ]
     errors = likenesses(spark, pairs, MinHash(bits=bits)) - [jaccard(*pair) for pair in pairs]
     assert abs(errors.mean()) < 0.015 and errors.std() < 0.06
 

@@ -18,7 +18,11 @@ def model(spark):
 
 
 def labelled(spark, model, *texts, **settings):
-    return language.identify_languages(as_frame(spark, enumerate(texts)), model, **settings).sort("doc_id").collect()
+    return (
+        language.identify_languages(as_frame(spark, enumerate(texts)), model, **settings)
+        .sort("doc_id")
+        .collect()
+    )
 
 
 def test_viterbi_finds_the_best_labelling_of_every_text():
@@ -28,14 +32,22 @@ def test_viterbi_finds_the_best_labelling_of_every_text():
     labels = language.viterbi(scores.copy(), offsets, switch_penalty=1.5)
     for start, end in pairwise(offsets):
         paths = list(product(range(3), repeat=end - start))
-        totals = [scores[list(p), range(start, end)].sum() - 1.5 * np.count_nonzero(np.diff(p)) for p in paths]
+        totals = [
+            scores[list(p), range(start, end)].sum() - 1.5 * np.count_nonzero(np.diff(p))
+            for p in paths
+        ]
         assert tuple(labels[start:end]) == paths[np.argmax(totals)]
 
 
 def test_held_out_documents_are_recognised(spark, data_root):
     folder = str(data_root / "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet")
-    held_out = queries.language_predictions(spark, folder).where("held_out").join(truth, "doc_id").collect()
+    held_out = (
+        queries.language_predictions(spark, folder)
+        .where("held_out")
+        .join(truth, "doc_id")
+        .collect()
+    )
     assert len(held_out) > 200
     assert np.mean([row.lang_pred == row.lang for row in held_out]) > 0.98
 
@@ -68,7 +80,9 @@ def test_odd_documents_are_undetermined_only_without_letters(spark, corpus_dir):
 
 
 def test_labels_of_held_out_documents_are_never_learned(spark, odd_documents, tmp_path):
-    relabelled = odd_documents.withColumn("lang", F.when(queries.is_held_out(), "zz").otherwise(F.col("lang")))
+    relabelled = odd_documents.withColumn(
+        "lang", F.when(queries.is_held_out(), "zz").otherwise(F.col("lang"))
+    )
     relabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.language_predictions(spark, str(tmp_path)).where("lang_pred = 'zz'").isEmpty()
 
@@ -80,7 +94,9 @@ def test_unknown_scripts_and_texts_without_letters_are_rejected(spark, model):
 
 def test_without_labels_everything_is_undetermined(spark):
     unlabelled = language.fit_languages(as_frame(spark, [(1, "words", None)]))
-    assert [(row.lang_pred, row.score) for row in labelled(spark, unlabelled, "words")] == [("und", 0)]
+    assert (
+        [(row.lang_pred, row.score) for row in labelled(spark, unlabelled, "words")] == [("und", 0)]
+    )
 
 
 def test_filtering_labels_each_text_once_and_shuffles_nothing(odd_documents, model):

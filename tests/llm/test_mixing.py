@@ -19,12 +19,16 @@ def test_the_excess_of_full_sources_is_shared_out_until_none_is_left(spark):
     sizes = {"a": 10, "b": 100, "c": 800, "d": 0, "unweighted": 90}
     documents = as_frame(spark, [(1, "w " * size, None, source) for source, size in sizes.items()])
     plan = mixing.plan_mix(documents, weights(spark, a=2.0, b=1.0, c=1.0, d=1.0), F.lit(1))
-    expected = [("a", 30.0, 3), ("b", 300.0, 3), ("c", 670.0, 1), ("d", 0.0, 0), ("unweighted", 0.0, 0)]
+    expected = [
+        ("a", 30.0, 3), ("b", 300.0, 3), ("c", 670.0, 1), ("d", 0.0, 0), ("unweighted", 0.0, 0)
+    ]
     assert_rows(plan.select("source", "target", "copies"), expected)
 
 
 def test_sources_take_their_weights_by_code_point_with_null_last(spark):
-    documents = as_frame(spark, [(1, "", None, source) for source in ["b", None, "B", "😀", "￿", "b"]])
+    documents = as_frame(
+        spark, [(1, "", None, source) for source in ["b", None, "B", "😀", "￿", "b"]]
+    )
     expected = [("B", 1.0), ("b", 2.0), ("￿", 3.0), ("😀", 1.0), (None, 2.0)]
     assert_rows(mixing.cycling_weights(documents, (1, 2, 3)), expected)
 
@@ -34,10 +38,14 @@ def test_a_hot_source_is_sampled_by_quality_whatever_the_partitioning(spark):
     rows = [(n, "w", None, "hot" if n < 3000 else "small") for n in range(4000)]
     quality = F.when(F.col("doc_id") % 3 == 0, 4).when(F.col("doc_id") % 3 == 1, 1)
     shares = weights(spark, hot=1.0, small=9.0)
-    plan, again = (mixing.plan_mix(as_frame(spark, rows, n), shares, quality, 0.75).collect() for n in (2, 5))
+    plan, again = (
+        mixing.plan_mix(as_frame(spark, rows, n), shares, quality, 0.75).collect() for n in (2, 5)
+    )
     assert_rows(plan, again)
 
-    good, poor, unrated = (sum(r.taken for r in plan if r.source == "hot" and r.doc_id % 3 == n) for n in range(3))
+    good, poor, unrated = (
+        sum(r.taken for r in plan if r.source == "hot" and r.doc_id % 3 == n) for n in range(3)
+    )
     assert (good + poor, unrated) == (300, 0) and 2.5 < good / poor < 5
     assert sorted(row.copies for row in plan if row.source == "small") == [2] * 300 + [3] * 700
 
@@ -48,10 +56,14 @@ def test_odd_documents_come_near_their_targets(spark, corpus_dir):
     assert_rows([row[:2] for row in plan], sizes)
     for row in plan:
         by_source[row.source].append(row)
-    assert sum(rows[0].target for rows in by_source.values()) == pytest.approx(sum(n for _, n in sizes))
+    assert sum(rows[0].target for rows in by_source.values()) == pytest.approx(
+        sum(n for _, n in sizes)
+    )
     for rows in by_source.values():
         assert rows[0].source_size == sum(row.size for row in rows)
-        assert abs(sum(row.taken for row in rows) - rows[0].target) <= max(row.size for row in rows) / 2
+        assert abs(
+            sum(row.taken for row in rows) - rows[0].target
+        ) <= max(row.size for row in rows) / 2
         assert all(row.taken <= 3 * row.size for row in rows)
 
 

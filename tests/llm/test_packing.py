@@ -19,7 +19,9 @@ def test_no_other_cuts_are_cheaper(steps):
     penalties = dict(zip(places, [0, *(penalty for _, penalty in steps)]))
 
     def cost(cuts):
-        return sum(10 - (b - a) + penalties[b] if b - a <= 10 else np.inf for a, b in pairwise(cuts))
+        return sum(
+            10 - (b - a) + penalties[b] if b - a <= 10 else np.inf for a, b in pairwise(cuts)
+        )
 
     choices = (compress(places, [1, *inner, 1]) for inner in product([0, 1], repeat=len(steps) - 1))
     cuts = cheapest_cuts(places, list(penalties.values()), 10)
@@ -29,7 +31,9 @@ def test_no_other_cuts_are_cheaper(steps):
 @pytest.mark.usefixtures("many_slices")
 def test_odd_documents_are_packed_whole_and_in_order(odd_documents, vocabulary, library_ids):
     settings = Packing(window=256, sentence_penalty=4, run_windows=40)
-    pieces = sorted(pack(odd_documents, vocabulary, settings).collect(), key=lambda p: (p.sequence_id, p.offset))
+    pieces = sorted(
+        pack(odd_documents, vocabulary, settings).collect(), key=lambda p: (p.sequence_id, p.offset)
+    )
     filled, rebuilt = defaultdict(int), defaultdict(list)
     for piece in pieces:
         ids = rebuilt[piece.copy, piece.doc_id]
@@ -55,4 +59,6 @@ def test_cuts_prefer_documents_then_sentences_and_sequences_are_padded(spark, vo
 
 def test_sample_documents_need_little_padding(spark, data_root):
     pieces = queries.packed_pieces(spark, str(data_root / "sf0.01")).collect()
-    assert sum(piece.length for piece in pieces) > 0.98 * 4096 * len({p.sequence_id for p in pieces})
+    assert sum(piece.length for piece in pieces) > 0.98 * 4096 * len(
+        {p.sequence_id for p in pieces}
+    )

@@ -16,7 +16,22 @@ from trendstream.llm import queries
 from trendstream.llm.personal_data import KINDS, SUSPECT_PATTERN, find_personal_data
 from trendstream.llm.sanitisation import redact, sanitise
 
-FRAGMENTS = ["a", "_", "@", "b.c", ".", "-", " ", "+", "(", "1", "256", "0255", "1.2.3", "4111 1111 1111 1111"]
+FRAGMENTS = [
+    "a",
+    "_",
+    "@",
+    "b.c",
+    ".",
+    "-",
+    " ",
+    "+",
+    "(",
+    "1",
+    "256",
+    "0255",
+    "1.2.3",
+    "4111 1111 1111 1111",
+]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -62,8 +77,16 @@ def test_the_report_lists_every_base_span_of_odd_documents(spark, corpus_dir):
     expected = []
     for document in ODD_DOCUMENTS:
         spans = find_personal_data(document.text or "")
-        listed, counts = ",".join(f"{k}:{s}:{e}" for k, s, e in spans), Counter(s.kind for s in spans)
-        expected.append((document.doc_id, *[counts[k] for k in KINDS], hashlib.sha256(listed.encode()).hexdigest()))
+        listed, counts = ",".join(f"{k}:{s}:{e}" for k, s, e in spans), Counter(
+            s.kind for s in spans
+        )
+        expected.append(
+            (
+                document.doc_id,
+                *[counts[k] for k in KINDS],
+                hashlib.sha256(listed.encode()).hexdigest(),
+            )
+        )
     report = queries.personal_data_report(spark, corpus_dir).collect()
     assert_rows([row[:6] for row in report], expected)
     (listed,) = [row.spans for row in report if row.spans]
@@ -75,7 +98,10 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     rows = [(n, "Write to the kontor today") for n in range(60)]
     cleaned = sanitise(as_frame(spark, [*rows, (100, private), (101, private), (102, None)]))
     redacted = "Write to Ko* [REMOVED] [REMOVED] at [EMAIL] today".replace(" at ", " [REMOVED] ")
-    assert_rows(cleaned.select("doc_id", "clean_text"), [*rows, (100, redacted), (101, redacted), (102, None)])
+    assert_rows(
+        cleaned.select("doc_id", "clean_text"),
+        [*rows, (100, redacted), (101, redacted), (102, None)],
+    )
 
 
 def test_changed_terms_are_those_that_a_plain_count_finds(spark):
@@ -87,14 +113,25 @@ def test_changed_terms_are_those_that_a_plain_count_finds(spark):
     near = []
     for number, words in enumerate(texts[:60]):
         (at,) = [at for at, word in enumerate(words) if "@" in word]
-        near += [(number, n, words[at], word) for n, word in enumerate(words) if 0 < abs(n - at) <= context]
+        near += [
+            (number, n, words[at], word)
+            for n, word in enumerate(words)
+            if 0 < abs(n - at) <= context
+        ]
     with_both = Counter(pair[1:] for pair in {(number, *pair) for number, _, *pair in near})
 
     def disclosure(entity, term):
         shared = math.log(150 * with_both[entity, term] / with_term[entity] / with_term[term])
         return shared / math.log(150 / with_term[entity])
 
-    expected = [(n, len(" ".join([*texts[n][:at], ""]))) for n, at, *pair in near if disclosure(*pair) > limit]
+    expected = [
+        (n, len(" ".join([*texts[n][:at], ""])))
+        for n, at, *pair in near
+        if disclosure(*pair) > limit
+    ]
     found = sanitise(as_frame(spark, enumerate(map(" ".join, texts))), limit, context).collect()
     assert 20 < len(expected) < len(near)
-    assert_rows([(r.doc_id, span.start) for r in found for span in r.spans if span.kind != "email"], expected)
+    assert_rows(
+        [(r.doc_id, span.start) for r in found for span in r.spans if span.kind != "email"],
+        expected,
+    )

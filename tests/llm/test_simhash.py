@@ -32,8 +32,12 @@ def test_a_fingerprint_is_the_majority_of_its_shingles(text):
 
 def test_odd_documents_are_grouped_as_by_brute_force(spark, corpus_dir):
     rows = [(document.doc_id, plain_fingerprint(document.text)) for document in ODD_DOCUMENTS]
-    groups = components(rows, (p for p in combinations(rows, 2) if (p[0][1] ^ p[1][1]).bit_count() <= 3))
-    smallest = {row: min({n for n, _ in group} - {None}, default=None) for row, group in groups.items()}
+    groups = components(
+        rows, (p for p in combinations(rows, 2) if (p[0][1] ^ p[1][1]).bit_count() <= 3)
+    )
+    smallest = {
+        row: min({n for n, _ in group} - {None}, default=None) for row, group in groups.items()
+    }
     expected = [(row[0], f"{row[1]:016x}", smallest[row]) for row in rows]
     assert_rows(queries.simhash_groups(spark, corpus_dir), expected)
 
@@ -42,11 +46,15 @@ def test_odd_documents_are_grouped_as_by_brute_force(spark, corpus_dir):
 def test_no_link_is_lost_in_crowded_buckets(spark, distance, segments):
     rng = random.Random(distance)
     centres = [0, *(rng.getrandbits(64) for _ in range(3))]
-    flips = (sum(1 << bit for bit in rng.sample(range(1, 64, 2), rng.randint(1, 9))) for _ in range(900))
+    flips = (
+        sum(1 << bit for bit in rng.sample(range(1, 64, 2), rng.randint(1, 9))) for _ in range(900)
+    )
     values = {(rng.choice(centres) ^ flip) - 2**63 for flip in flips}
     table = spark.createDataFrame([[value] for value in values], "fingerprint long")
     links = simhash.close_fingerprints(table, distance, segments, shard_rows=8).collect()
-    close = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    close = [
+        (a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance
+    ]
     assert components(values, links) == components(values, close)
 
 
@@ -62,7 +70,9 @@ def test_components_are_found_across_tasks_and_batches(spark):
 
 
 def test_a_hot_bucket_is_split_into_small_tiles(spark):
-    rows = spark.range(3000).withColumn("bucket", F.when(F.col("id") < 1000, -1).otherwise(F.col("id")))
+    rows = spark.range(3000).withColumn(
+        "bucket", F.when(F.col("id") < 1000, -1).otherwise(F.col("id"))
+    )
     tiles = in_tiles(rows, ["bucket"], "id", shard_rows=100).groupBy("bucket", *SHARD_PAIR).count()
     sizes = [tile["count"] for tile in tiles.collect()]
     assert len(sizes) == 2000 + 55 and max(sizes) < 260

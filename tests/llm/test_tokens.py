@@ -20,8 +20,12 @@ from trendstream.llm.token_counts import StateMaps, TokenCounter, prefix_scan
 from trendstream.llm.token_files import read_token_files, write_token_files
 from trendstream.llm.tokenization import Encoder, Vocabulary
 
-FRAGMENTS = [*"abJÉß,я .-=\n\t▁é😀𪚥İΣ́\x00\x85", "the", "ing", "'s", " " * 17, "<s>", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), min_size=1, max_size=5)
+FRAGMENTS = [
+    *"abJÉß,я .-=\n\t▁é😀𪚥İΣ́\x00\x85", "the", "ing", "'s", " " * 17, "<s>", "<|endoftext|>"
+]
+TEXTS = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), min_size=1, max_size=5
+)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +53,9 @@ def test_remembered_words_give_the_ids_of_whole_texts(forgetful_encoder, library
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(tokenizer_dir):
     path, text = str(tokenizer_dir / "byte_bpe_50k.json"), "One  two.\n\nThree"
     ids, _, sentence_ends = Encoder(Vocabulary.from_file(path, 70_000)).encode(pa.array([text]))
-    assert np.frombuffer(ids[0].as_py(), "<u4").tolist() == [*Tokenizer.from_file(path).encode(text).ids, 70_000]
+    assert np.frombuffer(ids[0].as_py(), "<u4").tolist() == [
+        *Tokenizer.from_file(path).encode(text).ids, 70_000
+    ]
     assert sentence_ends.to_pylist() == [[4]]
 
 
@@ -60,8 +66,12 @@ def test_a_sentence_ends_at_a_mark_before_white_space(forgetful_encoder):
 
 @settings(deadline=None)
 @given(texts=TEXTS, chunk_chars=st.sampled_from([1, 3, 40, 512]))
-def test_the_transducer_counts_as_the_library_wherever_chunks_are_cut(counter, pieces, texts, chunk_chars):
-    assert counter.count(texts, chunk_chars).tolist() == [len(pieces.encode(text)) for text in texts]
+def test_the_transducer_counts_as_the_library_wherever_chunks_are_cut(
+    counter, pieces, texts, chunk_chars
+):
+    assert counter.count(texts, chunk_chars).tolist() == [
+        len(pieces.encode(text)) for text in texts
+    ]
 
 
 def test_long_periodic_runs_are_counted_exactly(counter, pieces):
@@ -81,7 +91,10 @@ def test_the_prefix_scan_equals_composing_one_map_after_the_other():
 
 
 def test_odd_documents_are_counted_as_by_the_library(spark, corpus_dir, pieces):
-    counts = [(d.doc_id, len((d.text or "").encode()), len(pieces.encode(d.text or ""))) for d in ODD_DOCUMENTS]
+    counts = [
+        (d.doc_id, len((d.text or "").encode()), len(pieces.encode(d.text or "")))
+        for d in ODD_DOCUMENTS
+    ]
     assert_rows(queries.token_counts(spark, corpus_dir), [(*row, row[2] > 4096) for row in counts])
 
 
@@ -99,7 +112,9 @@ def test_coded_ids_come_back(count):
 def test_coding_comes_close_to_the_entropy():
     ids, coder = skewed_ids(200_000)
     shares = np.unique(ids, return_counts=True)[1] / len(ids)
-    assert 8 * sum(map(len, coder.encode(ids))) < 1.02 * len(ids) * -(shares * np.log2(shares)).sum()
+    assert (
+        8 * sum(map(len, coder.encode(ids))) < 1.02 * len(ids) * -(shares * np.log2(shares)).sum()
+    )
 
 
 def test_a_block_decodes_alone_and_damage_is_traced_to_its_block():
@@ -117,17 +132,25 @@ def test_odd_documents_come_back_from_token_files(spark, corpus_dir, library_ids
     in_order = sorted(ODD_DOCUMENTS, key=lambda d: (d.doc_id is not None, d.doc_id))
     ids = [np.array(library_ids(document.text), "<u4") for document in in_order]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(d.doc_id, start, len(own), zlib.crc32(own)) for d, start, own in zip(in_order, starts, ids)]
+    expected = [
+        (d.doc_id, start, len(own), zlib.crc32(own)) for d, start, own in zip(in_order, starts, ids)
+    ]
     assert_rows(queries.token_file_index(spark, corpus_dir), expected)
 
 
-def test_many_files_follow_each_other_and_are_never_replaced(spark, odd_documents, vocabulary, tmp_path):
+def test_many_files_follow_each_other_and_are_never_replaced(
+    spark, odd_documents, vocabulary, tmp_path
+):
     documents = odd_documents.where("doc_id BETWEEN 0 AND 108")
     write_token_files(documents, str(tmp_path), vocabulary, file_tokens=5_000)
     files = sorted(tmp_path.glob("frames/part-*"))
-    written = [n for file in files for ids in pq.read_table(file)["doc_ids"].to_pylist() for n in ids]
+    written = [
+        n for file in files for ids in pq.read_table(file)["doc_ids"].to_pylist() for n in ids
+    ]
     rows = read_token_files(spark, str(tmp_path)).sort("doc_id").collect()
     assert len(files) > 3 and written == [row.doc_id for row in rows]
-    assert [row.start + row.n_tokens for row in rows] == list(accumulate(row.n_tokens for row in rows))
+    assert [row.start + row.n_tokens for row in rows] == list(
+        accumulate(row.n_tokens for row in rows)
+    )
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents.limit(1), str(tmp_path), vocabulary)

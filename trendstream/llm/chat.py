@@ -21,7 +21,9 @@ from trendstream.llm.template_compiler import CompiledTemplate
 from trendstream.operators.running import row_position, running_sum, with_running
 from trendstream.operators.skew import join_skewed
 
-_FORMATTED = "conv_id long, first_turn long, text string, loss_spans array<struct<start: int, end: int>>"
+_FORMATTED = (
+    "conv_id long, first_turn long, text string, loss_spans array<struct<start: int, end: int>>"
+)
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long"
@@ -107,7 +109,9 @@ def format_conversations(
     )
     size = F.octet_length("text") + F.octet_length("role") + _TURN_BYTES
     order = [F.col("turn").isNull(), "turn", "role", "text"]
-    placed = with_running(plain, ["conversation"], order, place=row_position(), end=running_sum(size))
+    placed = with_running(
+        plain, ["conversation"], order, place=row_position(), end=running_sum(size)
+    )
     parts = placed.groupBy("conversation", F.floor((F.col("end") - size) / part_bytes)).agg(
         F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")
     )
@@ -137,7 +141,10 @@ def _render(parts: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator
 
     def rendered(conv_id: int | None, turns: list[dict], count: int) -> tuple:
         messages = (
-            {"role": template.escape(quote(turn["role"], " ")), "content": template.escape(turn["text"])}
+            {
+                "role": template.escape(quote(turn["role"], " ")),
+                "content": template.escape(turn["text"]),
+            }
             for turn in turns
         )
         output = compiled.render(messages, first := turns[0]["place"] - 1, count)

@@ -88,5 +88,7 @@ def _skip_to_grandparents(links: DataFrame) -> DataFrame:
 def _are_disjoint_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent is in no other link."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "end"))
-    degrees = ends.groupBy("end").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("n"))
+    degrees = ends.groupBy("end").agg(
+        F.max("has_parent").alias("has_parent"), F.count("*").alias("n")
+    )
     return degrees.where((F.col("has_parent") == 1) & (F.col("n") > 1)).count() == 0

@@ -74,7 +74,9 @@ class CollisionSearch:
         signs = (self._project(units, shape[1] * depth, purpose=0) > 0).reshape(shape)
         return signs @ (1 << np.arange(depth))
 
-    def candidates(self, queries: np.ndarray, units: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def candidates(self, queries: np.ndarray, units: np.ndarray) -> Iterator[
+        tuple[int, np.ndarray]
+    ]:
         """For blocks of ``queries``: the first, and which of ``units`` collide enough with each."""
         half_width = _HALF_WINDOW * math.sqrt(2 - 2 * self.threshold)
         centres, lines = (self._project(v, self.projections, purpose=1).T for v in (queries, units))
@@ -85,7 +87,9 @@ class CollisionSearch:
             for line, centre in zip(np.sort(lines, axis=1), centres)
         ]
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            counts = np.zeros((len(queries[first : first + _QUERIES_AT_ONCE]), len(units)), np.uint8)
+            counts = np.zeros(
+                (len(queries[first : first + _QUERIES_AT_ONCE]), len(units)), np.uint8
+            )
             for rank, window in zip(ranks, windows):
                 low, high = window[:, first : first + _QUERIES_AT_ONCE, None]
                 # Ranks are unsigned, so those below the window wrap around to above it.
@@ -97,7 +101,9 @@ class CollisionSearch:
         return units @ random.standard_normal((units.shape[1], lines))
 
 
-def near_duplicate_vectors(vectors: DataFrame, search: CollisionSearch = CollisionSearch()) -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, search: CollisionSearch = CollisionSearch()
+) -> DataFrame:
     """Per row of ``vec_id``, ``embedding`` and ``label``: its ``n_links`` and ``component_id``.
 
     Rows of equal label and length are linked if their cosine, in double precision, is found to
@@ -133,7 +139,9 @@ def near_duplicate_vectors(vectors: DataFrame, search: CollisionSearch = Collisi
     linked = join_skewed(usable.select("vec_id", "content"), groups, "content")
     alone = rows.where(F.col("content").isNull()).select("vec_id", F.lit(0), "vec_id")
     result = linked.select("vec_id", n_links.alias("n_links"), "component_id").union(alone)
-    return result.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+    return result.withColumn(
+        "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
+    )
 
 
 def _search(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
@@ -161,7 +169,9 @@ def _route(rows: pa.StructArray, search: CollisionSearch) -> batches.Columns:
     return [cells]
 
 
-def _search_tiles(tiles: Iterator[pa.RecordBatch], search: CollisionSearch) -> Iterator[batches.Columns]:
+def _search_tiles(
+    tiles: Iterator[pa.RecordBatch], search: CollisionSearch
+) -> Iterator[batches.Columns]:
     keys = [*_BUCKET, *SHARD_PAIR]
     for batch in batches.whole_groups(tiles, keys):
         for start, end in pairwise(batches.group_offsets(batch, keys)):
@@ -177,7 +187,9 @@ def _search_tiles(tiles: Iterator[pa.RecordBatch], search: CollisionSearch) -> I
 
 def _linked_rows(tile: pa.RecordBatch, search: CollisionSearch) -> np.ndarray:
     """The two ends of the links that this tile answers for, as its row numbers."""
-    depth, division, low, high = (tile[name][0].as_py() for name in ("depth", "division", *SHARD_PAIR))
+    depth, division, low, high = (
+        tile[name][0].as_py() for name in ("depth", "division", *SHARD_PAIR)
+    )
     units, shards = _units(tile["embedding"]), tile["shard"].to_numpy()
     queries, others = np.flatnonzero(shards == low), np.flatnonzero(shards == high)
     earlier_cells = search.cells(units, depth)[:, :division].T

@@ -53,7 +53,9 @@ class MinHash:
             shifted = [F.shiftrightunsigned(a.bitwiseXOR(b), by) for by in range(self.bits)]
             return F.bit_count(reduce(lambda x, y: x.bitwiseOR(y), shifted).bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(F.zip_with(left, right, differing_bins), F.lit(0), lambda a, b: a + b)
+        differing = F.aggregate(
+            F.zip_with(left, right, differing_bins), F.lit(0), lambda a, b: a + b
+        )
         return F.greatest(1 - differing / (self.bins * (1 - 0.5**self.bits)), F.lit(0.0))
 
     @property
@@ -69,7 +71,9 @@ class MinHash:
             return F.xxhash64(first, *[F.get(words, at + n) for n in range(1, self.shingle_words)])
 
         shingles = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
-        firsts = F.when(F.size(words) > 0, F.slice(words, 1, shingles)).otherwise(F.array(F.lit("")))
+        firsts = (
+            F.when(F.size(words) > 0, F.slice(words, 1, shingles)).otherwise(F.array(F.lit("")))
+        )
         return F.transform(firsts, shingle)
 
     def _least_per_bin(self, hashes: Column) -> Column:
@@ -80,7 +84,8 @@ class MinHash:
 
         def firsts(ordered: Column) -> Column:
             return F.filter(
-                ordered, lambda value, at: ~self._bin(value).eqNullSafe(self._bin(F.get(ordered, at - 1)))
+                ordered,
+                lambda value, at: ~self._bin(value).eqNullSafe(self._bin(F.get(ordered, at - 1))),
             )
 
         least = let(F.sort_array(F.concat(hashes, constants)), firsts)
@@ -90,15 +95,20 @@ class MinHash:
         def borrowed(own_bin: Column, filled: Column) -> Column:
             tried = [F.hash(own_bin, F.lit(n)).bitwiseAND(self.bins - 1) for n in range(_PROBES)]
             ranked = F.transform(
-                filled, lambda value: F.struct(F.xxhash64(own_bin, self._bin(value)), value.alias("value"))
+                filled,
+                lambda value: F.struct(F.xxhash64(own_bin, self._bin(value)), value.alias("value")),
+            )
+            lent = F.coalesce(
+                *[F.get(least, other) for other in tried], F.array_min(ranked)["value"]
             )
-            lent = F.coalesce(*[F.get(least, other) for other in tried], F.array_min(ranked)["value"])
             # Bins that borrow the same value must not all match by the same chance.
             return F.xxhash64(lent, own_bin)
 
         return let(
             F.array_compact(least),
-            lambda filled: F.transform(least, lambda value, at: F.coalesce(value, borrowed(at, filled))),
+            lambda filled: F.transform(
+                least, lambda value, at: F.coalesce(value, borrowed(at, filled))
+            ),
         )
 
     def _packed(self, values: Column) -> Column:
@@ -109,7 +119,9 @@ class MinHash:
 
         return F.transform(
             F.sequence(F.lit(1), F.lit(self.bins), F.lit(per_long)),
-            lambda first: F.aggregate(F.slice(values, first, per_long), F.lit(0).cast("long"), append),
+            lambda first: F.aggregate(
+                F.slice(values, first, per_long), F.lit(0).cast("long"), append
+            ),
         )
 
 

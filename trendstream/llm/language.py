@@ -8,7 +8,6 @@ labelling of the whole text, at a fixed penalty for every change of language.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -92,7 +91,9 @@ def identify_languages(
     )
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The unchanged ``documents`` that are in one of the model's languages, by ``min_score``."""
     packed = documents.select("text", F.struct("*").alias("row"))
     is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
@@ -107,7 +108,9 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> n
     lengths = np.diff(offsets)
     longest_first = np.argsort(-lengths, kind="stable")
     running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-    words = offsets[longest_first][batches.ranges(0, running)] + np.arange(len(running)).repeat(running)
+    words = (
+        offsets[longest_first][batches.ranges(0, running)] + np.arange(len(running)).repeat(running)
+    )
     firsts = batches.offsets_of(running).tolist()
     steps = list(zip(firsts, firsts[1:], running[1:].tolist()))
 

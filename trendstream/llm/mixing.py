@@ -17,7 +17,7 @@ from trendstream.functions.columns import ColumnOrName, as_column, is_finite
 from trendstream.operators import running
 from trendstream.operators.sizing import broadcast_if_small
 from trendstream.operators.skew import join_skewed, slice_rows
-from trendstream.scratch import materialize, materialize_counting, materialize_measuring
+from trendstream.scratch import materialize_counting, materialize_measuring
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _NOT_PROSE = r"[\d#$%&*+/<=>@\\^_`|~{}\[\]]"
@@ -73,10 +73,14 @@ def plan_mix(
         )
     )
     in_source = F.struct("document.source").alias("in_source")
-    sizes = measured.groupBy(in_source).agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    sizes = measured.groupBy(in_source).agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("rows")
+    )
     targets = _with_targets(sizes, weights, budget_share, max_epochs)
 
-    distinct = measured.groupBy("document").agg(F.sum("size").alias("words"), F.max("quality").alias("quality"))
+    distinct = measured.groupBy("document").agg(
+        F.sum("size").alias("words"), F.max("quality").alias("quality")
+    )
     uniform = (F.shiftrightunsigned(F.xxhash64("document", F.lit(seed)), 12) + 0.5) / 2**52
     # The key's logarithm has a density below 1 / e whatever the qualities, so slices of it that
     # are equally wide hold a bounded number of a source's documents.
@@ -86,7 +90,9 @@ def plan_mix(
         join_skewed(keyed, broadcast_if_small(targets), "in_source"),
         by=["in_source"],
         order=["log_key", "document"],
-        slices=F.floor(F.col("log_key") * F.col("rows") / slice_rows(documents.sparkSession, count)),
+        slices=F.floor(
+            F.col("log_key") * F.col("rows") / slice_rows(documents.sparkSession, count)
+        ),
         words_so_far=running.running_sum("words"),
     )
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
@@ -122,7 +128,9 @@ def _identity() -> Column:
 def _with_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Add each source's ``target``: its weight times a common level, or its ceiling if lower."""
     given = weights.where(is_finite("weight") & (F.col("weight") > 0))
-    given = given.groupBy(F.struct("source").alias("in_source")).agg(F.sum("weight").alias("weight"))
+    given = given.groupBy(F.struct("source").alias("in_source")).agg(
+        F.sum("weight").alias("weight")
+    )
     sources, found = materialize_measuring(
         sizes.join(given, "in_source", "left").fillna({"weight": 0}), words=F.sum("source_size")
     )

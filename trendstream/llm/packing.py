@@ -81,7 +81,7 @@ def pack(documents: DataFrame, vocabulary: Vocabulary, packing: Packing = Packin
 
 
 def sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
-    """Per ``sequence_id``: its 32-bit ``ids``, their unpadded ``length``, and its ``piece_offsets``.
+    """Per ``sequence_id``: its 32-bit ``ids``, unpadded ``length`` and ``piece_offsets``.
 
     Sequences are padded to ``window``, except those whose length is a power of two.
     """
@@ -121,8 +121,12 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], window: int)
 
 def _plan(sizes: DataFrame, packing: Packing) -> DataFrame:
     """Per document: its run, where in that run's sequences it starts, and its inner cuts."""
-    copies = running.with_running(sizes, ["doc_id"], ["content", "row"], copy=running.row_position())
-    in_order = running.with_running(copies, [], ["copy", "doc_id"], end=running.running_sum("n_tokens"))
+    copies = running.with_running(
+        sizes, ["doc_id"], ["content", "row"], copy=running.row_position()
+    )
+    in_order = running.with_running(
+        copies, [], ["copy", "doc_id"], end=running.running_sum("n_tokens")
+    )
     run = F.expr(f"(end - n_tokens) div {packing.window * packing.run_windows}")
     runs = in_order.withColumn("run", run).repartition(shuffle_tasks(sizes.sparkSession), "run")
     plan_runs = partial(_plan_runs, packing=packing)

@@ -48,7 +48,9 @@ _DETECTORS = {
     ),
     "ip": _Detector(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", "[0-9]", _is_address),
     "card": _Detector(r"[0-9](?:[ -]?[0-9])+", None, _is_card),
-    "phone": _Detector(r"\+[0-9][ ().0-9-]+[0-9]", None, lambda text: 9 <= len(_digits(text)) <= 15),
+    "phone": _Detector(
+        r"\+[0-9][ ().0-9-]+[0-9]", None, lambda text: 9 <= len(_digits(text)) <= 15
+    ),
 }
 KINDS = tuple(_DETECTORS)
 

@@ -40,7 +40,7 @@ def is_held_out() -> Column:
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:
-    """The plan that keeps the corpus's size, weighs its sources 1, 2, 3 in turn and favours prose."""
+    """A plan that keeps the corpus's size, weighs sources 1, 2, 3 in turn and favours prose."""
     weights = mixing.cycling_weights(documents, SOURCE_WEIGHTS)
     return mixing.plan_mix(documents, weights, mixing.prose_quality("text"))
 
@@ -78,7 +78,9 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     settings = packing.Packing(CONTEXT_TOKENS)
     pieces = packing.pack(read_corpus(spark, data_dir), word_vocabulary(tokenizer_dir), settings)
@@ -102,7 +104,9 @@ def token_file_index(
 ) -> DataFrame:
     """Write all documents as compressed token files, and list what is read back from those."""
     path = output_folder(spark, out_dir)
-    token_files.write_token_files(read_corpus(spark, data_dir), path, word_vocabulary(tokenizer_dir))
+    token_files.write_token_files(
+        read_corpus(spark, data_dir), path, word_vocabulary(tokenizer_dir)
+    )
     stored = token_files.read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

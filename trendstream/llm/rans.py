@@ -26,7 +26,7 @@ class CorruptBlockError(ValueError):
 
 
 def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
-    """``counts`` scaled to a sum of ``2 ** PRECISION``, with at least 1 for every id that occurs."""
+    """``counts`` scaled to a sum of ``2 ** PRECISION``, at least 1 for every id that occurs."""
     occurs = counts > 0
     spare = (1 << PRECISION) - occurs.sum()
     if spare < 0:
@@ -73,7 +73,9 @@ class Coder:
         """The ``count`` ids of consecutive ``checkpoints``. Damage raises ``CorruptBlockError``."""
         if len(checkpoints) != -(-count // BLOCK_TOKENS) * CHECKPOINT.itemsize or len(words) % 4:
             raise CorruptBlockError("the blocks are cut short")
-        marks, stream = np.frombuffer(checkpoints, CHECKPOINT), np.frombuffer(words + bytes(4), "<u4")
+        marks, stream = np.frombuffer(checkpoints, CHECKPOINT), np.frombuffer(
+            words + bytes(4), "<u4"
+        )
         states, last_read = marks["states"], marks["first_word"].astype(np.int64)[:, None] - 1
         ids = np.empty((len(marks), _steps(count), LANES), "<u4")
         in_last_block = count - (len(marks) - 1) * BLOCK_TOKENS

@@ -43,7 +43,7 @@ _HELD_FORMS = 2_000_000
 def sanitise(
     documents: DataFrame, max_disclosure: float = 0.9, context_terms: int = 8
 ) -> DataFrame:
-    """``documents`` with their ``spans`` of personal data and revealing terms, and a ``clean_text``.
+    """``documents`` with ``spans`` of personal data and revealing terms, and a ``clean_text``.
 
     A term is near an entity if it is among the ``context_terms`` on either side, and is changed
     there if it discloses more than ``max_disclosure`` of it. So a text without personal data
@@ -59,10 +59,14 @@ def sanitise(
         F.unhex(F.md5("text")).alias("text_key"), F.struct("*").alias("row")
     )
     find_contexts = partial(_contexts, context_terms=context_terms)
-    contexts = batches.map_batches(suspects.select("text_key", "row.text"), find_contexts, _CONTEXTS)
+    contexts = batches.map_batches(
+        suspects.select("text_key", "row.text"), find_contexts, _CONTEXTS
+    )
     contexts = materialize(contexts, "zstd")
     revealing = _disclosures(contexts, documents).where(F.col("disclosure") > max_disclosure)
-    marked = join_skewed(suspects, materialize(_term_spans(contexts, revealing)), "text_key", "left")
+    marked = join_skewed(
+        suspects, materialize(_term_spans(contexts, revealing)), "text_key", "left"
+    )
     cleaned = batches.annotate(
         marked, F.struct("row.text", "terms"), _clean, f"spans {_SPANS}, clean_text string"
     )
@@ -71,7 +75,7 @@ def sanitise(
 
 
 def redact(text: str, spans: list[Span]) -> str:
-    """``text`` with ``Ko*`` for a generalised term and the kind, as in ``[EMAIL]``, for other spans.
+    """``text`` with ``Ko*`` for a generalised term and a label like ``[EMAIL]`` for other spans.
 
     Spans that overlap are replaced together, under the kind of the first.
     """
@@ -87,7 +91,9 @@ def redact(text: str, spans: list[Span]) -> str:
 def _disclosures(contexts: DataFrame, documents: DataFrame) -> DataFrame:
     """The ``disclosure`` of each ``entity`` by each ``form`` that occurs near it."""
     total = float(documents.count())
-    partial_counts = batches.map_batches(documents.select("text"), _count_forms, "form long, n long")
+    partial_counts = batches.map_batches(
+        documents.select("text"), _count_forms, "form long, n long"
+    )
     forms = partial_counts.groupBy("form").agg(F.sum("n").alias("with_form"))
     firsts, is_entity = contexts.where(F.col("is_first") == 1), F.col("level") == _ENTITY
     entities = firsts.where(is_entity).groupBy("entity").agg(F.count("*").alias("with_entity"))
@@ -140,7 +146,9 @@ def _context_rows(text: str, terms: np.ndarray, context_terms: int) -> Iterator[
     for span, at in zip(spans, np.searchsorted(terms[:, 0], [span.start for span in spans])):
         entity = _entity(span.kind, text[span.start : span.end])
         near = [(entity, _ENTITY, span.start, span.end)]
-        for start, end, term, general in terms[max(at - context_terms, 0) : at + context_terms].tolist():
+        for start, end, term, general in terms[
+            max(at - context_terms, 0) : at + context_terms
+        ].tolist():
             near += [(term, _TERM, start, end), (general, _GENERALISATION, start, end)]
         for form, *place in near:
             yield entity, form, *place, int((entity, form) not in seen)

@@ -62,7 +62,7 @@ def near_duplicate_groups(
     segments: int = 2,
     shard_rows: int = 2048,
 ) -> DataFrame:
-    """Per row its ``doc_id``, ``fingerprint``, and the smallest id of its group as ``component_id``.
+    """Per row its ``doc_id``, ``fingerprint``, and its group's smallest id as ``component_id``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that
     links reach. ``segments`` and ``shard_rows`` shape the search but never change its result.

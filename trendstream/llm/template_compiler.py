@@ -32,7 +32,9 @@ class CompiledTemplate:
         if at is None:
             raise syntax.TemplateError("expected a loop over the messages")
         self._message_name = tree[at].name
-        self._opening, self._turn, self._closing = map(_block, (tree[:at], tree[at].body, tree[at + 1 :]))
+        self._opening, self._turn, self._closing = map(
+            _block, (tree[:at], tree[at].body, tree[at + 1 :])
+        )
 
     def render(self, messages: Iterable[dict[str, str]], first: int, total: int) -> Output:
         """Render the ``messages`` from number ``first`` on, of a conversation of ``total``.

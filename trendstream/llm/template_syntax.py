@@ -155,7 +155,11 @@ def _fold_statement(statement: Statement, known: dict[str, Expression]) -> Block
                 return fold(then if test.value else otherwise, known)
             first, second = dict(known), dict(known)
             branch = Branch(test, fold(then, first), fold(otherwise, second))
-            known |= {name: Name(name) for name in first | second if first.get(name) is not second.get(name)}
+            known |= {
+                name: Name(name)
+                for name in first | second
+                if first.get(name) is not second.get(name)
+            }
             return (branch,)
 
 
@@ -215,7 +219,9 @@ def _block(
                 statements.append(Assign(found[1], _expression(found[2])))
             case "generation", "":
                 statements.append(Generation(_block(tokens, ["endgeneration"])[0]))
-            case "for", rest if may_loop and (found := re.fullmatch(r"(\w+)\s+in\s+messages", rest)):
+            case "for", rest if may_loop and (
+                found := re.fullmatch(r"(\w+)\s+in\s+messages", rest)
+            ):
                 statements.append(Loop(found[1], _block(tokens, ["endfor"])[0]))
                 may_loop = False
             case keyword, rest:
@@ -251,13 +257,19 @@ def _convert(node: ast.expr) -> Expression:
             return Call(FUNCTIONS[name], tuple(map(_convert, arguments)))
         case ast.UnaryOp(op, operand) if type(op) in _OPERATORS:
             return Call(_OPERATORS[type(op)], (_convert(operand),))
-        case ast.BinOp(left, op, right) | ast.Compare(left, [op], [right]) if type(op) in _OPERATORS:
+        case ast.BinOp(left, op, right) | ast.Compare(
+            left, [op], [right]
+        ) if type(op) in _OPERATORS:
             return Call(_OPERATORS[type(op)], (_convert(left), _convert(right)))
         case ast.IfExp(test, then, otherwise):
             return Choice(_convert(test), _convert(then), _convert(otherwise))
         case ast.BoolOp(op, [first, *others]):
-            first, rest = _convert(first), _convert(ast.BoolOp(op, others) if others[1:] else others[0])
-            return Choice(first, rest, first) if isinstance(op, ast.And) else Choice(first, first, rest)
+            first, rest = _convert(first), _convert(
+                ast.BoolOp(op, others) if others[1:] else others[0]
+            )
+            return Choice(first, rest, first) if isinstance(op, ast.And) else Choice(
+                first, first, rest
+            )
     raise TemplateError(f"not allowed in a template: {ast.unparse(node)}")
 
 

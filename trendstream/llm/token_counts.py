@@ -34,7 +34,9 @@ class StateMaps(NamedTuple):
     counts: np.ndarray
 
 
-def count_tokens(documents: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
     """``documents`` with the UTF-8 size ``n_bytes`` and the ``n_tokens`` of each whole ``text``.
 
     The count is SentencePiece's, without begin and end tokens, for a byte-pair model with byte
@@ -88,20 +90,24 @@ class TokenCounter:
     def _state_maps(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, reach: int
     ) -> StateMaps:
-        """The chunks' maps over all states of up to ``reach`` characters that could precede them."""
+        """The chunks' maps over the states of up to ``reach`` characters that can precede them."""
         machine = self._transducer
         # Nothing is pending across two characters that no piece joins, such as a text's end.
         before = symbols.take(starts[:, None] - np.arange(1, reach + 1), mode="wrap")
         joined = np.logical_and.accumulate(machine.may_join(before[:, 1:], before[:, :-1]), axis=1)
         choices = np.where(before[:, 0] == ord(END), 1, 2 + joined.sum(axis=1))
         chunk, pending = np.repeat(np.arange(len(starts)), choices), batches.ranges(0, choices)
-        entries, _ = machine.run(symbols, starts[chunk] - pending, pending, np.full_like(chunk, START))
+        entries, _ = machine.run(
+            symbols, starts[chunk] - pending, pending, np.full_like(chunk, START)
+        )
 
         heads = np.minimum(lengths, _MEETING_CHARS)
         states, head_counts = machine.run(symbols, starts[chunk], heads[chunk], entries)
         distinct, lane = np.unique(chunk << 32 | states, return_inverse=True)
         of, states = np.divmod(distinct, 1 << 32)
-        states, tail_counts = machine.run(symbols, (starts + heads)[of], (lengths - heads)[of], states)
+        states, tail_counts = machine.run(
+            symbols, (starts + heads)[of], (lengths - heads)[of], states
+        )
 
         maps = StateMaps(*np.zeros((2, len(starts), reach + 1), np.int64))
         maps.exits[chunk, pending] = machine.pending_lengths(states)[lane]

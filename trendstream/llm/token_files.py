@@ -55,10 +55,14 @@ def write_token_files(
     spark = documents.sparkSession
     with workspace(spark):
         tokens = materialize(tokenize(documents, vocabulary).select("doc_id", "ids"), "zstd")
-        found = batches.map_batches(tokens, partial(_count_ids, vocabulary=vocabulary), _FREQUENCIES)
+        found = batches.map_batches(
+            tokens, partial(_count_ids, vocabulary=vocabulary), _FREQUENCIES
+        )
         counts = _dense(found.groupBy("token").sum("frequency"))
         frequencies = scaled_frequencies(counts)
-        table = pa.table({"token": np.arange(len(counts), dtype=np.int32), "frequency": frequencies})
+        table = pa.table(
+            {"token": np.arange(len(counts), dtype=np.int32), "frequency": frequencies}
+        )
         spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/frequencies")
 
         files = max(math.ceil(counts.sum() / file_tokens), tasks_for(tokens))
@@ -101,7 +105,9 @@ def _dense(per_token: DataFrame) -> np.ndarray:
     return dense
 
 
-def _count_ids(tokens: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[batches.Columns]:
+def _count_ids(
+    tokens: Iterator[pa.RecordBatch], vocabulary: Vocabulary
+) -> Iterator[batches.Columns]:
     counts = np.zeros(vocabulary.size, np.int64)
     for batch in batches.in_portions(tokens, "ids"):
         ids, _ = batches.from_byte_strings(batch["ids"], vocabulary.id_type)

@@ -39,12 +39,14 @@ class Transducer:
     def run(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, states: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Read stretches of ``symbols`` side by side from ``states``: their last states and counts."""
+        """Read stretches of ``symbols`` side by side from ``states``: end states and counts."""
         order = np.argsort(-lengths, kind="stable")
         starts, states, counts = starts[order], states[order], np.zeros(len(order), np.int64)
         running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
         for step, lanes in enumerate(running):
-            found = self._transitions(states[:lanes] << _SYMBOL_BITS | symbols[starts[:lanes] + step])
+            found = self._transitions(
+                states[:lanes] << _SYMBOL_BITS | symbols[starts[:lanes] + step]
+            )
             states[:lanes] = found >> 32
             counts[:lanes] += found & 0xFFFFFFFF
         original = np.argsort(order)
@@ -75,7 +77,9 @@ class Transducer:
         missing = np.flatnonzero(entries[:, 0] != keys)
         if missing.size:
             new, first, which = np.unique(keys[missing], return_index=True, return_inverse=True)
-            compiled = np.array([self._compile(*divmod(key, 1 << _SYMBOL_BITS)) for key in new.tolist()])
+            compiled = np.array(
+                [self._compile(*divmod(key, 1 << _SYMBOL_BITS)) for key in new.tolist()]
+            )
             self._table[slots[missing[first]]] = np.column_stack([new, compiled])
             entries[missing, 1] = compiled[which]
         return entries[:, 1]
@@ -112,7 +116,7 @@ class Transducer:
         return 1
 
     def _merge_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best and leftmost pair first, ends in ``right``."""
+        """Whether merging their characters, best and leftmost pair first, ends in ``right``."""
         tokens = list(left + right)
         while len(tokens) > 1:
             priorities = [self._priorities.get(a + b, _NO_MERGE) for a, b in pairwise(tokens)]
