@@ -15,7 +15,7 @@ from trendstream.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not mostly in one of the languages that ``docs`` are labelled with."""
+    """Drop the documents that are not mostly in a language that ``docs`` are labelled with."""
     model = language.fit_languages(docs.where(~queries.is_held_out()))
     return language.keep_identified(docs, model)
 
@@ -31,7 +31,9 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     cleaned = sanitisation.sanitise(docs.select("text", others))
     row = F.col("others").withField("text", F.col("clean_text"))
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.size("spans") > 0, F.length("clean_text")).otherwise(F.col("others.n_chars"))
+        n_chars = F.when(F.size("spans") > 0, F.length("clean_text")).otherwise(
+            F.col("others.n_chars")
+        )
         row = row.withField("n_chars", n_chars)
     return cleaned.select(row.alias("row")).select("row.*")
 
