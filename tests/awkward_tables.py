@@ -176,6 +176,16 @@ class AwkwardTables:
             for entry in entries
         ]
 
+    def favorites(self) -> list[dict]:
+        return [
+            {"user_id": self._pick(*USERS, 9, 77), "post_id": self._pick(*self._ids[:30], 999)}
+            for _ in range(200)
+        ]
+
+    def searches(self) -> list[dict]:
+        asked = [None, "", "\xa0", "swamp", "SWAMP  the", "the swamp the", "😀 %s", "#a@b", "a.*"]
+        return [{"search_id": -n, "search": search} for n, search in enumerate([*asked, "swamp"])]
+
     def _pick(self, *values):
         return self._chance.choice(values)
 

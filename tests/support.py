@@ -10,13 +10,18 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from trendstream.filesystem import FileSystem
 from trendstream.plans.sql import equivalent_sql, with_shared_views
 from trendstream.schemas import TABLES
+from trendstream.scratch import materialize, new_folder
 
 T0 = datetime(2024, 3, 9)
 
@@ -92,7 +97,7 @@ def stop_at_commit(after: bool = False) -> Iterator[None]:
     rename = FileSystem.rename
 
     def interrupted(files: FileSystem, source: str, target: str) -> None:
-        is_commit = "/commit=" in target
+        is_commit = "/_loads/" in target or "/load=edition-" in target
         if after or not is_commit:
             rename(files, source, target)
         if is_commit:
@@ -102,6 +107,30 @@ def stop_at_commit(after: bool = False) -> Iterator[None]:
         yield
 
 
+def replay(
+    rows: DataFrame,
+    order: Column | str,
+    start_job: Callable[[DataFrame], StreamingQuery],
+    instalments: int = 3,
+) -> None:
+    """Let ``rows`` arrive in instalments of ascending ``order``, and run a job after each."""
+    spark, inbox = rows.sparkSession, new_folder(rows.sparkSession, "inbox")
+    share = F.cume_dist().over(Window.orderBy(order))
+    numbered = materialize(rows.withColumn("instalment", F.ceil(share * instalments - 1e-9)))
+    for number in range(1, instalments + 1):
+        arriving = numbered.where(F.col("instalment") == number).drop("instalment")
+        arriving.write.parquet(inbox, mode="append")
+        start_job(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """A folder of input tables with these rows."""
+    for name, rows in tables.items():
+        schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def table_rows(data_dir: str, table: str) -> list[dict]:
     """An input table as dicts, with naive UTC times."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()

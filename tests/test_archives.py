@@ -1,5 +1,7 @@
 """Archive lines, the archive store, post logs and timelines."""
 
+from itertools import groupby
+
 import pytest
 
 from tests.support import (
@@ -12,10 +14,11 @@ from tests.support import (
     post,
     read_text,
     stop_at_commit,
+    write_tables,
 )
 from trendstream.operators import archives, timelines
 from trendstream.operators.redirects import redirect_paths
-from trendstream.plans.archives.queries import export_post_log
+from trendstream.plans.archives.queries import archive_favorites, export_post_log
 from trendstream.stores.archives import ArchiveStore, load_entries, read_archive_files
 from trendstream.stores.quarantine import Quarantine
 
@@ -39,12 +42,14 @@ def test_archive_files_are_loaded_and_invalid_lines_quarantined(spark, tmp_path,
     folder = tmp_path / "old files"
     folder.mkdir()
     # Deliberately invalid lines, made up for this test.
-    invalid = ["x1 a", "12", "12\ta", "1234567890123456789 a"]
+    invalid = ["x1 a", "12", "12\ta", "9223372036854775808 a", "+1 a"]
     repeats = [f"7 version {number}" for number in range(400)]
     (folder / "A+n n%").write_text("\n".join([*repeats, " 008  padded\t", *invalid]))
+    (folder / "wide").write_text("-9223372036854775808 least")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         loaded = load_entries(read_archive_files(spark, str(folder)), quarantine)
-        assert_rows(loaded, [("A+n n%", 7, "version 399"), ("A+n n%", 8, " padded")])
+        expected = [("A+n n%", 7, "version 399"), ("A+n n%", 8, " padded")]
+        assert_rows(loaded, [*expected, ("wide", -(2**63), "least")])
     assert_rows(quarantine.read().select("raw"), [[line.encode()] for line in invalid])
 
 
@@ -140,7 +145,7 @@ def test_each_author_can_get_a_log_folder(spark, tiny_dir, tmp_path):
     log = export_post_log(spark, tiny_dir, out_dir=str(tmp_path), by_author=True).collect()
     busiest = max(log, key=lambda row: row.position).user_id
     own = sorted((row.position, row.entry) for row in log if row.user_id == busiest)
-    written = read_text(tmp_path / f"post_log/user_id={busiest}")
+    written = read_text(tmp_path / f"post_log/run-000001/logs/user_id={busiest}")
     assert written == "".join(f"{entry}\n\n\n" for _, entry in own)
 
 
@@ -181,5 +186,33 @@ def test_a_search_needs_all_of_its_tokens_whole(spark):
 
 @pytest.mark.usefixtures("many_slices")
 def test_the_post_log_is_written_newest_first_between_blank_lines(spark, tiny_dir, tmp_path):
-    log = export_post_log(spark, tiny_dir, out_dir=str(tmp_path)).orderBy("user_id", "position")
-    assert read_text(tmp_path / "post_log") == "".join(f"{r.entry}\n\n\n" for r in log.collect())
+    log = (
+        export_post_log(spark, tiny_dir, out_dir=str(tmp_path))
+        .sort("user_id", "position")
+        .collect()
+    )
+    written = read_text(tmp_path / "post_log/run-000001/logs")
+    assert written == "".join(f"{row.entry}\n\n\n" for row in log)
+    index = spark.read.parquet(str(tmp_path / "post_log/run-000001/index")).collect()
+    assert {
+        user: written.encode()[start : start + size].decode() for user, start, size in index
+    } == {
+        user: "".join(f"{row.entry}\n\n\n" for row in own)
+        for user, own in groupby(log, lambda row: row.user_id)
+    }
+
+
+def test_favourites_add_to_what_is_saved_and_are_counted(spark, tmp_path):
+    tables = {
+        "posts": [post(number, text="hi", screen_name="Bo") for number in (1, 2)],
+        "accounts": [{"user_id": 5, "screen_name": "Ann"}],
+    }
+    for marked in (1, 2):
+        marks = [{"user_id": user, "post_id": item} for user in (5, 5, 6) for item in (marked, 9)]
+        folder = write_tables(tmp_path, favorites=marks, **tables)
+        lines = archive_favorites(spark, folder, out_dir=f"{folder}/out")
+    assert_rows(
+        lines, [("Ann-favorites", n, f"{n} 2024-03-09 00:00:00 UTC <Bo> hi") for n in (1, 2)]
+    )
+    stats = spark.read.parquet(f"{folder}/out/favorites_stats/load=edition-00000002")
+    assert_rows(stats, [("Ann-favorites", 2, 1, 1), (None, 2, 1, 1)])

@@ -2,12 +2,24 @@
 
 import json
 import os
+import re
 
 import pytest
 
-from tests.support import assert_rows, at, expected_rows, frame, read_text
+from tests.support import (
+    assert_rows,
+    at,
+    configured,
+    created,
+    expected_rows,
+    frame,
+    post,
+    read_text,
+    write_tables,
+)
 from trendstream import cli
 from trendstream.plans.streams import queries
+from trendstream.sources.avro import write_avro
 from trendstream.sources.topics import LogTopic
 from trendstream.stores.trend_store import TrendStore
 
@@ -38,7 +50,7 @@ def test_the_application_picks_up_new_feed_files(spark, tmp_path, run):
     run(command)
     capture(tmp_path, "second", 61, "cat")
     run(command)
-    run("write-logs --store ~/store --out ~/logs")
+    run("write-logs --store ~/store --out ~/logs --final")
     run("read-logs --logs ~/logs --out ~/loaded")
 
     store = TrendStore(spark, str(tmp_path / "store"))
@@ -50,6 +62,61 @@ def test_the_application_picks_up_new_feed_files(spark, tmp_path, run):
     assert_rows(spark.read.parquet(str(tmp_path / "loaded/series")).select(series.columns), series)
 
 
+def test_only_closed_snapshots_are_logged_and_every_watch_word_is_listed(spark, tmp_path, run):
+    watched = "q r s t u v w x"
+    for name, minute in {"first": 1, "second": 21, "third": 61}.items():
+        capture(tmp_path, name, minute, watched)
+        run(
+            "run --feed ~/feed --topics ~/topics --store ~/store --progress ~/place "
+            f"--watch {watched} --set words.size=1 words.every=30m"
+        )
+        run("write-logs --store ~/store --out ~/logs")
+    run("read-logs --logs ~/logs --out ~/loaded")
+
+    logged = spark.read.parquet(str(tmp_path / "loaded/history"))
+    closed = TrendStore(spark, str(tmp_path / "store")).history.snapshots()
+    assert_rows(logged.select(closed.columns), closed.where(closed.report_time <= at(hours=1)))
+    words = logged.where("report = 'words'").select("report_time", "count")
+    assert_rows(words, [(at(minutes=30), 2), (at(hours=1), 2)])
+    assert logged.where("report = 'keywords'").count() == 8
+
+
+def test_the_keyword_report_lists_a_longer_watch_list_whole(spark, tmp_path, run):
+    write_tables(tmp_path, posts=[post(1, text="a b c d e f g h")])
+    run("report keywords --data ~ --store ~/store --watch a b c d e f g h")
+    assert TrendStore(spark, str(tmp_path / "store")).history.snapshots().count() == 8
+
+
+def test_feed_lines_keep_their_own_time_and_place(spark, tmp_path, run):
+    lines = [json.dumps({"created_at": created(at(number))}) for number in range(1, 101)]
+    # Deliberately broken lines, and a keep-alive.
+    lines[2], lines[40], lines[89] = "{bad", "", "{worse"
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed/day").write_text("\n".join(lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        run(
+            "publish-feed --feed ~/feed --by-creation --topics ~ --store ~/store --progress ~/place"
+        )
+    held = TrendStore(spark, str(tmp_path / "store")).quarantine.read().collect()
+    assert sorted(row.origin.rpartition("/feed/")[2] for row in held) == ["day/3", "day/90"]
+    times = LogTopic(spark, str(tmp_path), "posts").read().select("record_time")
+    assert_rows(times, [[at(number)] for number in range(1, 101) if number not in (3, 41, 90)])
+
+
+def test_one_author_is_logged_from_a_post_back(tmp_path, run):
+    write_tables(tmp_path, posts=[post(n, user_id=n % 2, text=f"text-{n}") for n in range(6)])
+    run("post-log --data ~ --out ~/out --authors 1 --max-id 4")
+    assert re.findall(r"text-\d", read_text(tmp_path / "out")) == ["text-3", "text-1"]
+
+
+def test_the_json_export_can_be_sampled_and_capped(spark, tmp_path, run):
+    write_avro(spark.range(1000), str(tmp_path / "avro"))
+    run("to-jsonl ~/avro ~/sample --fraction 0.1")
+    run("to-jsonl ~/avro ~/capped --limit 7")
+    assert 50 < read_text(tmp_path / "sample").count("\n") < 150
+    assert read_text(tmp_path / "capped").count("\n") == 7
+
+
 def test_the_stages_can_run_apart(spark, tmp_path, run):
     capture(tmp_path, "first", 1, "swamp")
     run("publish-feed --feed ~/feed --topics ~/topics --store ~/store --progress ~/feed-progress")
@@ -101,7 +168,9 @@ def test_term_tables_are_loaded_queried_and_compacted(run, capsys):
     run("as-of --store ~/store --time 2024-03-09T20:00")
     assert "participants" in capsys.readouterr().out
     run("retired --store ~/store")
-    assert "terms/commit=00000001" in capsys.readouterr().out
+    assert (
+        "terms/report=words/term_date=2024-03-09/load=edition-00000001" in capsys.readouterr().out
+    )
 
 
 def test_old_archive_files_are_imported_and_exported(tmp_path, run):
@@ -130,5 +199,5 @@ def test_any_query_runs_by_name(spark, tmp_path, run):
     run("query follow_counts --data DATA --save ~/result")
     run("follow-lists --data DATA --out ~/lists --directions following")
     counts = spark.read.parquet(str(tmp_path / "result")).dropna().select("user_id", "followees")
-    totals = spark.read.parquet(str(tmp_path / "lists/follow_totals")).select("user_id", "total")
-    assert_rows(totals, counts)
+    totals = spark.read.parquet(str(tmp_path / "lists/follow_lists/run-000001/totals"))
+    assert_rows(totals.select("user_id", "total"), counts)

@@ -50,13 +50,14 @@ def test_one_list_is_exported_with_a_total_that_counts_unknown_ids(spark, tiny_d
         FROM accounts JOIN follow_edges ON user_id = followee_id
         GROUP BY ALL ORDER BY total DESC, user_id LIMIT 1""",
     )
+    queries.export_follow_lists(spark, tiny_dir, out_dir=str(tmp_path))
     listed = queries.export_follow_lists(
         spark, tiny_dir, out_dir=str(tmp_path), owners=[name], directions=["followers"]
     )
     lines = [f"{user}\tfollowers\t{row.line}" for row in listed.orderBy("other_id").collect()]
-    assert read_text(tmp_path / "follow_lists").splitlines() == lines
+    assert read_text(tmp_path / "follow_lists/run-000002/lists").splitlines() == lines
     assert 0 < len(lines) < total
-    totals = spark.read.parquet(str(tmp_path / "follow_totals"))
+    totals = spark.read.parquet(str(tmp_path / "follow_lists/run-000002/totals"))
     assert_rows(totals.select("user_id", "direction", "total"), [(user, "followers", total)])
 
 

@@ -66,13 +66,15 @@ def test_a_series_split_over_slices_gets_the_same_samples(spark, span, max_count
     assert_rows(cut, samples_one_by_one(rows, max_count))
 
 
-def test_a_late_reading_joins_the_open_sample(spark):
+def test_an_open_sample_is_continued_but_takes_no_older_reading(spark):
     opened = samples.cut_samples(readings(spark, [(100, 1)]), 30 * SECOND)
-    later = readings(spark, [(5, 2), (129, 4), (130, 8)])
+    later = readings(spark, [(100, 2), (129, 4), (130, 8)])
     more = samples.cut_samples(later, 30 * SECOND, open_samples=opened)
     assert_rows(
         more.select("sample_no", "opened_at", "total"), [(1, at(100), 6.0), (2, at(130), 8.0)]
     )
+    with pytest.raises(Exception, match="older than the open sample"):
+        samples.cut_samples(readings(spark, [(5, 2)]), 30 * SECOND, open_samples=opened).collect()
 
 
 def test_a_first_reading_is_spread_over_a_padded_time(spark):

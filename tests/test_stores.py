@@ -1,23 +1,35 @@
-"""Commit tables, term tables, the report history and the shared scratch folder."""
+"""Load tables, term tables, the report history and the shared scratch folder."""
 
 import shutil
 from datetime import date, timezone
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_rows, at, occurrence_frame, stop_at_commit
+from tests.support import (
+    Stopped,
+    assert_rows,
+    at,
+    frame,
+    occurrence_frame,
+    physical_plan,
+    stop_at_commit,
+)
+from trendstream.filesystem import FileSystem
 from trendstream.operators.trends import add_counts
 from trendstream.scratch import materialize, workspace
-from trendstream.stores.commit_table import CommitTable
+from trendstream.sources.tables import read_table, read_vocabulary
+from trendstream.sources.topics import LogTopic
+from trendstream.stores.load_table import LoadTable
 from trendstream.stores.report_history import ReportHistory
 from trendstream.stores.results import write_once
 from trendstream.stores.retention import retired_folders
 from trendstream.stores.summary_table import SummaryTable
-from trendstream.stores.term_tables import TermTables
-from trendstream.stores.term_views import create_views, publish_views
+from trendstream.stores.term_tables import TermTables, arrival_dates
+from trendstream.stores.term_views import create_views
 
 SCHEMA = "part string, count bigint"
 
@@ -29,7 +41,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return CommitTable(spark, str(tmp_path / "table"), SCHEMA, ["part"])
+    return LoadTable(spark, str(tmp_path / "table"), SCHEMA, ["part"])
 
 
 @pytest.fixture
@@ -42,18 +54,69 @@ def term_tables(spark, tmp_path):
     return tables
 
 
-def test_a_repeated_label_replaces_all_its_rows_and_no_others(table, rows):
+def test_a_label_is_appended_once_and_an_overwrite_replaces_everything(table, rows):
     table.append(rows(("a", 1), ("b", 2)), "first")
     table.append(rows(("a", 3)), "second")
-    table.append(rows(("c", 4)), "first")
-    table.append_once(rows(("a", 5)), "second")
-    assert_rows(table.read(), [("a", 3), ("c", 4)])
-    table.append(rows(), "first")
-    assert_rows(table.read(), [("a", 3)])
+    table.append(rows(("a", 5)), "second")
+    assert_rows(table.read(), [("a", 1), ("b", 2), ("a", 3)])
+    table.overwrite(rows(("c", 4)))
+    assert_rows(table.read(), [("c", 4)])
+    table.overwrite(rows())
+    assert table.read().isEmpty()
+
+
+def test_a_load_that_was_stopped_between_partitions_is_completed(table, rows):
+    rename = FileSystem.rename
+
+    def stopping(files, source, target):
+        if "part=b/load=" in target:
+            raise Stopped
+        rename(files, source, target)
+
+    with patch.object(FileSystem, "rename", stopping), pytest.raises(Stopped):
+        table.append(rows(("a", 1), ("b", 2)), "load")
+    table.append(rows(("a", 1), ("b", 2)), "load")
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
+def test_an_append_that_is_overtaken_by_a_rewrite_is_kept(table, rows):
+    rename = FileSystem.rename
+
+    def overtaken(files, source, target):
+        if target.endswith("load=slow"):
+            table.append(rows(("a", 1)), "quick")
+            table.rewrite(lambda old: old)
+        rename(files, source, target)
+
+    table.append(rows(("a", 0)), "first")
+    with patch.object(FileSystem, "rename", overtaken):
+        table.append(rows(("a", 2)), "slow")
+    assert_rows(table.read(), [("a", 0), ("a", 1), ("a", 2)])
+    assert not any("slow" in path for path in table.retired())
+
+
+def test_old_loads_are_not_listed_to_append_or_to_read_another_partition(
+    spark, table, rows, tmp_path
+):
+    topic, glob, listed = LogTopic(spark, str(tmp_path), "log", partitions=1), FileSystem.glob, []
+    record = frame(spark, "topic_records", [{"record_time": at(0)}])
+
+    def recording(files, folder, pattern):
+        listed.extend(found := glob(files, folder, pattern))
+        return found
+
+    table.append(rows(("a", 1)), "old")
+    topic.deal(record, "old")
+    with patch.object(FileSystem, "glob", recording):
+        topic.deal(record, "new")
+        table.append(rows(("a", 2), ("b", 3)), "new")
+        assert_rows(table.read([("b",)]), [("b", 3)])
+    assert [name for name in listed if "load=" in name] == ["load=new"]
+    assert_rows(topic.read().select("offset_no"), [[0], [1]])
 
 
 def test_a_path_is_never_taken_for_a_pattern(spark, rows, tmp_path):
-    table = CommitTable(spark, str(tmp_path / "site[1] {a}"), SCHEMA, ["part"])
+    table = LoadTable(spark, str(tmp_path / "site[1] {a}"), SCHEMA, ["part"])
     table.append(rows(("a", 1)))
     assert_rows(table.read(), [("a", 1)])
 
@@ -67,7 +130,7 @@ def test_no_rows_leave_no_trace(table, rows, tmp_path):
 def test_a_failed_write_changes_nothing(table, rows, tmp_path):
     table.append(rows(("a", 1)), "load")
     with pytest.raises(Exception, match="made to fail"):
-        table.append(rows(("a", 2)).where(F.raise_error("made to fail").isNull()), "load")
+        table.append(rows(("a", 2)).where(F.raise_error("made to fail").isNull()), "other")
     assert_rows(table.read(), [("a", 1)])
 
 
@@ -106,27 +169,26 @@ def test_a_rewrite_is_checked_before_it_is_published(table, rows):
         table.rewrite(lambda old: old.limit(1), keep_count=True)
     with pytest.raises(ValueError, match="outside"):
         table.rewrite(lambda old: rows(("b", 1)), [("a",)])
-    assert len(table.commits()) == 1
+    assert [folder.name for folder in table.folders()] == ["load"]
 
 
 def test_removing_what_is_retired_changes_no_rows(spark, table, rows):
     table.append(rows(("a", 1), ("c", 9)), "first")
-    table.append(rows(("a", 2), ("b", 3)), "first")
+    table.overwrite(rows(("a", 2), ("b", 3)))
     table.rewrite(lambda old: old, [("a",)])
-    assert len(table.retired()) == 2
+    assert len(table.retired()) == 3
     for path in table.retired():
         shutil.rmtree(path)
-    reopened = CommitTable(spark, table.path, SCHEMA, ["part"])
+    reopened = LoadTable(spark, table.path, SCHEMA, ["part"])
     assert_rows(reopened.read(), [("a", 2), ("b", 3)])
     assert reopened.retired() == []
 
 
 def test_retired_folders_are_found_in_every_table_under_a_root(spark, rows, term_tables, tmp_path):
-    nested = CommitTable(spark, str(tmp_path / "job/counts"), SCHEMA, ["part"])
+    nested = LoadTable(spark, str(tmp_path / "job/counts"), SCHEMA, ["part"])
     nested.append(rows(("a", 1), ("b", 2)), "kept")
     nested.rewrite(lambda old: old, [("a",)])
-    for changed in (rows(("c", 3)), rows()):
-        nested.append(changed, "emptied")
+    nested.rewrite(lambda old: rows(), [("b",)])
     term_tables.compact()
     assert len(nested.retired()) == 2 and len(term_tables.retired()) == 3
     assert retired_folders(spark, str(tmp_path)) == nested.retired() + term_tables.retired()
@@ -153,13 +215,25 @@ def test_reports_count_every_load_in_the_lookback(spark, term_tables):
     assert spark.sql("SELECT count(*) FROM hashtags_terms").first()[0] == 6
 
 
-def test_catalog_views_show_each_stored_row_once(spark, term_tables, tmp_path):
-    publish_views(TermTables(spark, str(tmp_path / "unused")), "trends")
-    assert spark.table("trends.words_terms").isEmpty()
+def test_catalog_views_show_each_stored_row_once_without_being_made_again(spark, tmp_path):
+    tables = TermTables(spark, str(tmp_path / "my terms"))
+    create_views(tables, "trends")
+    assert spark.table("trends.terms").isEmpty()
+    for name in "ab":
+        tables.load(occurrence_frame(spark, [(at(0), name), (at(days=1), "x")]), name)
+        assert_rows(spark.table("trends.hashtags_terms"), tables.read())
+    tables.compact()
+    assert len(tables.retired()) == 2
+    assert_rows(spark.table("trends.terms"), tables.read())
 
-    term_tables.compact()
-    publish_views(term_tables, "trends")
-    assert_rows(spark.table("trends.hashtags_terms"), term_tables.read())
+
+def test_a_backfill_scans_the_posts_once_for_all_days(spark, tiny_dir, tmp_path):
+    posts = read_table(spark, tiny_dir, "posts")
+    days = arrival_dates(posts)
+    with patch.object(TermTables, "replace") as replace:
+        TermTables(spark, str(tmp_path)).backfill(posts, read_vocabulary(spark, tiny_dir), days)
+    assert len(days) > 2 and replace.call_count == 1
+    assert physical_plan(replace.call_args.args[1]).count("posts.parquet") == 1
 
 
 def test_a_report_opens_only_the_dates_it_covers(term_tables):
@@ -174,17 +248,18 @@ def test_compaction_rewrites_closed_dates_only_and_survives_a_stop(term_tables):
     assert_rows(term_tables.read(), before)
 
     term_tables.compact()
-    commits = term_tables.commits()
+    folders = term_tables.folders()
     term_tables.compact()
-    assert term_tables.commits() == commits
+    assert term_tables.folders() == folders
     assert term_tables.files_per_date() == {date(2024, 3, 9): 1, date(2024, 3, 10): 3}
     assert_rows(term_tables.read(), before)
 
 
 def test_a_load_can_be_repeated_after_compaction(spark, term_tables):
     term_tables.compact()
-    term_tables.unmix(["a"])
-    term_tables.load(occurrence_frame(spark, [(at(hours=1), "new")]), "a")
+    again = occurrence_frame(spark, [(at(hours=1), "new")]).withColumn("load_id", F.lit("a"))
+    term_tables.reload(again, ["a"])
+    assert {"b", "c"} <= {folder.name for folder in term_tables.folders()}
     counts = term_tables.read().groupBy("term").count()
     assert_rows(counts, [("new", 1), ("b", 1), ("c", 1), ("x", 2)])
 
@@ -203,7 +278,7 @@ def test_a_snapshot_is_replaced_as_a_whole(spark, tmp_path):
         history.correct(snapshots(corrected, *untouched))
     history.write_missing(snapshots(("hashtags", at(0), 1, "stale", 9)))
     assert_rows(history.snapshots(), [corrected, *untouched])
-    assert len(history.commits()) == 3
+    assert len(history.retired()) == 2
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -5,6 +5,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 from time import monotonic, sleep
 
 import pytest
@@ -19,20 +20,20 @@ from tests.support import (
     expected_rows,
     frame,
     occurrence_frame,
+    replay,
     sql_rows,
     stop_at_commit,
     table_rows,
 )
-from trendstream.functions.times import DAY, HOUR, MINUTE, SECOND
+from trendstream.functions.times import DAY, MINUTE, SECOND
 from trendstream.operators.word_lists import Vocabulary, word_table
 from trendstream.plans.streams import queries
-from trendstream.reports import KEYWORDS, STANDARD_REPORTS, Report
+from trendstream.reports import STANDARD_REPORTS, Report
 from trendstream.sources.tables import read_table, read_vocabulary, stream_table
 from trendstream.sources.topics import LogTopic
 from trendstream.stores.quarantine import Quarantine
-from trendstream.stores.report_history import ReportHistory
 from trendstream.stores.trend_store import TrendStore
-from trendstream.streaming.batches import await_all, for_each_batch, replay
+from trendstream.streaming.batches import await_all, for_each_batch
 from trendstream.streaming.counts import KeywordCounts, SlidingCounts
 from trendstream.streaming.current_posts import CurrentPosts
 from trendstream.streaming.feed import publish_feed
@@ -41,7 +42,6 @@ from trendstream.streaming.relay import Relay
 from trendstream.streaming.samples import SensorSamples
 from trendstream.streaming.sessions import ConnectionSessions
 from trendstream.streaming.trends import analyse_topic, follow_topic, keep_report, store_terms
-from trendstream.streaming.windows import publish_closed_reports
 
 
 @pytest.fixture
@@ -87,7 +87,8 @@ def messages(spark, *values: dict):
 
 def test_feed_to_topic_query(spark, data_dir, folder):
     lines = [row["line"] for row in table_rows(data_dir, "feed_lines") if row["line"].strip()]
-    fits = [line for line in lines if len(line.encode()) + 34 <= 1_048_576]
+    escapes = [sum(11 if c > "\uffff" else 5 for c in line if c > "\x7f") for line in lines]
+    fits = [line for line, more in zip(lines, escapes) if len(line) + more + 34 <= 1_048_576]
     accepted = [value for value in map(plain.message, fits) if value is not None]
     queries.feed_to_topic(spark, data_dir, out_dir=folder)
     records = queries.feed_to_topic(spark, data_dir, out_dir=folder).collect()
@@ -105,7 +106,7 @@ def test_feed_to_topic_query(spark, data_dir, folder):
 
 
 def test_publishing_a_feed_survives_crashes(spark, folder, progress):
-    texts = ['{"id":1}', "{bad", '{"id":1}', "", '{"id":22}', '{"id":3}']
+    texts = ['{"id":1}', "{bad", '{"id":1}', "", '{"id":22}', '{"id":3}', '{"é":3}']
     rows = [{"line_id": n, "received_at": at(n), "line": text} for n, text in enumerate(texts)]
     topic, quarantine = LogTopic(spark, folder, "t", partitions=1), Quarantine(spark, f"{folder}/q")
     job = partial(publish_feed, topic=topic, quarantine=quarantine, progress=progress, max_bytes=42)
@@ -113,7 +114,7 @@ def test_publishing_a_feed_survives_crashes(spark, folder, progress):
     assert_rows(
         topic.read().select("offset_no", "record_time"), [(0, at(0)), (1, at(2)), (2, at(5))]
     )
-    assert_rows(quarantine.read().select("reason"), [["malformed_json"], ["too_large"]])
+    assert_rows(quarantine.read().select("reason"), [["malformed_json"], *[["too_large"]] * 2])
 
 
 def test_reports_survive_crashes_and_any_order(spark, tiny_dir, post_records, folder, progress):
@@ -196,7 +197,7 @@ def test_following_a_topic_skips_its_backlog_but_nothing_later(spark, folder, pr
 
     (term,) = store.terms.read().collect()
     assert term.term == "live" and started <= term.batch_time <= datetime.now()
-    assert len(store.terms.commits()) == 1
+    assert len(store.terms.folders()) == 1
     assert store.history.snapshots().count() == 6
 
 
@@ -301,20 +302,74 @@ def test_relay_clocks_survive_crashes(spark, tiny_dir, folder, progress):
 
 
 @pytest.mark.parametrize(
-    ("report", "expected"),
-    [
-        (KEYWORDS, [(at(hours=1), "a", 2), (at(hours=24), "b", 1)]),
-        (Report("daily", lookback=HOUR, every=DAY), [(at(hours=24), "b", 1)]),
-    ],
+    ("kind", "table", "order"),
+    [(Relay, "feed_lines", "line_id"), (SensorSamples, "sensor_readings", "reading_id")],
 )
-def test_closed_reports_drop_rows_behind_the_watermark(spark, folder, progress, report, expected):
-    arrivals = [(0, "a"), (0.5, "a"), (23.5, "b"), (0.6, "late"), (30, "open"), (30, "open")]
-    found = occurrence_frame(spark, [(at(hours=hour), term) for hour, term in arrivals])
-    history = ReportHistory(spark, folder)
+def test_unordered_files_give_the_same_rows_at_any_batch_size(
+    spark, tiny_dir, tmp_path, kind, table, order
+):
+    rows = read_table(spark, tiny_dir, table)
+    rows.repartition(3, order).write.parquet(f"{tmp_path}/{table}.parquet")
+    whole, in_parts = kind(spark, f"{tmp_path}/whole"), kind(spark, f"{tmp_path}/parts")
+    stream = stream_table(spark, str(tmp_path), table, batch_bytes=None)
+    whole.follow(stream, f"{tmp_path}/a").awaitTermination()
+    with stop_at_commit(after=True), pytest.raises(StreamingQueryException):
+        in_parts.follow(
+            stream, f"{tmp_path}/b", batch_rows=rows.count() // 3 + 1
+        ).awaitTermination()
+    in_parts.follow(stream, f"{tmp_path}/b").awaitTermination()
+    assert_rows(in_parts.result(), whole.result())
+    assert len({label.name for label in tmp_path.glob("parts/*/_loads/*")}) == 3
+
+
+def test_a_line_behind_its_connection_is_quarantined(spark, folder, progress):
+    def line(line_id: int, connection: int, arrival: int) -> dict:
+        text = json.dumps({"created_at": created(at(line_id)), "text": "hi"})
+        return {
+            "line_id": line_id,
+            "connection_id": connection,
+            "received_at": at(arrival),
+            "line": text,
+        }
+
+    relay, lines = Relay(spark, folder), [
+        line(5, 1, 0), line(6, 1, 0), line(3, 1, 1), line(4, 2, 1)
+    ]
     replay(
-        found,
-        F.length("term"),
-        lambda stream: publish_closed_reports(stream, report, MINUTE, history, progress),
-        instalments=2,
+        frame(spark, "feed_lines", lines),
+        "received_at",
+        partial(relay.follow, progress=progress),
+        2,
     )
-    assert_rows(history.snapshots().select("report_time", "term", "count"), expected)
+    assert_rows(relay.result().select("line_id"), [[4], [5], [6]])
+    assert_rows(relay.quarantine.read().drop("raw"), [("1/3", "late_line")])
+
+
+def test_a_reading_behind_its_series_is_set_aside_with_its_own_time(spark, folder, progress):
+    series = {"client_id": 1, "sensor_name": "s", "reading": 1.0}
+    rows = [
+        series | {"reading_id": n, "recorded_at": at(t)} for n, t in enumerate([100, 110, 5, 110])
+    ]
+    table = SensorSamples(spark, folder)
+    replay(
+        frame(spark, "sensor_readings", rows),
+        "reading_id",
+        partial(table.follow, progress=progress),
+        2,
+    )
+    assert_rows(table.result().select("opened_at", "count"), [(at(100), 3)])
+    assert_rows(table.late.read().select("reading_id", "recorded_at"), [(2, at(5))])
+
+
+def test_keyword_counts_open_only_the_seen_posts_of_a_batch_s_hours(spark, folder, progress):
+    uses = [{"id": hour, "created_at": created(at(hours=hour)), "text": "swamp"} for hour in (0, 1)]
+    table = KeywordCounts(spark, folder, word_table(spark, ["swamp"]))
+
+    def follow(records):
+        # Deliberately corrupted, so that reading an earlier hour would fail the batch.
+        for earlier in Path(folder).glob("seen/hour=*/*/*.parquet"):
+            earlier.write_text("not Parquet")
+        return table.follow(records, progress)
+
+    replay(messages(spark, *uses), "offset_no", follow, 2)
+    assert_rows(table.result(), [(at(hours=hour), "swamp", 1, 1) for hour in (0, 1)])

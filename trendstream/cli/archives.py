@@ -1,4 +1,4 @@
-"""Commands that keep text archives and export follow lists."""
+"""Commands that keep text archives and export post logs and follow lists."""
 
 from __future__ import annotations
 
@@ -12,10 +12,12 @@ from trendstream.cli.options import Commands, option
 from trendstream.operators import archives
 from trendstream.operators.follows import DIRECTIONS
 from trendstream.operators.redirects import redirect_paths
+from trendstream.plans.archives.queries import export_post_log
 from trendstream.plans.graphs.queries import export_follow_lists
 from trendstream.sources.tables import read_table
 from trendstream.stores.archives import ArchiveStore, load_entries, read_archive_files
 from trendstream.stores.quarantine import Quarantine
+from trendstream.stores.results import save_result
 
 COMMANDS = Commands()
 
@@ -23,7 +25,7 @@ COMMANDS = Commands()
 _KINDS = {
     "timelines": (archives.timeline_entries, ["posts", "accounts"]),
     "mentions": (archives.mention_entries, ["posts", "accounts"]),
-    "home": (archives.home_entries, ["posts", "accounts", "follow_edges"]),
+    "favorites": (archives.favorite_entries, ["posts", "accounts", "favorites"]),
     "messages": (archives.message_entries, ["direct_messages"]),
 }
 
@@ -39,6 +41,7 @@ _KINDS = {
     option("--zone", "time zone of the dates", default="UTC"),
     option("--iso", "write ISO 8601 dates", action="store_true"),
     option("--expand-links", "follow redirects: on these hosts, or on all", nargs="*"),
+    option("--stats", "folder for a table of each archive's total and new posts"),
 )
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Merge posts or private messages into text archives."""
@@ -47,11 +50,28 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
         quarantine = Quarantine(spark, f"{args.archives}/{args.kind}_quarantine")
         imported = load_entries(read_archive_files(spark, args.import_from), quarantine)
     store = ArchiveStore(spark, f"{args.archives}/{args.kind}")
-    store.upsert(_incoming_entries(spark, args), imported)
+    stats = store.upsert(_incoming_entries(spark, args), imported)
+    if args.stats:
+        save_result(stats, args.stats)
     if args.export_to:
         store.export(args.export_to, args.only)
 
 
+@COMMANDS.add(
+    "post-log",
+    options.DATA,
+    options.OUT,
+    option(
+        "--authors", "user ids, each of which gets a folder (default: all)", nargs="+", type=int
+    ),
+    option("--max-id", "the newest post to include", type=int),
+)
+def _post_log(spark: SparkSession, args: Namespace) -> None:
+    """Export authors' posts as readable logs, newest first."""
+    chosen = {"authors": args.authors, "max_id": args.max_id}
+    export_post_log(spark, args.data, out_dir=args.out, by_author=bool(args.authors), **chosen)
+
+
 @COMMANDS.add(
     "follow-lists",
     options.DATA,

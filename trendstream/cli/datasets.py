@@ -41,10 +41,17 @@ def _to_avro(spark: SparkSession, args: Namespace) -> None:
     _AVRO_SOURCE,
     option("target", "new folder"),
     option("--parts", "numbers of the part files to export (default: all)", nargs="+", type=int),
+    option("--fraction", "export each record with this probability", type=float),
+    option("--seed", "of that sample", type=int, default=0),
+    option("--limit", "export at most so many records", type=int),
 )
 def _to_jsonl(spark: SparkSession, args: Namespace) -> None:
     """Export an Avro dataset as JSON lines."""
     records = avro.read_avro(spark, datasets.resolve_latest(spark, args.source), args.parts)
+    if args.fraction is not None:
+        records = records.sample(fraction=args.fraction, seed=args.seed)
+    if args.limit is not None:
+        records = records.limit(args.limit)
     avro.write_json_lines(records, args.target)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 from trendstream.functions.times import DAY, HOUR, MINUTE, SECOND
 from trendstream.operators import word_lists
 from trendstream.operators.word_lists import STOP_LISTS, Vocabulary
+from trendstream.reports import STANDARD_REPORTS, Report
 from trendstream.schemas import WORD_LISTS
 from trendstream.sources.topics import COMPRESSIONS, POST_TOPIC, Topic, open_topic
 from trendstream.sources.word_lists import bundled_word_lists, read_word_list_files
@@ -51,6 +53,21 @@ def moment(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
+def report_setting(text: str) -> tuple[str, str, timedelta | int]:
+    """Read a setting like ``keywords.every=1d``, ``words.lookback=2h`` or ``hashtags.size=25``."""
+    names = "|".join(report.name for report in STANDARD_REPORTS)
+    if not (parts := re.fullmatch(rf"({names})\.(lookback|every|size)=(.+)", text)):
+        raise ArgumentTypeError(f"expected <{names}>.<lookback|every|size>=<value>, got {text!r}")
+    return parts[1], parts[2], int(parts[3]) if parts[2] == "size" else duration(parts[3])
+
+
+REPORT_SETTINGS = option(
+    "--set",
+    "report settings, like keywords.every=1d; a store must keep those it began with",
+    nargs="+",
+    type=report_setting,
+    default=[],
+)
 DATA = option("--data", "folder of the input tables", required=True)
 OUT = option("--out", "folder to write to", required=True)
 PROGRESS = option("--progress", "folder in which the job keeps its place", required=True)
@@ -74,6 +91,14 @@ def chosen_topic(spark: SparkSession, args: Namespace) -> Topic:
     return open_topic(spark, args.topics, args.topic, args.compression)
 
 
+def chosen_reports(args: Namespace, defaults: Sequence[Report] = STANDARD_REPORTS) -> list[Report]:
+    """The ``defaults`` as the ``REPORT_SETTINGS`` change them."""
+    return [
+        replace(report, **{key: value for name, key, value in args.set if name == report.name})
+        for report in defaults
+    ]
+
+
 def chosen_vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:
     """The words that the ``VOCABULARY`` options name. An unknown stop list is an error."""
     if args.word_lists is None:

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from trendstream.cli import options
 from trendstream.cli.options import Commands, option
 from trendstream.sources.datasets import write_dataset
-from trendstream.sources.tables import read_vocabulary, stream_table
+from trendstream.sources.tables import BATCH_BYTES, read_vocabulary, stream_table
+from trendstream.streaming.batches import BATCH_ROWS
 from trendstream.streaming.counts import KeywordCounts, SlidingCounts
 from trendstream.streaming.current_posts import CurrentPosts
 from trendstream.streaming.relay import Relay
@@ -37,6 +38,8 @@ _JOBS = {
     options.PROGRESS,
     options.INTERVAL,
     options.TOPIC_NAME,
+    option("--batch-bytes", "most input in a batch", type=int, default=BATCH_BYTES),
+    option("--batch-rows", "the same for relay and samples", type=int, default=BATCH_ROWS),
     option("--save", "new folder for the job's result once it has caught up, as Parquet"),
 )
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -44,9 +47,11 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     kind, table = _JOBS[args.name]
     settings = [read_vocabulary(spark, args.data).watch_words] if kind is KeywordCounts else []
     job = kind(spark, args.out, *settings)
-    rows = stream_table(spark, args.data, table)
+    # Jobs that need their rows in order take all that has arrived, and cut it up themselves.
+    limits = {"batch_rows": args.batch_rows} if kind in (Relay, SensorSamples) else {}
+    rows = stream_table(spark, args.data, table, None if limits else args.batch_bytes)
     if table == "topic_records":
         rows = rows.where(rows.topic == args.topic)
-    job.follow(rows, args.progress, args.interval).awaitTermination()
+    job.follow(rows, args.progress, args.interval, **limits).awaitTermination()
     if args.save:
         write_dataset(job.result(), args.save)

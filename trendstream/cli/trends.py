@@ -4,54 +4,73 @@ from __future__ import annotations
 
 from argparse import Namespace
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trendstream.cli import options
-from trendstream.cli.options import Commands, chosen_topic, chosen_vocabulary, option
+from trendstream.cli.options import (
+    Commands,
+    chosen_reports,
+    chosen_topic,
+    chosen_vocabulary,
+    option,
+)
 from trendstream.operators.offsets import EARLIEST, LATEST
 from trendstream.operators.trends import term_series
 from trendstream.operators.word_lists import word_table
 from trendstream.plans.trends import queries
-from trendstream.reports import STANDARD_REPORTS
-from trendstream.sources.tables import read_table
+from trendstream.reports import KEYWORDS, STANDARD_REPORTS, reports_watching
+from trendstream.sources.tables import read_table, read_vocabulary
 from trendstream.sources.text_files import read_feed_files, read_lines
 from trendstream.stores.quarantine import Quarantine
-from trendstream.stores.report_logs import ReportLog, log_entries
+from trendstream.stores.report_logs import ReportLog, closed_snapshots, log_entries
 from trendstream.stores.results import save_result
 from trendstream.stores.retention import retired_folders
 from trendstream.stores.term_tables import arrival_dates
-from trendstream.stores.term_views import publish_views
+from trendstream.stores.term_views import create_views
 from trendstream.stores.trend_store import TrendStore
 from trendstream.streaming.feed import publish_feed
 from trendstream.streaming.trends import analyse_topic, feed_to_charts
 
 COMMANDS = Commands()
 
-_FEED = option("--feed", "folder that receives files of JSON lines", required=True)
+_FEED = (
+    option("--feed", "folder that receives files of JSON lines", required=True),
+    option("--by-creation", "time posts by created_at, not by their file", action="store_true"),
+)
 _STORE = option("--store", "folder of the term tables and report history", required=True)
 _REPORTS = {report.name: report for report in STANDARD_REPORTS}
 
 
-@COMMANDS.add("run", _FEED, *options.TOPIC, *options.VOCABULARY, _STORE, options.PROGRESS)
+@COMMANDS.add(
+    "run",
+    *_FEED,
+    *options.TOPIC,
+    *options.VOCABULARY,
+    options.REPORT_SETTINGS,
+    _STORE,
+    options.PROGRESS,
+)
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take new feed files through all stages: topic, term tables, history and chart series."""
+    vocabulary = chosen_vocabulary(spark, args)
     feed_to_charts(
-        read_feed_files(spark, args.feed, streaming=True),
+        _feed_lines(spark, args),
         chosen_topic(spark, args),
-        chosen_vocabulary(spark, args),
+        vocabulary,
         TrendStore(spark, args.store),
         args.progress,
+        chosen_reports(args, reports_watching(vocabulary.watch_words.count())),
     )
 
 
-@COMMANDS.add("publish-feed", _FEED, *options.TOPIC, _STORE, options.PROGRESS, options.INTERVAL)
+@COMMANDS.add("publish-feed", *_FEED, *options.TOPIC, _STORE, options.PROGRESS, options.INTERVAL)
 def _publish_feed(spark: SparkSession, args: Namespace) -> None:
     """Copy a captured feed into the post topic."""
     publish_feed(
-        read_feed_files(spark, args.feed, streaming=True),
+        _feed_lines(spark, args),
         chosen_topic(spark, args),
         TrendStore(spark, args.store).quarantine,
         args.progress,
@@ -63,6 +82,7 @@ def _publish_feed(spark: SparkSession, args: Namespace) -> None:
     "analyse",
     *options.TOPIC,
     *options.VOCABULARY,
+    options.REPORT_SETTINGS,
     _STORE,
     options.PROGRESS,
     options.INTERVAL,
@@ -72,13 +92,15 @@ def _publish_feed(spark: SparkSession, args: Namespace) -> None:
 )
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Turn the post topic into term tables and the history of the four reports."""
+    vocabulary = chosen_vocabulary(spark, args)
+    reports = chosen_reports(args, reports_watching(vocabulary.watch_words.count()))
     analyse_topic(
         chosen_topic(spark, args).stream(args.progress, LATEST if args.from_latest else EARLIEST),
-        chosen_vocabulary(spark, args),
+        vocabulary,
         TrendStore(spark, args.store),
         args.progress,
         args.interval,
-        reports=() if args.terms_only else STANDARD_REPORTS,
+        reports=() if args.terms_only else reports,
         wall_clock=args.wall_clock,
     )
 
@@ -102,8 +124,12 @@ def _series(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Compute one report's whole history from the stored posts."""
     chosen = {name: getattr(args, name) for name in ("lookback", "every", "size")}
+    watch_words = None
+    if args.name == KEYWORDS.name:
+        listed = word_table(spark, args.watch) if args.watch else None
+        watch_words = listed or read_vocabulary(spark, args.data).watch_words
+        chosen["size"] = args.size or max(watch_words.count(), 1)
     report = replace(_REPORTS[args.name], **{k: v for k, v in chosen.items() if v is not None})
-    watch_words = word_table(spark, args.watch) if args.watch else None
     query = {
         "hashtags": queries.trending_hashtags,
         "words": queries.trending_words,
@@ -130,21 +156,25 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(
     "as-of",
     _STORE,
+    options.REPORT_SETTINGS,
     option("--time", "ISO time, UTC by default", type=options.moment, required=True),
 )
 def _as_of(spark: SparkSession, args: Namespace) -> None:
     """Answer the four reports for one moment from the term tables, and add them to the history."""
     store = TrendStore(spark, args.store)
-    store.history.write(store.terms.snapshots_as_of(args.time))
+    (keywords,) = chosen_reports(args, [KEYWORDS])
+    watched = store.terms.terms_before(args.time, keywords).select("term").distinct().count()
+    reports = chosen_reports(args, reports_watching(watched))
+    store.history.write(store.terms.snapshots_as_of(args.time, reports))
     snapshots = store.history.snapshots()
     listed = snapshots.where(snapshots.report_time == args.time).orderBy("report", "rank")
-    listed.show(sum(report.size for report in STANDARD_REPORTS), truncate=False)
+    listed.show(sum(report.size for report in reports), truncate=False)
 
 
 @COMMANDS.add("views", _STORE, option("--database", "in Spark's catalog", required=True))
 def _views(spark: SparkSession, args: Namespace) -> None:
-    """Offer the present term tables to SQL clients, as views in a database."""
-    publish_views(TrendStore(spark, args.store).terms, args.database)
+    """Offer the term tables to SQL clients, as views that show every later load too."""
+    create_views(TrendStore(spark, args.store).terms, args.database)
 
 
 @COMMANDS.add("compact", _STORE)
@@ -160,12 +190,22 @@ def _retired(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
-@COMMANDS.add("write-logs", _STORE, options.OUT)
+@COMMANDS.add(
+    "write-logs",
+    _STORE,
+    options.OUT,
+    options.REPORT_SETTINGS,
+    option(
+        "--lateness", "wait this long for late posts", type=options.duration, default=timedelta()
+    ),
+    option("--final", "also log the look-backs that are still filling", action="store_true"),
+)
 def _write_logs(spark: SparkSession, args: Namespace) -> None:
-    """Append the history's new snapshots to one text log per report."""
+    """Append the history's newly closed snapshots to one text log per report."""
     snapshots = TrendStore(spark, args.store).history.snapshots()
-    for report in STANDARD_REPORTS:
-        ReportLog(spark, f"{args.out}/{report.name}", report).extend(snapshots)
+    for report in chosen_reports(args):
+        due = snapshots if args.final else closed_snapshots(snapshots, report, args.lateness)
+        ReportLog(spark, f"{args.out}/{report.name}", report).extend(due)
 
 
 @COMMANDS.add("read-logs", option("--logs", "folder of report logs", required=True), options.OUT)
@@ -173,3 +213,7 @@ def _read_logs(spark: SparkSession, args: Namespace) -> None:
     """Load report logs into a history table and a table of chart series."""
     entries = log_entries(read_lines(spark, args.logs), Quarantine(spark, f"{args.out}/quarantine"))
     save_result(term_series(save_result(entries, f"{args.out}/history")), f"{args.out}/series")
+
+
+def _feed_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_feed_files(spark, args.feed, streaming=True, by_creation=args.by_creation)

@@ -84,6 +84,18 @@ class FileSystem:
         """Set a modification time, in milliseconds since the epoch."""
         self._fs.setTimes(self._path(path), modified_ms, -1)
 
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str, limit: int = 2**31 - 1) -> bytes:
+        """The content of a small file, or the first bytes of any."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readNBytes(limit))
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file. An existing one is never replaced."""
         self.write_bytes(path, text.encode())

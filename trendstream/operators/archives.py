@@ -19,17 +19,22 @@ from trendstream.functions.times import format_time
 from trendstream.operators.posts import (
     dated,
     latest_deliveries,
-    with_author_name,
+    with_account_name,
     with_full_text,
     with_mentioned_account,
+    with_resolved_names,
     with_text,
 )
 from trendstream.operators.ranking import latest
 from trendstream.operators.redirects import with_expanded_links
-from trendstream.operators.timelines import PAGE_SIZE, home_timelines
+from trendstream.operators.skew import join_skewed
 
 ENTRY_KEY = ("archive", "item_id")
 
+# What a saved line may start with: a short plain number, or any that fits 64 bits.
+PLAIN_ID = r"\d{1,18}"
+ANY_ID = r"-?\d+"
+
 _CLOCK = r"\d\d:\d\d:\d\d"
 _HEADING = rf"^(?!0000)\d{{4}}-\d\d-\d\d(?: {_CLOCK} UTC|T{_CLOCK}\+00:00) <([^>]*)> ?"
 
@@ -53,13 +58,13 @@ class LineStyle:
         return items.withColumn("rest", filled("{} <{}> {}", date, author, body))
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``item_id`` and ``rest`` of each trimmed ``line``; null if it is not valid."""
+def split_lines(lines: DataFrame, id_pattern: str = ANY_ID) -> DataFrame:
+    """Add the ``item_id`` and ``rest`` of each trimmed ``line``; an invalid one has no id."""
     line = F.col("_trimmed")
-    parts = F.when(line.rlike(r"^\d{1,18} "), F.split(line, " ", 2))
+    parts = F.when(line.rlike(f"^{id_pattern} "), F.split(line, " ", 2))
     return (
         lines.withColumn("_trimmed", once(trimmed("line")))
-        .withColumns({"item_id": F.get(parts, 0).cast("bigint"), "rest": F.get(parts, 1)})
+        .withColumns({"item_id": F.get(parts, 0).try_cast("bigint"), "rest": F.get(parts, 1)})
         .drop("_trimmed")
     )
 
@@ -87,39 +92,34 @@ def with_line_fields(entries: DataFrame) -> DataFrame:
 def timeline_ids(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """The ``archive`` and ``item_id`` of the ``timeline_entries``, found without moving a text."""
     emptied = posts.withColumn("text", F.when(F.col("text").isNotNull(), ""))
-    return _owned(emptied, accounts).select(*ENTRY_KEY)
+    return _owned(_archivable(emptied), accounts).select(*ENTRY_KEY)
 
 
 def timeline_entries(
     posts: DataFrame, accounts: DataFrame, style: LineStyle = LineStyle()
 ) -> DataFrame:
     """Each known account's own posts, retweets in full, in an archive named after the account."""
-    owned = with_full_text(_owned(posts, accounts), accounts)
-    lines = style.with_rest(owned, ["item_id"], "author_name", "full_text")
-    return lines.select(*ENTRY_KEY, "rest")
+    return _owned(_full_lines(posts, accounts, style), accounts).select(*ENTRY_KEY, "rest")
 
 
 def mention_entries(
     posts: DataFrame, accounts: DataFrame, style: LineStyle = LineStyle()
 ) -> DataFrame:
     """The posts that mention each account, in an archive named by the account's id."""
-    mentioning = with_author_name(_archivable(posts).where(F.col("text").contains("@")), accounts)
-    lines = style.with_rest(mentioning, ["post_id"], "author_name", "text")
-    return _filed_under("mentioned_id", with_mentioned_account(lines, accounts))
+    named = with_resolved_names(_archivable(posts).where(F.col("text").contains("@")), accounts)
+    lines = style.with_rest(named, ["post_id"], "author_name", "text")
+    filed = with_mentioned_account(lines, accounts).withColumnRenamed("post_id", "item_id")
+    return filed.select(F.col("mentioned_id").cast("string").alias("archive"), "item_id", "rest")
 
 
-def home_entries(
-    posts: DataFrame,
-    accounts: DataFrame,
-    edges: DataFrame,
-    style: LineStyle = LineStyle(),
-    size: int = PAGE_SIZE,
+def favorite_entries(
+    posts: DataFrame, accounts: DataFrame, favorites: DataFrame, style: LineStyle = LineStyle()
 ) -> DataFrame:
-    """The ``size`` newest posts of each home timeline, in an archive named by the reader's id."""
-    named = with_full_text(with_author_name(_archivable(posts), accounts), accounts)
-    lines = style.with_rest(named, ["post_id"], "author_name", "full_text")
-    pages = home_timelines(lines.select("post_id", "user_id", "rest"), edges, size)
-    return _filed_under("reader_id", pages)
+    """The posts that each known account has marked, in the archive ``<its name>-favorites``."""
+    named = with_account_name(favorites, accounts, "user_id", "owner").dropna(subset="owner")
+    marks = named.select(filled("{}-favorites", "owner").alias("archive"), "post_id").distinct()
+    marked = join_skewed(marks, _full_lines(posts, accounts, style), "post_id")
+    return marked.select("archive", F.col("post_id").alias("item_id"), "rest")
 
 
 def message_entries(messages: DataFrame, style: LineStyle = LineStyle()) -> DataFrame:
@@ -161,12 +161,11 @@ def _archivable(posts: DataFrame) -> DataFrame:
     return dated(with_text(latest_deliveries(posts)))
 
 
-def _owned(posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    named = with_author_name(_archivable(posts), accounts).dropna(subset="account_name")
-    return named.withColumnsRenamed({"account_name": "archive", "post_id": "item_id"})
+def _full_lines(posts: DataFrame, accounts: DataFrame, style: LineStyle) -> DataFrame:
+    full = with_full_text(_archivable(posts), accounts)
+    return style.with_rest(full, ["post_id"], "author_name", "full_text")
 
 
-def _filed_under(owner_id: str, lines: DataFrame) -> DataFrame:
-    return lines.select(
-        F.col(owner_id).cast("string").alias("archive"), F.col("post_id").alias("item_id"), "rest"
-    )
+def _owned(posts: DataFrame, accounts: DataFrame) -> DataFrame:
+    named = with_account_name(posts, accounts, "user_id", "archive").dropna(subset="archive")
+    return named.withColumnRenamed("post_id", "item_id")

@@ -9,7 +9,7 @@ from trendstream.functions import rendering
 from trendstream.functions.columns import once
 from trendstream.functions.entities import decode_entities
 from trendstream.functions.text import is_blank, mentioned_names, non_empty
-from trendstream.functions.times import parse_created_at
+from trendstream.functions.times import format_time, parse_created_at
 from trendstream.operators.ranking import latest
 from trendstream.operators.skew import join_skewed
 
@@ -44,26 +44,33 @@ def with_account_name(rows: DataFrame, accounts: DataFrame, user: str, name: str
     return join_skewed(rows, names, user, "left")
 
 
-def with_author_name(posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``account_name``, and ``author_name``: the row's own name, or else the account's."""
-    named = with_account_name(posts, accounts, "user_id", "account_name")
-    return named.withColumn("author_name", F.coalesce(non_empty("screen_name"), "account_name"))
+def with_resolved_names(posts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``author_name`` and a retweet's ``original_name``: the row's own, or else the account's.
+
+    Few rows lack a name, and only those are joined; the texts of the others are not shuffled.
+    """
+    original = F.col("retweeted_status")
+    author_name, original_name = non_empty("screen_name"), non_empty(original.screen_name)
+    lacks_name = author_name.isNull() | (original.isNotNull() & original_name.isNull())
+    lacking = with_account_name(posts.where(lacks_name), accounts, "user_id", "author_name")
+    lacking = with_account_name(lacking, accounts, "retweeted_user_id", "original_name")
+    own = {"author_name": author_name, "original_name": original_name}
+    filled = {
+        "author_name": F.coalesce(author_name, "author_name"),
+        "original_name": F.when(original.isNotNull(), F.coalesce(original_name, "original_name")),
+    }
+    return posts.where(~lacks_name).withColumns(own).unionByName(lacking.withColumns(filled))
 
 
 def with_full_text(posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``original_name``, the author retweeted, and ``full_text``.
+    """Add the resolved names and ``full_text``.
 
     A retweet's own text may be cut short, so it is rebuilt from the original.
     """
-    original = F.col("retweeted_status")
-    name = F.coalesce(non_empty(original.screen_name), "_original_account")
-    retweet = rendering.filled("RT @{}: {}", name, original.text)
-    columns = {
-        "original_name": F.when(original.isNotNull(), name),
-        "full_text": F.when(original.text.isNotNull(), retweet).otherwise(F.col("text")),
-    }
-    named = with_account_name(posts, accounts, "retweeted_user_id", "_original_account")
-    return named.withColumns(columns).drop("_original_account")
+    original = F.col("retweeted_status.text")
+    retweet = rendering.filled("RT @{}: {}", "original_name", original)
+    full_text = F.when(original.isNotNull(), retweet).otherwise(F.col("text"))
+    return with_resolved_names(posts, accounts).withColumn("full_text", full_text)
 
 
 def with_mentioned_account(posts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -75,11 +82,15 @@ def with_mentioned_account(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     return join_skewed(posts.withColumn("_name", F.explode(names)), known, "_name").drop("_name")
 
 
-def with_renderings(posts: DataFrame) -> DataFrame:
-    """Add ``<style>_text`` for each of the ``STYLES``; null where it would be blank."""
+def with_renderings(posts: DataFrame, stamp: str | None = None, zone: str = "UTC") -> DataFrame:
+    """Add ``<style>_text`` for each of the ``STYLES``; null where it would be blank.
+
+    With one of the ``TIME_STYLES`` for a ``stamp``, the default style starts with the post's time.
+    """
     decoded = F.col("_decoded")
+    stamps = [format_time(parse_created_at("created_at"), stamp, zone)] if stamp else []
     renderings = {
-        "default_text": rendering.default_style(decoded),
+        "default_text": F.concat_ws(" ", *stamps, rendering.default_style(decoded)),
         "verbose_text": rendering.verbose_style(decoded),
         "urls_text": rendering.urls_style(F.col("text")),
         "json_text": rendering.json_style(decoded, posts.columns),

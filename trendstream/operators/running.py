@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trendstream.functions.columns import ColumnOrName, as_column
 from trendstream.operators.sizing import spread_by
 from trendstream.operators.skew import SLICE, split_hot_groups, with_slices
-from trendstream.scratch import cached
+from trendstream.scratch import cached, materialize
 
 _GROUP = "_group"
 
@@ -93,24 +93,42 @@ def with_running_in_slices(
     return joined.withColumns(results).drop(SLICE, _GROUP, "_carried")
 
 
+def numbered_in_order(rows: DataFrame, by: str, order: str) -> DataFrame:
+    """``rows`` with a ``row_no`` from 0 along ``order`` in each of a fixed number of groups.
+
+    One shuffle by ranges sorts them, however large a group is. The column ``by`` is never null.
+    """
+    by_origin = rows.withColumn("_task", F.spark_partition_id())
+    in_ranges = by_origin.repartitionByRange(by, order, "_task")
+    return _without_gaps(materialize(_numbered_in_tasks(in_ranges, by, order)), [by], "_task")
+
+
 @contextmanager
 def numbered_by_task(rows: DataFrame, order: str) -> Iterator[DataFrame]:
     """``rows`` with a ``row_no`` from 0 without gaps, for use inside the block. None is shuffled.
 
     Each task numbers its own rows by ``order``, and tasks follow each other by their first rows.
     """
-    in_order = rows.sortWithinPartitions(order).withColumns(
+    with cached(_numbered_in_tasks(rows, order)) as kept:
+        yield _without_gaps(kept, [], order)
+
+
+def _numbered_in_tasks(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.sortWithinPartitions(*order).withColumns(
         {"_task": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
     )
-    with cached(in_order) as kept:
-        tasks = kept.groupBy("_task").agg(
-            F.count("*").alias("size"), F.min("row_no").alias("first_no"), F.min(order).alias("at")
-        )
-        before = F.sum("size").over(Window.orderBy("at", "_task")) - F.col("size")
-        # One row per task, whatever the number of rows.
-        shifts = tasks.select("_task", (before - F.col("first_no")).alias("_shift"))
-        shifted = kept.join(F.broadcast(shifts), "_task")
-        yield shifted.withColumn("row_no", F.col("row_no") + F.col("_shift")).drop(*shifts.columns)
+
+
+def _without_gaps(numbered: DataFrame, by: Sequence[str], task_order: str) -> DataFrame:
+    """Shift each task's numbers so that they go on from those of the group's earlier tasks."""
+    tasks = numbered.groupBy("_task", *by).agg(
+        F.count("*").alias("size"), F.min("row_no").alias("first_no"), F.min(task_order).alias("at")
+    )
+    before = F.sum("size").over(Window.partitionBy(*by).orderBy("at", "_task")) - F.col("size")
+    # At most one row per task and one per group, whatever the number of rows.
+    shifts = tasks.select("_task", *by, (before - F.col("first_no")).alias("_shift"))
+    shifted = numbered.join(F.broadcast(shifts), ["_task", *by])
+    return shifted.withColumn("row_no", F.col("row_no") + F.col("_shift")).drop("_task", "_shift")
 
 
 def _with_values(rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:

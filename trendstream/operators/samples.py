@@ -46,7 +46,7 @@ def cut_samples(
     """Cut each series into samples, continuing from its sample in ``open_samples`` if it has one.
 
     A continued sample's row counts only these ``readings``. A reading older than the open sample
-    is treated as if it had been taken when that sample opened.
+    fails the job.
     """
     sampled = _with_samples(readings, max_age, max_count, open_samples)
     return merge_samples(sampled.withColumnRenamed("recorded_at", "last_at"))
@@ -159,7 +159,9 @@ def _continued(steps: DataFrame, open_samples: DataFrame) -> DataFrame:
     )
     openings = carried.select(*SERIES, F.col("at").alias("opening"))
     later = join_skewed(steps, openings, SERIES, "left")
-    in_order = later.withColumn("at", F.greatest("at", "opening")).drop("opening")
+    refusal = F.raise_error("a reading is older than the open sample of its series")
+    checked = F.when(F.col("at") < F.col("opening"), refusal).otherwise(F.col("at"))
+    in_order = later.withColumn("at", checked).drop("opening")
     return in_order.unionByName(_as_first_rows(carried))
 
 

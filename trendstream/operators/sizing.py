@@ -39,16 +39,6 @@ def tasks_for(rows: DataFrame) -> int:
     return min(max(size // _AMPLE_TASK_BYTES, one_wave, 1), shuffle_tasks(spark))
 
 
-def session_for(rows: DataFrame) -> SparkSession:
-    """A session of its own for a stateful stream over ``rows``, with ``tasks_for`` them.
-
-    Such a stream keeps a state store for every shuffle task, and cannot adapt their number.
-    """
-    session = rows.sparkSession.newSession()
-    session.conf.set(_SHUFFLE_TASKS, tasks_for(rows))
-    return session
-
-
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` ahead of work that is large for the bytes it reads.
 

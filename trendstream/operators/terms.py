@@ -6,6 +6,7 @@ and a ``term``. Repeats all count; null and empty terms never do. They work on s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -88,8 +89,10 @@ def occurrences(terms: DataFrame, report: Report, time: ColumnOrName) -> DataFra
     )
 
 
-def all_occurrences(posts: DataFrame, vocabulary: Vocabulary, time: ColumnOrName) -> DataFrame:
-    """``(report, term_time, term)`` for all four reports, in one pass over the posts."""
+def all_occurrences(
+    posts: DataFrame, vocabulary: Vocabulary, time: ColumnOrName, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``(report, term_time, term)`` and the columns to ``keep``, for all reports in one pass."""
     candidates = F.concat(
         F.array(first_hashtag(), "screen_name"), F.coalesce(tokens("text"), F.array())
     )
@@ -102,10 +105,10 @@ def all_occurrences(posts: DataFrame, vocabulary: Vocabulary, time: ColumnOrName
     )
     return (
         posts.withColumn("term_time", as_column(time))
-        .select("term_time", F.posexplode(candidates).alias("slot", "term"))
+        .select("term_time", *keep, F.posexplode(candidates).alias("slot", "term"))
         .where(F.col("term") != "")
         .join(broadcast_if_small(_word_roles(vocabulary)), "term", "left")
-        .select(F.explode(reports).alias("report"), "term_time", "term")
+        .select(F.explode(reports).alias("report"), "term_time", "term", *keep)
         .where(F.col("report").isNotNull())
     )
 

@@ -1,16 +1,11 @@
 WITH incoming AS (
-    SELECT author.screen_name AS archive, post_id AS item_id, concat(
-        strftime(posted_at, '%Y-%m-%d %H:%M:%S UTC <'),
-        coalesce(nullif(post.screen_name, ''), author.screen_name), '> ',
-        replace(replace(coalesce(
-            'RT @' || coalesce(nullif(retweeted_status.screen_name, ''), original.screen_name, '')
-                || ': ' || retweeted_status.text,
-            text), chr(10), '\n'), chr(13), '\r')) AS rest
-    FROM latest_deliveries AS post
-    JOIN accounts AS author ON author.user_id = post.user_id
-    LEFT JOIN accounts AS original ON original.user_id = retweeted_user_id
-    WHERE text IS NOT NULL AND posted_at IS NOT NULL
+    SELECT screen_name AS archive, post_id AS item_id, rest
+    FROM archived_posts JOIN accounts ON user_id = author_id
+),
+saved AS (
+    FROM split_archive_lines
+    WHERE folder = 'timelines' AND regexp_matches(line, '^-?\d+ ') AND item_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY archive, item_id ORDER BY line_id DESC) = 1
 )
 SELECT archive, item_id AS post_id, item_id || ' ' || coalesce(incoming.rest, saved.rest) AS line
-FROM incoming
-FULL JOIN (FROM archive_lines WHERE folder = 'timelines') AS saved USING (archive, item_id)
+FROM incoming FULL JOIN saved USING (archive, item_id)

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.functions.rendering import log_entry
 from trendstream.operators import archives, timelines
-from trendstream.operators.archives import LineStyle
-from trendstream.operators.posts import (
-    DELIVERY,
-    latest_deliveries,
-    with_author_name,
-    with_full_text,
-    with_text,
-)
+from trendstream.operators.archives import ANY_ID, PLAIN_ID, LineStyle
+from trendstream.operators.posts import DELIVERY, latest_deliveries, with_full_text, with_text
+from trendstream.operators.renames import name_periods
+from trendstream.operators.running import running_sum, with_running
+from trendstream.operators.skew import join_skewed
 from trendstream.scratch import materialize, output_folder
-from trendstream.sources.tables import read_table, read_vocabulary
+from trendstream.sources.tables import read_table
 from trendstream.sources.text_files import write_text
 from trendstream.stores.archives import ArchiveStore, load_entries
 from trendstream.stores.quarantine import Quarantine
+from trendstream.stores.results import new_export, save_result
+
+_ENTRY_END = "\n\n\n"
 
 
 def archive_timelines(
@@ -33,7 +35,7 @@ def archive_timelines(
     out_dir = output_folder(spark, out_dir)
     store = ArchiveStore(spark, f"{out_dir}/timelines")
     incoming = archives.timeline_entries(*_posts_and_accounts(spark, data_dir), style)
-    store.upsert(incoming, imported=_saved_entries(spark, data_dir, "timelines", out_dir))
+    store.upsert(incoming, imported=_saved_entries(spark, data_dir, "timelines", ANY_ID, out_dir))
     return store.lines().withColumnRenamed("item_id", "post_id")
 
 
@@ -47,22 +49,27 @@ def archive_mentions(
     """Keep for every account an archive of the posts that mention it."""
     store = ArchiveStore(spark, f"{output_folder(spark, out_dir)}/mentions")
     store.upsert(archives.mention_entries(*_posts_and_accounts(spark, data_dir), style))
-    return _lines_by_user(store)
+    return store.lines().select(
+        F.col("archive").cast("bigint").alias("user_id"), F.col("item_id").alias("post_id"), "line"
+    )
 
 
-def archive_home_timelines(
+def archive_favorites(
     spark: SparkSession,
     data_dir: str,
     *,
     out_dir: str | None = None,
     style: LineStyle = LineStyle(),
-    size: int = timelines.PAGE_SIZE,
 ) -> DataFrame:
-    """Add the newest page of every user's home timeline to an archive of what they were shown."""
-    store = ArchiveStore(spark, f"{output_folder(spark, out_dir)}/home")
-    edges = read_table(spark, data_dir, "follow_edges")
-    store.upsert(archives.home_entries(*_posts_and_accounts(spark, data_dir), edges, style, size))
-    return _lines_by_user(store)
+    """Keep for every account an archive of the posts that it has marked as favourites.
+
+    Each archive's total and new posts are saved as a table.
+    """
+    out_dir = output_folder(spark, out_dir)
+    store = ArchiveStore(spark, f"{out_dir}/favorites")
+    tables = *_posts_and_accounts(spark, data_dir), read_table(spark, data_dir, "favorites")
+    save_result(store.upsert(archives.favorite_entries(*tables, style)), f"{store.path}_stats")
+    return store.lines().withColumnRenamed("item_id", "post_id")
 
 
 def archive_direct_messages(
@@ -76,7 +83,7 @@ def archive_direct_messages(
     out_dir = output_folder(spark, out_dir)
     store = ArchiveStore(spark, f"{out_dir}/messages")
     incoming = archives.message_entries(read_table(spark, data_dir, "direct_messages"), style)
-    store.upsert(incoming, imported=_saved_entries(spark, data_dir, "messages", out_dir))
+    store.upsert(incoming, imported=_saved_entries(spark, data_dir, "messages", PLAIN_ID, out_dir))
     return store.lines().withColumnRenamed("item_id", "message_id")
 
 
@@ -84,32 +91,44 @@ def scan_archives(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     """Read the saved text archives back into a table of ids, dates, authors and texts."""
     quarantine = Quarantine(spark, f"{output_folder(spark, out_dir)}/quarantine")
     lines = _saved_lines(spark, data_dir, "timelines", "messages")
-    return archives.with_line_fields(load_entries(lines, quarantine, ["folder", "archive"]))
+    entries = load_entries(lines, quarantine, ["folder", "archive"], PLAIN_ID)
+    return archives.with_line_fields(entries)
 
 
 def archive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total and the newly added posts of each timeline archive, with a grand total."""
-    old = archives.split_lines(_saved_lines(spark, data_dir, "timelines")).dropna(subset="item_id")
+    lines = _saved_lines(spark, data_dir, "timelines")
+    old = archives.split_lines(lines, PLAIN_ID).dropna(subset="item_id")
     return archives.merge_stats(old, archives.timeline_ids(*_posts_and_accounts(spark, data_dir)))
 
 
 def export_post_log(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, by_author: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    by_author: bool = False,
+    authors: Sequence[int] | None = None,
+    max_id: int | None = None,
 ) -> DataFrame:
     """Export every author's posts as a readable multi-line log, newest first.
 
-    The logs follow each other through evenly sized files or, ``by_author``, get a folder each.
+    The logs follow each other through evenly sized files, and an index has each one's ``bytes``
+    and its ``first_byte`` in those files, taken in name order. ``by_author``, each log gets a
+    folder instead. The export can be limited to some ``authors``, and to posts up to ``max_id``.
     """
-    posts = with_text(latest_deliveries(read_table(spark, data_dir, "posts")))
+    posts = read_table(spark, data_dir, "posts")
+    if max_id is not None:
+        posts = posts.where(F.col("post_id") <= max_id)
+    if authors is not None:
+        posts = posts.where(F.col("user_id").isin(*authors))
+    posts = with_text(latest_deliveries(posts))
     entries = materialize(posts.select("post_id", "user_id", log_entry().alias("entry")))
-    write_text(
-        entries,
-        "entry",
-        f"{output_folder(spark, out_dir)}/post_log",
-        order=["user_id", F.desc("post_id")],
-        folders=["user_id"] if by_author else [],
-        terminator="\n\n\n",
-    )
+    with new_export(spark, f"{output_folder(spark, out_dir)}/post_log") as export:
+        order, folders = ["user_id", F.desc("post_id")], ["user_id"] if by_author else []
+        write_text(entries, "entry", f"{export}/logs", order, folders, _ENTRY_END)
+        if not by_author:
+            _log_index(entries).write.parquet(f"{export}/index")
     return timelines.newest_first(entries).select("post_id", "user_id", "position", "entry")
 
 
@@ -132,23 +151,21 @@ def mention_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _page_rows(pages, "mentioned_id")
 
 
-def search_posts(
-    spark: SparkSession, data_dir: str, *, searches: DataFrame | None = None
-) -> DataFrame:
-    """For every search, the twenty newest posts that hold all of its words, oldest first.
-
-    By default each watch word is a search.
-    """
-    if searches is None:
-        searches = read_vocabulary(spark, data_dir).watch_words.toDF("search")
+def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every saved search, the twenty newest posts that hold all of its words, oldest first."""
+    searches = read_table(spark, data_dir, "searches")
     pages = timelines.search_timelines(_latest_posts(spark, data_dir), searches)
-    return _page_rows(pages, "search")
+    return _page_rows(join_skewed(searches, pages, "search"), "search_id", "search")
+
+
+def screen_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renames: the periods in which each author posted under each screen name."""
+    return name_periods(read_table(spark, data_dir, "posts"))
 
 
 def resolve_screen_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in missing names from the accounts, and restore retweets, for every delivery."""
-    posts, accounts = _posts_and_accounts(spark, data_dir)
-    resolved = with_full_text(with_author_name(posts, accounts), accounts)
+    resolved = with_full_text(*_posts_and_accounts(spark, data_dir))
     return resolved.select(*DELIVERY, "author_name", "original_name", "full_text")
 
 
@@ -161,14 +178,16 @@ def _latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select("post_id", "user_id", "text")
 
 
-def _page_rows(pages: DataFrame, owner: str) -> DataFrame:
-    return pages.select(owner, "position", "post_id", F.col("user_id").alias("author_id"), "text")
+def _page_rows(pages: DataFrame, *owner: str) -> DataFrame:
+    return pages.select(*owner, "position", "post_id", F.col("user_id").alias("author_id"), "text")
 
 
-def _lines_by_user(store: ArchiveStore) -> DataFrame:
-    return store.lines().select(
-        F.col("archive").cast("bigint").alias("user_id"), F.col("item_id").alias("post_id"), "line"
+def _log_index(entries: DataFrame) -> DataFrame:
+    size = F.sum(F.octet_length("entry") + len(_ENTRY_END)).alias("bytes")
+    logs = with_running(
+        entries.groupBy("user_id").agg(size), [], ["user_id"], end=running_sum("bytes")
     )
+    return logs.select("user_id", (F.col("end") - F.col("bytes")).alias("first_byte"), "bytes")
 
 
 def _saved_lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
@@ -176,6 +195,8 @@ def _saved_lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame
     return lines.withColumnRenamed("file_name", "archive")
 
 
-def _saved_entries(spark: SparkSession, data_dir: str, folder: str, out_dir: str) -> DataFrame:
+def _saved_entries(
+    spark: SparkSession, data_dir: str, folder: str, id_pattern: str, out_dir: str
+) -> DataFrame:
     quarantine = Quarantine(spark, f"{out_dir}/{folder}_quarantine")
-    return load_entries(_saved_lines(spark, data_dir, folder), quarantine)
+    return load_entries(_saved_lines(spark, data_dir, folder), quarantine, id_pattern=id_pattern)

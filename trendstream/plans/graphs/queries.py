@@ -14,7 +14,7 @@ from trendstream.operators.redirects import resolve_urls
 from trendstream.scratch import materialize, output_folder
 from trendstream.sources.tables import read_table
 from trendstream.sources.text_files import write_text
-from trendstream.stores.results import save_result
+from trendstream.stores.results import new_export
 
 
 def export_follow_lists(
@@ -29,6 +29,7 @@ def export_follow_lists(
 
     The text files hold each list's lines together, after the owner's id, the direction and a tab
     each. A table beside them has each list's total, which includes ids without an account.
+    Each run publishes both together, in a new numbered folder.
     """
     out_dir = output_folder(spark, out_dir)
     edges = materialize(read_table(spark, data_dir, "follow_edges").distinct())
@@ -36,11 +37,12 @@ def export_follow_lists(
     is_wanted = F.lit(True) if owners is None else F.col("screen_name").isin(*owners)
 
     totals = follows.list_totals(edges, accounts.where(is_wanted), directions)
-    save_result(totals, f"{out_dir}/follow_totals")
     lists = follows.follow_lists(edges, accounts, directions).where(is_wanted)
     lines = lists.withColumn("line", filled("{}\t{}", "other_id", "other_name")).drop("other_name")
     text = filled("{}\t{}\t{}", "user_id", "direction", "line")
-    write_text(lines, text, f"{out_dir}/follow_lists", order=["user_id", "direction", "other_id"])
+    with new_export(spark, f"{out_dir}/follow_lists") as export:
+        write_text(lines, text, f"{export}/lists", order=["user_id", "direction", "other_id"])
+        totals.write.parquet(f"{export}/totals")
     return lines
 
 

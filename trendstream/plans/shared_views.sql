@@ -67,7 +67,9 @@ messages AS (
 -- The terms and snapshots of the four standard reports, for the origins posts, feed and topic.
 term_sources AS NOT MATERIALIZED (
     SELECT origin, time, received_at, first_tag, screen_name, tokens FROM messages
-    WHERE origin = 'topic' OR strlen(line) <= 1048542
+    WHERE origin = 'topic' OR 1048542 >= length(line)
+        + 5 * length(regexp_replace(line, '[\x00-\x7f]+', '', 'g'))
+        + 6 * length(regexp_replace(line, '[\x00-\x{ffff}]+', '', 'g'))
     UNION ALL
     SELECT 'posts', posted_at, received_at, first_tag, screen_name, tokens FROM dated_deliveries
 ),
@@ -104,17 +106,33 @@ window_counts AS (
 ),
 snapshots AS (SELECT * FROM window_counts WHERE rank <= size),
 
-archive_lines AS (
-    SELECT folder, file_name AS archive, split_part(line, ' ', 1)::BIGINT AS item_id,
-        line[strpos(line, ' ') + 1:] AS rest
+split_archive_lines AS (
+    SELECT folder, file_name AS archive, try_cast(split_part(line, ' ', 1) AS BIGINT) AS item_id,
+        line[strpos(line, ' ') + 1:] AS rest, line, line_id
     FROM (
         SELECT * REPLACE (regexp_replace(
             line, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS line)
         FROM saved_lines WHERE folder IN ('timelines', 'messages')
     )
+),
+archive_lines AS (
+    SELECT folder, archive, item_id, rest FROM split_archive_lines
     WHERE regexp_matches(line, '^\d{1,18} ')
     QUALIFY row_number() OVER (PARTITION BY folder, archive, item_id ORDER BY line_id DESC) = 1
 ),
+archived_posts AS (
+    SELECT post_id, post.user_id AS author_id, concat(
+        strftime(posted_at, '%Y-%m-%d %H:%M:%S UTC <'),
+        coalesce(nullif(post.screen_name, ''), author.screen_name), '> ',
+        replace(replace(coalesce(
+            'RT @' || coalesce(nullif(retweeted_status.screen_name, ''), original.screen_name, '')
+                || ': ' || retweeted_status.text,
+            text), chr(10), '\n'), chr(13), '\r')) AS rest
+    FROM latest_deliveries AS post
+    LEFT JOIN accounts AS author ON author.user_id = post.user_id
+    LEFT JOIN accounts AS original ON original.user_id = retweeted_user_id
+    WHERE text IS NOT NULL AND posted_at IS NOT NULL
+),
 
 -- Every URL that each known URL leads through within ten hops.
 redirect_walks AS (

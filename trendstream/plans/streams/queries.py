@@ -1,33 +1,28 @@
 """Each query streams a stored table through one job, and returns what the job has stored.
 
-Jobs that carry state from batch to batch get their table in several instalments, and are stopped
-and restarted between them.
+Tables are streamed in place. Called again with the same ``out_dir``, a query goes on from where it
+stopped; one that takes a stream ``arriving`` reads that in place of its table.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import partial, reduce
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trendstream.concurrency import side_by_side
-from trendstream.functions.times import MINUTE
-from trendstream.operators import terms
+from trendstream.filesystem import FileSystem
+from trendstream.functions.times import utc_date
 from trendstream.operators.offsets import RESET_POLICIES
-from trendstream.operators.posts import dated
-from trendstream.operators.sizing import session_for
-from trendstream.reports import HASHTAGS
 from trendstream.schemas import message_schema
-from trendstream.scratch import new_folder, output_folder
-from trendstream.sources.tables import read_table, read_vocabulary, stream_table
+from trendstream.scratch import materialize, new_folder, output_folder
+from trendstream.sources.tables import no_rows, read_table, read_vocabulary, stream_table
 from trendstream.sources.topics import POST_TOPIC, LogTopic
 from trendstream.stores.quarantine import Quarantine
-from trendstream.stores.report_history import ReportHistory
+from trendstream.stores.term_views import create_views
 from trendstream.stores.trend_store import TrendStore
-from trendstream.streaming.batches import replay
 from trendstream.streaming.counts import KeywordCounts, SlidingCounts
 from trendstream.streaming.current_posts import CurrentPosts
 from trendstream.streaming.feed import publish_feed
@@ -35,8 +30,9 @@ from trendstream.streaming.reader_group import ReaderGroup
 from trendstream.streaming.relay import Relay
 from trendstream.streaming.samples import SensorSamples
 from trendstream.streaming.sessions import ConnectionSessions
-from trendstream.streaming.trends import analyse_topic, feed_to_charts, store_terms
-from trendstream.streaming.windows import publish_closed_reports
+from trendstream.streaming.trends import analyse_topic, feed_to_charts, store_batch, store_terms
+
+_SEEN_TERMS = "seen_after date, report string, term string, count bigint, last_batch_time timestamp"
 
 
 def feed_to_topic(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -72,6 +68,33 @@ def topic_to_term_tables(
     return store.terms.read().groupBy("report", "batch_time", "term").count()
 
 
+def catalog_term_tables(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """What SQL sees under the term tables' catalog names after each date of the topic is appended.
+
+    The names are defined once, before the first append, in ``database`` or in a new one.
+    """
+    store = TrendStore(spark, output_folder(spark, out_dir))
+    database = database or f"trends_{uuid.uuid4().hex}"
+    create_views(store.terms, database)
+    records, by_date = (
+        _post_records(read_table(spark, data_dir, "topic_records")), new_folder(spark, "dates")
+    )
+    records.withColumn("day", utc_date("record_time")).write.parquet(by_date, partitionBy="day")
+
+    vocabulary, seen = read_vocabulary(spark, data_dir), no_rows(spark, _SEEN_TERMS)
+    for folder in sorted(FileSystem(spark, by_date).glob(by_date, "day=*")):
+        day, arrived = folder.partition("=")[2], spark.read.parquet(f"{by_date}/{folder}")
+        store_batch(vocabulary, store, arrived, f"topic-{day}")
+        statement = f"""
+            SELECT DATE '{day}' AS day, report, term, count(*) AS count, max(batch_time) AS last
+            FROM {database}.terms GROUP BY report, term
+        """
+        seen = seen.union(materialize(spark.sql(statement)))
+    return seen
+
+
 def topic_to_reports(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -112,77 +135,93 @@ def resume_from_marks(
     return reduce(DataFrame.union, side_by_side(spark, delivered, RESET_POLICIES))
 
 
-def relay_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def relay_new_posts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    arriving: DataFrame | None = None,
+) -> DataFrame:
     """From each feed connection, the posts newer than all before them, cleaned, without replies."""
-    folder = new_folder(spark, "relay")
-    relay = Relay(spark, folder)
-    lines = read_table(spark, data_dir, "feed_lines")
-    replay(lines, "line_id", partial(relay.follow, progress=f"{folder}/progress"))
+    out_dir = output_folder(spark, out_dir)
+    relay = Relay(spark, out_dir)
+    lines = arriving or stream_table(spark, data_dir, "feed_lines", batch_bytes=None)
+    relay.follow(lines, f"{out_dir}/progress").awaitTermination()
     return relay.result()
 
 
-def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    arriving: DataFrame | None = None,
+) -> DataFrame:
     """Full sliding-window counts of hashtags and participants, corrected for late posts."""
-    folder = new_folder(spark, "sliding")
-    table = SlidingCounts(spark, f"{folder}/counts")
-    posts = read_table(spark, data_dir, "posts").select("received_at", *SlidingCounts.INPUT)
-    replay(posts, "received_at", partial(table.follow, progress=f"{folder}/progress"))
+    out_dir = output_folder(spark, out_dir)
+    table = SlidingCounts(spark, f"{out_dir}/counts")
+    posts = arriving or stream_table(spark, data_dir, "posts")
+    table.follow(posts, f"{out_dir}/progress").awaitTermination()
     return table.result()
 
 
-def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_keyword_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    arriving: DataFrame | None = None,
+) -> DataFrame:
     """Hourly watch-word counts from the post topic, with and without redelivered posts."""
-    folder = new_folder(spark, "keywords")
-    table = KeywordCounts(spark, folder, read_vocabulary(spark, data_dir).watch_words)
-    records = _post_records(read_table(spark, data_dir, "topic_records"))
-    replay(records, "record_time", partial(table.follow, progress=f"{folder}/progress"))
+    out_dir = output_folder(spark, out_dir)
+    table = KeywordCounts(spark, out_dir, read_vocabulary(spark, data_dir).watch_words)
+    records = _post_records(arriving or stream_table(spark, data_dir, "topic_records"))
+    table.follow(records, f"{out_dir}/progress").awaitTermination()
     return table.result()
 
 
-def stream_closed_reports(
-    spark: SparkSession, data_dir: str, *, lateness: timedelta = 10 * MINUTE
+def stream_idle_periods(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    arriving: DataFrame | None = None,
 ) -> DataFrame:
-    """The hashtag snapshots that a watermarked stream has closed and published by its end.
-
-    The last look-backs stay open. Posts are delivered in creation order, so the only late ones are
-    those dated before 1970, where Spark's watermark starts.
-    """
-    folder = new_folder(spark, "closed")
-    history = ReportHistory(spark, f"{folder}/history")
-    session = session_for(read_table(spark, data_dir, "posts"))
-    tags = terms.hashtag_terms(dated(read_table(session, data_dir, "posts")))
-
-    def publish(found: DataFrame) -> StreamingQuery:
-        return publish_closed_reports(found, HASHTAGS, lateness, history, f"{folder}/progress")
-
-    replay(terms.occurrences(tags, HASHTAGS, "posted_at"), "term_time", publish, instalments=2)
-    return history.snapshots().drop("report")
-
-
-def stream_idle_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed connection's sessions: where it fell silent for more than 60 seconds."""
-    folder = new_folder(spark, "sessions")
-    table = ConnectionSessions(spark, f"{folder}/sessions")
-    lines = read_table(spark, data_dir, "feed_lines")
-    replay(lines, "line_id", partial(table.follow, progress=f"{folder}/progress"))
+    out_dir = output_folder(spark, out_dir)
+    table = ConnectionSessions(spark, f"{out_dir}/sessions")
+    lines = arriving or stream_table(spark, data_dir, "feed_lines")
+    table.follow(lines, f"{out_dir}/progress").awaitTermination()
     return table.result()
 
 
-def stream_sample_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sample_windows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    arriving: DataFrame | None = None,
+) -> DataFrame:
     """Each client's sensor streams, cut into samples of at most 30 seconds or ten readings."""
-    folder = new_folder(spark, "samples")
-    table = SensorSamples(spark, folder, max_count=10)
-    readings = read_table(spark, data_dir, "sensor_readings").drop("tags")
-    replay(readings, "recorded_at", partial(table.follow, progress=f"{folder}/progress"))
+    out_dir = output_folder(spark, out_dir)
+    table = SensorSamples(spark, out_dir, max_count=10)
+    readings = arriving or stream_table(spark, data_dir, "sensor_readings", batch_bytes=None)
+    table.follow(readings, f"{out_dir}/progress").awaitTermination()
     return table.result().drop("last_at")
 
 
-def stream_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_apply_deletes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    arriving: DataFrame | None = None,
+) -> DataFrame:
     """The posts that remain of the post topic after redeliveries and delete notices."""
-    folder = new_folder(spark, "current")
-    table = CurrentPosts(spark, folder)
-    records = _post_records(read_table(spark, data_dir, "topic_records"))
-    replay(records, "record_time", partial(table.follow, progress=f"{folder}/progress"))
+    out_dir = output_folder(spark, out_dir)
+    table = CurrentPosts(spark, out_dir)
+    records = _post_records(arriving or stream_table(spark, data_dir, "topic_records"))
+    table.follow(records, f"{out_dir}/progress").awaitTermination()
     return table.result()
 
 

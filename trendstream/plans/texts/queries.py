@@ -23,6 +23,7 @@ from trendstream.operators.trend_analysis import token_totals
 from trendstream.scratch import materialize, output_folder
 from trendstream.sources.tables import read_table
 from trendstream.sources.text_files import write_text
+from trendstream.stores.results import new_export
 
 STOP_LIST_REQUESTS = ("en", "english", "es", "spanish", "fr", "russian", "xx")
 SHORT_LINK_HOSTS = ("s.example", "go.example")
@@ -97,13 +98,21 @@ def extract_tags_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def render_posts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def render_posts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    stamp: str | None = None,
+    zone: str = "UTC",
+) -> DataFrame:
     """Export the posts in the default, verbose, links-only and JSON styles, a folder for each."""
     columns = [f"{style}_text" for style in STYLES]
     posts = with_text(_deliveries(spark, data_dir))
-    rendered = materialize(with_renderings(posts).select(*DELIVERY, *columns))
+    rendered = materialize(with_renderings(posts, stamp, zone).select(*DELIVERY, *columns))
     by_style = rendered.select(columns).toDF(*STYLES).unpivot([], STYLES, "style", "text").dropna()
-    write_text(by_style, "text", f"{output_folder(spark, out_dir)}/rendered", folders=["style"])
+    with new_export(spark, f"{output_folder(spark, out_dir)}/rendered") as export:
+        write_text(by_style, "text", export, folders=["style"])
     return rendered
 
 

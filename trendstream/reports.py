@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from trendstream.functions.times import HOUR, MINUTE, SECOND, in_seconds
@@ -37,3 +37,8 @@ PARTICIPANTS = Report("participants", lookback=12 * HOUR, every=HOUR)
 KEYWORDS = Report("keywords", lookback=HOUR, every=HOUR, size=6)
 
 STANDARD_REPORTS = (HASHTAGS, WORDS, PARTICIPANTS, KEYWORDS)
+
+
+def reports_watching(words: int) -> tuple[Report, ...]:
+    """The standard reports, with a keyword report that can list all of so many watch ``words``."""
+    return HASHTAGS, WORDS, PARTICIPANTS, replace(KEYWORDS, size=max(words, 1))

@@ -50,6 +50,10 @@ SENSORS = """
 
 WORD_LISTS = "list_name string, lang string, entry string"
 
+FAVORITES = "user_id bigint, post_id bigint"
+
+SEARCHES = "search_id bigint, search string"
+
 TABLES = {
     "posts": POSTS,
     "feed_lines": FEED_LINES,
@@ -63,6 +67,8 @@ TABLES = {
     "sensor_readings": SENSOR_READINGS,
     "sensors": SENSORS,
     "word_lists": WORD_LISTS,
+    "favorites": FAVORITES,
+    "searches": SEARCHES,
 }
 
 # The top-level members of a feed message, with their types. A job parses only those it needs.

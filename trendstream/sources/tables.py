@@ -23,10 +23,15 @@ def read_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """Read an input table, and files added to it later, as a stream of bounded batches."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    """Read an input table, and files added to it later, as a stream of bounded batches.
+
+    Without ``batch_bytes``, a batch is all that has arrived, for a job that cuts it up itself.
+    """
+    reader = spark.readStream.schema(TABLES[name])
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A streaming source accepts a single file only if it is named by a pattern.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from codecs import BOM_UTF8
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendstream.concurrency import side_by_side
 from trendstream.filesystem import FileSystem
-from trendstream.functions.columns import ColumnOrName
+from trendstream.functions.columns import ColumnOrName, let
+from trendstream.functions.times import parse_created_at
 from trendstream.sources.tables import BATCH_BYTES, no_rows
 
 _LINES = "file_name string, line_id struct<block: bigint, row: bigint>, line string"
@@ -42,27 +47,52 @@ def read_delimited(
     """Each non-empty ``record`` between delimiters. Line breaks are ordinary characters."""
     raw = spark.read.option("encoding", encoding).text(path, lineSep=delimiter)
     # The reader uses the encoding for the delimiter only, and hands on the record's bytes.
-    data = F.col("value").cast("binary")
-    return raw.where(F.length(data) > 0).select(F.decode(data, encoding).alias("record"))
+    records = raw.select(F.col("value").cast("binary").alias("data"))
+    if encoding.upper().replace("-", "") != "UTF8":
+        records = _with_leading_bytes(records)
+    return records.where(F.length("data") > 0).select(F.decode("data", encoding).alias("record"))
 
 
 def read_feed_files(
-    spark: SparkSession, path: str, streaming: bool = False, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    path: str,
+    streaming: bool = False,
+    batch_bytes: int = BATCH_BYTES,
+    by_creation: bool = False,
 ) -> DataFrame:
-    """A feed captured as files of JSON lines, with the columns of the ``feed_lines`` table.
+    """A feed captured as files of JSON lines: ``(file_name, block, received_at, line)``.
 
-    Each file counts as one connection, received when the file was last modified. Files do not
-    number their lines, so ``line_id`` only tells at which byte a line's block of the file starts.
+    A line counts as received when its file was last modified or, ``by_creation``, at its post's
+    ``created_at`` if that is readable. ``block`` is the byte at which its part of the file starts.
     """
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes) if streaming else spark.read
+    time = F.col("_metadata.file_modification_time")
+    if by_creation:
+        time = F.coalesce(let(F.get_json_object("value", "$.created_at"), parse_created_at), time)
     return reader.text(path).select(
-        F.col("_metadata.file_block_start").alias("line_id"),
-        F.xxhash64("_metadata.file_path").alias("connection_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        time.alias("received_at"),
         F.col("value").alias("line"),
     )
 
 
+def with_row_places(lines: DataFrame) -> DataFrame:
+    """Add a ``row`` that counts up through each block, to a batch of lines as they were read."""
+    return lines.withColumn("row", F.monotonically_increasing_id())
+
+
+def with_line_numbers(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give ``some`` of the ``lines`` with row places their number in the file, as ``line_id``."""
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("n"), F.max("row").alias("last")
+    )
+    last_number = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = blocks.select("file_name", "block", (last_number - F.col("last")).alias("shift"))
+    numbered = some.join(shifts, ["file_name", "block"])
+    return numbered.withColumn("line_id", F.col("row") + F.col("shift")).drop("shift")
+
+
 def write_text(
     rows: DataFrame,
     text: ColumnOrName,
@@ -79,3 +109,29 @@ def write_text(
     if order:
         rows = rows.orderBy(*folders, *order)
     rows.select(*folders, text).write.partitionBy(*folders).text(path, lineSep=terminator)
+
+
+def _with_leading_bytes(records: DataFrame) -> DataFrame:
+    """Put back the three bytes that the reader drops from a file's start as a UTF-8 signature.
+
+    In other encodings they are text. No reader shows them, so each file's start is looked at here.
+    """
+    spark, uris = records.sparkSession, records.inputFiles()
+
+    def start(uri: str) -> bytes:
+        return FileSystem(spark, unquote(uri)).read_bytes(unquote(uri), len(BOM_UTF8) + 1)
+
+    starts = side_by_side(spark, start, uris, at_once=32)
+    signed = [uri for uri, found in zip(uris, starts) if found.startswith(BOM_UTF8)]
+    if not signed:
+        return records
+    # The two sources of URIs differ in how many slashes they put after a scheme.
+    uri = F.regexp_replace("_metadata.file_path", "/+", "/")
+    is_signed = uri.isin([re.sub("/+", "/", name) for name in signed])
+    is_leading = is_signed & (F.col("_metadata.file_block_start") == 0)
+    leading = with_row_places(records.where(is_leading).withColumn("uri", uri))
+    is_first = F.row_number().over(Window.partitionBy("uri").orderBy("row")) == 1
+    restored = F.when(is_first, F.concat(F.lit(BOM_UTF8), "data")).otherwise(F.col("data"))
+    # A file of nothing else gives no record at all.
+    alone = spark.range(starts.count(BOM_UTF8)).select(F.lit(BOM_UTF8))
+    return records.where(~is_leading).union(leading.select(restored)).union(alone)

@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 
 from trendstream.operators import offsets
 from trendstream.operators.offsets import EARLIEST, LATEST, Position
-from trendstream.operators.running import numbered_by_task, row_position, with_running
+from trendstream.operators.running import numbered_by_task, numbered_in_order
 from trendstream.schemas import TOPIC_RECORDS
 from trendstream.sources.kafka import KafkaTopic
 from trendstream.sources.tables import BATCH_BYTES
-from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.load_table import Folder, LoadTable
 from trendstream.stores.results import write_once
 
 POST_TOPIC = "posts"
 COMPRESSIONS = ("none", "gzip", "snappy", "lz4", "zstd")
 KAFKA_SCHEME = "kafka://"
 
+_SEGMENT_PREFIX = "segment-"
+
 
 class LogTopic:
-    """A topic kept as Parquet files in ``<folder>/<name>``. Each batch appears whole, and once."""
+    """A topic kept in ``<folder>/<name>``. Each batch appears once, as a numbered segment."""
 
     def __init__(
         self,
@@ -41,7 +43,8 @@ class LogTopic:
         self.partitions = partitions
         self._batch_bytes = batch_bytes
         options = {"compression": _checked(compression)}
-        self._log = CommitTable(spark, f"{folder}/{name}", TOPIC_RECORDS, options=options)
+        self._log = LoadTable(spark, f"{folder}/{name}", TOPIC_RECORDS, options=options)
+        self._segments: int | None = None
 
     def read(self, start: Position = EARLIEST, end: Position = LATEST) -> DataFrame:
         """The records published so far, from ``start`` up to ``end`` in each partition."""
@@ -52,7 +55,7 @@ class LogTopic:
 
     def stream(self, progress: str, start: Position = EARLIEST) -> DataFrame:
         """The records as a stream. The first run pins ``start`` in the ``progress`` folder."""
-        records = self._log.stream_appends(batch_bytes=self._batch_bytes)
+        records = self._log.stream_appends(_SEGMENT_PREFIX, batch_bytes=self._batch_bytes)
         if start == EARLIEST:
             return records
         starts = offsets.partition_offsets(self.read(), start_offset=start)
@@ -73,8 +76,7 @@ class LogTopic:
             .otherwise(F.raise_error(f"topic {self.name} has only {self.partitions} partitions"))
         )
         placed = records.withColumn("partition_id", partition)
-        numbered = with_running(placed, ["partition_id"], ["sequence"], position=row_position())
-        self._append_after_tails(numbered, label)
+        self._append_after_tails(numbered_in_order(placed, "partition_id", "sequence"), label)
 
     def deal(self, records: DataFrame, label: str) -> None:
         """Like ``publish``, for ``(record_time, record_value)`` rows without a key.
@@ -87,28 +89,45 @@ class LogTopic:
         with numbered_by_task(records, "record_time") as rows:
             places = {
                 "partition_id": F.col("row_no") % self.partitions,
-                "position": F.expr(f"row_no div {self.partitions}") + 1,
+                "row_no": F.expr(f"row_no div {self.partitions}"),
                 "record_key": F.lit(None).cast("binary"),
             }
             self._append_after_tails(rows.withColumns(places), label)
 
     def mirror(self, records: DataFrame, label: str) -> None:
         """Append records that already have their partitions and offsets, once per ``label``."""
-        self._log.append_once(records.withColumn("topic", F.lit(self.name)), label)
+        segment = self._segment(self._count_segments())
+        self._log.append(records.withColumn("topic", F.lit(self.name)), label, segment.name)
 
     def _append_after_tails(self, numbered: DataFrame, label: str) -> None:
         tail = F.get(F.lit(self._tails()), F.col("partition_id").cast("int"))
-        self.mirror(numbered.withColumn("offset_no", tail + F.col("position") - 1), label)
+        self.mirror(numbered.withColumn("offset_no", tail + F.col("row_no")), label)
 
     def _tails(self) -> list[int]:
-        """Each partition's next offset. The newest batch usually knows them all."""
-        folders, tails = self._log.folders(), {}
-        for searched in (folders[-1:], folders[:-1]):
-            if searched and len(tails) < self.partitions:
-                found = offsets.partition_offsets(self._log.read_folders(searched), tail=LATEST)
-                tails = dict(found.select("partition_id", "tail").collect()) | tails
+        """Each partition's next offset. The newest segment usually knows them all."""
+        count, tails = self._count_segments(), {}
+        if count:
+            tails = self._tails_in([self._segment(count - 1)])
+        if count > 1 and len(tails) < self.partitions:
+            tails = self._tails_in(self._log.folders())
         return [tails.get(partition, 0) for partition in range(self.partitions)]
 
+    def _tails_in(self, segments: list[Folder]) -> dict[int, int]:
+        found = offsets.partition_offsets(self._log.read_folders(segments), tail=LATEST)
+        return dict(found.select("partition_id", "tail").collect())
+
+    def _count_segments(self) -> int:
+        """The log is listed once. After that it is enough to look for the next segment."""
+        if self._segments is None:
+            numbers = (int(f.name.removeprefix(_SEGMENT_PREFIX)) for f in self._log.folders())
+            self._segments = max(numbers, default=0)
+        while self._log.files.exists(self._segment(self._segments).path):
+            self._segments += 1
+        return self._segments
+
+    def _segment(self, number: int) -> Folder:
+        return self._log.folder((), f"{_SEGMENT_PREFIX}{number:010d}")
+
 
 Topic = LogTopic | KafkaTopic
 

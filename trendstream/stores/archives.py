@@ -17,9 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.functions.ids import id_range
-from trendstream.operators.archives import ENTRY_KEY, merge_entries, saved_entries, split_lines
+from trendstream.operators.archives import (
+    ANY_ID,
+    ENTRY_KEY,
+    merge_entries,
+    merge_stats,
+    saved_entries,
+    split_lines,
+)
 from trendstream.sources.text_files import read_lines, write_text
-from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.load_table import LoadTable
 from trendstream.stores.quarantine import Quarantine
 
 # Stands before a line that had to be URL-encoded, because a name in it holds a line feed.
@@ -35,16 +42,19 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_entries(
-    lines: DataFrame, quarantine: Quarantine, archive: Sequence[str] = ("archive",)
+    lines: DataFrame,
+    quarantine: Quarantine,
+    archive: Sequence[str] = ("archive",),
+    id_pattern: str = ANY_ID,
 ) -> DataFrame:
     """The entries in saved archive lines. Invalid lines are quarantined."""
-    split = split_lines(lines)
+    split = split_lines(lines, id_pattern)
     invalid = split.where(F.col("item_id").isNull()).withColumn("path", F.concat_ws("/", *archive))
     quarantine.hold_lines(invalid, "path", "invalid_archive_line")
     return saved_entries(split, archive)
 
 
-class ArchiveStore(CommitTable):
+class ArchiveStore(LoadTable):
     """All archives of one kind. An archive exists only as its lines, so none is ever empty."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -59,8 +69,11 @@ class ArchiveStore(CommitTable):
         """``(archive, item_id, rest)`` for every saved line."""
         return _unpacked(self.read()).select(*ENTRY_KEY, "rest")
 
-    def upsert(self, incoming: DataFrame, imported: DataFrame | None = None) -> None:
-        """Save ``incoming`` entries over the stored ones, and ``imported`` ones under them."""
+    def upsert(self, incoming: DataFrame, imported: DataFrame | None = None) -> DataFrame:
+        """Save ``incoming`` entries over the stored ones, and ``imported`` ones under them.
+
+        The result, computed only if it is used, has each archive's total and newly added posts.
+        """
         new = incoming.withColumn("edition", F.lit(1))
         if imported is not None:
             new = new.unionByName(imported.withColumn("edition", F.lit(-1)))
@@ -71,7 +84,9 @@ class ArchiveStore(CommitTable):
             entries = merge_entries(new.union(old), key=["id_range", *ENTRY_KEY])
             return entries.select("id_range", _packed().alias("packed"))
 
+        before = self.entries()
         self.rewrite(merged, ranges)
+        return merge_stats(before, new)
 
     def export(self, path: str, archives: Sequence[str] | None = None) -> None:
         """Write some or all archives as plain lines, each in its folder ``archive=<name>``."""

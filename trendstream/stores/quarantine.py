@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.load_table import LoadTable
 
 MALFORMED_JSON = "malformed_json"
 
 
-class Quarantine(CommitTable):
+class Quarantine(LoadTable):
     """Rows of ``(origin, reason, raw)``: where the input stood, what is wrong, and its bytes.
 
     A streaming job passes its ``batch`` label, so that a replayed batch adds nothing. A job over
@@ -42,6 +42,6 @@ class Quarantine(CommitTable):
             F.col(raw).cast("binary").alias("raw"),
         )
         if batch is None:
-            self.append(held, "whole-input")
+            self.replace([folder for folder in self.folders() if folder.is_edition], held)
         else:
-            self.append_once(held, batch)
+            self.append(held, batch)

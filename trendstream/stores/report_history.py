@@ -11,32 +11,27 @@ from trendstream.functions.times import utc_date
 from trendstream.operators.trends import SNAPSHOT, changed_snapshots
 from trendstream.reports import Report
 from trendstream.scratch import materialize
-from trendstream.stores.commit_table import CommitTable, Partition
+from trendstream.stores.load_table import LoadTable, Partition
 
 SCHEMA = """
     report string, report_date date, report_time timestamp, rank int, term string, count bigint
 """
 
 
-class ReportHistory(CommitTable):
+class ReportHistory(LoadTable):
     """Snapshots of ``(report, report_time, rank, term, count)``, by report and UTC date."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, SCHEMA, partition_by=["report", "report_date"])
 
-    def write(
-        self,
-        snapshots: DataFrame,
-        label: str | None = None,
-        within: Collection[Partition] | None = None,
-    ) -> None:
+    def write(self, snapshots: DataFrame, within: Collection[Partition] | None = None) -> None:
         """Add ``snapshots``. Each replaces, as a whole, a stored one of its report and time.
 
         A caller that knows which partitions they lie ``within`` may save a pass over them.
         """
         dated = snapshots.withColumn("report_date", utc_date("report_time"))
         if not self.folders(within):
-            self.append(_by_partition(dated), label)
+            self.replace([], _by_partition(dated))
             return
         dated, partitions = self.locate(dated)
 
@@ -44,7 +39,7 @@ class ReportHistory(CommitTable):
             kept = stored.join(dated, list(SNAPSHOT), "left_anti")
             return _by_partition(kept.unionByName(dated))
 
-        self.rewrite(replaced, partitions, label)
+        self.rewrite(replaced, partitions)
 
     def write_missing(self, snapshots: DataFrame) -> None:
         """Add those of the ``snapshots`` whose report and time are not in the history yet."""

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstream.functions.snapshot_lines import format_snapshot_line, parse_snapshot_line
 from trendstream.functions.text import is_blank, trimmed
+from trendstream.functions.times import shifted
 from trendstream.operators.sizing import spread
 from trendstream.reports import Report
 from trendstream.scratch import materialize
-from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.load_table import LoadTable
 from trendstream.stores.quarantine import Quarantine
 
 
@@ -31,7 +34,17 @@ def log_entries(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
     return ranked.select("line_id", (F.col("index") + 1).alias("rank"), "file_name", "entry.*")
 
 
-class ReportLog(CommitTable):
+def closed_snapshots(snapshots: DataFrame, report: Report, lateness: timedelta) -> DataFrame:
+    """Those of a report's snapshots that only a term more than ``lateness`` late could change.
+
+    The newest snapshot holds the newest term, so time has reached at least its look-back's start.
+    """
+    own = snapshots.where(F.col("report") == report.name)
+    reached = shifted(own.agg(F.max("report_time")).scalar(), -report.lookback)
+    return own.where(F.col("report_time") <= shifted(F.least(reached, F.now()), -lateness))
+
+
+class ReportLog(LoadTable):
     """One report's log. Its files, in name order, hold the lines as they were appended."""
 
     def __init__(self, spark: SparkSession, path: str, report: Report) -> None:
@@ -54,4 +67,4 @@ class ReportLog(CommitTable):
             .orderBy("report_time")
             .select(format_snapshot_line(self.report.name, "report_time", "entries").alias("line"))
         )
-        self.append(lines)
+        self.append(lines, f"lines-{len(self.folders()):08d}")

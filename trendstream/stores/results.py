@@ -3,21 +3,33 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trendstream.filesystem import FileSystem, literal_path
-from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.load_table import LoadTable
 
 
 def save_result(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the table at ``path``, in place of an earlier run's, and read them back."""
     schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-    table = CommitTable(rows.sparkSession, path, schema)
-    table.append(rows, "result")
+    table = LoadTable(rows.sparkSession, path, schema)
+    table.overwrite(rows)
     return table.read()
 
 
+@contextmanager
+def new_export(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden folder to export into, which then appears whole as the next ``<path>/run-<n>``."""
+    files = FileSystem(spark, path)
+    with files.staging(path) as staging:
+        yield f"{staging}/run"
+        earlier = [int(name.removeprefix("run-")) for name in files.glob(path, "run-*")]
+        files.rename(f"{staging}/run", f"{path}/run-{max(earlier, default=0) + 1:06d}")
+
+
 def write_once(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` at ``path`` unless an earlier run did, and return what is stored there."""
     files = FileSystem(rows.sparkSession, path)

@@ -2,33 +2,25 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import SparkSession
 
 from trendstream.filesystem import FileSystem
-from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.load_table import EDITION_PREFIX, LoadTable
 
-# No job keeps a table further down from its own folder.
-_DEEPEST_TABLE = 2
+# No job keeps a partition further down from its own folder.
+_DEEPEST_PARTITION = 4
 
 
 def retired_folders(spark: SparkSession, root: str) -> list[str]:
     """The paths that no new reader will open, in the table at ``root`` and those beneath it."""
     files, root = FileSystem(spark, root), root.rstrip("/")
-    tables = {
-        f"{root}/{commit}".rpartition("/")[0]
-        for depth in range(_DEEPEST_TABLE + 1)
-        for commit in files.glob(root, "*/" * depth + "commit=*")
+    partitions = {
+        posixpath.dirname(f"{root}/{edition}")
+        for depth in range(_DEEPEST_PARTITION + 1)
+        for edition in files.glob(root, "*/" * depth + f"load={EDITION_PREFIX}*")
     }
-    paths = []
-    for table in sorted(tables):
-        # Which folders are retired follows from their names, so any schema will do.
-        paths += CommitTable(spark, table, "unread int", _partition_columns(files, table)).retired()
-    return paths
-
-
-def _partition_columns(files: FileSystem, table: str) -> list[str]:
-    """Read from all commits, since one without rows has no partition folders."""
-    columns: list[str] = []
-    while found := files.glob(table, "commit=*" + "/*=*" * (len(columns) + 1)):
-        columns.append(found[0].rpartition("/")[2].partition("=")[0])
-    return columns
+    # A partition is laid out like a table of its own, and no row is read, so any schema will do.
+    tables = (LoadTable(spark, partition, "unread int") for partition in sorted(partitions))
+    return [path for table in tables for path in table.retired()]

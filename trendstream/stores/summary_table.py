@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendstream.stores.commit_table import CommitTable, Partition
+from trendstream.stores.load_table import LoadTable, Partition
 
 # Folding rewrites a partition. That is worth it often for a table that every batch reads, but for
 # a large one that batches only append to, once per hour of 30-second batches is enough.
@@ -15,7 +15,7 @@ FEW_PARTS = 20
 MANY_PARTS = 120
 
 
-class SummaryTable(CommitTable):
+class SummaryTable(LoadTable):
     """A table of partial results that ``merge`` folds into one row per key.
 
     ``merge`` must not care how its input was split or ordered, and a key must always fall in the
@@ -38,17 +38,23 @@ class SummaryTable(CommitTable):
 
     def add(self, partial: DataFrame, label: str) -> None:
         """Take in ``partial`` results, at most once per ``label``."""
-        if crowded := {partition for partition, n in self._parts().items() if n >= self.max_parts}:
-            self.rewrite(self.merge, crowded)
-        self.append_once(partial, label)
+        self.append(partial, label)
+        # The new parts stay as they are, since a replayed batch may read them by their label.
+        touched = {folder.partition for folder in self.folders_of(label)}
+        older = [folder for folder in self.folders(touched) if folder.name != label]
+        parts = Counter(folder.partition for folder in older)
+        if crowded := [folder for folder in older if parts[folder.partition] >= self.max_parts]:
+            self.replace(crowded, self.merge(self.read_folders(crowded)))
 
     def is_folded(self, partitions: Collection[Partition] | None = None) -> bool:
         """Whether each of the ``partitions``, or of all, consists of a single part."""
-        return all(parts == 1 for parts in self._parts(partitions).values())
+        folders = self.folders(partitions)
+        return len(folders) == len({folder.partition for folder in folders})
 
     def current(self) -> DataFrame:
         """The table with one row per key."""
         return self.merge(self.read())
 
-    def _parts(self, partitions: Collection[Partition] | None = None) -> Counter[Partition]:
-        return Counter(folder.partition for folder in self.folders(partitions))
+    def current_for(self, keys: DataFrame) -> DataFrame:
+        """One row for each of ``keys`` that the table knows. Other keys are not merged."""
+        return self.merge(self.read().join(keys.distinct(), keys.columns, "left_semi"))

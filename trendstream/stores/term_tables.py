@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -19,15 +19,17 @@ from trendstream.operators.terms import all_occurrences
 from trendstream.operators.trends import snapshot_as_of
 from trendstream.operators.word_lists import Vocabulary
 from trendstream.reports import STANDARD_REPORTS, Report
-from trendstream.stores.commit_table import CommitTable, Partition
+from trendstream.stores.load_table import REPLACED_NAMES, Folder, LoadTable, Partition
 
 SCHEMA = """
     report string, term_date date, term_time timestamp, batch_time timestamp, term string,
     load_id string
 """
+# A load without rows, which gives SQL a table's columns before it has any other.
+EMPTY_LOAD = "empty"
 
 
-class TermTables(CommitTable):
+class TermTables(LoadTable):
     """Occurrences are added in *loads*: a streaming batch, or a day of a backfill."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -51,6 +53,19 @@ class TermTables(CommitTable):
             }
         )
 
+    def create(self, report: Report) -> None:
+        """Create the table of a report, unless that has been done."""
+        folder = self.folder((report.name, "1970-01-01"), EMPTY_LOAD)
+        if not self.files.exists(folder.path):
+            with self.files.staging(self.path) as staging:
+                self.read_folders([]).drop("report", "term_date").write.parquet(staging)
+                self.files.write_text(f"{staging}/{REPLACED_NAMES}", "")
+                self._move(staging, folder.path)
+
+    def folders(self, partitions: Collection[Partition] | None = None) -> list[Folder]:
+        """The folders that hold the rows of ``partitions``, or of all tables."""
+        return [folder for folder in super().folders(partitions) if folder.name != EMPTY_LOAD]
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of ``partitions``, or of all tables, in one scan per report.
 
@@ -62,40 +77,50 @@ class TermTables(CommitTable):
         return reduce(DataFrame.union, map(self.read_folders, by_report.values() or [[]]))
 
     def load(self, occurrences: DataFrame, load_id: str, batch_time: Column | None = None) -> None:
-        """Store ``occurrences``, in place of those that were stored under the same ``load_id``."""
+        """Append ``occurrences``, unless ``load_id`` has been appended before."""
         self.append(self.stamped(occurrences, load_id, batch_time), load_id)
 
-    def unmix(self, load_ids: Collection[str]) -> None:
-        """Take the rows of loads that are about to be repeated out of compacted files."""
-        is_repeated = F.col("load_id").isin(*load_ids)
-        if compacted := [folder for folder in self.folders() if folder.commit.replaces]:
-            earlier = self.read_folders(compacted).where(is_repeated)
-            _, partitions = self.locate(earlier.select("report", "term_date").distinct())
-            self.rewrite(lambda rows: rows.where(~is_repeated), partitions)
-
-    def backfill(self, posts: DataFrame, vocabulary: Vocabulary, days: Iterable[date]) -> None:
-        """Load stored posts by their creation time, with one load for each UTC day of arrival."""
-        loads = {day.isoformat(): midnight(day) for day in days}
-
-        def load_day(load_id: str) -> None:
-            arrival, start = F.col("received_at"), loads[load_id]
-            arrived = posts.where((arrival >= F.lit(start)) & (arrival < F.lit(start + DAY)))
-            self.load(all_occurrences(dated(spread(arrived)), vocabulary, "posted_at"), load_id)
+    def reload(self, occurrences: DataFrame, load_ids: Collection[str]) -> None:
+        """Store ``occurrences`` with a ``load_id`` in place of all rows of these ``load_ids``.
 
-        self.unmix(loads)
-        side_by_side(self.spark, load_day, loads)
+        Only the folders that hold such rows are rewritten, also after a compaction.
+        """
+        is_repeated = F.col("load_id").isin(*load_ids)
+        old = [folder for folder in self.folders() if folder.is_edition or folder.name in load_ids]
+        if old:
+            place = F.regexp_extract("_metadata.file_path", "((?:/[^/]+){3})/[^/]+$", 1)
+            found = self.read_folders(old).where(is_repeated).select(place).distinct().collect()
+            paths = {self.path + tail for (tail,) in found}
+            old = [folder for folder in old if folder.path in paths]
+        others = self.read_folders(old).where(~is_repeated)
+        self.replace(old, others.unionByName(self.stamped(occurrences, F.col("load_id"))))
+
+    def backfill(self, posts: DataFrame, vocabulary: Vocabulary, days: Collection[date]) -> None:
+        """Load stored posts by their creation time, in one pass; each day of arrival is a load."""
+        if not days:
+            return
+        arrival, load_ids = F.col("received_at"), {day.isoformat() for day in days}
+        span = (arrival >= F.lit(midnight(min(days)))) & (
+            arrival < F.lit(midnight(max(days)) + DAY)
+        )
+        loads = posts.where(span).withColumn("load_id", utc_date(arrival).cast("string"))
+        chosen = dated(spread(loads.where(F.col("load_id").isin(*load_ids))))
+        self.reload(all_occurrences(chosen, vocabulary, "posted_at", keep=["load_id"]), load_ids)
 
     def snapshots_as_of(
         self, as_of: datetime, reports: Sequence[Report] = STANDARD_REPORTS
     ) -> DataFrame:
-        """The reports for one moment. Only the dates that a look-back touches are opened."""
-
-        def snapshot(report: Report) -> DataFrame:
-            days = dates_between(as_of - report.lookback, as_of)
-            terms = self.read({(report.name, day.isoformat()) for day in days})
-            return snapshot_as_of(terms, report, "term_time", as_of)
+        """The reports for one moment."""
+        snapshots = (
+            snapshot_as_of(self.terms_before(as_of, report), report, "term_time", as_of)
+            for report in reports
+        )
+        return reduce(DataFrame.union, snapshots)
 
-        return reduce(DataFrame.union, map(snapshot, reports))
+    def terms_before(self, as_of: datetime, report: Report) -> DataFrame:
+        """A report's terms of the dates that its look-back from ``as_of`` touches."""
+        days = dates_between(as_of - report.lookback, as_of)
+        return self.read({(report.name, day.isoformat()) for day in days})
 
     def closed_dates(self) -> list[date]:
         """All stored dates but the greatest, which is still being written."""
@@ -105,7 +130,7 @@ class TermTables(CommitTable):
         """The number of data files that a reader opens for each date."""
         counts: Counter[date] = Counter()
         for folder in self.folders():
-            counts[date.fromisoformat(folder.partition[1])] += len(self.file_sizes(folder))
+            counts[date.fromisoformat(folder.partition[1])] += len(self.files.entries(folder.path))
         return counts
 
     def compact(self, dates: Collection[date] | None = None, file_bytes: int = 1 << 28) -> None:
@@ -118,7 +143,7 @@ class TermTables(CommitTable):
         file_sizes = defaultdict(list)
         for folder in self.folders():
             if folder.partition[1] in chosen:
-                file_sizes[folder.partition] += self.file_sizes(folder)
+                file_sizes[folder.partition] += [f.size for f in self.files.entries(folder.path)]
 
         def merge_files(partition: Partition) -> None:
             files = sum(file_sizes[partition]) // file_bytes + 1

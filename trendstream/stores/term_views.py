@@ -1,7 +1,6 @@
-"""Offering the term tables to SQL, as the views ``terms`` and ``<report>_terms``.
+"""Offering the term tables to SQL, as the views ``<report>_terms`` and ``terms``.
 
-A view shows the rows that were stored when it was made. Make it again to see later loads, and
-before retired folders are removed.
+A view names its table's folder, not the loads in it, so every query sees what is stored by then.
 """
 
 from __future__ import annotations
@@ -9,44 +8,45 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import functions as F
-
-from trendstream.filesystem import FileSystem
+from trendstream.filesystem import literal_path
 from trendstream.reports import STANDARD_REPORTS, Report
-from trendstream.stores.term_tables import TermTables
-
-
-def create_views(tables: TermTables, reports: Sequence[Report] = STANDARD_REPORTS) -> None:
-    """Make temporary views, for this session."""
-    rows = tables.read()
-    rows.createOrReplaceTempView("terms")
-    for report in reports:
-        rows.where(F.col("report") == report.name).createOrReplaceTempView(f"{report.name}_terms")
+from trendstream.stores.load_table import EDITION_PREFIX, REPLACED_NAMES
+from trendstream.stores.term_tables import EMPTY_LOAD, TermTables
 
 
-def publish_views(
-    tables: TermTables, database: str, reports: Sequence[Report] = STANDARD_REPORTS
+def create_views(
+    tables: TermTables, database: str | None = None, reports: Sequence[Report] = STANDARD_REPORTS
 ) -> None:
-    """Make lasting views in the catalog's ``database``, which is created if it is missing."""
-    if not re.fullmatch(r"\w+", database):
-        raise ValueError(f"a database's name holds letters, digits and '_': {database!r}")
-    spark = tables.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.terms AS {_present_rows(tables)}")
+    """Make the views in the catalog's ``database``, or without one, for this session only.
+
+    The database and the tables are created if they are missing.
+    """
+    create, prefix = "CREATE OR REPLACE TEMPORARY VIEW", ""
+    if database is not None:
+        if not re.fullmatch(r"\w+", database):
+            raise ValueError(f"a database's name holds letters, digits and '_': {database!r}")
+        tables.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        create, prefix = "CREATE OR REPLACE VIEW", f"{database}."
     for report in reports:
-        own = f"SELECT * FROM {database}.terms WHERE report = '{report.name}'"
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{report.name}_terms AS {own}")
-
-
-def _present_rows(tables: TermTables) -> str:
-    """A statement that picks the present folders by their partition values alone."""
-    folders, columns = tables.folders(), tables.read().dtypes
-    if not folders:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
-        return f"SELECT {nulls} LIMIT 0"
-    root = FileSystem(tables.spark, tables.path).qualified(tables.path).replace("`", "``")
-    present = ", ".join(f"'{'/'.join([f.commit.name, *f.partition])}'" for f in folders)
-    return (
-        f"SELECT {', '.join(name for name, _ in columns)} FROM parquet.`{root}` "
-        f"WHERE concat('commit=', `commit`, '/', report, '/', term_date) IN ({present})"
-    )
+        tables.create(report)
+        tables.spark.sql(f"{create} {prefix}{report.name}_terms AS {_live_rows(tables, report)}")
+    united = " UNION ALL ".join(f"SELECT * FROM {prefix}{report.name}_terms" for report in reports)
+    tables.spark.sql(f"{create} {prefix}terms AS {united}")
+
+
+def _live_rows(tables: TermTables, report: Report) -> str:
+    """A statement that skips replaced folders by their partition values, without opening them."""
+    folder = tables.files.qualified(f"{tables.path}/report={report.name}")
+    root = literal_path(folder).replace("`", "``")
+    return f"""
+        SELECT '{report.name}' AS report, CAST(term_date AS date) AS term_date,
+            term_time, batch_time, term, load_id
+        FROM parquet.`{root}`
+        WHERE NOT array_contains(
+            (
+                SELECT collect_set(concat(split_part(_metadata.file_path, '/', -4), '/', value))
+                FROM text.`{root}/*/load={{{EDITION_PREFIX}*,{EMPTY_LOAD}}}/{REPLACED_NAMES}`
+            ),
+            concat('term_date=', term_date, '/', `load`)
+        )
+    """

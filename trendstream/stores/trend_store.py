@@ -12,7 +12,7 @@ from trendstream.operators import trends
 from trendstream.operators.sizing import broadcast_if_small
 from trendstream.reports import Report
 from trendstream.scratch import materialize, materialize_measuring
-from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.load_table import LoadTable
 from trendstream.stores.quarantine import Quarantine
 from trendstream.stores.report_history import ReportHistory
 from trendstream.stores.summary_table import SummaryTable
@@ -30,7 +30,7 @@ class TrendStore:
         self._panes_folder = f"{folder}/panes"
         self.terms = TermTables(spark, f"{folder}/terms")
         self.history = ReportHistory(spark, f"{folder}/history")
-        self.series = CommitTable(spark, f"{folder}/series", _SERIES)
+        self.series = LoadTable(spark, f"{folder}/series", _SERIES)
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
 
     def refresh_report(self, report: Report, terms: DataFrame, label: str) -> None:
@@ -42,6 +42,7 @@ class TrendStore:
         if self.history.has(label):
             return
         panes = self._panes(report.name)
+        is_retry = panes.has(label)
         counts = trends.pane_counts(terms, report, "term_time")
         panes.add(counts.withColumn("pane_date", utc_date("pane")), label)
 
@@ -56,11 +57,16 @@ class TrendStore:
         first, last = instant(span["first"]), instant(span["last"])
         ranked = trends.rank_panes(_covered_panes(panes, report, due, first, last), report)
         within = {(report.name, day.isoformat()) for day in dates_between(first, last)}
-        self.history.write(ranked.join(due, "report_time", "left_semi"), label, within)
+        snapshots = ranked.join(due, "report_time", "left_semi")
+        if is_retry:
+            self.history.correct(snapshots)
+        else:
+            self.history.write(snapshots, within)
+        self.history.mark_done(label)
 
     def refresh_series(self) -> None:
         """Rebuild the chart series from the stored history."""
-        self.series.append(trends.term_series(self.history.snapshots()), "series")
+        self.series.overwrite(trends.term_series(self.history.snapshots()))
 
     def _panes(self, name: str) -> SummaryTable:
         path = f"{self._panes_folder}/{name}"

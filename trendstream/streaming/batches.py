@@ -1,29 +1,34 @@
-"""Running a function on every micro-batch, and feeding stored rows to a streaming job."""
+"""Running a function on every micro-batch, and on a backlog in the order of a key."""
 
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendstream.filesystem import FileSystem
 from trendstream.functions import times
-from trendstream.functions.columns import ColumnOrName, as_column
 from trendstream.scratch import new_folder, workspace
+from trendstream.stores.results import write_once
 
 _LOG = logging.getLogger(__name__)
 
 BATCH_LABEL_PREFIX = "batch-"
+# The most rows that a job which needs them in order takes at a time.
+BATCH_ROWS = 200_000_000
+
+Handler = Callable[[DataFrame, str], None]
 
 
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Handler,
     progress: str,
     interval: timedelta | None = None,
 ) -> StreamingQuery:
@@ -60,28 +65,40 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(
-    rows: DataFrame,
-    order: ColumnOrName,
-    start_job: Callable[[DataFrame], StreamingQuery],
-    instalments: int = 3,
-) -> None:
-    """Deliver stored ``rows`` to a streaming job in instalments of ascending ``order``.
+def in_instalments(handle: Handler, order: str, progress: str, batch_rows: int) -> Handler:
+    """A handler that passes a batch on in instalments of about ``batch_rows``, by rising ``order``.
 
-    This is how a job takes in a table whose files are not laid out in arrival order.
-    ``start_job`` is called after each instalment has arrived, and must start a query that ends
-    when it has caught up. Rows that tie in ``order``, a number or a time, arrive together.
+    A limit on a stream's batches would cut a backlog by files, which need not be in order. So
+    such a job takes all that has arrived, and this cuts it by ``order``, a number or a time. Rows
+    that tie stay together. The cuts are kept under ``progress``, so a replay makes the same ones.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    place = as_column(order).cast("double")
-    shares = [number / instalments for number in range(1, instalments + 1)]
-    ends = rows.agg(F.percentile_approx(place, shares, 1000)).first()[0] or []
-    instalment = sum((F.when(place > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
-    rows.withColumn("instalment", instalment).write.parquet(folder, partitionBy="instalment")
-
-    files, inbox = FileSystem(spark, folder), f"{folder}/inbox"
-    files.make_folder(inbox)
-    for name in sorted(files.glob(folder, "instalment=*"), key=lambda name: (len(name), name)):
-        files.rename(f"{folder}/{name}", f"{inbox}/{name}")
-        start_job(spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")).awaitTermination()
+
+    def handle_in_order(backlog: DataFrame, label: str) -> None:
+        spark, place = backlog.sparkSession, F.col(order).cast("double")
+        pinned, count = f"{progress}/instalments/{label}", math.ceil(backlog.count() / batch_rows)
+        if count <= 1 and not FileSystem(spark, pinned).exists(pinned):
+            handle(backlog, label)
+            return
+        shares = [number / count for number in range(1, count + 1)]
+        quantiles = backlog.agg(F.percentile_approx(place, shares, 100 * count).alias("ends"))
+        ends, folder = write_once(quantiles, pinned).first().ends, new_folder(spark, "instalments")
+        numbered = backlog.withColumn("instalment", _first_reaching(place, ends, 0, len(ends) - 1))
+        numbered.write.parquet(folder, partitionBy="instalment")
+        names = FileSystem(spark, folder).glob(folder, "instalment=*")
+        for number in sorted(int(name.partition("=")[2]) for name in names):
+            rows = spark.read.schema(backlog.schema).parquet(f"{folder}/instalment={number}")
+            with workspace(spark):
+                handle(rows, f"{label}-{number}")
+
+    return handle_in_order
+
+
+def _first_reaching(value: Column, ends: Sequence[float], low: int, high: int) -> Column:
+    """The first index from ``low`` to ``high`` whose end is not below ``value``, by bisection."""
+    if low == high:
+        return F.lit(low)
+    middle = (low + high) // 2
+    lower, upper = (
+        _first_reaching(value, ends, *half) for half in [(low, middle), (middle + 1, high)]
+    )
+    return F.when(value <= ends[middle], lower).otherwise(upper)

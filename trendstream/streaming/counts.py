@@ -73,8 +73,10 @@ class KeywordCounts:
         self._totals = SummaryTable(
             spark, f"{folder}/totals", f"{key}, count bigint, posts bigint", _add_totals, ["day"]
         )
+        # By hour, so that a batch is checked only against the hours that its posts were made in.
+        seen = "hour bigint, term string, post_id bigint"
         self._seen = SummaryTable(
-            spark, f"{folder}/seen", f"{key}, post_id bigint", DataFrame.distinct, ["day"]
+            spark, f"{folder}/seen", seen, DataFrame.distinct, ["hour"], MANY_PARTS
         )
 
     def follow(
@@ -95,15 +97,16 @@ class KeywordCounts:
             "term",
             F.col("id").alias("post_id"),
         )
-        per_post, days = self._seen.locate(uses.count())
-        seen = self._seen.read(days)
+        hour = F.unix_seconds("hour_start")
+        per_post, hours = self._seen.locate(uses.count().withColumn("hour", hour))
+        seen = self._seen.read(hours)
         unseen = per_post.drop("count").dropna().join(seen, seen.columns, "left_anti")
         parts = per_post.withColumn("posts", F.lit(0)).unionByName(
             unseen.withColumns({"count": F.lit(0), "posts": F.lit(1)})
         )
         # Totals first: were posts marked as seen first, a replayed batch would not count them.
         self._totals.add(_add_totals(parts), label)
-        self._seen.add(unseen, label)
+        self._seen.add(unseen.hint("rebalance", "hour"), label)
 
 
 def _add_totals(parts: DataFrame) -> DataFrame:

@@ -10,14 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendstream.functions.codecs import encode_utf8
 from trendstream.functions.json_text import ascii_json, is_object
-from trendstream.operators.messages import without_keep_alives
+from trendstream.functions.text import is_blank
 from trendstream.operators.records import HEADER_BYTES, MAX_RECORD_BYTES
 from trendstream.operators.sizing import spread
 from trendstream.scratch import cached
+from trendstream.sources.text_files import with_line_numbers, with_row_places
 from trendstream.sources.topics import Topic
 from trendstream.stores.quarantine import MALFORMED_JSON, Quarantine
 from trendstream.streaming.batches import for_each_batch
 
+_KEEP_ALIVE = "keep_alive"
+
 
 def publish_feed(
     lines: DataFrame,
@@ -29,19 +32,28 @@ def publish_feed(
 ) -> StreamingQuery:
     """Publish each message, unfiltered, as an ASCII record without a key, stamped on arrival.
 
-    Keep-alives are skipped. Malformed lines, and those too large for a record, are quarantined.
+    Keep-alives are skipped. Malformed lines, and those whose escaped form is too large for a
+    record, are quarantined: under their file and line number if they come from ``read_feed_files``,
+    otherwise under their connection and line id.
     """
-    reason = F.when(~is_object("line"), MALFORMED_JSON).when(
-        F.octet_length("line") > max_bytes - HEADER_BYTES, "too_large"
+    escaped, room = ascii_json("line"), max_bytes - HEADER_BYTES
+    # Escaping at most triples a line's bytes, so few lines need measuring.
+    is_too_large = (F.octet_length("line") > room // 3) & (F.octet_length(escaped) > room)
+    reason = (
+        F.when(is_blank("line"), _KEEP_ALIVE)
+        .when(~is_object("line"), MALFORMED_JSON)
+        .when(is_too_large, "too_large")
     )
-    is_accepted = F.col("reason").isNull()
-    time = F.col("received_at").alias("record_time")
-    value = encode_utf8(ascii_json("line")).alias("record_value")
+    record = F.col("received_at").alias("record_time"), encode_utf8(escaped).alias("record_value")
+    is_from_files = "file_name" in lines.columns
 
     def handle(batch: DataFrame, label: str) -> None:
-        with cached(spread(without_keep_alives(batch)).withColumn("reason", reason)) as checked:
-            rejected = checked.where(~is_accepted)
-            quarantine.hold_lines(rejected, "connection_id", F.col("reason"), label)
-            topic.deal(checked.where(is_accepted).select(time, value), label)
+        placed = with_row_places(batch) if is_from_files else batch
+        with cached(spread(placed).withColumn("reason", reason)) as checked:
+            rejected, source = checked.where(F.col("reason") != _KEEP_ALIVE), "connection_id"
+            if is_from_files:
+                rejected, source = with_line_numbers(rejected, checked), "file_name"
+            quarantine.hold_lines(rejected, source, F.col("reason"), label)
+            topic.deal(checked.where(F.col("reason").isNull()).select(*record), label)
 
     return for_each_batch(lines, handle, progress, interval)

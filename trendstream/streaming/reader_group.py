@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendstream.operators.offsets import PARTITION, from_offsets, resume_offsets
 from trendstream.schemas import CONSUMER_MARKS, TOPIC_RECORDS
-from trendstream.stores.commit_table import CommitTable
+from trendstream.stores.load_table import LoadTable
 from trendstream.stores.results import write_once
 from trendstream.streaming.batches import for_each_batch
 
@@ -20,8 +20,8 @@ class ReaderGroup:
 
     def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
         self.name = name
-        self.delivered = CommitTable(spark, f"{folder}/delivered", TOPIC_RECORDS)
-        self.marks = CommitTable(spark, f"{folder}/marks", CONSUMER_MARKS)
+        self.delivered = LoadTable(spark, f"{folder}/delivered", TOPIC_RECORDS)
+        self.marks = LoadTable(spark, f"{folder}/marks", CONSUMER_MARKS)
 
     def resume(
         self,
@@ -43,11 +43,11 @@ class ReaderGroup:
         return for_each_batch(remaining, self._deliver, progress, interval)
 
     def _deliver(self, records: DataFrame, label: str) -> None:
-        self.delivered.append_once(records, label)
+        self.delivered.append(records, label)
         consumed = self.delivered.read_label(label).groupBy(*PARTITION)
         marks = consumed.agg(
             F.max("offset_no").alias("offset_no"),
             F.lit(self.name).alias("group_name"),
             F.current_timestamp().alias("marked_at"),
         )
-        self.marks.append_once(marks, label)
+        self.marks.append(marks, label)

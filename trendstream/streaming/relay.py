@@ -14,15 +14,18 @@ from trendstream.functions.times import MINUTE, shifted
 from trendstream.operators.messages import with_message
 from trendstream.operators.posts import dated, with_text
 from trendstream.operators.running import max_before, with_running
-from trendstream.scratch import materialize
-from trendstream.stores.commit_table import CommitTable
+from trendstream.operators.skew import join_skewed
+from trendstream.scratch import materialize, materialize_counting
+from trendstream.stores.load_table import LoadTable
+from trendstream.stores.quarantine import Quarantine
 from trendstream.stores.summary_table import SummaryTable
-from trendstream.streaming.batches import for_each_batch
+from trendstream.streaming.batches import BATCH_ROWS, for_each_batch, in_instalments
 
 _RELAYED = """
     line_id bigint, connection_id bigint, post_id bigint, posted_at timestamp,
     screen_name string, text string
 """
+_CLOCKS = "connection_id bigint, posted_at timestamp, last_line bigint"
 
 
 class Relay:
@@ -30,36 +33,48 @@ class Relay:
 
     A post is new if it is strictly later than the clock, and then moves the clock there. The
     clocks live in a table rather than in per-key stream state, so that a busy connection's batch
-    can be spread over many tasks.
+    can be spread over many tasks. A line that arrives after a later one of its connection has
+    been dealt with cannot be judged any more, and goes to the ``quarantine``.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, head_start: timedelta = 10 * MINUTE
     ) -> None:
-        self._relayed = CommitTable(spark, f"{folder}/relayed", _RELAYED)
+        self._relayed = LoadTable(spark, f"{folder}/relayed", _RELAYED)
         self._head_start = head_start
-        self._clocks = SummaryTable(
-            spark, f"{folder}/clocks", "connection_id bigint, posted_at timestamp", _latest_clocks
-        )
+        self._clocks = SummaryTable(spark, f"{folder}/clocks", _CLOCKS, _latest_clocks)
+        self.quarantine = Quarantine(spark, f"{folder}/quarantine")
 
     def follow(
-        self, lines: DataFrame, progress: str, interval: timedelta | None = None
+        self,
+        lines: DataFrame,
+        progress: str,
+        interval: timedelta | None = None,
+        batch_rows: int = BATCH_ROWS,
     ) -> StreamingQuery:
-        """Relay from a stream of feed lines whose batches come in ``line_id`` order."""
-        return for_each_batch(lines, self._relay, progress, interval)
+        """Relay from a stream of feed lines that sets no limit of its own on its batches."""
+        handle = in_instalments(self._relay, "line_id", progress, batch_rows)
+        return for_each_batch(lines, handle, progress, interval)
 
     def result(self) -> DataFrame:
         """The posts relayed so far, each with the line and the connection that brought it."""
         return self._relayed.read()
 
     def _relay(self, lines: DataFrame, label: str) -> None:
+        if self._clocks.has(label):
+            return
         start = shifted(F.min_by("received_at", "line_id"), -self._head_start)
-        clocks = (
-            lines.groupBy("connection_id")
-            .agg(start.alias("start"))
-            .join(self._clocks.current(), "connection_id", "left")
-            .select("connection_id", F.coalesce("posted_at", "start").alias("posted_at"))
+        connections = lines.groupBy("connection_id").agg(
+            start.alias("start"), F.min("line_id").alias("first"), F.max("line_id").alias("last")
+        )
+        known = self._clocks.current_for(connections.select("connection_id"))
+        state, behind = materialize_counting(
+            connections.join(known, "connection_id", "left"), F.col("first") <= F.col("last_line")
         )
+        if behind:
+            lines = self._without_late(lines, state, label)
+        clock = F.coalesce("posted_at", "start").alias("posted_at")
+        clocks = state.select("connection_id", clock, F.col("last").alias("last_line"))
         # A clock has no line id, so it sorts before all of its connection's posts.
         timeline = materialize(_posts(lines).unionByName(clocks, allowMissingColumns=True))
         if not self._relayed.has(label):
@@ -68,6 +83,12 @@ class Relay:
         # Only now: a batch replayed against its own clocks would relay nothing.
         self._clocks.add(_latest_clocks(timeline), label)
 
+    def _without_late(self, lines: DataFrame, state: DataFrame, label: str) -> DataFrame:
+        checked = join_skewed(lines, state.select("connection_id", "last_line"), "connection_id")
+        is_late = F.coalesce(F.col("line_id") <= F.col("last_line"), F.lit(False))
+        self.quarantine.hold_lines(checked.where(is_late), "connection_id", "late_line", label)
+        return checked.where(~is_late).drop("last_line")
+
 
 def newer_than_seen(posts: DataFrame, feed: str, arrival: str) -> DataFrame:
     """The posts whose ``posted_at`` is strictly later than that of all earlier ones in the feed."""
@@ -92,4 +113,6 @@ def _posts(lines: DataFrame) -> DataFrame:
 
 
 def _latest_clocks(times: DataFrame) -> DataFrame:
-    return times.groupBy("connection_id").agg(F.max("posted_at").alias("posted_at"))
+    return times.groupBy("connection_id").agg(
+        F.max("posted_at").alias("posted_at"), F.max("last_line").alias("last_line")
+    )

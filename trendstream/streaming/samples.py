@@ -5,27 +5,34 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendstream.functions.times import utc_date
 from trendstream.operators.metrics import SERIES, MetricWindow, finite
 from trendstream.operators.ranking import latest
 from trendstream.operators.samples import cut_samples, merge_samples, with_liveness
+from trendstream.operators.skew import join_skewed
 from trendstream.scratch import materialize
+from trendstream.stores.load_table import LoadTable
 from trendstream.stores.summary_table import MANY_PARTS, SummaryTable
-from trendstream.streaming.batches import for_each_batch
+from trendstream.streaming.batches import BATCH_ROWS, for_each_batch, in_instalments
 
 _SCHEMA = """
     client_id bigint, sensor_name string, sample_no bigint,
     opened_at timestamp, last_at timestamp, count bigint, total double
 """
+_READINGS = """
+    reading_id bigint, client_id bigint, sensor_name string, recorded_at timestamp, reading double
+"""
 
 
 class SensorSamples:
     """Samples close when they are one ``window.sample`` old or hold ``max_count`` readings.
 
     The open samples live in a table rather than in per-key stream state, so that a busy series'
-    batch can be spread over many tasks.
+    batch can be spread over many tasks. A reading that arrives after a later one of its series has
+    been sampled belongs to no sample, and is kept in the table ``late``.
     """
 
     def __init__(
@@ -41,12 +48,18 @@ class SensorSamples:
             spark, f"{folder}/samples", f"{_SCHEMA}, day date", _merge_by_day, ["day"], MANY_PARTS
         )
         self._open = SummaryTable(spark, f"{folder}/open", _SCHEMA, _newest_samples)
+        self.late = LoadTable(spark, f"{folder}/late", _READINGS)
 
     def follow(
-        self, readings: DataFrame, progress: str, interval: timedelta | None = None
+        self,
+        readings: DataFrame,
+        progress: str,
+        interval: timedelta | None = None,
+        batch_rows: int = BATCH_ROWS,
     ) -> StreamingQuery:
-        """Sample a stream of readings whose batches come in time order."""
-        return for_each_batch(finite(readings).drop("tags"), self._add, progress, interval)
+        """Sample a stream of readings that sets no limit of its own on its batches."""
+        handle = in_instalments(self._add, "recorded_at", progress, batch_rows)
+        return for_each_batch(finite(readings).drop("tags"), handle, progress, interval)
 
     def result(self) -> DataFrame:
         """Every sample so far, open ones too, and whether it is still ``live``."""
@@ -54,18 +67,20 @@ class SensorSamples:
 
     def _add(self, readings: DataFrame, label: str) -> None:
         if not self._samples.has(label):
-            open_samples = self._open_samples_of(readings)
+            open_samples = None
+            if self._open.folders():
+                open_samples = materialize(self._open.current_for(readings.select(SERIES)))
+                readings = self._without_late(readings, open_samples, label)
             parts = cut_samples(readings, self._window.sample, self._max_count, open_samples)
             self._samples.add(_with_day(parts), label)
         # Only now: a replayed batch must start from the samples that were open before it.
         self._open.add(latest(self._samples.read_label(label), SERIES, ["sample_no"]), label)
 
-    def _open_samples_of(self, readings: DataFrame) -> DataFrame | None:
-        """The open samples of just the series in a batch; none before the first batch."""
-        if not self._open.commits():
-            return None
-        active = self._open.read().join(readings.select(SERIES).distinct(), SERIES, "left_semi")
-        return materialize(self._open.merge(active))
+    def _without_late(self, readings: DataFrame, open_samples: DataFrame, label: str) -> DataFrame:
+        checked = join_skewed(readings, open_samples.select(*SERIES, "last_at"), SERIES, "left")
+        is_late = F.coalesce(F.col("recorded_at") < F.col("last_at"), F.lit(False))
+        self.late.append(checked.where(is_late), label)
+        return checked.where(~is_late).drop("last_at") if self.late.has(label) else readings
 
 
 def _with_day(samples: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from trendstream.operators.messages import BATCH_INTERVAL, is_malformed, with_re
 from trendstream.operators.offsets import LATEST
 from trendstream.operators.terms import all_occurrences
 from trendstream.operators.word_lists import Vocabulary
-from trendstream.reports import STANDARD_REPORTS, Report
+from trendstream.reports import STANDARD_REPORTS, Report, reports_watching
 from trendstream.scratch import cached
 from trendstream.sources.topics import Topic
 from trendstream.stores.trend_store import TrendStore
@@ -42,18 +42,25 @@ def store_terms(
     """
     clock = F.current_timestamp() if wall_clock else F.col("record_time")
     batch_time = F.col("term_time") if wall_clock else None
+    handle = partial(store_batch, vocabulary, store, clock="clock", batch_time=batch_time)
+    return for_each_batch(records.withColumn("clock", clock), handle, progress, interval)
 
-    def handle(batch: DataFrame, label: str) -> None:
-        if store.terms.has(label):
-            return
-        with cached(with_record_message(batch, ["text", "entities", "user"])) as parsed:
-            store.quarantine.hold_records(parsed.where(is_malformed()), label)
-            posts = parsed.select(
-                "clock", "message.text", "message.entities", "message.user.screen_name"
-            )
-            store.terms.load(all_occurrences(posts, vocabulary, "clock"), label, batch_time)
 
-    return for_each_batch(records.withColumn("clock", clock), handle, progress, interval)
+def store_batch(
+    vocabulary: Vocabulary,
+    store: TrendStore,
+    records: DataFrame,
+    label: str,
+    clock: str = "record_time",
+    batch_time: Column | None = None,
+) -> None:
+    """Append the terms of one batch of ``records``, once per ``label``."""
+    if store.terms.has(label):
+        return
+    with cached(with_record_message(records, ["text", "entities", "user"])) as parsed:
+        store.quarantine.hold_records(parsed.where(is_malformed()), label)
+        posts = parsed.select(clock, "message.text", "message.entities", "message.user.screen_name")
+        store.terms.load(all_occurrences(posts, vocabulary, clock), label, batch_time)
 
 
 def keep_report(
@@ -98,11 +105,17 @@ def follow_topic(
 ) -> None:
     """Analyse a live topic from its latest offset on, and stamp terms with each batch's clock."""
     records = topic.stream(progress, start=LATEST)
-    analyse_topic(records, vocabulary, store, progress, interval, wall_clock=True)
+    reports = reports_watching(vocabulary.watch_words.count())
+    analyse_topic(records, vocabulary, store, progress, interval, reports, wall_clock=True)
 
 
 def feed_to_charts(
-    lines: DataFrame, topic: Topic, vocabulary: Vocabulary, store: TrendStore, progress: str
+    lines: DataFrame,
+    topic: Topic,
+    vocabulary: Vocabulary,
+    store: TrendStore,
+    progress: str,
+    reports: Sequence[Report] = STANDARD_REPORTS,
 ) -> None:
     """Take the feed lines that have arrived through every stage, up to the chart series.
 
@@ -110,5 +123,5 @@ def feed_to_charts(
     """
     publish_feed(lines, topic, store.quarantine, f"{progress}/feed").awaitTermination()
     analysis = f"{progress}/analysis"
-    analyse_topic(topic.stream(analysis), vocabulary, store, analysis)
+    analyse_topic(topic.stream(analysis), vocabulary, store, analysis, reports=reports)
     store.refresh_series()
