@@ -13,6 +13,7 @@ from trendstream.models.hashtags import HashtagModel
 from trendstream.operators.sketches import frequent_terms
 from trendstream.operators.word_lists import word_table
 from trendstream.plans.estimates import queries
+from trendstream.scratch import materialize
 
 TAG_USES = "(SELECT *, unnest(tags) AS term FROM deliveries)"
 
@@ -145,19 +146,36 @@ def test_planted_themes_are_found_again_in_held_out_posts(spark):
     subjects = [[f"{stem}{n}" for n in range(12)] for stem in ("rain", "goal", "vote")]
     noise = ["the", "@ann", "http://a.example"]
     rows = [post(n, text=" ".join(noise + chance.sample(subjects[n % 3], 6))) for n in range(900)]
-    posts = themes.with_words(frame(spark, "posts", [*rows, post(900, text="unknown"), post(901)]))
-    model = themes.learn_themes(posts.where("post_id < 750"), word_table(spark, ["the"]), themes=3)
+    table = frame(spark, "posts", [*rows, post(900, text="unknown"), post(901)])
+    posts = materialize(themes.post_words(table, word_table(spark, ["the"])))
+    model = themes.learn_themes(posts.where("post_id < 750"), themes=3)
 
-    words = dict(themes.leading_words(model).collect())
-    held_out = themes.post_themes(posts.where("post_id >= 750"), model).collect()
-    assert sorted(row.post_id for row in held_out) == list(range(750, 900))
-    assert all(set(words[row.theme]) <= set(subjects[row.post_id % 3]) for row in held_out)
+    held_out = themes.with_themes(posts.where("post_id >= 750"), model)
+    words, found = dict(themes.leading_words(held_out).collect()), dict(
+        held_out.drop("words").collect()
+    )
+    assert sorted(found) == list(range(750, 902)) and found[900] is found[901] is None
+    assert all(set(words[found[n]]) <= set(subjects[n % 3]) for n in range(750, 900))
 
 
 def test_discover_post_themes_query(spark, tiny_dir, tmp_path):
-    volume = queries.discover_post_themes(spark, tiny_dir, out_dir=str(tmp_path))
+    volume = queries.discover_post_themes(spark, tiny_dir, out_dir=str(tmp_path)).collect()
     usable = "SELECT count(text) FROM latest_deliveries WHERE posted_at IS NOT NULL"
-    ((posts,),) = sql_rows(tiny_dir, usable)
-    assert 0.9 * posts <= sum(row.posts for row in volume.collect()) <= posts
-    saved = themes.leading_words(spark.read.parquet(str(tmp_path / "theme_model")))
-    assert volume.select(saved.columns).subtract(saved).isEmpty()
+    assert [(sum(row.posts for row in volume),)] == sql_rows(tiny_dir, usable)
+    assert all((row.theme is None) == (row.top_words is None) for row in volume)
+    assert len({row.theme for row in volume}) > 6
+
+
+def test_every_word_enters_the_theme_model(spark):
+    posts = spark.range(30_000).select(F.array(F.concat(F.lit("w"), "id")).alias("words"), "id")
+    model = themes.learn_themes(posts, themes=2, passes=1)
+    themed = themes.with_themes(posts.withColumnRenamed("id", "post_id"), model)
+    assert themed.where("theme IS NULL").isEmpty()
+
+
+def test_a_forecast_remembers_the_whole_series(spark):
+    rows = [("a", at(hours=hour), 99 - hour, 9 * (hour < 40 and hour % 2)) for hour in range(100)]
+    hourly = spark.createDataFrame(
+        rows, "term string, hour_start timestamp, hours_ago int, actual long"
+    )
+    assert forecasts.with_forecasts(hourly).where("hours_ago = 0").first().forecast > 0

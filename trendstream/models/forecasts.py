@@ -6,15 +6,15 @@ erred least over the hours before. Nothing from an hour itself, or later, enters
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.functions.times import HOUR, floor_time, in_seconds
 from trendstream.operators.terms import keyword_terms
 
-# A rate of 1 repeats the hour before; smaller ones average over more hours.
-SMOOTHING_RATES = [0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 1.0]
-_MEMORY_HOURS = 48
+# A rate of 1 repeats the hour before; smaller ones average over more hours. Earlier ones win ties.
+SMOOTHING_RATES = [1.0, 0.8, 0.65, 0.5, 0.35, 0.2, 0.1]
 
 
 def hourly_counts(posts: DataFrame, watch_words: DataFrame, min_hours: int = 1) -> DataFrame:
@@ -44,29 +44,29 @@ def hourly_counts(posts: DataFrame, watch_words: DataFrame, min_hours: int = 1)
 
 
 def with_forecasts(counts: DataFrame) -> DataFrame:
-    """Add each hour's ``forecast``, and the ``baseline`` that just repeats the hour before."""
-    by_hour = Window.partitionBy("term").orderBy("hour_start")
-    by_rate = Window.partitionBy("term", "rate").orderBy("hour_start")
-    smoothed = F.aggregate(
-        "before",
-        F.coalesce(F.get("before", 0), F.lit(0)).cast("double"),
-        lambda level, count: level + F.col("rate") * (count - level),
-    )
-    past_error = F.sum(F.abs(F.col("actual") - F.col("smoothed"))).over(
-        by_rate.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    recalled = counts.withColumns(
-        {
-            "baseline": F.lag("actual", default=0).over(by_hour),
-            "before": F.collect_list("actual").over(by_hour.rowsBetween(-_MEMORY_HOURS, -1)),
-        }
+    """Add each hour's ``forecast``, and the ``baseline`` that just repeats the hour before.
+
+    A word's whole series is smoothed in one task; it has one row per hour, however many posts.
+    """
+
+    def forecast(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("hours_ago", ascending=False, ignore_index=True)
+        actual = series["actual"]
+        levels = [actual.ewm(alpha=rate, adjust=False).mean() for rate in SMOOTHING_RATES]
+        smoothed = pd.concat(levels, axis=1, ignore_index=True).shift(fill_value=0)
+        past_errors = smoothed.sub(actual, axis=0).abs().cumsum().shift(fill_value=0)
+        best = smoothed.to_numpy()[series.index, past_errors.idxmin(axis=1)]
+        return series.assign(baseline=actual.shift(fill_value=0), forecast=best)
+
+    schema = "term string, hours_ago int, actual bigint, baseline bigint, forecast double"
+    series = counts.select(
+        "term", "hours_ago", "actual", F.unix_seconds("hour_start").alias("hour")
     )
     return (
-        recalled.withColumn("rate", F.explode(F.lit(SMOOTHING_RATES)))
-        .withColumn("smoothed", smoothed)
-        .withColumn("past_error", past_error)
-        .groupBy(*counts.columns, "baseline")
-        .agg(F.min_by("smoothed", F.struct("past_error", -F.col("rate"))).alias("forecast"))
+        series.groupBy("term")
+        .applyInPandas(forecast, f"{schema}, hour bigint")
+        .withColumn("hour_start", F.timestamp_seconds("hour"))
+        .drop("hour")
     )
 
 

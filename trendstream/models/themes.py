@@ -1,101 +1,106 @@
-"""Themes learned from the posts' words by online LDA (Hoffman, Blei and Bach, 2010).
+"""Themes learned from the posts' words, as a mixture of word distributions.
 
-A fitted model is a table of ``(theme, word, weight)``: how much of each word's use each theme
-accounts for. Its size is set by the vocabulary, whatever the number of posts.
+A short post is taken to be about one theme, and the mixture is fitted by expectation maximisation
+(Nigam et al., "Text Classification from Labeled and Unlabeled Documents using EM", 2000). Every
+pass reads every word of every post. Words are hashed into a fixed number of features, so a model,
+a table of ``(feature, weights)`` with a log probability per theme, does not grow with them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.functions.links import LINK_RULES
 from trendstream.functions.text import NAME_CHARACTER, matches
 from trendstream.functions.times import HOUR, floor_time
 from trendstream.operators.ranking import top_k
+from trendstream.operators.sizing import broadcast_if_small
 from trendstream.operators.skew import join_skewed
-from trendstream.sources.tables import no_rows
 
-_MODEL = "theme int, word string, weight double"
+_FEATURES = 1 << 18
+_MODEL = "feature bigint, weights array<double>"
 _NOT_PROSE = rf"{LINK_RULES['display']}|@{NAME_CHARACTER}+|&#?\w+;"
 _WORD = r"\p{L}[\p{L}\p{M}\p{N}']++"
 
 
-def with_words(posts: DataFrame) -> DataFrame:
-    """Add the ``words`` of each text: no links, mentions, entities or punctuation."""
+def post_words(posts: DataFrame, stop_words: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each ``post_id`` with its ``words``: no stop words, links, mentions or entities."""
     # What is not prose matches first, and leaves the group empty.
-    words = F.array_remove(matches(F.lower("text"), f"{_NOT_PROSE}|({_WORD})", 1), "")
-    return posts.withColumn("words", F.coalesce(words, F.array()))
-
-
-def learn_themes(
-    posts: DataFrame,
-    stop_words: DataFrame,
-    themes: int = 12,
-    vocabulary_size: int = 10_000,
-    updates: int = 16,
-    seed: int = 7,
-) -> DataFrame:
-    """Fit a model to rows with ``words``, over the commonest words that are not stop words.
-
-    The mini-batches of the ``updates`` add up to one pass over the posts.
-    """
-    spark = posts.sparkSession
-    words = posts.select(F.explode("words").alias("word")).groupBy("word").count()
-    recurring = words.where("count > 1").join(stop_words, "word", "left_anti")
-    vocabulary = [r.word for r in recurring.orderBy(F.desc("count"), "word").take(vocabulary_size)]
-    if not vocabulary:
-        return no_rows(spark, _MODEL)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    lda = LDA(
-        k=themes,
-        maxIter=updates,
-        subsamplingRate=1 / updates,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    )
-    weights = lda.fit(vectorizer.transform(posts)).topicsMatrix().toArray()
-    by_word = pd.DataFrame(weights, columns=range(1, themes + 1)).assign(word=vocabulary)
-    table = by_word.melt("word", var_name="theme", value_name="weight")
-    return spark.createDataFrame(pa.table(table[["theme", "word", "weight"]]), _MODEL)
-
-
-def post_themes(posts: DataFrame, model: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each ``post_id`` with its ``theme`` and the columns to ``keep``.
-
-    Every word divides one vote among the themes by its weights, and the most votes win. A post
-    with no word that the model knows has no row.
-    """
-    themes = model.agg(F.max("theme")).first()[0] or 1
-    weights = F.sort_array(F.collect_list(F.struct("theme", "weight")))["weight"]
-    per_word = model.groupBy("word").agg(weights.alias("weights"), F.sum("weight").alias("total"))
-    uses = join_skewed(posts.withColumn("word", F.explode("words")), per_word, "word")
-    votes = F.array(*[F.sum(F.get("weights", n) / F.col("total")) for n in range(themes)])
-    winner = F.array_position("votes", F.array_max("votes")).cast("int")
-    tallies = uses.groupBy("post_id", *keep).agg(votes.alias("votes"))
-    return tallies.select("post_id", *keep, winner.alias("theme"))
-
-
-def leading_words(model: DataFrame, size: int = 10) -> DataFrame:
+    found = F.array_remove(matches(F.lower("text"), f"{_NOT_PROSE}|({_WORD})", 1), "")
+    stops = stop_words.select("word", F.lit(True).alias("is_stop"))
+    uses = posts.select("post_id", *keep, F.explode_outer(found).alias("word"))
+    marked = join_skewed(uses, broadcast_if_small(stops), "word", "left")
+    words = F.collect_list(F.when(F.col("is_stop").isNull(), F.col("word")))
+    return marked.groupBy("post_id", *keep).agg(words.alias("words"))
+
+
+def learn_themes(posts: DataFrame, themes: int = 12, passes: int = 12, seed: int = 7) -> DataFrame:
+    """Fit a model to stored rows with ``words``, starting from nearly equal themes."""
+    features = posts.where(F.size("words") > 0).select(F.transform("words", _feature))
+    weights = np.random.default_rng(seed).normal(0, 0.1, (themes, _FEATURES)).astype(np.float32)
+    for _ in range(passes):
+        seen, counts = _expected_counts(features, weights)
+        # Without one more use of every word, a rare word would tie its post to its first theme.
+        weights[:, seen] = np.log((counts + 1) / (counts + 1).sum(axis=1, keepdims=True))
+    per_feature = pa.array(weights[:, seen].T.tolist(), pa.list_(pa.float64()))
+    table = pa.table({"feature": seen, "weights": per_feature})
+    return posts.sparkSession.createDataFrame(table, _MODEL)
+
+
+def with_themes(posts: DataFrame, model: DataFrame) -> DataFrame:
+    """Add each post's likeliest ``theme``, from 1; null if the model knows none of its words."""
+    themes = model.agg(F.max(F.size("weights"))).first()[0] or 1
+    uses = posts.select("post_id", F.explode(F.transform("words", _feature)).alias("feature"))
+    sums = F.array(*[F.sum(F.get("weights", n)) for n in range(themes)]).alias("sums")
+    scored = join_skewed(uses, broadcast_if_small(model), "feature").groupBy("post_id").agg(sums)
+    theme = F.array_position("sums", F.array_max("sums")).cast("int").alias("theme")
+    return posts.join(scored.select("post_id", theme), "post_id", "left")
+
+
+def leading_words(themed: DataFrame, size: int = 10) -> DataFrame:
     """Each ``theme`` with its ``top_words``: those both frequent in it and particular to it."""
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("word"))
-    scored = model.withColumn("salience", F.col("weight") * share)
-    leaders = top_k(scored, size, ["theme"], [F.desc("salience"), "word"])
+    counts = (
+        themed.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
+    )
+    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    salience = F.col("count") * (F.col("count") / F.col("total"))
+    leaders = top_k(counts.join(totals, "word"), size, ["theme"], [salience.desc(), "word"])
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
     return leaders.groupBy("theme").agg(in_order["word"].alias("top_words"))
 
 
-def hourly_volume(posts: DataFrame, model: DataFrame, time: str) -> DataFrame:
+def hourly_volume(themed: DataFrame, time: str) -> DataFrame:
     """The number of ``posts`` per theme and hour, beside the theme's ``top_words``."""
-    hourly = posts.withColumn("hour_start", floor_time(time, HOUR))
-    themed = post_themes(hourly, model, keep=["hour_start"])
-    volume = themed.groupBy("theme", "hour_start").agg(F.count("*").alias("posts"))
-    return volume.join(leading_words(model), "theme")
+    by_hour = themed.groupBy("theme", floor_time(time, HOUR).alias("hour_start"))
+    return by_hour.agg(F.count("*").alias("posts")).join(leading_words(themed), "theme", "left")
+
+
+def _feature(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), _FEATURES)
+
+
+def _expected_counts(features: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that occur, and how many of their uses each theme (row) accounts for."""
+    shared = features.sparkSession.sparkContext.broadcast(weights)
+    names = [f"theme_{number}" for number in range(len(weights))]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shared.value.shape)
+        for batch in batches:
+            uses, lengths = batch[0].flatten().to_numpy(), batch[0].value_lengths().to_numpy()
+            scores = np.add.reduceat(shared.value[:, uses], lengths.cumsum() - lengths, axis=1)
+            for row, shares in zip(counts, np.exp(scores - np.logaddexp.reduce(scores))):
+                np.add.at(row, uses, shares.astype(float).repeat(lengths))
+        seen = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch([seen, *counts[:, seen]], ["feature", *names])
+
+    schema = ", ".join(["feature bigint", *(f"{name} double" for name in names)])
+    totals = features.mapInArrow(count, schema).groupBy("feature").sum(*names).toArrow()
+    shared.destroy()
+    seen, *counts = (column.to_numpy() for column in totals.columns)
+    return seen, np.array(counts)

@@ -90,14 +90,15 @@ def discover_post_themes(
 ) -> DataFrame:
     """Themes learned from the posts' words, with their leading words and hourly volume.
 
-    Each post counts once, toward its strongest theme. The model is saved.
+    Each dated post with a text counts once: toward its likeliest theme or, if it has no words but
+    stop words, toward the null theme. The model is saved.
     """
     posts = dated(with_text(latest_deliveries(read_table(spark, data_dir, "posts"))))
-    worded = materialize(themes.with_words(posts).select("post_id", "posted_at", "words"))
     lists = list_words(read_table(spark, data_dir, "word_lists"))
-    model = themes.learn_themes(worded, unite(lists.where(F.col("list_name") != WATCH_LIST)))
-    saved = save_result(model, f"{output_folder(spark, out_dir)}/theme_model")
-    return themes.hourly_volume(worded, saved, "posted_at")
+    stop_words = unite(lists.where(F.col("list_name") != WATCH_LIST))
+    worded = materialize(themes.post_words(posts, stop_words, keep=["posted_at"]))
+    model = save_result(themes.learn_themes(worded), f"{output_folder(spark, out_dir)}/theme_model")
+    return themes.hourly_volume(materialize(themes.with_themes(worded, model)), "posted_at")
 
 
 def _daily_posts(spark: SparkSession, data_dir: str) -> DataFrame:
