@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_rows, at, frame, read_text, sql_rows
-from trendstream.operators.json_schema import describe_fields
+from tests.support import assert_rows, at, configured, frame, read_text, sql_rows
+from trendstream.operators.json_schema import describe_fields, field_census
 from trendstream.operators.sampling import sample_by_key, sample_rows
 from trendstream.plans.datasets.queries import sample_records
 from trendstream.sources import avro, datasets
@@ -131,6 +131,25 @@ def test_delimited_records_arrive_whole(spark, tmp_path):
     assert_rows(found, [[record] for record in records])
 
 
+def test_a_file_may_start_with_what_looks_like_a_utf8_signature(spark, tmp_path):
+    files = {"a b+%41": ["ï»¿abc", *["ï»¿d"] * 300], "only": ["ï»¿"], "plain": ["ï»"]}
+    for name, records in files.items():
+        (tmp_path / name).write_bytes("|".join(records).encode("latin-1"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        found = read_delimited(spark, str(tmp_path), "|", "ISO-8859-1")
+        assert_rows(found, [[record] for records in files.values() for record in records])
+
+
+def test_the_census_reaches_any_depth(spark):
+    line = '{"a":' * 13 + '[1,"x",2.0,{}]' + "}" * 13
+    census = field_census(frame(spark, "feed_lines", [{"line": line}] * 2))
+    nested = [(".".join("a" * depth), "record", 2) for depth in range(1, 13)]
+    deepest = ".".join("a" * 13)
+    assert_rows(
+        describe_fields(census), [*nested, (deepest, "array", 2), (f"{deepest}[]", "string", 8)]
+    )
+
+
 def test_the_inventory_skips_hidden_and_empty_files(spark, tmp_path):
     contents = {"top": "1", "a b/one": "22", "a b/c/two": "4444", "a b/_meta": "x", "d/empty": ""}
     root = make_files(tmp_path, contents | {".hidden/file": "x"})

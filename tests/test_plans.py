@@ -1,13 +1,17 @@
 """Properties that all ready-made queries share, and the shape of the important plans."""
 
+import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import frame, physical_plan
-from trendstream.operators import terms, trends
+from tests.support import assert_matches_sql, configured, frame, physical_plan
+from trendstream.operators import json_schema, running, sizing, terms, trends
 from trendstream.operators.posts import dated
+from trendstream.plans.archives.queries import resolve_screen_names
 from trendstream.plans.catalogue import all_queries, describe_queries
+from trendstream.plans.datasets.queries import infer_message_schema, limit_records
 from trendstream.plans.topics.queries import classify_feed_messages, topic_range_scan
 from trendstream.reports import HASHTAGS
 from trendstream.schemas import TABLES
@@ -56,3 +60,42 @@ def test_a_replay_does_not_shuffle_records(spark, tiny_dir):
 
 def test_lines_are_classified_without_a_shuffle(spark, tiny_dir):
     assert "Exchange" not in physical_plan(classify_feed_messages(spark, tiny_dir))
+
+
+@pytest.mark.parametrize(
+    "name", ["trending_hashtags", "trending_words", "top_participants", "keyword_counts"]
+)
+def test_the_plans_for_large_inputs_give_the_same_reports(spark, tiny_dir, monkeypatch, name):
+    monkeypatch.setattr(trends, "input_bytes", lambda rows: 1 << 40)
+    monkeypatch.setattr(sizing, "input_bytes", lambda rows: 1 << 40)
+    monkeypatch.setattr(terms, "_SHORT_WATCH_LIST", 0)
+    assert_matches_sql(all_queries()[name], spark, tiny_dir)
+
+
+def test_only_posts_that_lack_a_name_are_shuffled_to_find_it(spark, tiny_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(resolve_screen_names(spark, tiny_dir))
+    complete, shuffled = plan.split("Exchange hashpartitioning(retweeted_user_id", 1)
+    assert "posts.parquet" in complete and "Exchange" not in complete
+    assert re.search(r"Filter .*isnull\(.*screen_name", shuffled.split("posts.parquet")[0])
+
+
+def test_a_cap_shuffles_only_counts_before_it_fetches_rows(spark, tiny_dir):
+    steps = physical_plan(limit_records(spark, tiny_dir)).splitlines()
+    shuffled = [below for step, below in zip(steps, steps[1:]) if "Exchange" in step]
+    assert shuffled and all("partial_count" in step for step in shuffled)
+
+
+def test_records_are_numbered_with_one_shuffle_of_their_payload(spark, tiny_dir):
+    records = read_table(spark, tiny_dir, "topic_records")
+    with patch.object(running, "materialize", wraps=running.materialize) as stored:
+        numbered = running.numbered_in_order(records, "partition_id", "record_time")
+    assert physical_plan(stored.call_args.args[0]).count("Exchange") == 1
+    assert "Exchange" not in physical_plan(numbered).split("BroadcastExchange")[0]
+
+
+def test_the_schema_census_stays_inside_the_jvm(spark, tiny_dir):
+    store = json_schema.materialize_counting
+    with patch.object(json_schema, "materialize_counting", wraps=store) as stored:
+        infer_message_schema(spark, tiny_dir)
+    assert not re.search("Python|Pandas|Arrow|Join", physical_plan(stored.call_args.args[0]))

@@ -2,44 +2,49 @@
 
 from __future__ import annotations
 
-import json
-import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import repeat
-
-import pandas as pd
-from pyspark import cloudpickle
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendstream.scratch import materialize
-
-# Sent along with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from trendstream.functions.columns import once
+from trendstream.scratch import materialize, materialize_counting
 
-_CENSUS = "steps array<string>, kind string, count bigint"
-_KINDS = {dict: "record", list: "array", str: "string", bool: "boolean"}
+# Few messages are nested more deeply, and only those take another pass.
+_LEVELS_PER_PASS = 6
+# The kinds of values by the first letters of their variant types. The rest are other numbers.
+_KINDS = {"OBJ": "record", "ARR": "array", "STR": "string", "BOO": "boolean", "BIG": "long"}
 _SCALAR_TYPES = {"boolean": T.BooleanType(), "long": T.LongType(), "double": T.DoubleType()}
 
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Count the non-null values of each ``kind`` at each path in the JSON objects in ``line``.
 
-    A path is a list of ``steps``: member names, with null for the elements of a list. Spark's own
-    functions would need a pass per level of nesting, and measure several times slower than this
-    walk, which hands Spark one row per path and batch of lines.
+    A path is a list of ``steps``: member names, with null for the elements of a list. Each line is
+    parsed once, and its values are counted before they are shuffled.
     """
-
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts = Counter(found for line in batch["line"] for found in _values(json.loads(line)))
-            rows = [(list(steps), kind, count) for (steps, kind), count in counts.items()]
-            yield pd.DataFrame(rows, columns=["steps", "kind", "count"])
-
-    partial = lines.select("line").mapInPandas(tally, _CENSUS)
-    return materialize(partial.groupBy("steps", "kind").agg(F.sum("count").alias("count")))
+    value = once(F.parse_json("line")).alias("value")
+    values, census = lines.select(F.array().cast("array<string>").alias("steps"), value), None
+    while True:
+        values = values.withColumn(
+            "found", F.array().cast("array<struct<depth: int, kind: string>>")
+        )
+        for _ in range(_LEVELS_PER_PASS):
+            values = _one_level_down(values)
+        # A null stands for a value that lies deeper still.
+        found = F.when(F.col("value").isNull(), F.col("found")).otherwise(
+            F.array_append("found", None)
+        )
+        each = values.select("steps", F.explode(found).alias("found"))
+        counts = (
+            each.groupBy(F.slice("steps", 1, "found.depth").alias("steps"), "found.kind").count()
+        )
+        counts, deeper = materialize_counting(counts, F.col("steps").isNull())
+        census = counts if census is None else census.union(counts)
+        if not deeper:
+            return census.where((F.size("steps") > 0) & F.col("kind").isNotNull())
+        values = materialize(values.where(F.col("value").isNotNull()).select("steps", "value"))
 
 
 def describe_fields(census: DataFrame) -> DataFrame:
@@ -75,17 +80,28 @@ def inferred_schema(census: DataFrame, max_fields: int = 100_000) -> T.StructTyp
     return built((), "record")
 
 
-def _values(message: dict) -> Iterator[tuple[tuple, str]]:
-    """The steps to each non-null value inside ``message``, and the value's kind."""
-    pending = [((), message)]
-    while pending:
-        steps, node = pending.pop()
-        for step, value in node.items() if isinstance(node, dict) else zip(repeat(None), node):
-            if isinstance(value, (dict, list)):
-                pending.append(((*steps, step), value))
-            if value is not None:
-                is_long = type(value) is int and -(2**63) <= value < 2**63
-                yield (*steps, step), "long" if is_long else _KINDS.get(type(value), "double")
+def _one_level_down(values: DataFrame) -> DataFrame:
+    """Replace each ``value`` by its members or elements, or by null if it has none.
+
+    The first of them takes over the list of kinds ``found`` on the way, with the value's own.
+    """
+    inner = values.sparkSession.tvf.variant_explode_outer(F.col("parent").outer())
+    parents = values.withColumnRenamed("value", "parent")
+    is_leaf = F.col("pos").isNull()
+    # Asking a leaf for its type is cheap. For the others, having keys tells enough.
+    container = F.when(F.col("key").isNull(), "ARR").otherwise("OBJ")
+    start = F.when(is_leaf, F.left(F.schema_of_variant("parent"), F.lit(3))).otherwise(container)
+    children = parents.lateralJoin(inner).withColumn("start", start)
+    kinds = [F.when(F.col("start") == letters, kind) for letters, kind in _KINDS.items()]
+    kind = F.coalesce(*kinds, F.when(F.col("start") != "VOI", "double"))
+    own = F.struct(F.size("steps").alias("depth"), kind.alias("kind"))
+    found = (
+        F.when(F.col("parent").isNull(), F.col("found"))
+        .when(is_leaf | (F.col("pos") == 0), F.concat("found", F.array(own)))
+        .otherwise(F.array())
+    )
+    steps = F.when(is_leaf, F.col("steps")).otherwise(F.concat("steps", F.array("key")))
+    return children.select(steps.alias("steps"), "value", found.alias("found"))
 
 
 def _common_type() -> Column:

@@ -31,16 +31,16 @@ def latest(rows: DataFrame, by: Sequence[str], version: Sequence[str]) -> DataFr
     return top_k(rows, 1, by, [F.desc(name) for name in version], "_place").drop("_place")
 
 
-def first_rows(rows: DataFrame, n: int, order: Sequence[str], heats: int = 256) -> DataFrame:
+def first_rows(rows: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     """The first ``n`` rows in ascending ``order``, with their ``position`` from 1.
 
-    A plain ordered limit sends ``n`` whole rows from every task to a single one. Here the leading
-    sort column alone goes through a fixed number of ``heats`` to find where the cut falls, and
-    only rows up to the cut are then fetched.
+    A plain ordered limit sends ``n`` whole rows from every task to a single one. Here counts per
+    second, or per whole number, of the leading sort column tell where the cut falls, and only the
+    rows up to it are fetched.
     """
-    lead = F.col(order[0])
-    entrants = rows.select(lead, F.pmod(F.spark_partition_id(), heats).alias("heat"))
-    finalists = top_k(entrants, n, ["heat"], [lead]).orderBy(lead).limit(n)
-    cut = finalists.agg(F.max(lead)).scalar()
-    kept = rows.where(lead.isNull() | (lead <= cut)).orderBy(*order).limit(n)
+    bucket = F.floor(F.col(order[0]).cast("double"))
+    counts = rows.groupBy(bucket.alias("bucket")).count().orderBy("bucket").limit(n)
+    before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
+    cut = counts.withColumn("before", before).where(F.col("before") < n).agg(F.max("bucket"))
+    kept = rows.where(bucket.isNull() | (bucket <= cut.scalar())).orderBy(*order).limit(n)
     return kept.withColumn("position", F.row_number().over(Window.orderBy(*order)))
