@@ -2,6 +2,7 @@
 
 import zlib
 from itertools import accumulate
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_DOCUMENTS
 from tests.support import assert_rows
-from trendstream.llm import queries, rans
+from trendstream.llm import batches, queries, rans
 from trendstream.llm.token_counts import StateMaps, TokenCounter, prefix_scan
 from trendstream.llm.token_files import read_token_files, write_token_files
 from trendstream.llm.tokenization import Encoder, Vocabulary
@@ -154,3 +156,21 @@ def test_many_files_follow_each_other_and_are_never_replaced(
     )
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents.limit(1), str(tmp_path), vocabulary)
+
+
+def test_tasks_that_fail_halfway_leave_no_ids_behind(spark, odd_documents, vocabulary, tmp_path):
+    map_batches = batches.map_batches
+
+    def failing_once(rows, compute, schema):
+        def attempt(parts):
+            yield from compute(parts)
+            if not TaskContext.get().attemptNumber():
+                raise RuntimeError("made to fail")
+
+        return map_batches(rows, attempt, schema)
+
+    documents = odd_documents.where("doc_id BETWEEN 0 AND 108")
+    write_token_files(documents, f"{tmp_path}/smooth", vocabulary)
+    with patch.object(batches, "map_batches", failing_once):
+        write_token_files(documents, f"{tmp_path}/retried", vocabulary, file_tokens=20_000)
+    assert_rows(*(read_token_files(spark, f"{tmp_path}/{name}") for name in ("retried", "smooth")))

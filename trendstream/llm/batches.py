@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -26,7 +25,7 @@ PORTION_BYTES = 3 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
-_CONTEXTS_WITH_LIBRARY: weakref.WeakSet = weakref.WeakSet()
+_LIBRARY_FILE = "trendstream-modules.zip"
 
 
 def annotate(
@@ -166,16 +165,15 @@ def quoted(name: str) -> str:
 
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, through the shared folder."""
-    if spark.sparkContext in _CONTEXTS_WITH_LIBRARY:
+    if any(path.endswith(_LIBRARY_FILE) for path in spark.sparkContext.listFiles):
         return
     root, content = Path(trendstream.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(root.rglob("*.py")):
             archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    path = f"{application_folder(spark)}/trendstream-modules.zip"
+    path = f"{application_folder(spark)}/{_LIBRARY_FILE}"
     FileSystem(spark, path).write_bytes(path, content.getvalue())
     spark.sparkContext.addPyFile(FileSystem(spark, path).qualified(path))
-    _CONTEXTS_WITH_LIBRARY.add(spark.sparkContext)
 
 
 def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:

@@ -71,16 +71,13 @@ class MinHash:
             return F.xxhash64(first, *[F.get(words, at + n) for n in range(1, self.shingle_words)])
 
         shingles = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
-        firsts = (
-            F.when(F.size(words) > 0, F.slice(words, 1, shingles)).otherwise(F.array(F.lit("")))
-        )
+        firsts = F.when(F.size(words) > 0, F.slice(words, 1, shingles)).otherwise(F.lit([""]))
         return F.transform(firsts, shingle)
 
     def _least_per_bin(self, hashes: Column) -> Column:
         """An element per bin, null if it is empty. Each bin's greatest value stands in for it."""
         top = (1 << self._value_bits) - 1
-        stand_ins = [(n << self._value_bits) + top for n in range(-self.bins // 2, self.bins // 2)]
-        constants = F.split(F.lit(",".join(map(str, stand_ins))), ",").cast("array<long>")
+        stand_ins = F.lit([bottom + top for bottom in range(-(2**63), 2**63, top + 1)])
 
         def firsts(ordered: Column) -> Column:
             return F.filter(
@@ -88,7 +85,7 @@ class MinHash:
                 lambda value, at: ~self._bin(value).eqNullSafe(self._bin(F.get(ordered, at - 1))),
             )
 
-        least = let(F.sort_array(F.concat(hashes, constants)), firsts)
+        least = let(F.sort_array(F.concat(hashes, stand_ins)), firsts)
         return F.transform(least, lambda value: F.when(value.bitwiseAND(top) != top, value))
 
     def _densified(self, least: Column) -> Column:
