@@ -45,6 +45,8 @@ class LogTopic:
         options = {"compression": _checked(compression)}
         self._log = LoadTable(spark, f"{folder}/{name}", TOPIC_RECORDS, options=options)
         self._segments: int | None = None
+        self._segments_read = 0
+        self._known_tails: dict[int, int] = {}
 
     def read(self, start: Position = EARLIEST, end: Position = LATEST) -> DataFrame:
         """The records published so far, from ``start`` up to ``end`` in each partition."""
@@ -104,13 +106,14 @@ class LogTopic:
         self.mirror(numbered.withColumn("offset_no", tail + F.col("row_no")), label)
 
     def _tails(self) -> list[int]:
-        """Each partition's next offset. The newest segment usually knows them all."""
-        count, tails = self._count_segments(), {}
-        if count:
+        """Each partition's next offset. Only after a start can that take more than one segment."""
+        count = self._count_segments()
+        if count > self._segments_read:
             tails = self._tails_in([self._segment(count - 1)])
-        if count > 1 and len(tails) < self.partitions:
-            tails = self._tails_in(self._log.folders())
-        return [tails.get(partition, 0) for partition in range(self.partitions)]
+            if len(tails) < self.partitions and count - 1 > self._segments_read:
+                tails = self._tails_in(self._log.folders())
+            self._known_tails, self._segments_read = self._known_tails | tails, count
+        return [self._known_tails.get(partition, 0) for partition in range(self.partitions)]
 
     def _tails_in(self, segments: list[Folder]) -> dict[int, int]:
         found = offsets.partition_offsets(self._log.read_folders(segments), tail=LATEST)
