@@ -169,7 +169,7 @@ def test_term_tables_are_loaded_queried_and_compacted(run, capsys):
     assert "participants" in capsys.readouterr().out
     run("retired --store ~/store")
     assert (
-        "terms/report=words/term_date=2024-03-09/load=edition-00000001" in capsys.readouterr().out
+        "terms/report=words/term_date=2024-03-09/load=2024-03-09" in capsys.readouterr().out
     )
 
 

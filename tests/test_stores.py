@@ -230,10 +230,12 @@ def test_catalog_views_show_each_stored_row_once_without_being_made_again(spark,
 def test_a_backfill_scans_the_posts_once_for_all_days(spark, tiny_dir, tmp_path):
     posts = read_table(spark, tiny_dir, "posts")
     days = arrival_dates(posts)
-    with patch.object(TermTables, "replace") as replace:
-        TermTables(spark, str(tmp_path)).backfill(posts, read_vocabulary(spark, tiny_dir), days)
-    assert len(days) > 2 and replace.call_count == 1
-    assert physical_plan(replace.call_args.args[1]).count("posts.parquet") == 1
+    tables = TermTables(spark, str(tmp_path))
+    with patch.object(tables, "_write", wraps=tables._write) as write:
+        tables.backfill(posts, read_vocabulary(spark, tiny_dir), days)
+    assert len(days) > 2 and write.call_count == 1
+    assert physical_plan(write.call_args.args[0]).count("posts.parquet") == 1
+    assert {folder.name for folder in tables.folders()} == set(map(str, days))
 
 
 def test_a_report_opens_only_the_dates_it_covers(term_tables):

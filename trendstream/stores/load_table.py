@@ -71,14 +71,9 @@ class LoadTable:
 
     def has(self, label: str) -> bool:
         """Whether ``label`` is done. A load that was stopped while being published is completed."""
-        if not self.files.exists(self._marker(label)):
-            return False
-        for folder in self.folders_of(label):
-            if self.files.exists(
-                rest := self._under(f"{self._marker(label)}/rows", folder.partition)
-            ):
-                self._move(rest, folder.path)
-        return True
+        if is_done := self.files.exists(self._marker(label)):
+            self._complete(label)
+        return is_done
 
     def folder(self, partition: Partition, name: str) -> Folder:
         """Where a load of this ``name`` lies in a ``partition``, whether or not it exists."""
@@ -145,15 +140,19 @@ class LoadTable:
             return
         with self.files.staging(self.path) as staging:
             if count := self._write(rows, f"{staging}/rows"):
-                lines = (
-                    "/".join([name or label, *p]) for p in self._partitions_in(f"{staging}/rows")
-                )
-                self.files.write_text(f"{staging}/folders.txt", "\n".join(lines))
-                # This rename decides: whatever happens after it, the load will be completed.
-                self._move(staging, self._marker(label))
-                self.has(label)
+                self._publish_load(staging, label, name or label)
                 _LOG.info("appended %d rows to %s as %s", count, self.path, label)
 
+    def append_each(self, rows: DataFrame, labels: str) -> None:
+        """Write ``rows`` in one pass, and append them under the new labels in that column."""
+        with self.files.staging(self.path) as staging:
+            count = self._write(rows.withColumn("label", F.col(labels)), staging, "label")
+            for folder in sorted(self.files.glob(staging, "label=*")):
+                label = folder.removeprefix("label=")
+                self._move(f"{staging}/{folder}", f"{staging}/{label}/rows")
+                self._publish_load(f"{staging}/{label}", label, label)
+            _LOG.info("appended %d rows to %s by %s", count, self.path, labels)
+
     def replace(
         self,
         old: Sequence[Folder],
@@ -199,6 +198,19 @@ class LoadTable:
         """Note that the work of ``label``, which was not an append, need not be repeated."""
         self.files.make_folder(self._marker(label))
 
+    def _publish_load(self, staged: str, label: str, name: str) -> None:
+        lines = ("/".join([name, *values]) for values in self._partitions_in(f"{staged}/rows"))
+        self.files.write_text(f"{staged}/folders.txt", "\n".join(lines))
+        # This rename decides: whatever happens after it, the load will be completed.
+        self._move(staged, self._marker(label))
+        self._complete(label)
+
+    def _complete(self, label: str) -> None:
+        for folder in self.folders_of(label):
+            waiting = self._under(f"{self._marker(label)}/rows", folder.partition)
+            if self.files.exists(waiting):
+                self._move(waiting, folder.path)
+
     def _publish_edition(self, staged: str, partition: Partition, old: list[Folder]) -> None:
         live, retired = self._live_and_retired(partition)
         if not set(old) <= set(live):
@@ -219,10 +231,11 @@ class LoadTable:
         live = [folder for folder in folders if folder.name not in replaced]
         return live, [folder for folder in folders if folder.name in replaced]
 
-    def _write(self, rows: DataFrame, path: str) -> int:
-        written = Observation()
-        counted = rows.select(self._empty.columns).observe(written, F.count("*").alias("rows"))
-        counted.write.save(path, self._format, partitionBy=self._partition_by, **self._options)
+    def _write(self, rows: DataFrame, path: str, *outer_folders: str) -> int:
+        written, folders = Observation(), [*outer_folders, *self._partition_by]
+        stored = rows.select(*self._empty.columns, *outer_folders)
+        counted = stored.observe(written, F.count("*").alias("rows"))
+        counted.write.save(path, self._format, partitionBy=folders, **self._options)
         return written.get["rows"]
 
     def _load(self, base: str, paths: list[str]) -> DataFrame:

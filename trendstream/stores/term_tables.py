@@ -96,16 +96,16 @@ class TermTables(LoadTable):
         self.replace(old, others.unionByName(self.stamped(occurrences, F.col("load_id"))))
 
     def backfill(self, posts: DataFrame, vocabulary: Vocabulary, days: Collection[date]) -> None:
-        """Load stored posts by their creation time, in one pass; each day of arrival is a load."""
-        if not days:
-            return
-        arrival, load_ids = F.col("received_at"), {day.isoformat() for day in days}
-        span = (arrival >= F.lit(midnight(min(days)))) & (
-            arrival < F.lit(midnight(max(days)) + DAY)
-        )
-        loads = posts.where(span).withColumn("load_id", utc_date(arrival).cast("string"))
-        chosen = dated(spread(loads.where(F.col("load_id").isin(*load_ids))))
-        self.reload(all_occurrences(chosen, vocabulary, "posted_at", keep=["load_id"]), load_ids)
+        """Load stored posts by their creation time, with one load for each UTC day of arrival.
+
+        All new days take one pass over the posts together, and so do all repeated ones.
+        """
+        repeated = {day for day in days if self.has(day.isoformat())}
+        if new := set(days) - repeated:
+            found = _arrived_terms(posts, vocabulary, new)
+            self.append_each(self.stamped(found, F.col("load_id")), "load_id")
+        if repeated:
+            self.reload(_arrived_terms(posts, vocabulary, repeated), list(map(str, repeated)))
 
     def snapshots_as_of(
         self, as_of: datetime, reports: Sequence[Report] = STANDARD_REPORTS
@@ -158,6 +158,15 @@ def arrival_dates(posts: DataFrame) -> list[date]:
     return posts.agg(F.sort_array(F.collect_set(utc_date("received_at")))).first()[0]
 
 
+def _arrived_terms(posts: DataFrame, vocabulary: Vocabulary, days: Collection[date]) -> DataFrame:
+    """The occurrences in the posts that arrived on ``days``, with that day as ``load_id``."""
+    arrival, start, end = F.col("received_at"), midnight(min(days)), midnight(max(days)) + DAY
+    span = posts.where((arrival >= F.lit(start)) & (arrival < F.lit(end)))
+    loads = span.withColumn("load_id", utc_date(arrival).cast("string"))
+    chosen = dated(spread(loads.where(F.col("load_id").isin(*map(str, days)))))
+    return all_occurrences(chosen, vocabulary, "posted_at", keep=["load_id"])
+
+
 def _in_time_order(rows: DataFrame, files: int) -> DataFrame:
     """Files that each cover a stretch of time, so that a look-back can skip most of them."""
     return rows.repartitionByRange(files, "term_time", "term").sortWithinPartitions("term_time")

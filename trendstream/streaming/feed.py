@@ -29,22 +29,24 @@ def publish_feed(
     progress: str,
     interval: timedelta | None = None,
     max_bytes: int = MAX_RECORD_BYTES,
+    ascii_only: bool = True,
 ) -> StreamingQuery:
-    """Publish each message, unfiltered, as an ASCII record without a key, stamped on arrival.
+    """Publish each message, unfiltered, as a record without a key, stamped on arrival.
 
-    Keep-alives are skipped. Malformed lines, and those whose escaped form is too large for a
-    record, are quarantined: under their file and line number if they come from ``read_feed_files``,
-    otherwise under their connection and line id.
+    Other characters are escaped if the records are ``ascii_only``. Keep-alives are skipped.
+    Malformed lines, and those whose record would be too large, are quarantined: under their file
+    and line number if they come from ``read_feed_files``, else under their connection and line id.
     """
-    escaped, room = ascii_json("line"), max_bytes - HEADER_BYTES
+    message = ascii_json("line") if ascii_only else F.col("line")
+    room = max_bytes - HEADER_BYTES
     # Escaping at most triples a line's bytes, so few lines need measuring.
-    is_too_large = (F.octet_length("line") > room // 3) & (F.octet_length(escaped) > room)
+    is_too_large = (F.octet_length("line") > room // 3) & (F.octet_length(message) > room)
     reason = (
         F.when(is_blank("line"), _KEEP_ALIVE)
         .when(~is_object("line"), MALFORMED_JSON)
         .when(is_too_large, "too_large")
     )
-    record = F.col("received_at").alias("record_time"), encode_utf8(escaped).alias("record_value")
+    record = F.col("received_at").alias("record_time"), encode_utf8(message).alias("record_value")
     is_from_files = "file_name" in lines.columns
 
     def handle(batch: DataFrame, label: str) -> None:

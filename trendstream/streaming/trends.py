@@ -121,7 +121,7 @@ def feed_to_charts(
 
     Each stage keeps its own progress, so running this again after a stop finishes the work.
     """
-    publish_feed(lines, topic, store.quarantine, f"{progress}/feed").awaitTermination()
-    analysis = f"{progress}/analysis"
+    feed, analysis = f"{progress}/feed", f"{progress}/analysis"
+    publish_feed(lines, topic, store.quarantine, feed, ascii_only=False).awaitTermination()
     analyse_topic(topic.stream(analysis), vocabulary, store, analysis, reports=reports)
     store.refresh_series()
