@@ -7,11 +7,16 @@ table gives an empty table. Each operator's docstring says what nulls and repeat
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendstream.filesystem import FileSystem
 from trendstream.llm import language, mixing, packing, queries, sanitisation, simhash
-from trendstream.scratch import materialize
+from trendstream.scratch import output_folder, workspace
+from trendstream.session import build_session
+from trendstream.stores.results import write_once
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +63,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's ``documents``, through Parquet in the shared folder."""
-    docs = queries.read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the ``STAGES`` to the folder's ``documents``, and read back what the last one wrote.
+
+    Each stage writes Parquet under ``out_dir``, by default a fresh folder in the shared one, and
+    then clears its scratch data. Run again with the same ``out_dir``, finished stages are skipped.
+    """
+    docs, out_dir = queries.read_corpus(spark, sf_dir), output_folder(spark, out_dir)
+    files = FileSystem(spark, out_dir)
+    for name, stage in STAGES:
+        if not files.exists(path := f"{out_dir}/{name}"):
+            with workspace(spark):
+                write_once(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="folder that gets each stage's result")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data, args.out)
+
+
+if __name__ == "__main__":
+    main()
