@@ -61,9 +61,8 @@ def test_odd_documents_come_near_their_targets(spark, corpus_dir):
     )
     for rows in by_source.values():
         assert rows[0].source_size == sum(row.size for row in rows)
-        assert abs(
-            sum(row.taken for row in rows) - rows[0].target
-        ) <= max(row.size for row in rows) / 2
+        taken = sum(row.taken for row in rows)
+        assert abs(taken - rows[0].target) <= max(row.size for row in rows) / 2
         assert all(row.taken <= 3 * row.size for row in rows)
 
 

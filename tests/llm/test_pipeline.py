@@ -1,9 +1,12 @@
 """The corpus pipeline stage by stage, and every corpus query on empty tables."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.support import Stopped
 from trendstream.llm import queries
 from trendstream.scratch import materialize
 
@@ -27,6 +30,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, odd_document
     assert len({(piece.doc_id, piece.copy) for piece in pieces}) == len(mixed)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, corpus_dir, tmp_path, monkeypatch
+):
+    first = Mock(side_effect=lambda _, docs, __: docs.where("doc_id = 1"))
+    second = Mock(side_effect=[Stopped, spark.range(3)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    assert corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).count() == 3
+    assert first.call_count == second.call_args.args[1].count() == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -77,9 +77,8 @@ def test_the_report_lists_every_base_span_of_odd_documents(spark, corpus_dir):
     expected = []
     for document in ODD_DOCUMENTS:
         spans = find_personal_data(document.text or "")
-        listed, counts = ",".join(f"{k}:{s}:{e}" for k, s, e in spans), Counter(
-            s.kind for s in spans
-        )
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        counts = Counter(span.kind for span in spans)
         expected.append(
             (
                 document.doc_id,

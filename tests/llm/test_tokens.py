@@ -114,9 +114,8 @@ def test_coded_ids_come_back(count):
 def test_coding_comes_close_to_the_entropy():
     ids, coder = skewed_ids(200_000)
     shares = np.unique(ids, return_counts=True)[1] / len(ids)
-    assert (
-        8 * sum(map(len, coder.encode(ids))) < 1.02 * len(ids) * -(shares * np.log2(shares)).sum()
-    )
+    entropy = -(shares * np.log2(shares)).sum()
+    assert 8 * sum(map(len, coder.encode(ids))) < 1.02 * len(ids) * entropy
 
 
 def test_a_block_decodes_alone_and_damage_is_traced_to_its_block():

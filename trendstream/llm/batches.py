@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -116,6 +117,12 @@ def group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(np.r_[True, changes, True])
 
 
+def as_columns(rows: Iterator[tuple], at_once: int = 10_000) -> Iterator[Columns]:
+    """``rows`` in the form that ``map_batches`` takes, so many ``at_once``."""
+    while some := list(islice(rows, at_once)):
+        yield list(zip(*some))
+
+
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where items of these ``lengths`` start when laid end to end, and where the last ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

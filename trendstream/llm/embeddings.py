@@ -74,9 +74,9 @@ class CollisionSearch:
         signs = (self._project(units, shape[1] * depth, purpose=0) > 0).reshape(shape)
         return signs @ (1 << np.arange(depth))
 
-    def candidates(self, queries: np.ndarray, units: np.ndarray) -> Iterator[
-        tuple[int, np.ndarray]
-    ]:
+    def candidates(
+        self, queries: np.ndarray, units: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """For blocks of ``queries``: the first, and which of ``units`` collide enough with each."""
         half_width = _HALF_WINDOW * math.sqrt(2 - 2 * self.threshold)
         centres, lines = (self._project(v, self.projections, purpose=1).T for v in (queries, units))
@@ -87,11 +87,10 @@ class CollisionSearch:
             for line, centre in zip(np.sort(lines, axis=1), centres)
         ]
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            counts = np.zeros(
-                (len(queries[first : first + _QUERIES_AT_ONCE]), len(units)), np.uint8
-            )
+            block = slice(first, first + _QUERIES_AT_ONCE)
+            counts = np.zeros((len(queries[block]), len(units)), np.uint8)
             for rank, window in zip(ranks, windows):
-                low, high = window[:, first : first + _QUERIES_AT_ONCE, None]
+                low, high = window[:, block, None]
                 # Ranks are unsigned, so those below the window wrap around to above it.
                 counts += (rank - low < high - low).view(np.uint8)
             yield first, counts >= needed
@@ -139,9 +138,8 @@ def near_duplicate_vectors(
     linked = join_skewed(usable.select("vec_id", "content"), groups, "content")
     alone = rows.where(F.col("content").isNull()).select("vec_id", F.lit(0), "vec_id")
     result = linked.select("vec_id", n_links.alias("n_links"), "component_id").union(alone)
-    return result.withColumn(
-        "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
-    )
+    is_first = F.col("vec_id") == F.col("component_id")
+    return result.withColumn("kept", F.coalesce(is_first, F.lit(False)))
 
 
 def _search(nodes: DataFrame, search: CollisionSearch) -> DataFrame:

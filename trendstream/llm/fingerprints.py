@@ -12,10 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendstream.functions.columns import ColumnOrName, as_column, let
+from trendstream.functions.columns import ColumnOrName, as_column, let, once
 
 # An empty bin tries so many bins one by one before it ranks all the filled ones.
 _PROBES = 8
@@ -122,6 +122,19 @@ class MinHash:
         )
 
 
+def with_fingerprints(
+    documents: DataFrame,
+    minhash: MinHash = MinHash(),
+    text: str = "text",
+    name: str = "fingerprint",
+) -> DataFrame:
+    """``documents`` with the fingerprint of the column ``text`` in the column ``name``.
+
+    Every row, repeated or not, gets one where it is read, and equal texts get equal ones.
+    """
+    return documents.withColumn(name, once(minhash.fingerprint(text)))
+
+
 def as_hex(fingerprint: ColumnOrName) -> Column:
     """A fingerprint in lower-case hexadecimal digits."""
     return F.lower(F.array_join(F.transform(fingerprint, lambda n: F.lpad(F.hex(n), 16, "0")), ""))

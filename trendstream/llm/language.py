@@ -108,9 +108,8 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> n
     lengths = np.diff(offsets)
     longest_first = np.argsort(-lengths, kind="stable")
     running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-    words = (
-        offsets[longest_first][batches.ranges(0, running)] + np.arange(len(running)).repeat(running)
-    )
+    words = offsets[longest_first][batches.ranges(0, running)]
+    words += np.arange(len(running)).repeat(running)
     firsts = batches.offsets_of(running).tolist()
     steps = list(zip(firsts, firsts[1:], running[1:].tolist()))
 

@@ -73,9 +73,8 @@ class Coder:
         """The ``count`` ids of consecutive ``checkpoints``. Damage raises ``CorruptBlockError``."""
         if len(checkpoints) != -(-count // BLOCK_TOKENS) * CHECKPOINT.itemsize or len(words) % 4:
             raise CorruptBlockError("the blocks are cut short")
-        marks, stream = np.frombuffer(checkpoints, CHECKPOINT), np.frombuffer(
-            words + bytes(4), "<u4"
-        )
+        marks = np.frombuffer(checkpoints, CHECKPOINT)
+        stream = np.frombuffer(words + bytes(4), "<u4")
         states, last_read = marks["states"], marks["first_word"].astype(np.int64)[:, None] - 1
         ids = np.empty((len(marks), _steps(count), LANES), "<u4")
         in_last_block = count - (len(marks) - 1) * BLOCK_TOKENS

@@ -58,15 +58,12 @@ def sanitise(
     suspects = documents.where(is_suspect).select(
         F.unhex(F.md5("text")).alias("text_key"), F.struct("*").alias("row")
     )
+    texts = suspects.select("text_key", "row.text")
     find_contexts = partial(_contexts, context_terms=context_terms)
-    contexts = batches.map_batches(
-        suspects.select("text_key", "row.text"), find_contexts, _CONTEXTS
-    )
-    contexts = materialize(contexts, "zstd")
+    contexts = materialize(batches.map_batches(texts, find_contexts, _CONTEXTS), "zstd")
     revealing = _disclosures(contexts, documents).where(F.col("disclosure") > max_disclosure)
-    marked = join_skewed(
-        suspects, materialize(_term_spans(contexts, revealing)), "text_key", "left"
-    )
+    term_spans = materialize(_term_spans(contexts, revealing))
+    marked = join_skewed(suspects, term_spans, "text_key", "left")
     cleaned = batches.annotate(
         marked, F.struct("row.text", "terms"), _clean, f"spans {_SPANS}, clean_text string"
     )
@@ -91,10 +88,8 @@ def redact(text: str, spans: list[Span]) -> str:
 def _disclosures(contexts: DataFrame, documents: DataFrame) -> DataFrame:
     """The ``disclosure`` of each ``entity`` by each ``form`` that occurs near it."""
     total = float(documents.count())
-    partial_counts = batches.map_batches(
-        documents.select("text"), _count_forms, "form long, n long"
-    )
-    forms = partial_counts.groupBy("form").agg(F.sum("n").alias("with_form"))
+    by_task = batches.map_batches(documents.select("text"), _count_forms, "form long, n long")
+    forms = by_task.groupBy("form").agg(F.sum("n").alias("with_form"))
     firsts, is_entity = contexts.where(F.col("is_first") == 1), F.col("level") == _ENTITY
     entities = firsts.where(is_entity).groupBy("entity").agg(F.count("*").alias("with_entity"))
     pairs = firsts.where(~is_entity).groupBy("entity", "form").agg(F.count("*").alias("with_both"))
@@ -125,13 +120,11 @@ def _contexts(suspects: Iterator[pa.RecordBatch], context_terms: int) -> Iterato
             texts = batches.as_strings(portion)
             words = split_words(texts, term_classes())
             terms = np.column_stack([words.start, words.end, _forms(words).T[words.spelling]])
-            rows = [
+            yield from batches.as_columns(
                 (key, *row)
                 for text, own, key in zip(texts, np.split(terms, words.offsets[1:-1]), keys)
                 for row in _context_rows(text, own, context_terms)
-            ]
-            if rows:
-                yield list(zip(*rows))
+            )
 
 
 def _context_rows(text: str, terms: np.ndarray, context_terms: int) -> Iterator[tuple]:
@@ -146,9 +139,8 @@ def _context_rows(text: str, terms: np.ndarray, context_terms: int) -> Iterator[
     for span, at in zip(spans, np.searchsorted(terms[:, 0], [span.start for span in spans])):
         entity = _entity(span.kind, text[span.start : span.end])
         near = [(entity, _ENTITY, span.start, span.end)]
-        for start, end, term, general in terms[
-            max(at - context_terms, 0) : at + context_terms
-        ].tolist():
+        context = terms[max(at - context_terms, 0) : at + context_terms]
+        for start, end, term, general in context.tolist():
             near += [(term, _TERM, start, end), (general, _GENERALISATION, start, end)]
         for form, *place in near:
             yield entity, form, *place, int((entity, form) not in seen)

@@ -257,19 +257,14 @@ def _convert(node: ast.expr) -> Expression:
             return Call(FUNCTIONS[name], tuple(map(_convert, arguments)))
         case ast.UnaryOp(op, operand) if type(op) in _OPERATORS:
             return Call(_OPERATORS[type(op)], (_convert(operand),))
-        case ast.BinOp(left, op, right) | ast.Compare(
-            left, [op], [right]
-        ) if type(op) in _OPERATORS:
-            return Call(_OPERATORS[type(op)], (_convert(left), _convert(right)))
+        case ast.BinOp(a, op, b) | ast.Compare(a, [op], [b]) if type(op) in _OPERATORS:
+            return Call(_OPERATORS[type(op)], (_convert(a), _convert(b)))
         case ast.IfExp(test, then, otherwise):
             return Choice(_convert(test), _convert(then), _convert(otherwise))
         case ast.BoolOp(op, [first, *others]):
-            first, rest = _convert(first), _convert(
-                ast.BoolOp(op, others) if others[1:] else others[0]
-            )
-            return Choice(first, rest, first) if isinstance(op, ast.And) else Choice(
-                first, first, rest
-            )
+            test = _convert(first)
+            rest = _convert(ast.BoolOp(op, others) if others[1:] else others[0])
+            return Choice(test, rest, test) if isinstance(op, ast.And) else Choice(test, test, rest)
     raise TemplateError(f"not allowed in a template: {ast.unparse(node)}")
 
 

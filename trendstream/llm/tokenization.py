@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from trendstream.llm import batches
 
 # Characters that end a sentence in Latin, Arabic, Indic and East Asian writing.
-_SENTENCE_MARKS = tuple(".!?…؟।。！？")
+_SENTENCE_MARKS = ".!?…؟।。！？"
 # A plain word is some of the basic Latin and Cyrillic letters, and then any of these marks.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x130), *range(0x410, 0x450)])))
 _MARKS = '!"#$%&()*+,-./:;=?@'
@@ -79,19 +79,18 @@ class Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary.definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        spellings = (tokenizer.decode([n]).removesuffix("</w>") for n in range(vocabulary.size))
-        self._ends_sentence = np.array([text.endswith(_SENTENCE_MARKS) for text in spellings])
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array(
-            [], pa.large_binary()
-        )
+        endings = (*_SENTENCE_MARKS, *filter(None, map(self._pre_tokenized, _SENTENCE_MARKS)))
+        self._ends_sentence = np.zeros(vocabulary.size, bool)
+        for token, number in tokenizer.get_vocab().items():
+            self._ends_sentence[number] = token.removesuffix("</w>").endswith(endings)
+        self._words = pa.array([], pa.large_string())
+        self._word_ids = pa.array([], pa.large_binary())
         self._spelling = {ord(letter): self._pre_tokenized(letter) for letter in _LETTERS}
         self._ids_of_marks = lru_cache(4096)(self._library_ids)
-        probes = [
-            *_PROBES, *(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        ]
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._splits_words = all(
             list(chain(*map(self._ids_of_word, text.split()))) == self._library_ids(text)
-            for text in probes
+            for text in [*_PROBES, *added]
         )
 
     def encode(self, texts: pa.Array) -> batches.Columns:
@@ -110,12 +109,10 @@ class Encoder:
         ends = breaks[self._ends_sentence[ids[breaks - 1]]]
         ends = ends[offsets[np.searchsorted(offsets, ends)] != ends]
         end_offsets = np.searchsorted(ends, offsets)
-        ends -= offsets[:-1].repeat(np.diff(end_offsets))
+        own_ends = batches.lists(ends - offsets[:-1].repeat(np.diff(end_offsets)), end_offsets)
         ids = np.insert(ids, offsets[1:], self._vocabulary.end_id)
         offsets = offsets + np.arange(len(offsets))
-        return (
-            batches.byte_strings(ids, offsets), np.diff(offsets), batches.lists(ends, end_offsets)
-        )
+        return batches.byte_strings(ids, offsets), np.diff(offsets), own_ends
 
     def _remembered_ids(self, words: pa.Array) -> pa.Array:
         """The ids of distinct ``words``. A full memory keeps its older half, the commoner words."""
@@ -129,9 +126,8 @@ class Encoder:
         unseen = np.flatnonzero(places[:-1] < 0)
         places[unseen] = len(self._words) + np.arange(len(unseen))
         new = words.take(unseen)
-        self._word_ids = pa.concat_arrays(
-            [self._word_ids, self._encode_each(new, self._ids_of_word)]
-        )
+        new_ids = self._encode_each(new, self._ids_of_word)
+        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         self._words = pa.concat_arrays([self._words, new])
         return self._word_ids.take(places[:-1])
 
