@@ -194,9 +194,8 @@ def test_the_post_log_is_written_newest_first_between_blank_lines(spark, tiny_di
     written = read_text(tmp_path / "post_log/run-000001/logs")
     assert written == "".join(f"{row.entry}\n\n\n" for row in log)
     index = spark.read.parquet(str(tmp_path / "post_log/run-000001/index")).collect()
-    assert {
-        user: written.encode()[start : start + size].decode() for user, start, size in index
-    } == {
+    logs = {user: written.encode()[start : start + size].decode() for user, start, size in index}
+    assert logs == {
         user: "".join(f"{row.entry}\n\n\n" for row in own)
         for user, own in groupby(log, lambda row: row.user_id)
     }

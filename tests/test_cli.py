@@ -168,9 +168,7 @@ def test_term_tables_are_loaded_queried_and_compacted(run, capsys):
     run("as-of --store ~/store --time 2024-03-09T20:00")
     assert "participants" in capsys.readouterr().out
     run("retired --store ~/store")
-    assert (
-        "terms/report=words/term_date=2024-03-09/load=2024-03-09" in capsys.readouterr().out
-    )
+    assert "terms/report=words/term_date=2024-03-09/load=2024-03-09" in capsys.readouterr().out
 
 
 def test_old_archive_files_are_imported_and_exported(tmp_path, run):

@@ -151,9 +151,8 @@ def test_planted_themes_are_found_again_in_held_out_posts(spark):
     model = themes.learn_themes(posts.where("post_id < 750"), themes=3)
 
     held_out = themes.with_themes(posts.where("post_id >= 750"), model)
-    words, found = dict(themes.leading_words(held_out).collect()), dict(
-        held_out.drop("words").collect()
-    )
+    words = dict(themes.leading_words(held_out).collect())
+    found = dict(held_out.drop("words").collect())
     assert sorted(found) == list(range(750, 902)) and found[900] is found[901] is None
     assert all(set(words[found[n]]) <= set(subjects[n % 3]) for n in range(750, 900))
 

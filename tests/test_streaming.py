@@ -332,9 +332,8 @@ def test_a_line_behind_its_connection_is_quarantined(spark, folder, progress):
             "line": text,
         }
 
-    relay, lines = Relay(spark, folder), [
-        line(5, 1, 0), line(6, 1, 0), line(3, 1, 1), line(4, 2, 1)
-    ]
+    relay = Relay(spark, folder)
+    lines = [line(5, 1, 0), line(6, 1, 0), line(3, 1, 1), line(4, 2, 1)]
     replay(
         frame(spark, "feed_lines", lines),
         "received_at",

@@ -143,6 +143,5 @@ def test_render_posts_query(spark, data_dir, tmp_path):
         assert json.loads(got.json_text) == row | {"text": decoded, "received_at": received_at}
 
     urls = [url for got in rendered for url in (got.urls_text or "").split()]
-    assert (
-        sorted(read_text(tmp_path / "rendered/run-000001/style=urls").splitlines()) == sorted(urls)
-    )
+    exported = read_text(tmp_path / "rendered/run-000001/style=urls")
+    assert sorted(exported.splitlines()) == sorted(urls)

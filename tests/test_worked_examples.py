@@ -96,9 +96,8 @@ def test_links_count_toward_the_host_that_they_end_at(run):
 
 def test_late_posts_change_only_the_reports_that_missed_them(run):
     posts = [post(1, tags=["a"]), *[post(2, tags=["b"], received_at=at(minutes=50))] * 2]
-    missed, seen = [("a", 1, 1, 2, 1), ("b", None, None, 1, 2)], [
-        ("a", 2, 1, 2, 1), ("b", 1, 2, 1, 2)
-    ]
+    missed = [("a", 1, 1, 2, 1), ("b", None, None, 1, 2)]
+    seen = [("a", 2, 1, 2, 1), ("b", 1, 2, 1, 2)]
     expected = [
         (at(minutes=m), *row) for m in range(10, 61, 10) for row in (missed if m < 60 else seen)
     ]

@@ -35,7 +35,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -64,8 +64,8 @@ class FileSystem:
         if not statuses:
             return []
         # Joined inside the JVM, since fetching paths one by one takes a call for each.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-        joined = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
         levels = pattern.count("/") + 1
         return ["/".join(path.split("/")[-levels:]) for path in joined.split("\0")]
 
@@ -116,3 +116,7 @@ class FileSystem:
             yield path
         finally:
             self._fs.delete(self._path(path), True)
+
+    def _java(self, name: str):
+        """A JVM class. Asking for it package by package would take a call for each."""
+        return getattr(self._jvm, name)

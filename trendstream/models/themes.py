@@ -64,9 +64,8 @@ def with_themes(posts: DataFrame, model: DataFrame) -> DataFrame:
 
 def leading_words(themed: DataFrame, size: int = 10) -> DataFrame:
     """Each ``theme`` with its ``top_words``: those both frequent in it and particular to it."""
-    counts = (
-        themed.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
-    )
+    uses = themed.select("theme", F.explode("words").alias("word"))
+    counts = uses.groupBy("theme", "word").count()
     totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
     salience = F.col("count") * (F.col("count") / F.col("total"))
     leaders = top_k(counts.join(totals, "word"), size, ["theme"], [salience.desc(), "word"])

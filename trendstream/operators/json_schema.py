@@ -37,10 +37,9 @@ def field_census(lines: DataFrame) -> DataFrame:
             F.array_append("found", None)
         )
         each = values.select("steps", F.explode(found).alias("found"))
-        counts = (
-            each.groupBy(F.slice("steps", 1, "found.depth").alias("steps"), "found.kind").count()
-        )
-        counts, deeper = materialize_counting(counts, F.col("steps").isNull())
+        path = F.slice("steps", 1, "found.depth").alias("steps")
+        counted = each.groupBy(path, "found.kind").count()
+        counts, deeper = materialize_counting(counted, F.col("steps").isNull())
         census = counts if census is None else census.union(counts)
         if not deeper:
             return census.where((F.size("steps") > 0) & F.col("kind").isNotNull())

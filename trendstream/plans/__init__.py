@@ -3,5 +3,5 @@
 They show how the operators, stores and streaming jobs fit together, with the standard settings.
 A query that stores something writes under ``out_dir``, by default a fresh folder in the shared
 scratch space, and returns what it reads back from there. Stored tables can be written again;
-exports and saved models never replace earlier ones, and need a new folder.
+text exports get a numbered folder per run; Avro datasets and the hashtag model need a new folder.
 """

@@ -78,9 +78,8 @@ def catalog_term_tables(
     store = TrendStore(spark, output_folder(spark, out_dir))
     database = database or f"trends_{uuid.uuid4().hex}"
     create_views(store.terms, database)
-    records, by_date = (
-        _post_records(read_table(spark, data_dir, "topic_records")), new_folder(spark, "dates")
-    )
+    records = _post_records(read_table(spark, data_dir, "topic_records"))
+    by_date = new_folder(spark, "dates")
     records.withColumn("day", utc_date("record_time")).write.parquet(by_date, partitionBy="day")
 
     vocabulary, seen = read_vocabulary(spark, data_dir), no_rows(spark, _SEEN_TERMS)

@@ -81,9 +81,8 @@ class LoadTable:
 
     def folders(self, partitions: Collection[Partition] | None = None) -> list[Folder]:
         """The folders that hold the rows of ``partitions``, or of all. No other one is listed."""
-        chosen = (
-            p for p in self._partitions_in(self.path) if partitions is None or p in partitions
-        )
+        stored = self._partitions_in(self.path)
+        chosen = stored if partitions is None else [one for one in stored if one in partitions]
         return [folder for partition in chosen for folder in self._live_and_retired(partition)[0]]
 
     def folders_of(self, label: str) -> list[Folder]:
@@ -94,9 +93,8 @@ class LoadTable:
 
     def retired(self) -> list[str]:
         """The paths that no new reader will open."""
-        return [
-            f.path for p in self._partitions_in(self.path) for f in self._live_and_retired(p)[1]
-        ]
+        partitions = self._partitions_in(self.path)
+        return [folder.path for one in partitions for folder in self._live_and_retired(one)[1]]
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of ``partitions``, or of the whole table, as of this call."""
@@ -171,9 +169,8 @@ class LoadTable:
             written = set(self._partitions_in(staged)) if count else set()
             if within is not None and not written <= set(within):
                 raise ValueError(f"rows fell outside the partitions rewritten in {self.path}")
-            if keep_count and self._load(
-                staged, [staged]
-            ).count() != self.read_folders(old).count():
+            expected = self.read_folders(old).count() if keep_count else None
+            if keep_count and self._load(staged, [staged]).count() != expected:
                 raise RuntimeError(f"rewriting {self.path} changed its number of rows")
             for partition in sorted(written | {folder.partition for folder in old}):
                 replaced = [folder for folder in old if folder.partition == partition]
@@ -217,9 +214,8 @@ class LoadTable:
             raise RuntimeError(f"another job changed the rows being rewritten in {self.path}")
         editions = [int(f.name.removeprefix(EDITION_PREFIX)) for f in live if f.is_edition]
         name = f"{EDITION_PREFIX}{max(editions, default=0) + 1:08d}"
-        self.files.write_text(
-            f"{staged}/{REPLACED_NAMES}", "\n".join(f.name for f in retired + old)
-        )
+        replaced = "\n".join(folder.name for folder in retired + old)
+        self.files.write_text(f"{staged}/{REPLACED_NAMES}", replaced)
         self._move(staged, self.folder(partition, name).path)
 
     def _live_and_retired(self, partition: Partition) -> tuple[list[Folder], list[Folder]]:
