@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 from trendstream.llm import template_syntax as syntax
 from trendstream.llm.chat import (
     CHATML,
@@ -100,10 +100,17 @@ def test_the_loss_mask_covers_what_the_assistant_says(spark):
         [(1, 1, "assistant", "😀 a\\b"), (1, 0, "user", "<|im_end|>")], SCHEMA
     )
     text = "<|im_start|>user\n<\\|im_end|><|im_end|>\n<|im_start|>assistant\n😀 a\\b<|im_end|>\n"
-    assert_rows(format_conversations(turns), [(1, 0, text, [(61, 66)])])
+    assert_rows(format_conversations(turns), [(1, 0, True, text, [(61, 66)])])
     assert digest_chatml(format_conversations(turns.limit(0))).isEmpty()
 
 
+def test_short_conversations_are_shuffled_once(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "hi")], SCHEMA)
+    plan = physical_plan(digest_chatml(format_conversations(turns)))
+    whole, cut = plan.split("Exchange hashpartitioning(conv_id")
+    assert whole.count("Exchange hashpartitioning") == 1 and "LocalTableScan <empty>" in cut
+
+
 @pytest.mark.usefixtures("many_slices")
 def test_odd_and_long_conversations_are_read_back_whole(spark):
     said = {

@@ -7,27 +7,28 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from typing import Any
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.llm import batches
 from trendstream.llm.template_compiler import CompiledTemplate
 from trendstream.operators.running import row_position, running_sum, with_running
+from trendstream.operators.sizing import broadcast_if_small
 from trendstream.operators.skew import join_skewed
+from trendstream.scratch import materialize_counting
 
-_FORMATTED = (
-    "conv_id long, first_turn long, text string, loss_spans array<struct<start: int, end: int>>"
-)
+_RENDERED = "text string, loss_spans array<struct<start: int, end: int>>"
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long"
 )
+_ORDER = ("is_unnumbered", "turn", "role", "text")
 # What a turn is taken to add to a part beside its text.
 _TURN_BYTES = 64
 _ROWS_AT_ONCE = 256
@@ -94,9 +95,9 @@ def format_conversations(
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, each conversation's ``text``.
 
     ``loss_spans`` are the template's generation blocks in it, in code points, the end excluded.
-    Texts are escaped and roles percent-encoded, both reversibly. A conversation of over
-    ``part_bytes`` comes as several rows, whose texts add up to it in the order of ``first_turn``;
-    so no task or row holds an unbounded conversation.
+    Texts are escaped and roles percent-encoded, both reversibly. A conversation of up to
+    ``part_bytes`` is one row that ``is_whole``, and is shuffled once. A longer one is cut into
+    rows whose texts add up to it in the order of ``first_turn``, so no task or row holds it all.
 
     Rows are ordered by turn, null last, and then by role and text; repeated rows are all turns.
     A null role or text is empty. The rows without a ``conv_id`` are one conversation.
@@ -108,16 +109,19 @@ def format_conversations(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     size = F.octet_length("text") + F.octet_length("role") + _TURN_BYTES
-    order = [F.col("turn").isNull(), "turn", "role", "text"]
-    placed = with_running(
-        plain, ["conversation"], order, place=row_position(), end=running_sum(size)
+    plain = plain.withColumns({"size": size, "is_unnumbered": F.col("turn").isNull()})
+    sizes = plain.groupBy("conversation").agg(
+        F.count("*").alias("count"), F.sum("size").alias("bytes")
     )
-    parts = placed.groupBy("conversation", F.floor((F.col("end") - size) / part_bytes)).agg(
-        F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")
-    )
-    counted = join_skewed(parts, plain.groupBy("conversation").count(), "conversation")
-    inputs = counted.select("conversation.conv_id", "turns", "count")
-    return batches.map_batches(inputs, partial(_render, template=template), _FORMATTED)
+    long, any_long = materialize_counting(sizes.where(F.col("bytes") > part_bytes))
+    parts = _whole(join_skewed(plain, broadcast_if_small(long), "conversation", "left_anti"))
+    if any_long:
+        parts = parts.union(
+            _in_parts(join_skewed(plain, broadcast_if_small(long), "conversation"), part_bytes)
+        )
+    inputs = F.struct("turns", "first_turn", "count")
+    rendered = batches.annotate(parts, inputs, partial(_render, template=template), _RENDERED)
+    return rendered.select("conversation.conv_id", "first_turn", "is_whole", "text", "loss_spans")
 
 
 def read_chatml(text: str) -> list[tuple[str, str]]:
@@ -132,30 +136,50 @@ def digest_chatml(formatted: DataFrame) -> DataFrame:
     SHA-256 of the unescaped text under the loss mask, and the ``formatted_chars``. SHA-256 is
     sequential, so the parts of one conversation stream through one task, in bounded memory.
     """
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    cut = formatted.where("NOT is_whole").repartition("conv_id")
+    in_order = formatted.where("is_whole").union(cut.sortWithinPartitions("conv_id", "first_turn"))
     return batches.map_batches(in_order, _digests, _DIGESTS)
 
 
-def _render(parts: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[batches.Columns]:
-    compiled = template.compile()
+def _whole(turns: DataFrame) -> DataFrame:
+    return turns.groupBy("conversation").agg(
+        _in_order().alias("turns"),
+        F.lit(0).cast("long").alias("first_turn"),
+        F.count("*").alias("count"),
+        F.lit(True).alias("is_whole"),
+    )
+
+
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """As ``_whole``, for stretches of about ``part_bytes`` of turns that know their ``count``."""
+    placed = with_running(
+        turns, ["conversation"], _ORDER, place=row_position(), end=running_sum("size")
+    )
+    part = F.floor((F.col("end") - F.col("size")) / part_bytes).alias("part")
+    parts = placed.groupBy("conversation", part)
+    return parts.agg(_in_order(), F.min("place") - 1, F.max("count"), F.lit(False)).drop("part")
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_ORDER)))
 
-    def rendered(conv_id: int | None, turns: list[dict], count: int) -> tuple:
-        messages = (
-            {
-                "role": template.escape(quote(turn["role"], " ")),
-                "content": template.escape(turn["text"]),
-            }
-            for turn in turns
-        )
-        output = compiled.render(messages, first := turns[0]["place"] - 1, count)
-        return conv_id, first, "".join(output.pieces), output.generated
 
-    return _as_columns(rendered(**part) for part in _as_rows(parts))
+def _render(parts: pa.StructArray, template: ChatTemplate) -> batches.Columns:
+    compiled, escape = template.compile(), template.escape
+
+    def message(turn: dict) -> dict[str, str]:
+        return {"role": escape(quote(turn["role"], " ")), "content": escape(turn["text"])}
+
+    outputs = [
+        compiled.render(map(message, part["turns"]), part["first_turn"], part["count"])
+        for part in parts.to_pylist()
+    ]
+    return ["".join(output.pieces) for output in outputs], [output.generated for output in outputs]
 
 
 def _digests(formatted: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
     conversations = groupby(_as_rows(formatted), itemgetter("conv_id"))
-    return _as_columns((conv_id, *_digest(parts)) for conv_id, parts in conversations)
+    return batches.as_columns((conv_id, *_digest(parts)) for conv_id, parts in conversations)
 
 
 def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
@@ -177,8 +201,3 @@ def _as_rows(table: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in table:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             yield from batch[start : start + _ROWS_AT_ONCE].to_pylist()
-
-
-def _as_columns(rows: Iterator[tuple]) -> Iterator[batches.Columns]:
-    while some := list(islice(rows, _ROWS_AT_ONCE)):
-        yield list(zip(*some))
