@@ -1,6 +1,7 @@
 """Near-duplicate vectors against brute force."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,7 +9,9 @@ import pytest
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.graphs import components
 from tests.support import assert_rows
+from trendstream.llm import embeddings
 from trendstream.llm.embeddings import CollisionSearch, near_duplicate_vectors
+from trendstream.llm.tiles import in_tiles
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -38,6 +41,17 @@ def test_links_and_groups_are_those_of_brute_force(spark, cell_rows):
     assert_rows(near_duplicate_vectors(with_clashing_columns(table), search), expected)
 
 
+def test_a_mass_of_near_copies_is_not_compared_with_itself(spark):
+    vectors = np.random.default_rng(2).normal(size=(3050, 32))
+    vectors[:3000] = vectors[0] + 0.05 * vectors[:3000]
+    table = spark.createDataFrame([(n, row, 1) for n, row in enumerate(vectors.tolist())], SCHEMA)
+    with patch.object(embeddings, "in_tiles", wraps=in_tiles) as tiling:
+        found = near_duplicate_vectors(table, CollisionSearch(shard_rows=50))
+    alone = [(n, 0, n, True) for n in range(3000, 3050)]
+    assert_rows(found, [(n, 2999, 0, n == 0) for n in range(3000)] + alone)
+    assert in_tiles(*tiling.call_args.args).count() == 3000 + 50 * 61
+
+
 def test_counting_passes_pairs_at_the_threshold_and_hardly_any_others():
     first, second = pairs_at(0.93, 2000)
     passed = np.concatenate([block for _, block in CollisionSearch().candidates(first, second)])

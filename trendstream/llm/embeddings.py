@@ -8,7 +8,11 @@ their cosine verified.
 
 A window holds a fixed share of the vectors, so counting alone is quadratic. Large labels are
 therefore first divided into *cells* by the signs of further projections, as many times over as
-the recall demands. Equal vectors are searched once, and crowded cells are tiled.
+the recall demands, and crowded cells are tiled.
+
+Equal vectors are searched once. A mass of near copies is queried from its centre: all that lie
+within half the threshold's angle of it link with each other, by the triangle inequality. Such a
+*clique* is counted as a whole, and its members are searched only against the other vectors.
 """
 
 from __future__ import annotations
@@ -28,12 +32,16 @@ from trendstream.functions.columns import is_finite
 from trendstream.llm import batches
 from trendstream.llm.components import spanning_stars, with_component_ids
 from trendstream.llm.tiles import SHARD_PAIR, in_tiles
+from trendstream.operators.ranking import top_k
 from trendstream.operators.skew import join_skewed
 from trendstream.scratch import materialize
 
 # Half a window's width, in distances of two unit vectors at the threshold.
 _HALF_WINDOW = 1.5
 _QUERIES_AT_ONCE = 128
+# Up to so many centres of a label are guessed from a sample, of which each must hold this share.
+# The guess only saves work: whatever it misses is found by the ordinary search.
+_MAX_CLIQUES, _SAMPLE_ROWS, _MIN_CLIQUE_SHARE = 4, 256, 0.05
 _BUCKET = ("space", "division", "cell")
 
 
@@ -95,6 +103,31 @@ class CollisionSearch:
                 counts += (rank - low < high - low).view(np.uint8)
             yield first, counts >= needed
 
+    def centres(self, sample: np.ndarray) -> np.ndarray:
+        """The directions around which much of a ``sample`` of unit vectors crowds."""
+        is_near, found = sample @ sample.T >= self._clique_cosine, []
+        for _ in range(_MAX_CLIQUES):
+            crowd = is_near[is_near.sum(axis=1).argmax()].copy()
+            if crowd.sum() > max(_MIN_CLIQUE_SHARE * len(sample), 1):
+                total = sample[crowd].sum(axis=0)
+                found.append(total / np.linalg.norm(total))
+                is_near[:, crowd] = False
+        return np.reshape(found, (-1, sample.shape[1]))
+
+    def cliques(self, units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """For each vector, the number from 1 of a centre whose clique it is in, or else 0."""
+        numbers = np.zeros(len(units), np.int32)
+        for first, is_candidate in self.candidates(centres, units):
+            centre, row = np.nonzero(is_candidate)
+            is_close = np.vecdot(centres[first + centre], units[row]) >= self._clique_cosine
+            np.maximum.at(numbers, row[is_close], first + centre[is_close] + 1)
+        return numbers
+
+    @property
+    def _clique_cosine(self) -> float:
+        """The cosine of half the threshold's angle, with a margin for rounding."""
+        return math.sqrt((1 + self.threshold) / 2) + 1e-12
+
     def _project(self, units: np.ndarray, lines: int, purpose: int) -> np.ndarray:
         random = np.random.default_rng([self.seed, purpose])
         return units @ random.standard_normal((units.shape[1], lines))
@@ -128,8 +161,14 @@ def near_duplicate_vectors(
     distinct = usable.groupBy("content", "space", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     )
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    found = materialize(_search(nodes, search))
+    routed = batches.annotate(
+        join_skewed(distinct, _spaces(usable, search), "space"),
+        F.struct("space", "depth", "centres", "embedding"),
+        partial(_route, search=search),
+        "cells array<long>, clique int",
+    )
+    nodes = materialize(routed.drop("centres").withColumn("node", F.monotonically_increasing_id()))
+    found = materialize(_search(nodes, search).union(_within_cliques(nodes)))
 
     degrees = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     links = found.where(F.col("parent").isNotNull()).select("node", "parent")
@@ -142,29 +181,48 @@ def near_duplicate_vectors(
     return result.withColumn("kept", F.coalesce(is_first, F.lit(False)))
 
 
+def _spaces(usable: DataFrame, search: CollisionSearch) -> DataFrame:
+    """For each label and length of vector: the ``depth`` of its cells, and its ``centres``."""
+
+    def find_centres(samples: pa.ListArray) -> batches.Columns:
+        return [[search.centres(_units(sample.values)).ravel() for sample in samples]]
+
+    depth = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_rows)), F.lit(0))
+    sampled = top_k(usable, _SAMPLE_ROWS, ["space"], [F.xxhash64("content", "vec_id")])
+    samples = sampled.groupBy("space").agg(F.collect_list("embedding").alias("sample"))
+    centres = batches.annotate(samples, "sample", find_centres, "centres array<double>")
+    depths = usable.groupBy("space").agg(depth.alias("depth"))
+    return materialize(depths.join(centres.drop("sample"), "space"))
+
+
+def _route(rows: pa.StructArray, search: CollisionSearch) -> batches.Columns:
+    spaces, depths, centres, embeddings = rows.flatten()
+    cells, cliques = [None] * len(rows), np.zeros(len(rows), np.int32)
+    by_space = np.argsort(spaces)
+    for alike in np.split(by_space, np.flatnonzero(np.diff(spaces.take(by_space))) + 1):
+        units, first = _units(embeddings.take(alike)), alike[0]
+        own_centres = centres[first].values.to_numpy().reshape(-1, units.shape[1])
+        cliques[alike] = search.cliques(units, own_centres)
+        for row, own in zip(alike, search.cells(units, depths[first].as_py())):
+            cells[row] = own
+    return cells, cliques
+
+
 def _search(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
     """Partial counts of the rows ``linked`` to each node, and links enough to connect them."""
-    depth = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_rows)), F.lit(0))
-    depths = nodes.groupBy("space").agg(depth.alias("depth"))
-    sized = join_skewed(nodes.select("space", "node", "copies", "embedding"), depths, "space")
-    routed = batches.annotate(
-        sized, F.struct("embedding", "depth"), partial(_route, search=search), "cells array<long>"
-    )
-    members = routed.select(*sized.columns, F.posexplode("cells").alias("division", "cell"))
-    tiles = in_tiles(members, _BUCKET, "node", search.shard_rows)
+    places = F.posexplode("cells").alias("division", "cell")
+    members = nodes.select("space", "depth", "node", "copies", "clique", "embedding", places)
+    tiles = in_tiles(members, _BUCKET, "node", search.shard_rows, _MAX_CLIQUES)
     search_tiles = partial(_search_tiles, search=search)
     return batches.map_batches(tiles, search_tiles, "node long, parent long, linked long")
 
 
-def _route(rows: pa.StructArray, search: CollisionSearch) -> batches.Columns:
-    embeddings, depths = rows.flatten()
-    shapes = np.column_stack([embeddings.value_lengths(), depths])
-    cells = [None] * len(rows)
-    for shape in np.unique(shapes, axis=0):
-        alike = np.flatnonzero((shapes == shape).all(axis=1))
-        for row, own in zip(alike, search.cells(_units(embeddings.take(alike)), int(shape[1]))):
-            cells[row] = own
-    return [cells]
+def _within_cliques(nodes: DataFrame) -> DataFrame:
+    """As ``_search``, for the links between the members of a clique."""
+    members, clique = nodes.where(F.col("clique") > 0), ["space", "clique"]
+    totals = members.groupBy(clique).agg(F.min("node").alias("first"), F.sum("copies").alias("n"))
+    linked = F.col("n") - F.col("copies")
+    return join_skewed(members, totals, clique).select("node", F.nullif("first", "node"), linked)
 
 
 def _search_tiles(
@@ -190,7 +248,7 @@ def _linked_rows(tile: pa.RecordBatch, search: CollisionSearch) -> np.ndarray:
     )
     units, shards = _units(tile["embedding"]), tile["shard"].to_numpy()
     queries, others = np.flatnonzero(shards == low), np.flatnonzero(shards == high)
-    earlier_cells = search.cells(units, depth)[:, :division].T
+    cliques, earlier_cells = tile["clique"].to_numpy(), search.cells(units, depth)[:, :division].T
     links = [np.empty((2, 0), np.int64)]
     for first, is_candidate in search.candidates(units[queries], units[others]):
         asking = queries[first : first + len(is_candidate)]
@@ -201,7 +259,8 @@ def _linked_rows(tile: pa.RecordBatch, search: CollisionSearch) -> np.ndarray:
         is_close = units[left] @ units[right].T >= search.threshold
         at_left, at_right = np.nonzero(is_candidate[rows][:, columns] & is_close)
         pairs = np.array([left[at_left], right[at_right]])
-        # A pair belongs to the first division that puts it in one cell.
+        # A pair belongs to its clique, or else to the first division that puts it in one cell.
+        pairs = pairs[:, (cliques[pairs[0]] != cliques[pairs[1]]) | (cliques[pairs[0]] == 0)]
         for cells in earlier_cells:
             pairs = pairs[:, cells[pairs[0]] != cells[pairs[1]]]
         links.append(pairs)

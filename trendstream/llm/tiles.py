@@ -1,12 +1,14 @@
 """Searching within buckets of any size, without giving a large bucket to one task.
 
 A bucket with too many rows is dealt into shards, and each two shards meet in a *tile*. A small
-bucket is a single tile. No row is left out, and no tile holds much more than two shards.
+bucket is a single tile. No tile holds much more than two shards. Rows that are already known to
+link with each other form a *clique*; its shards meet all others, but not one another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +20,30 @@ from trendstream.scratch import materialize
 SHARD_PAIR = ("low_shard", "high_shard")
 
 
-def in_tiles(rows: DataFrame, bucket: Sequence[str], member: str, shard_rows: int) -> DataFrame:
+def in_tiles(
+    rows: DataFrame, bucket: Sequence[str], member: str, shard_rows: int, cliques: int = 0
+) -> DataFrame:
     """``rows`` with their own ``shard``, once per tile, sorted by ``bucket`` and ``SHARD_PAIR``.
 
-    The column ``member`` tells the rows of a bucket apart.
+    The column ``member`` tells the rows of a bucket apart. If there can be ``cliques``, the column
+    ``clique`` numbers them from 1, and is 0 for the other rows.
     """
-    sizes = rows.groupBy(*bucket).agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
-    hot = broadcast_if_small(materialize(sizes.where(F.col("shards") > 1)))
-    shards = F.coalesce("shards", F.lit(1))
-    copies = join_skewed(rows, hot, bucket, "left").select(
-        *rows.columns,
-        F.pmod(F.xxhash64(member), shards).cast("int").alias("shard"),
-        F.explode(F.sequence(F.lit(0), shards - 1)).alias("partner"),
-    )
-    pair = dict(zip(SHARD_PAIR, [F.least("shard", "partner"), F.greatest("shard", "partner")]))
+    clique = F.col("clique") if cliques else F.lit(0)
+    shards = (F.ceil(F.count_if(clique == n) / shard_rows).cast("int") for n in range(cliques + 1))
+    bounds = F.array(*accumulate(shards, initial=F.lit(0))).alias("bounds")
+    sizes = rows.groupBy(*bucket).agg(bounds, F.count("*").alias("size"))
+    hot = broadcast_if_small(materialize(sizes.where(F.col("size") > shard_rows).drop("size")))
+
+    first = F.coalesce(F.get("bounds", clique), F.lit(0))
+    own = F.get("bounds", clique + 1) - first
+    skipped = F.coalesce(F.when(clique > 0, own), F.lit(0))
+    partners = F.coalesce(F.array_max("bounds"), F.lit(1)) - skipped
+    turns = F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1)))
+    shard = first + F.coalesce(F.pmod(F.xxhash64(member), own), F.lit(0)).cast("int")
+    partner = F.col("turn") + F.when(F.col("turn") >= first, skipped).otherwise(0)
+
+    copies = join_skewed(rows, hot, bucket, "left").withColumn("shard", shard)
+    pair = dict(zip(SHARD_PAIR, [F.least("shard", partner), F.greatest("shard", partner)]))
+    tiled = copies.withColumn("turn", turns).withColumns(pair).drop("bounds", "turn")
     tile = [*bucket, *SHARD_PAIR]
-    tiled = copies.withColumns(pair).drop("partner")
     return tiled.repartition(shuffle_tasks(rows.sparkSession), *tile).sortWithinPartitions(*tile)
