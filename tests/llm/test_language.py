@@ -25,11 +25,12 @@ def labelled(spark, model, *texts, **settings):
     )
 
 
-def test_viterbi_finds_the_best_labelling_of_every_text():
+@pytest.mark.parametrize("lane_words", [1, 2, 512])
+def test_viterbi_finds_the_best_labelling_of_every_text(lane_words):
     offsets = np.array([0, 0, 1, 7, 10, 10, 16])
     scores = np.random.default_rng(1).normal(size=(3, 16)) * 2
     scores[0, [3, 12]] = -np.inf
-    labels = language.viterbi(scores.copy(), offsets, switch_penalty=1.5)
+    labels = language.viterbi(scores.copy(), offsets, 1.5, lane_words)
     for start, end in pairwise(offsets):
         paths = list(product(range(3), repeat=end - start))
         totals = [
@@ -39,6 +40,15 @@ def test_viterbi_finds_the_best_labelling_of_every_text():
         assert tuple(labels[start:end]) == paths[np.argmax(totals)]
 
 
+@pytest.mark.parametrize("evidence", [0, 0.01, 0.5, 10])
+def test_lanes_give_the_labels_of_whole_texts_however_slowly_states_forget(evidence):
+    scores = evidence * np.random.default_rng(2).normal(size=(4, 3000)).astype(np.float32)
+    offsets = np.array([0, 0, 1, 900, 900, 3000])
+    scores[3, [1, 2999]] += 2
+    in_lanes, whole = (language.viterbi(scores, offsets, 5.0, words) for words in (16, 3000))
+    assert in_lanes.tolist() == whole.tolist()
+
+
 def test_held_out_documents_are_recognised(spark, data_root):
     folder = str(data_root / "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet")

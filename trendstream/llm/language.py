@@ -31,6 +31,7 @@ _FEATURES = _NO_NGRAM + OTHER_SCRIPT + 1
 # A language is written in the scripts that hold at least this share of its letters.
 _MIN_SCRIPT_SHARE = 0.02
 _SPAN = "struct<start: int, end: int, lang: string>"
+_LANE_WORDS = 512
 
 
 class LanguageModel(NamedTuple):
@@ -100,31 +101,53 @@ def keep_identified(
     return identify_languages(packed, model).where(is_identified).select("row.*")
 
 
-def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> np.ndarray:
+def viterbi(
+    scores: np.ndarray, offsets: np.ndarray, switch_penalty: float, lane_words: int = _LANE_WORDS
+) -> np.ndarray:
     """The best label of each word, from ``scores[label, word]``, for texts cut at ``offsets``.
 
-    All texts advance together, so the words are first arranged by their place in their text.
+    Texts are cut into lanes that all advance together from a guessed state. A lane is run again
+    until it has started from the state in which the one before it ends. States soon forget their
+    start (Maleki et al., "Parallelizing Dynamic Programming Through Rank Convergence", 2014), so
+    two rounds mostly do, and the labels never depend on ``lane_words``.
     """
-    lengths = np.diff(offsets)
-    longest_first = np.argsort(-lengths, kind="stable")
-    running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-    words = offsets[longest_first][batches.ranges(0, running)]
-    words += np.arange(len(running)).repeat(running)
-    firsts = batches.offsets_of(running).tolist()
-    steps = list(zip(firsts, firsts[1:], running[1:].tolist()))
-
-    best = scores.take(words, axis=1)
-    for before, here, texts in steps:
-        behind = best[:, before : before + texts]
-        behind -= behind.max(axis=0)
-        best[:, here : here + texts] += np.maximum(behind, -switch_penalty)
-    labels, stays, places = best.argmax(axis=0), best >= -switch_penalty, np.arange(len(words))
-    for before, here, texts in reversed(steps):
-        following, earlier = labels[here : here + texts], slice(before, before + texts)
-        np.copyto(labels[earlier], following, where=stays[following, places[earlier]])
-    in_order = np.empty_like(labels)
-    in_order[words] = labels
-    return in_order
+    lanes = -(-np.diff(offsets) // lane_words)
+    places = batches.ranges(0, lanes)
+    starts = offsets[:-1].repeat(lanes) + places * lane_words
+    lengths = np.minimum(offsets[1:].repeat(lanes) - starts, lane_words)
+    entries, exits = np.zeros((2, len(scores), len(starts)), scores.dtype)
+    best, is_stale, rounds = np.empty_like(scores), np.ones(len(starts), bool), 0
+    while is_stale.any():
+        # Where states do not forget, a lane waits for the one before it instead of guessing again.
+        due = np.flatnonzero(is_stale if rounds < 2 else is_stale & ~np.roll(is_stale, 1))
+        due = due[np.argsort(-lengths[due], kind="stable")]
+        states, words = entries.take(due, axis=1), starts[due]
+        for step, running in enumerate(np.searchsorted(-lengths[due], -np.arange(lengths[due[0]]))):
+            here = words[:running] + step
+            reached = states[:, :running] + scores.take(here, axis=1)
+            reached -= reached.max(axis=0)
+            best[:, here], states[:, :running] = reached, np.maximum(reached, -switch_penalty)
+        exits[:, due], is_stale[due] = states, False
+        handed_on = np.where(places > 0, np.roll(exits, 1, axis=1), 0)
+        is_stale |= (handed_on != entries).any(axis=0)
+        entries, rounds = handed_on, rounds + 1
+    return _trace_back(best, offsets, switch_penalty)
+
+
+def _trace_back(best: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> np.ndarray:
+    """A word takes the next word's label unless that is over a penalty behind its own best.
+
+    Where no other label is so close, the word is settled, and tracing starts from all of those.
+    """
+    labels, stays = best.argmax(axis=0), best >= -switch_penalty
+    is_open = stays.sum(axis=0, dtype=np.uint16) > 1
+    is_open[offsets[offsets > 0] - 1] = False
+    words = np.flatnonzero(is_open[:-1] & ~is_open[1:])
+    while words.size:
+        following = labels[words + 1]
+        labels[words] = np.where(stays[following, words], following, labels[words])
+        words = words[is_open[words - 1]] - 1
+    return labels
 
 
 def _label(texts: list[str], model: LanguageModel, switch_penalty: float) -> batches.Columns:
