@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendstream.llm import batches
-from trendstream.llm.words import OTHER_SCRIPT, Words, script_classes, split_words
+from trendstream.llm.words import OTHER_SCRIPT, Spellings, Words, script_classes, split_words
 
 UNDETERMINED = "und"
 # With the number of n-gram buckets, this bounds a model at 64 MB.
@@ -187,25 +187,29 @@ def _label(texts: list[str], model: LanguageModel, switch_penalty: float) -> bat
 
 def _word_scores(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """The log score of every language for every word, and whether any uses the word's script."""
-    ngrams, offsets = _ngrams(words)
-    totals = [np.add.reduceat(row.take(ngrams).sum(axis=0), offsets[:-1]) for row in model.weights]
-    is_candidate = model.scripts[:, _scripts(words)]
+    totals = np.hstack([_ngram_totals(part, model) for part in words.vocabulary])
+    is_candidate = model.scripts[:, np.concatenate(list(map(_scripts, words.vocabulary)))]
     is_known = is_candidate.any(axis=0)
     # Every character has been counted once for each length of n-gram.
-    scores = np.where(is_candidate, np.array(totals) / _LONGEST_NGRAM, -np.inf)
+    scores = np.where(is_candidate, totals / _LONGEST_NGRAM, -np.inf)
     scores[:, ~is_known] = 0
     return scores.take(words.spelling, axis=1), is_known[words.spelling]
 
 
-def _ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _ngram_totals(spellings: Spellings, model: LanguageModel) -> list[np.ndarray]:
+    ngrams, offsets = _ngrams(spellings)
+    return [np.add.reduceat(row.take(ngrams).sum(axis=0), offsets[:-1]) for row in model.weights]
+
+
+def _ngrams(spellings: Spellings) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the n-gram of each length (row) at each place (column) of the spellings.
 
     Each spelling stands between two blanks; the second array says where its places start.
     """
-    lengths = np.diff(words.char_offsets)
+    lengths = np.diff(spellings.offsets)
     offsets = batches.offsets_of(lengths + 2)
     padded = np.full(offsets[-1] + _LONGEST_NGRAM, ord(" "), np.uint32)
-    padded[batches.ranges(offsets[:-1] + 1, lengths)] = words.chars
+    padded[batches.ranges(offsets[:-1] + 1, lengths)] = spellings.chars
     hashes, buckets = np.uint32(0), np.empty((_LONGEST_NGRAM, offsets[-1]), np.intp)
     for extra in range(_LONGEST_NGRAM):
         hashes = (hashes ^ hashes >> 15 ^ padded[extra : extra + offsets[-1]]) * 0x9E3779B1
@@ -214,8 +218,8 @@ def _ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return buckets, offsets
 
 
-def _scripts(words: Words) -> np.ndarray:
-    return script_classes()[words.chars[words.char_offsets[:-1]]]
+def _scripts(spellings: Spellings) -> np.ndarray:
+    return script_classes()[spellings.chars[spellings.offsets[:-1]]]
 
 
 def _count_features(labelled: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
@@ -224,16 +228,21 @@ def _count_features(labelled: Iterator[pa.RecordBatch]) -> Iterator[batches.Colu
             counts = np.zeros(_FEATURES)
             for texts in batches.portions(batch["text"].filter(pc.equal(batch["lang"], language))):
                 words = split_words(batches.as_strings(texts), script_classes())
-                ngrams, offsets = _ngrams(words)
                 uses = np.bincount(words.spelling)
-                for buckets in ngrams:
-                    counts += np.bincount(buckets, uses.repeat(np.diff(offsets)), _FEATURES)
-                letters = uses * np.diff(words.char_offsets)
-                counts[_NO_NGRAM:] += np.bincount(_scripts(words), letters, OTHER_SCRIPT + 1)
+                counts += sum(_features(part, uses[part.numbers]) for part in words.vocabulary)
             counts[_NO_NGRAM] = 0
             seen = np.flatnonzero(counts)
             yield np.full(len(seen), language), seen, counts[seen]
 
 
+def _features(spellings: Spellings, uses: np.ndarray) -> np.ndarray:
+    """How often each feature occurs in ``spellings`` that have so many ``uses``."""
+    ngrams, offsets = _ngrams(spellings)
+    counts = sum(np.bincount(row, uses.repeat(np.diff(offsets)), _FEATURES) for row in ngrams)
+    letters = uses * np.diff(spellings.offsets)
+    counts[_NO_NGRAM:] += np.bincount(_scripts(spellings), letters, OTHER_SCRIPT + 1)
+    return counts
+
+
 def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / counts.sum(axis=1, keepdims=True).clip(1)

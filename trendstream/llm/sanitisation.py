@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from trendstream.llm import batches
 from trendstream.llm.personal_data import SUSPECT_PATTERN, Span, find_personal_data
-from trendstream.llm.words import Words, mixed, split_words, term_classes
+from trendstream.llm.words import Spellings, Words, mixed, split_words, term_classes
 from trendstream.operators.skew import join_skewed
 from trendstream.scratch import materialize
 
@@ -119,28 +119,30 @@ def _contexts(suspects: Iterator[pa.RecordBatch], context_terms: int) -> Iterato
         for portion in batches.portions(batch["text"], batches.PORTION_BYTES // 16):
             texts = batches.as_strings(portion)
             words = split_words(texts, term_classes())
-            terms = np.column_stack([words.start, words.end, _forms(words).T[words.spelling]])
+            terms, forms = np.column_stack([words.start, words.end, words.spelling]), _forms(words)
             yield from batches.as_columns(
                 (key, *row)
                 for text, own, key in zip(texts, np.split(terms, words.offsets[1:-1]), keys)
-                for row in _context_rows(text, own, context_terms)
+                for row in _context_rows(text, own, forms, context_terms)
             )
 
 
-def _context_rows(text: str, terms: np.ndarray, context_terms: int) -> Iterator[tuple]:
-    """Each entity of ``text`` with the forms near it; ``terms`` has start, end and both forms."""
-    spans = find_personal_data(text)
-    is_covered = np.zeros(len(text), bool)
-    for span in spans:
-        is_covered[span.start : span.end] = True
-    covered_before = batches.offsets_of(is_covered)
-    terms = terms[covered_before[terms[:, 0]] == covered_before[terms[:, 1]]]
+def _context_rows(
+    text: str, terms: np.ndarray, forms: np.ndarray, context_terms: int
+) -> Iterator[tuple]:
+    """Each entity of ``text`` with the forms near it; ``terms`` has start, end and spelling."""
+    if not (spans := find_personal_data(text)):
+        return
+    starts, ends = np.array(sorted((span.start, span.end) for span in spans), np.int32).T
+    covered_up_to = np.maximum.accumulate(np.insert(ends, 0, 0))
+    terms = terms[covered_up_to[np.searchsorted(starts, terms[:, 1])] <= terms[:, 0]]
     seen = set()
     for span, at in zip(spans, np.searchsorted(terms[:, 0], [span.start for span in spans])):
         entity = _entity(span.kind, text[span.start : span.end])
         near = [(entity, _ENTITY, span.start, span.end)]
         context = terms[max(at - context_terms, 0) : at + context_terms]
-        for start, end, term, general in context.tolist():
+        for start, end, spelling in context.tolist():
+            term, general = forms[:, spelling].tolist()
             near += [(term, _TERM, start, end), (general, _GENERALISATION, start, end)]
         for form, *place in near:
             yield entity, form, *place, int((entity, form) not in seen)
@@ -155,10 +157,14 @@ def _entity(kind: str, value: str) -> int:
 
 def _forms(words: Words) -> np.ndarray:
     """Two rows of hashes: of each spelling, and of its generalisation."""
-    places = batches.ranges(0, np.diff(words.char_offsets))
-    letters = mixed(places.view(np.uint64) << 32 | words.chars)
-    whole = np.add.reduceat(letters, words.char_offsets[:-1])
-    first = np.add.reduceat(letters * (places < _KEPT_LETTERS), words.char_offsets[:-1])
+    return np.hstack(list(map(_hashes, words.vocabulary)))
+
+
+def _hashes(spellings: Spellings) -> np.ndarray:
+    places = batches.ranges(0, np.diff(spellings.offsets))
+    letters = mixed(places.view(np.uint64) << 32 | spellings.chars)
+    whole = np.add.reduceat(letters, spellings.offsets[:-1])
+    first = np.add.reduceat(letters * (places < _KEPT_LETTERS), spellings.offsets[:-1])
     return np.array([whole, mixed(first)]).view(np.int64)
 
 

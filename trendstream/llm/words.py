@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from trendstream.llm import batches
 
@@ -49,40 +51,42 @@ OTHER_SCRIPT = len(SCRIPT_RANGES) + 1
 _MARK = 255
 # Cased letters and the combining marks of all scripts lie below this code point.
 _TWO_PLANES = 0x20000
+# Arrays with an element per character are made for only about so many characters at a time.
+STRETCH_CHARS = 1 << 20
+
+
+class Spellings(NamedTuple):
+    """The spellings with these ``numbers``, as code points in ``chars``, cut at ``offsets``."""
+
+    numbers: slice
+    chars: np.ndarray
+    offsets: np.ndarray
 
 
 class Words(NamedTuple):
     """Text ``n`` has the words from ``offsets[n]`` to ``offsets[n + 1]``.
 
     A word has a ``start`` and an ``end`` in code points of its text, and the number of its
-    lower-cased ``spelling``. The distinct spellings lie in ``chars``, cut at ``char_offsets``.
+    lower-cased ``spelling``. The ``vocabulary`` has the distinct spellings, in one part or more.
     """
 
     offsets: np.ndarray
     start: np.ndarray
     end: np.ndarray
     spelling: np.ndarray
-    chars: np.ndarray
-    char_offsets: np.ndarray
+    vocabulary: list[Spellings]
 
 
 def split_words(texts: list[str], classes: np.ndarray) -> Words:
     """The longest runs of characters of one non-zero class; ``classes`` has one per code point."""
-    chars = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
-    kinds = classes[chars]
-    if (is_mark := kinds == _MARK).any():
-        kinds = kinds[np.maximum.accumulate(np.arange(len(kinds), dtype=np.int32) * ~is_mark)]
-    edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
-    opening = np.flatnonzero(kinds[edges])
-    start, end = edges[opening], edges[opening + 1]
-    text_starts = batches.offsets_of([len(text) + 1 for text in texts]) + 1
+    starts, ends, spelled = zip(*_words_by_stretch(" ".join(texts), classes))
+    start, end = np.concatenate(starts), np.concatenate(ends)
+    text_starts = batches.offsets_of([len(text) + 1 for text in texts]).astype(np.int32)
     offsets = np.searchsorted(start, text_starts)
     shift = np.repeat(text_starts[:-1], np.diff(offsets))
-
-    letters, bounds = _lower_case()[chars[kinds > 0]], batches.offsets_of(end - start)
-    coded = batches.byte_strings(letters, bounds).dictionary_encode()
-    spellings = batches.from_byte_strings(coded.dictionary, "<u4")
-    return Words(offsets, start - shift, end - shift, coded.indices.to_numpy(), *spellings)
+    coded = pa.chunked_array(spelled).unify_dictionaries().combine_chunks()
+    vocabulary = list(_in_parts(coded.dictionary))
+    return Words(offsets, start - shift, end - shift, coded.indices.to_numpy(), vocabulary)
 
 
 @cache
@@ -111,6 +115,32 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ numbers >> 31
 
 
+def _words_by_stretch(text: str, classes: np.ndarray) -> Iterator[tuple]:
+    """The starts, ends and spellings of the words in each stretch. No word lies in two."""
+    first = 0
+    while first <= len(text):
+        last = first + STRETCH_CHARS
+        while last < len(text) and classes[ord(text[last])]:
+            last += 1
+        chars = np.frombuffer(f" {text[first:last]} ".encode("utf-32-le"), "<u4")
+        kinds = classes[chars]
+        if (is_mark := kinds == _MARK).any():
+            kinds = kinds[np.maximum.accumulate(np.arange(len(kinds), dtype=np.int32) * ~is_mark)]
+        edges = np.flatnonzero(kinds[1:] != kinds[:-1]).astype(np.int32)
+        opening = np.flatnonzero(kinds[edges + 1])
+        start, end = edges[opening], edges[opening + 1]
+        letters, bounds = _lower_case()[chars[kinds > 0]], batches.offsets_of(end - start)
+        yield first + start, first + end, batches.byte_strings(letters, bounds).dictionary_encode()
+        first = last
+
+
+def _in_parts(spellings: pa.Array) -> Iterator[Spellings]:
+    first = 0
+    for part in list(batches.portions(spellings, 4 * STRETCH_CHARS)) or [spellings]:
+        yield Spellings(slice(first, first + len(part)), *batches.from_byte_strings(part, "<u4"))
+        first += len(part)
+
+
 def _all_characters() -> np.ndarray:
     return np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
 
