@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.graphs import components
-from tests.support import assert_rows
+from tests.support import assert_rows, configured
 from trendstream.llm import embeddings
 from trendstream.llm.embeddings import CollisionSearch, near_duplicate_vectors
 from trendstream.llm.tiles import in_tiles
@@ -52,6 +52,16 @@ def test_a_mass_of_near_copies_is_not_compared_with_itself(spark):
     assert in_tiles(*tiling.call_args.args).count() == 3000 + 50 * 61
 
 
+def test_a_cell_is_shuffled_once_when_all_tasks_have_enough_rows(spark):
+    vectors = np.concatenate(pairs_at(0.98, 1500))
+    table = spark.createDataFrame([(n, row, 1) for n, row in enumerate(vectors.tolist())], SCHEMA)
+    one_task = configured(spark, {"spark.sql.shuffle.partitions": "1"})
+    with one_task, patch.object(embeddings, "in_tiles", wraps=in_tiles) as tiling:
+        found = near_duplicate_vectors(table)
+    assert_rows(found, [(n, 1, n % 1500, n < 1500) for n in range(3000)])
+    assert in_tiles(*tiling.call_args.args).count() == 3000
+
+
 def test_counting_passes_pairs_at_the_threshold_and_hardly_any_others():
     first, second = pairs_at(0.93, 2000)
     passed = np.concatenate([block for _, block in CollisionSearch().candidates(first, second)])

@@ -33,12 +33,14 @@ from trendstream.llm import batches
 from trendstream.llm.components import spanning_stars, with_component_ids
 from trendstream.llm.tiles import SHARD_PAIR, in_tiles
 from trendstream.operators.ranking import top_k
+from trendstream.operators.sizing import shuffle_tasks
 from trendstream.operators.skew import join_skewed
-from trendstream.scratch import materialize
+from trendstream.scratch import materialize, materialize_counting
 
 # Half a window's width, in distances of two unit vectors at the threshold.
 _HALF_WINDOW = 1.5
-_QUERIES_AT_ONCE = 128
+# Collisions are counted for so many queries and rows at a time, which fit a processor's cache.
+_QUERIES_AT_ONCE, _ROWS_AT_ONCE = 128, 1024
 # Up to so many centres of a label are guessed from a sample, of which each must hold this share.
 # The guess only saves work: whatever it misses is found by the ordinary search.
 _MAX_CLIQUES, _SAMPLE_ROWS, _MIN_CLIQUE_SHARE = 4, 256, 0.05
@@ -50,14 +52,14 @@ class CollisionSearch:
     """Finds a pair whose cosine is ``threshold`` with probability ``recall``, closer ones oftener.
 
     The recall holds at every size. A cell holds up to about ``cell_rows`` evenly spread vectors,
-    and a task about two ``shard_rows`` at a time.
+    and a task up to about two ``shard_rows`` at a time. The latter never changes a result.
     """
 
     threshold: float = 0.93
     recall: float = 0.999
     projections: int = 48
     cell_rows: int = 8192
-    shard_rows: int = 1024
+    shard_rows: int = 8192
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -167,8 +169,9 @@ def near_duplicate_vectors(
         partial(_route, search=search),
         "cells array<long>, clique int",
     )
-    nodes = materialize(routed.drop("centres").withColumn("node", F.monotonically_increasing_id()))
-    found = materialize(_search(nodes, search).union(_within_cliques(nodes)))
+    numbered = routed.drop("centres").withColumn("node", F.monotonically_increasing_id())
+    nodes, count = materialize_counting(numbered)
+    found = materialize(_search(nodes, count, search).union(_within_cliques(nodes)))
 
     degrees = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     links = found.where(F.col("parent").isNotNull()).select("node", "parent")
@@ -208,11 +211,14 @@ def _route(rows: pa.StructArray, search: CollisionSearch) -> batches.Columns:
     return cells, cliques
 
 
-def _search(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
+def _search(nodes: DataFrame, count: int, search: CollisionSearch) -> DataFrame:
     """Partial counts of the rows ``linked`` to each node, and links enough to connect them."""
     places = F.posexplode("cells").alias("division", "cell")
     members = nodes.select("space", "depth", "node", "copies", "clique", "embedding", places)
-    tiles = in_tiles(members, _BUCKET, "node", search.shard_rows, _MAX_CLIQUES)
+    # A vector is shuffled once for each shard of its cell, so shards are no smaller than it takes
+    # to keep all tasks busy.
+    task_rows = max(count // shuffle_tasks(nodes.sparkSession), _ROWS_AT_ONCE)
+    tiles = in_tiles(members, _BUCKET, "node", min(task_rows, search.shard_rows), _MAX_CLIQUES)
     search_tiles = partial(_search_tiles, search=search)
     return batches.map_batches(tiles, search_tiles, "node long, parent long, linked long")
 
@@ -233,38 +239,47 @@ def _search_tiles(
         for start, end in pairwise(batches.group_offsets(batch, keys)):
             tile = batch[start:end]
             nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-            left, right = _linked_rows(tile, search)
-            linked = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(tile))
+            linked, stars = np.zeros(len(tile)), [np.empty((2, 0), np.int64)]
+            for left, right in _linked_rows(tile, search):
+                linked += np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(tile))
+                stars.append(spanning_stars(nodes[left], nodes[right]))
             some = np.flatnonzero(linked)
             yield nodes[some], pa.nulls(len(some)), linked[some].astype(np.int64)
-            leaves, centres = spanning_stars(nodes[left], nodes[right])
+            leaves, centres = spanning_stars(*np.hstack(stars))
             yield leaves, centres, np.zeros_like(leaves)
 
 
-def _linked_rows(tile: pa.RecordBatch, search: CollisionSearch) -> np.ndarray:
-    """The two ends of the links that this tile answers for, as its row numbers."""
+def _linked_rows(tile: pa.RecordBatch, search: CollisionSearch) -> Iterator[np.ndarray]:
+    """Block by block, the two ends of the links that this tile answers for, as its row numbers."""
     depth, division, low, high = (
         tile[name][0].as_py() for name in ("depth", "division", *SHARD_PAIR)
     )
     units, shards = _units(tile["embedding"]), tile["shard"].to_numpy()
-    queries, others = np.flatnonzero(shards == low), np.flatnonzero(shards == high)
+    in_low, in_high = np.flatnonzero(shards == low), np.flatnonzero(shards == high)
     cliques, earlier_cells = tile["clique"].to_numpy(), search.cells(units, depth)[:, :division].T
-    links = [np.empty((2, 0), np.int64)]
+    for start in range(0, len(in_high), _ROWS_AT_ONCE):
+        end = start + _ROWS_AT_ONCE
+        queries = in_low[:end] if low == high else in_low
+        for pairs in _close_pairs(units, queries, in_high[start:end], search):
+            pairs = pairs[:, (low != high) | (pairs[0] < pairs[1])]
+            # A pair belongs to its clique, or else to the first division that puts it in one cell.
+            pairs = pairs[:, (cliques[pairs[0]] != cliques[pairs[1]]) | (cliques[pairs[0]] == 0)]
+            for cells in earlier_cells:
+                pairs = pairs[:, cells[pairs[0]] != cells[pairs[1]]]
+            if pairs.size:
+                yield pairs
+
+
+def _close_pairs(
+    units: np.ndarray, queries: np.ndarray, others: np.ndarray, search: CollisionSearch
+) -> Iterator[np.ndarray]:
+    """The pairs of these two sets of rows that collide often enough and have the cosine."""
     for first, is_candidate in search.candidates(units[queries], units[others]):
-        asking = queries[first : first + len(is_candidate)]
-        if low == high:
-            is_candidate &= asking[:, None] < others
-        rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
-        left, right = asking[rows], others[columns]
+        rows, columns = np.flatnonzero(is_candidate.any(axis=1)), is_candidate.any(axis=0)
+        left, right = queries[first + rows], others[columns]
         is_close = units[left] @ units[right].T >= search.threshold
         at_left, at_right = np.nonzero(is_candidate[rows][:, columns] & is_close)
-        pairs = np.array([left[at_left], right[at_right]])
-        # A pair belongs to its clique, or else to the first division that puts it in one cell.
-        pairs = pairs[:, (cliques[pairs[0]] != cliques[pairs[1]]) | (cliques[pairs[0]] == 0)]
-        for cells in earlier_cells:
-            pairs = pairs[:, cells[pairs[0]] != cells[pairs[1]]]
-        links.append(pairs)
-    return np.concatenate(links, axis=1)
+        yield np.array([left[at_left], right[at_right]])
 
 
 def _units(embeddings: pa.ListArray) -> np.ndarray:
