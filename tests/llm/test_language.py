@@ -82,6 +82,12 @@ def test_the_penalty_holds_a_stray_word_but_not_one_of_another_script(spark, mod
     assert len(labelled(spark, model, stray, switch_penalty=0.0)[0].lang_spans) == 3
 
 
+@pytest.mark.parametrize("penalty", [-1.0, np.inf, np.nan])
+def test_an_unusable_penalty_is_refused(odd_documents, model, penalty):
+    with pytest.raises(ValueError, match="penalty"):
+        language.identify_languages(odd_documents, model, penalty)
+
+
 def test_odd_documents_are_undetermined_only_without_letters(spark, corpus_dir):
     rows = queries.language_predictions(spark, corpus_dir).collect()
     assert len(rows) == len(ODD_DOCUMENTS)
@@ -109,6 +115,12 @@ def test_without_labels_everything_is_undetermined(spark):
     )
 
 
+def test_without_labels_only_texts_without_letters_are_rejected(spark):
+    documents = as_frame(spark, [(1, "words", None), (2, "42", None), (3, None, None)])
+    kept = language.keep_identified(documents, language.fit_languages(documents))
+    assert_rows(kept, documents.where("doc_id = 1"))
+
+
 def test_filtering_labels_each_text_once_and_shuffles_nothing(odd_documents, model):
     plan = physical_plan(language.keep_identified(odd_documents, model))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

@@ -82,6 +82,8 @@ def identify_languages(
     A text that is null or has no letter, and any text under a model without languages, is
     ``und`` with score 0 and no spans. Each row, repeated or not, is labelled where it is read.
     """
+    if not 0 <= switch_penalty < np.inf:
+        raise ValueError("expected a finite switch penalty of 0 or more")
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return batches.annotate(
         documents,
@@ -95,7 +97,12 @@ def identify_languages(
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
-    """The unchanged ``documents`` that are in one of the model's languages, by ``min_score``."""
+    """The unchanged ``documents`` that are in one of the model's languages, by ``min_score``.
+
+    Texts that are null or have no letter always go. A model without languages rejects no others.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     packed = documents.select("text", F.struct("*").alias("row"))
     is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identify_languages(packed, model).where(is_identified).select("row.*")
