@@ -7,20 +7,26 @@ table gives an empty table. Each operator's docstring says what nulls and repeat
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstream.filesystem import FileSystem
+from trendstream.filesystem import FileSystem, literal_path
 from trendstream.llm import language, mixing, packing, queries, sanitisation, simhash
 from trendstream.scratch import output_folder, workspace
 from trendstream.session import build_session
 from trendstream.stores.results import write_once
 
+_LOG = logging.getLogger("trendstream.corpus_pipeline")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not mostly in a language that ``docs`` are labelled with."""
+    """Drop the documents that are not mostly in a language that ``docs`` are labelled with.
+
+    If there is no label to learn from, only the documents without a letter go.
+    """
     model = language.fit_languages(docs.where(~queries.is_held_out()))
     return language.keep_identified(docs, model)
 
@@ -68,23 +74,39 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
     Each stage writes Parquet under ``out_dir``, by default a fresh folder in the shared one, and
     then clears its scratch data. Run again with the same ``out_dir``, finished stages are skipped.
+    An ``out_dir`` that was begun from another folder of tables raises ``ValueError``.
     """
     docs, out_dir = queries.read_corpus(spark, sf_dir), output_folder(spark, out_dir)
     files = FileSystem(spark, out_dir)
+    _claim(files, out_dir, FileSystem(spark, sf_dir).qualified(sf_dir))
     for name, stage in STAGES:
         if not files.exists(path := f"{out_dir}/{name}"):
             with workspace(spark):
-                write_once(stage(spark, docs, sf_dir), path)
-        docs = spark.read.parquet(path)
+                stored = write_once(stage(spark, docs, sf_dir), path)
+            _LOG.info("stage %s wrote %d rows to %s", name, stored.count(), path)
+        docs = spark.read.parquet(literal_path(path))
     return docs
 
 
+def _claim(files: FileSystem, out_dir: str, source: str) -> None:
+    """Note in ``out_dir`` where its documents come from, so that two corpora are never mixed up."""
+    note = f"{out_dir}/_source.txt"
+    if not files.exists(note):
+        with files.staging(out_dir) as staged:
+            files.write_text(staged, source)
+            files.rename(staged, note)
+    if (begun_from := files.read_text(note)) != source:
+        raise ValueError(f"{out_dir} holds stages of {begun_from}, not of {source}")
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data", help="folder that holds documents.parquet")
     parser.add_argument("out", help="folder that gets each stage's result")
     args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    _LOG.setLevel(logging.INFO)
     run(build_session("corpus pipeline"), args.data, args.out)
 
 
