@@ -42,6 +42,17 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(
     assert first.call_count == second.call_args.args[1].count() == 1
 
 
+def test_stages_of_another_corpus_are_never_reused(
+    spark, corpus_dir, empty_corpus_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda _, docs, __: docs)])
+    out_dir = f"{tmp_path}/out[1]"
+    assert corpus_pipeline.run(spark, empty_corpus_dir, out_dir).isEmpty()
+    assert corpus_pipeline.run(spark, f"{empty_corpus_dir}/", out_dir).isEmpty()
+    with pytest.raises(ValueError, match="holds stages of"):
+        corpus_pipeline.run(spark, corpus_dir, out_dir)
+
+
 @pytest.mark.parametrize(
     "query",
     [
