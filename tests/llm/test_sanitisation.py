@@ -103,6 +103,29 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     )
 
 
+def test_a_revealing_term_is_changed_all_through_its_text(spark):
+    common = "the kontor is open " * 5
+    private = f"Kowalczyk kowalczyk@mail.example {common}so ask KOWALCZYK or Nowak"
+    rows = [(n, common) for n in range(60)]
+    cleaned = sanitise(as_frame(spark, [*rows, (100, private)])).where("doc_id = 100").first()
+    assert cleaned.clean_text == f"Ko* [EMAIL] {common}so ask KO* or Nowak"
+    assert [span.kind for span in cleaned.spans] == ["email", "generalised", "generalised"]
+
+
+def test_values_that_run_together_are_removed_without_counting_as_matches(spark):
+    card, phone = "4111111111111111", "+1 (555) 010-9999"
+    cases = [
+        (f"{card} {card}", ["removed", "removed"], "[REMOVED] [REMOVED]"),
+        (f"{phone} {card}", ["removed", "removed"], "[REMOVED] [REMOVED]"),
+        (f"😀 {phone} 10.20.30.40", ["ip", "removed"], "😀 [REMOVED] [IP]"),
+        ("4111 1111 1111 1111 1.2.3.4", ["ip", "removed"], "[REMOVED] [IP]"),
+        (f"{card}{card} 4111111111111112", [], f"{card}{card} 4111111111111112"),
+    ]
+    documents = as_frame(spark, enumerate(text for text, *_ in cases))
+    cleaned = sanitise(documents, max_disclosure=2).sort("doc_id")
+    assert cleaned.select("text", "spans.kind", "clean_text").collect() == cases
+
+
 def test_changed_terms_are_those_that_a_plain_count_finds(spark):
     rng, context, limit = random.Random(5), 3, 0.5
     texts = [prose(n, 25).replace(".", "").split() for n in range(150)]
@@ -123,10 +146,12 @@ def test_changed_terms_are_those_that_a_plain_count_finds(spark):
         shared = math.log(150 * with_both[entity, term] / with_term[entity] / with_term[term])
         return shared / math.log(150 / with_term[entity])
 
+    revealing = {(n, term) for n, _, entity, term in near if disclosure(entity, term) > limit}
     expected = [
-        (n, len(" ".join([*texts[n][:at], ""])))
-        for n, at, *pair in near
-        if disclosure(*pair) > limit
+        (n, len(" ".join([*words[:at], ""])))
+        for n, words in enumerate(texts)
+        for at, word in enumerate(words)
+        if (n, word) in revealing
     ]
     found = sanitise(as_frame(spark, enumerate(map(" ".join, texts))), limit, context).collect()
     assert 20 < len(expected) < len(near)

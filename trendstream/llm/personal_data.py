@@ -53,6 +53,7 @@ _DETECTORS = {
     ),
 }
 KINDS = tuple(_DETECTORS)
+_LONG_NUMBER = re.compile("[0-9]{13,}")
 
 
 def find_personal_data(text: str) -> list[Span]:
@@ -68,6 +69,27 @@ def find_personal_data(text: str) -> list[Span]:
     ]
 
 
+def find_run_together(text: str, found: list[Span]) -> list[Span]:
+    """The values beyond those ``found`` that fail their test only for the digits beside them.
+
+    In ``<card> <card>`` or ``<phone> <ip>``, one match swallows its neighbour and is refused. So
+    each unbroken number is tested alone, and the text is searched once more with all that is
+    known blanked out, as a reader of the redacted text would see it.
+    """
+    numbers = _LONG_NUMBER.finditer(rest := _blanked(text, found))
+    cards = [Span("card", *number.span()) for number in numbers if _is_card(number[0])]
+    return cards + find_personal_data(_blanked(rest, cards)) if found or cards else []
+
+
+def _blanked(text: str, spans: list[Span]) -> str:
+    """``text`` with a character that no pattern matches all over the ``spans``."""
+    pieces, done = [], 0
+    for start, end in sorted((span.start, span.end) for span in spans):
+        pieces += [text[done:start], "#" * (end - max(start, done))]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
+
+
 def _matches(detector: _Detector, text: str) -> Iterator[re.Match]:
     """As ``finditer``. A match that fails at the start of a run is not retried all along it."""
     guard = f"(?<!{detector.leading_run})" if detector.leading_run else ""

@@ -24,7 +24,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from trendstream.llm import batches
-from trendstream.llm.personal_data import SUSPECT_PATTERN, Span, find_personal_data
+from trendstream.llm.personal_data import (
+    SUSPECT_PATTERN,
+    Span,
+    find_personal_data,
+    find_run_together,
+)
 from trendstream.llm.words import Spellings, Words, mixed, split_words, term_classes
 from trendstream.operators.skew import join_skewed
 from trendstream.scratch import materialize
@@ -45,10 +50,11 @@ def sanitise(
 ) -> DataFrame:
     """``documents`` with ``spans`` of personal data and revealing terms, and a ``clean_text``.
 
-    A term is near an entity if it is among the ``context_terms`` on either side, and is changed
-    there if it discloses more than ``max_disclosure`` of it. So a text without personal data
-    stays as it is. ``spans`` lists personal data as ``find_personal_data`` does, then the
-    ``generalised`` and the ``removed`` terms. Each is replaced as ``redact`` describes.
+    A term is near an entity if it is among the ``context_terms`` on either side. If it discloses
+    more than ``max_disclosure`` of it, it is changed all through that text. So a text without
+    personal data stays as it is. ``spans`` lists personal data as ``find_personal_data`` does,
+    then the ``generalised`` and the ``removed`` terms. The latter include what
+    ``find_run_together`` finds. Each span is replaced as ``redact`` describes.
 
     A null text has no spans and stays null. Repeated rows each count and each get a row. Only
     texts that may hold personal data are shuffled; the others contribute counts.
@@ -118,25 +124,33 @@ def _contexts(suspects: Iterator[pa.RecordBatch], context_terms: int) -> Iterato
         keys = iter(batch["text_key"].to_pylist())
         for portion in batches.portions(batch["text"], batches.PORTION_BYTES // 16):
             texts = batches.as_strings(portion)
-            words = split_words(texts, term_classes())
-            terms, forms = np.column_stack([words.start, words.end, words.spelling]), _forms(words)
+            forms = _forms(words := split_words(texts, term_classes()))
             yield from batches.as_columns(
                 (key, *row)
-                for text, own, key in zip(texts, np.split(terms, words.offsets[1:-1]), keys)
-                for row in _context_rows(text, own, forms, context_terms)
+                for text, terms, key in zip(texts, _terms_by_text(words), keys)
+                for row in _context_rows(text, terms, forms, context_terms)
             )
 
 
+def _terms_by_text(words: Words) -> list[np.ndarray]:
+    """For each text, a row per term: its start, its end and the number of its spelling."""
+    return np.split(np.column_stack([words.start, words.end, words.spelling]), words.offsets[1:-1])
+
+
+def _outside(terms: np.ndarray, spans: list[Span]) -> np.ndarray:
+    """Those of a text's ``terms`` that overlap none of the ``spans``, of which there are some."""
+    starts, ends = np.array(sorted((span.start, span.end) for span in spans), np.int32).T
+    covered_up_to = np.maximum.accumulate(np.insert(ends, 0, 0))
+    return terms[covered_up_to[np.searchsorted(starts, terms[:, 1])] <= terms[:, 0]]
+
+
 def _context_rows(
     text: str, terms: np.ndarray, forms: np.ndarray, context_terms: int
 ) -> Iterator[tuple]:
-    """Each entity of ``text`` with the forms near it; ``terms`` has start, end and spelling."""
+    """Each entity of ``text`` with the forms of the ``terms`` near it."""
     if not (spans := find_personal_data(text)):
         return
-    starts, ends = np.array(sorted((span.start, span.end) for span in spans), np.int32).T
-    covered_up_to = np.maximum.accumulate(np.insert(ends, 0, 0))
-    terms = terms[covered_up_to[np.searchsorted(starts, terms[:, 1])] <= terms[:, 0]]
-    seen = set()
+    terms, seen = _outside(terms, spans), set()
     for span, at in zip(spans, np.searchsorted(terms[:, 0], [span.start for span in spans])):
         entity = _entity(span.kind, text[span.start : span.end])
         near = [(entity, _ENTITY, span.start, span.end)]
@@ -195,7 +209,21 @@ def _clean(marked: pa.StructArray) -> batches.Columns:
     texts, terms = marked.flatten()
     texts = batches.as_strings(texts)
     spans = [
-        find_personal_data(text) + [Span(**term) for term in own or []]
+        _all_spans(text, [Span(**term) for term in own or []])
         for text, own in zip(texts, terms.to_pylist())
     ]
     return spans, list(map(redact, texts, spans))
+
+
+def _all_spans(text: str, revealing: list[Span]) -> list[Span]:
+    """The personal data of ``text``, and every use in it of the terms found ``revealing``."""
+    found = find_personal_data(text)
+    added = [span._replace(kind=REMOVED) for span in find_run_together(text, found)]
+    if revealing:
+        (terms,) = _terms_by_text(split_words([text], term_classes()))
+        spellings = terms[np.searchsorted(terms[:, 0], [span.start for span in revealing]), 2]
+        # The removed terms come last, so a term that must be removed anywhere is so everywhere.
+        kinds = dict(zip(spellings.tolist(), (span.kind for span in revealing)))
+        uses = _outside(terms[np.isin(terms[:, 2], spellings)], found + added)
+        added += [Span(kinds[spelling], start, end) for start, end, spelling in uses.tolist()]
+    return found + sorted(added)
