@@ -1,5 +1,6 @@
 """Token ids, counts and files, against the tokenizer libraries and by round trips."""
 
+import shutil
 import zlib
 from itertools import accumulate
 from unittest.mock import patch
@@ -11,13 +12,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
-from pyspark.errors import AnalysisException
+from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_DOCUMENTS
-from tests.support import assert_rows
-from trendstream.llm import batches, queries, rans
+from tests.support import Stopped, assert_rows
+from trendstream.llm import batches, queries, rans, token_files
 from trendstream.llm.token_counts import StateMaps, TokenCounter, prefix_scan
 from trendstream.llm.token_files import read_token_files, write_token_files
 from trendstream.llm.tokenization import Encoder, Vocabulary
@@ -142,19 +143,46 @@ def test_odd_documents_come_back_from_token_files(spark, corpus_dir, library_ids
 def test_many_files_follow_each_other_and_are_never_replaced(
     spark, odd_documents, vocabulary, tmp_path
 ):
-    documents = odd_documents.where("doc_id BETWEEN 0 AND 108")
-    write_token_files(documents, str(tmp_path), vocabulary, file_tokens=5_000)
-    files = sorted(tmp_path.glob("frames/part-*"))
+    documents, path = odd_documents.where("doc_id BETWEEN 0 AND 108"), tmp_path / "a [1]" / "ids"
+    write_token_files(documents, str(path), vocabulary, file_tokens=5_000)
+    files = sorted(path.glob("frames/part-*"))
     written = [
         n for file in files for ids in pq.read_table(file)["doc_ids"].to_pylist() for n in ids
     ]
-    rows = read_token_files(spark, str(tmp_path)).sort("doc_id").collect()
+    rows = read_token_files(spark, str(path)).sort("doc_id").collect()
     assert len(files) > 3 and written == [row.doc_id for row in rows]
     assert [row.start + row.n_tokens for row in rows] == list(
         accumulate(row.n_tokens for row in rows)
     )
-    with pytest.raises(AnalysisException, match="already exists"):
-        write_token_files(documents.limit(1), str(tmp_path), vocabulary)
+    with pytest.raises(FileExistsError, match="already exists"):
+        write_token_files(documents.limit(1), str(path), vocabulary)
+
+
+def test_a_stopped_write_leaves_nothing_and_can_be_run_again(
+    spark, odd_documents, vocabulary, tmp_path
+):
+    documents, path = odd_documents.where("doc_id BETWEEN 0 AND 9"), f"{tmp_path}/ids"
+    with patch.object(token_files, "_file_sizes", side_effect=Stopped), pytest.raises(Stopped):
+        write_token_files(documents, path, vocabulary)
+    assert list(tmp_path.iterdir()) == []
+    write_token_files(documents, path, vocabulary)
+    assert read_token_files(spark, path).count() == 10
+
+
+def test_a_missing_file_and_a_damaged_index_are_noticed(spark, odd_documents, vocabulary, tmp_path):
+    whole, copy = tmp_path / "whole", tmp_path / "copy"
+    write_token_files(odd_documents.where("doc_id < 32"), str(whole), vocabulary, 5_000)
+    last = max(whole.glob("frames/part-*"))
+    shutil.copytree(whole, copy, ignore=shutil.ignore_patterns(f"*{last.name}*"))
+    with pytest.raises(token_files.IncompleteDatasetError, match="holds 0 ids"):
+        read_token_files(spark, str(copy))
+
+    # Deliberately corrupted: the last file's frames claim to start one id later.
+    frames = pq.read_table(last)
+    shifted = pa.array(frames["start_in_file"].to_numpy() + 1)
+    pq.write_table(frames.set_column(1, "start_in_file", shifted), copy / "frames" / last.name)
+    with pytest.raises(PythonException, match="index in file"):
+        read_token_files(spark, str(copy)).collect()
 
 
 def test_tasks_that_fail_halfway_leave_no_ids_behind(spark, odd_documents, vocabulary, tmp_path):

@@ -102,8 +102,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents as compressed token files, and list what is read back from those."""
-    path = output_folder(spark, out_dir)
+    """Write all documents as token files in ``<out_dir>/tokens``, and list what is read back."""
+    path = f"{output_folder(spark, out_dir)}/tokens"
     token_files.write_token_files(
         read_corpus(spark, data_dir), path, word_vocabulary(tokenizer_dir)
     )

@@ -4,24 +4,27 @@ The folder holds three Parquet tables, so Spark's committers and readers work on
 
 - ``frequencies``: the rANS table, counted over all documents and shared by all blocks.
 - ``frames``: files in document order. A row holds consecutive whole documents, as their ids and
-  lengths and the ``checkpoints`` and ``words`` of their coded blocks (see ``rans``).
-- ``files``: how many ids precede each file. It is written last, and marks the dataset complete.
+  lengths, a checksum of those, and the ``checkpoints`` and ``words`` of their coded blocks (see
+  ``rans``).
+- ``files``: how many ids each file holds, and how many precede it.
 """
 
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendstream.filesystem import FileSystem, literal_path
 from trendstream.llm import batches
-from trendstream.llm.rans import Coder, scaled_frequencies
+from trendstream.llm.rans import Coder, CorruptBlockError, scaled_frequencies
 from trendstream.llm.tokenization import Vocabulary, tokenize
 from trendstream.operators.sizing import broadcast_if_small, tasks_for
 from trendstream.scratch import materialize, workspace
@@ -31,7 +34,9 @@ _FRAMES = (
     "file int, start_in_file long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "checkpoints binary, words binary"
 )
-_FILES = "file int, file_start long"
+_STORED_FRAMES = f"{_FRAMES}, index_hash long"
+_FILES = "file int, size long, file_start long"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _FRAME_BYTES = 4 << 20
 # Frames are large and already compressed. Small row groups keep them cheap to split and to read.
 _FRAME_OPTIONS = {
@@ -43,6 +48,10 @@ _FRAME_OPTIONS = {
 }
 
 
+class IncompleteDatasetError(ValueError):
+    """The files of a dataset do not hold the number of ids that was written to them."""
+
+
 def write_token_files(
     documents: DataFrame, path: str, vocabulary: Vocabulary, file_tokens: int = 1 << 27
 ) -> None:
@@ -50,51 +59,79 @@ def write_token_files(
 
     Files hold ``file_tokens`` ids or fewer on average. Null ids come first, and rows that repeat
     an id are all written, ordered by their ids. A null or blank text is its end id alone. No
-    documents make a valid, empty dataset. An existing dataset is never replaced.
+    documents make a valid, empty dataset.
+
+    The folder appears whole or not at all, so a job that was stopped can simply be run again.
+    If it exists, it is left alone and ``FileExistsError`` is raised.
     """
-    spark = documents.sparkSession
-    with workspace(spark):
+    spark, path = documents.sparkSession, path.rstrip("/")
+    storage = FileSystem(spark, path)
+    if storage.exists(path):
+        raise FileExistsError(f"{path} already exists")
+    with workspace(spark), storage.staging(posixpath.dirname(storage.qualified(path))) as staged:
         tokens = materialize(tokenize(documents, vocabulary).select("doc_id", "ids"), "zstd")
-        found = batches.map_batches(
-            tokens, partial(_count_ids, vocabulary=vocabulary), _FREQUENCIES
-        )
+        count_ids = partial(_count_ids, vocabulary=vocabulary)
+        found = batches.map_batches(tokens, count_ids, _FREQUENCIES)
         counts = _dense(found.groupBy("token").sum("frequency"))
         frequencies = scaled_frequencies(counts)
-        table = pa.table(
-            {"token": np.arange(len(counts), dtype=np.int32), "frequency": frequencies}
-        )
-        spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/frequencies")
+        table = {"token": np.arange(len(counts), dtype=np.int32), "frequency": frequencies}
+        spark.createDataFrame(pa.table(table)).coalesce(1).write.parquet(f"{staged}/frequencies")
 
         files = max(math.ceil(counts.sum() / file_tokens), tasks_for(tokens))
-        # The row number lets a mass of equal rows spread over several files.
-        order = ["doc_id", F.xxhash64("ids"), "row"]
-        numbered = tokens.withColumn("row", F.col("_metadata.row_index"))
-        in_order = numbered.repartitionByRange(files, *order).sortWithinPartitions(*order[:2])
-        shared = spark.sparkContext.broadcast(frequencies)
-        encode = partial(_encode, frequencies=shared, id_type=vocabulary.id_type)
-        frames = batches.map_batches(in_order, encode, _FRAMES)
-        frames.write.options(**_FRAME_OPTIONS).parquet(f"{path}/frames")
+        frames = _coded_frames(tokens, files, frequencies, vocabulary.id_type)
+        frames.write.options(**_FRAME_OPTIONS).parquet(f"{staged}/frames")
 
-    sizes = _frames(spark, path).groupBy("file").agg(F.sum("n_tokens").alias("size"))
-    # This window has one row per file.
-    file_start = F.sum("size").over(Window.orderBy("file")) - F.col("size")
-    sizes.select("file", file_start.alias("file_start")).write.parquet(f"{path}/files")
+        # This window has one row per file.
+        file_start = F.sum("size").over(Window.orderBy("file")) - F.col("size")
+        listed = _file_sizes(spark, staged).withColumn("file_start", file_start)
+        listed.write.parquet(f"{staged}/files")
+        storage.rename(staged, path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document: ``doc_id``, the ``start`` of its ids in the dataset, ``n_tokens`` and ``ids``.
 
-    The ids are little-endian 32-bit integers. A damaged block fails the job.
+    The ids are little-endian 32-bit integers. A missing or doubled file raises
+    ``IncompleteDatasetError`` at once. A damaged block or index fails the job that reads it.
     """
-    frequencies = _dense(spark.read.schema(_FREQUENCIES).parquet(f"{path}/frequencies"))
-    files = broadcast_if_small(spark.read.schema(_FILES).parquet(f"{path}/files"))
+    files = _read(spark, path, "files", _FILES)
+    sizes = files.join(_file_sizes(spark, path).toDF("file", "found"), "file", "full")
+    if wrong := sizes.where("NOT size <=> found").first():
+        raise IncompleteDatasetError(
+            f"file {wrong.file} of {path} holds {wrong.found or 0} ids, not {wrong.size or 0}"
+        )
+    frequencies = _dense(_read(spark, path, "frequencies", _FREQUENCIES))
     decode = partial(_decode, frequencies=spark.sparkContext.broadcast(frequencies))
-    frames = _frames(spark, path).join(files, "file")
-    return batches.map_batches(frames, decode, "doc_id long, start long, n_tokens long, ids binary")
+    frames = _read(spark, path, "frames", _STORED_FRAMES).join(broadcast_if_small(files), "file")
+    checked = frames.withColumn("is_intact", F.col("index_hash") == _index_hash())
+    return batches.map_batches(checked, decode, _DOCUMENTS)
+
+
+def _coded_frames(
+    tokens: DataFrame, files: int, frequencies: np.ndarray, id_type: str
+) -> DataFrame:
+    """The frames of ``tokens`` in document order, in one partition for each of the ``files``."""
+    # The row number lets a mass of equal rows spread over several files.
+    order = ["doc_id", F.xxhash64("ids"), "row"]
+    numbered = tokens.withColumn("row", F.col("_metadata.row_index"))
+    in_order = numbered.repartitionByRange(files, *order).sortWithinPartitions(*order[:2])
+    shared = tokens.sparkSession.sparkContext.broadcast(frequencies)
+    encode = partial(_encode, frequencies=shared, id_type=id_type)
+    return batches.map_batches(in_order, encode, _FRAMES).withColumn("index_hash", _index_hash())
+
+
+def _index_hash() -> Column:
+    """A checksum of all that tells whose ids a frame holds; the blocks check only the ids."""
+    return F.xxhash64("file", "start_in_file", "doc_ids", "doc_tokens")
+
+
+def _file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    frames = _read(spark, path, "frames", _STORED_FRAMES)
+    return frames.groupBy("file").agg(F.sum("n_tokens").alias("size"))
 
 
-def _frames(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_FRAMES).parquet(f"{path}/frames")
+def _read(spark: SparkSession, path: str, table: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(literal_path(f"{path}/{table}"))
 
 
 def _dense(per_token: DataFrame) -> np.ndarray:
@@ -129,6 +166,8 @@ def _encode(
 def _decode(frames: Iterator[pa.RecordBatch], frequencies: Broadcast) -> Iterator[batches.Columns]:
     coder = Coder(frequencies.value)
     for frame in (row.as_py() for batch in frames for row in batch.to_struct_array()):
+        if not frame["is_intact"]:
+            raise CorruptBlockError(f"an index in file {frame['file']} is damaged")
         ids = coder.decode(frame["checkpoints"], frame["words"], frame["n_tokens"])
         offsets = batches.offsets_of(frame["doc_tokens"])
         starts = frame["file_start"] + frame["start_in_file"] + offsets[:-1]
