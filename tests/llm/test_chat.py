@@ -79,6 +79,8 @@ def test_a_name_set_in_one_branch_is_not_taken_for_a_constant():
         "{% if m %}",
         "{% include 'file' %}",
         "{% for n in messages %}{% endfor %}",
+        "{{ m.content | eval }}",
+        "{{ 1 | 2 }}",
     ],
 )
 def test_what_the_language_does_not_offer_is_refused(body):
@@ -87,6 +89,28 @@ def test_what_the_language_does_not_offer_is_refused(body):
         template.render([{"role": "user", "content": ""}], 0, 1)
 
 
+def test_filters_chain_bind_tighter_than_sums_and_stay_out_of_strings():
+    source = "{% for m in messages %}{{ '<|trim|>' + m.content | trim|upper + ' a' }}{% endfor %}"
+    output = CompiledTemplate(source, {}).render([{"content": " hi "}], 0, 1)
+    assert output.pieces == ["<|trim|>HI a"]
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        "{% set x = 'ab' %}" + "{% set x = x + x %}" * 60,
+        "{% set x = m.content %}" + "{% if x %}{% set x = (x, x) %}{% endif %}" * 60,
+        "{{ m.content" + " | tojson" * 60 + " }}",
+        "{{ " + "(" * 60 + "m.role" + " or 1)" * 60 + " }}",
+        "{% if m %}" * 5000 + "{% endif %}" * 5000,
+    ],
+    ids=["constants", "tuples", "quotes", "tests", "tags"],
+)
+def test_a_template_that_would_exhaust_memory_or_time_is_refused(body):
+    with pytest.raises(syntax.TemplateError, match="could grow|too deeply"):
+        CompiledTemplate("{% for m in messages %}" + body + "{% endfor %}", {})
+
+
 @pytest.mark.parametrize("template", [CHATML, INSTRUCT])
 @given(text=st.lists(st.sampled_from([*"<|\\[Is/\n", "<|im_end|>", "</s>", "[INST]"])).map("".join))
 def test_escaping_hides_every_marker_and_can_be_undone(template, text):

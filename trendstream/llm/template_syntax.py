@@ -11,10 +11,13 @@ drops the white space on that side of it.
     {# comment #}
 
 Expressions are written as in Python, from literals, tuples, names, fields, comparisons, ``and``,
-``or``, ``not``, conditionals, ``+``, ``-``, ``%`` and the ``FUNCTIONS``. A message has ``role``
-and ``content``; ``loop`` has ``index``, ``index0``, ``first``, ``last`` and ``length``. Nothing is
-ever handed to ``eval``, and a field is only a key of a dictionary, so a template can reach no
-Python object. It cannot loop without end, since its one loop runs over the turns.
+``or``, ``not``, conditionals, ``+``, ``-``, ``%`` and the ``FUNCTIONS``, called as ``trim(x)`` or
+as the filter ``x | trim``. A message has ``role`` and ``content``; ``loop`` has ``index``,
+``index0``, ``first``, ``last`` and ``length``.
+
+Nothing is ever handed to ``eval``, and a field is only a key of a dictionary, so a template can
+reach no Python object. It cannot loop without end, since its one loop runs over the turns. Nor can
+it exhaust memory by doubling a value: one that could grow over ``MAX_GROWTH`` times is refused.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
+MAX_GROWTH = 1000
 FUNCTIONS = {
     "capitalize": str.capitalize,
     "length": len,
@@ -53,6 +57,7 @@ _STRING = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*\""""
 _TAG = re.compile(
     rf"(\{{\{{(?:{_STRING}|[^'\"])*?\}}\}}|\{{%(?:{_STRING}|[^'\"])*?%\}}|\{{#.*?#\}})", re.DOTALL
 )
+_STRING_OR_FILTER = re.compile(rf"({_STRING})|\|\s*(\w+)")
 
 
 class TemplateError(ValueError):
@@ -118,7 +123,12 @@ Block = tuple[Statement, ...]
 
 def parse(source: str) -> Block:
     """The syntax tree of a template."""
-    return _block(_tokens(source), ["end of template"], may_loop=True)[0]
+    try:
+        tree = _block(_tokens(source), ["end of template"], may_loop=True)[0]
+        _check_growth(tree, {})
+    except RecursionError as error:
+        raise TemplateError("the template is nested too deeply") from error
+    return tree
 
 
 def fold(block: Block, known: dict[str, Expression]) -> Block:
@@ -185,6 +195,38 @@ def _fold_expression(expression: Expression, known: dict[str, Expression]) -> Ex
     return expression
 
 
+def _check_growth(block: Block, assigned: dict[str, int]) -> None:
+    """Bound the growth of every value, noting the greatest of each name in ``assigned``."""
+    for statement in block:
+        match statement:
+            case Write(value):
+                _growth(value, assigned)
+            case Assign(name, value):
+                assigned[name] = max(_growth(value, assigned), assigned.get(name, 1))
+            case Branch(test, then, otherwise):
+                _check_growth((Write(test), *then, *otherwise), assigned)
+            case Generation(body) | Loop(_, body):
+                _check_growth(body, assigned)
+
+
+def _growth(expression: Expression, assigned: dict[str, int]) -> int:
+    """How many inputs and literals ``expression`` is made of, with its names written out."""
+    match expression:
+        case Constant():
+            growth = 1
+        case Name(name):
+            growth = assigned.get(name, 1)
+        case Choice(test, then, otherwise):
+            growth = sum(_growth(part, assigned) for part in (test, then, otherwise))
+        case Call(function, arguments):
+            # Quoting a quoted text doubles its backslashes.
+            factor = 2 if function is FUNCTIONS["tojson"] else 1
+            growth = factor * max(sum(_growth(part, assigned) for part in arguments), 1)
+    if growth > MAX_GROWTH:
+        raise TemplateError(f"a value could grow to over {MAX_GROWTH} times its inputs")
+    return growth
+
+
 def _tokens(source: str) -> Iterator[tuple[str, str]]:
     """Each text and tag as its keyword and the rest. Keywords with a blank cannot be written."""
     pieces = _TAG.split(source)
@@ -237,8 +279,10 @@ def _branch(test: str, tokens: Iterator[tuple[str, str]]) -> Branch:
 
 
 def _expression(source: str) -> Expression:
+    # A filter binds as tightly as a subscript, so ``x | trim`` is parsed as ``x[:trim]``.
+    python = _STRING_OR_FILTER.sub(lambda found: found[1] or f"[:{found[2]}]", source)
     try:
-        return _convert(ast.parse(f"({source})", mode="eval").body)
+        return _convert(ast.parse(f"({python})", mode="eval").body)
     except SyntaxError as error:
         raise TemplateError(f"malformed expression {source!r}") from error
 
@@ -251,6 +295,8 @@ def _convert(node: ast.expr) -> Expression:
             return Name(name)
         case ast.Attribute(owner, key) | ast.Subscript(owner, ast.Constant(str(key))):
             return Call(_field, (_convert(owner), Constant(key)))
+        case ast.Subscript(value, ast.Slice(None, ast.Name(name), None)) if name in FUNCTIONS:
+            return Call(FUNCTIONS[name], (_convert(value),))
         case ast.Tuple(items) | ast.List(items):
             return Call(lambda *values: values, tuple(map(_convert, items)))
         case ast.Call(ast.Name(name), arguments, []) if name in FUNCTIONS:
