@@ -46,7 +46,7 @@ def annotate(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for portion in portions(batch, portion_bytes):
+            for portion in _releasing_memory(portions(batch, portion_bytes)):
                 yield _record_batch(compute(portion), layout).to_struct_array()
 
     results = F.arrow_udf(run, fields)(source)
@@ -65,7 +65,7 @@ def map_batches(
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batch for batch in batches if batch.num_rows):
+        for columns in compute(batch for batch in _releasing_memory(batches) if batch.num_rows):
             yield _record_batch(columns, layout)
 
     return rows.mapInArrow(run, fields)
@@ -183,6 +183,16 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(FileSystem(spark, path).qualified(path))
 
 
+def _releasing_memory(inputs: Iterable) -> Iterator:
+    """``inputs``, handing back after each what Arrow has freed.
+
+    Its pool would keep hundreds of megabytes, also in a worker that waits for its next task.
+    """
+    for item in inputs:
+        yield item
+        pa.default_memory_pool().release_unused()
+
+
 def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
