@@ -7,6 +7,7 @@ import re
 import time
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -108,8 +109,36 @@ def test_a_revealing_term_is_changed_all_through_its_text(spark):
     private = f"Kowalczyk kowalczyk@mail.example {common}so ask KOWALCZYK or Nowak"
     rows = [(n, common) for n in range(60)]
     cleaned = sanitise(as_frame(spark, [*rows, (100, private)])).where("doc_id = 100").first()
-    assert cleaned.clean_text == f"Ko* [EMAIL] {common}so ask KO* or Nowak"
-    assert [span.kind for span in cleaned.spans] == ["email", "generalised", "generalised"]
+    assert cleaned.clean_text == f"Ko* [EMAIL] {common}[REMOVED] [REMOVED] KO* [REMOVED] [REMOVED]"
+    kinds = [span.kind for span in cleaned.spans]
+    assert kinds == ["email"] + ["generalised"] * 2 + ["removed"] * 4
+
+
+@pytest.mark.parametrize("adjacent", [9, 0])
+def test_a_term_reveals_an_entity_however_far_apart_they_stand(spark, adjacent):
+    common = "the kontor is open " * 50
+    texts = [f"{common}Kowalczyk jk@mail.example"] * adjacent
+    texts += [f"Kowalczyk {common}jk@mail.example"] * (10 - adjacent) + [common] * 60
+    hidden = [t.replace("Kowalczyk", "Ko*").replace("jk@mail.example", "[EMAIL]") for t in texts]
+    cleaned = sanitise(as_frame(spark, enumerate(texts)))
+    assert_rows(cleaned.select("doc_id", "clean_text"), list(enumerate(hidden)))
+
+
+def test_a_term_inside_an_entity_counts_as_occurring_with_it(spark):
+    texts = ["Kowalczyk kowalczyk@mail.example"] + ["kowalczyk@mail.example"] * 9 + ["kontor"] * 60
+    cleaned = sanitise(as_frame(spark, enumerate(texts))).where("doc_id = 0").first()
+    assert cleaned.clean_text == "Ko* [EMAIL]"
+
+
+def test_each_entity_of_a_text_is_tested_right_up_to_the_limit(spark):
+    # Of 100 documents, 4 hold the address: a term in all of them passes 0.5 if it is in under 20.
+    # One holds the two hosts: a term there passes if it is in under 10.
+    texts = ["Kowalczyk Kozak Konrad Kolb jk@mail.example 10.0.0.1 10.0.0.2"]
+    texts += ["Kowalczyk Kozak jk@mail.example"] * 3
+    rest = ["Kowalczyk"] * 15 + ["Kozak"] * 17 + ["Konrad"] * 8 + ["Kolb"] * 10 + ["kontor"] * 46
+    hidden = ["Ko* Kozak Ko* Kolb [EMAIL] [IP] [IP]"] + ["Ko* Kozak [EMAIL]"] * 3
+    cleaned = sanitise(as_frame(spark, enumerate(texts + rest)), 0.5)
+    assert_rows(cleaned.select("doc_id", "clean_text"), list(enumerate(hidden + rest)))
 
 
 def test_values_that_run_together_are_removed_without_counting_as_matches(spark):
@@ -127,34 +156,30 @@ def test_values_that_run_together_are_removed_without_counting_as_matches(spark)
 
 
 def test_changed_terms_are_those_that_a_plain_count_finds(spark):
-    rng, context, limit = random.Random(5), 3, 0.5
+    rng, limit = random.Random(5), 0.5
     texts = [prose(n, 25).replace(".", "").split() for n in range(150)]
     for words in texts[:60]:
         words.insert(rng.randrange(25), f"user{rng.randrange(25)}@mail.example")
     with_term = Counter(word for words in texts for word in set(words))
-    near = []
+    pairs = []
     for number, words in enumerate(texts[:60]):
         (at,) = [at for at, word in enumerate(words) if "@" in word]
-        near += [
-            (number, n, words[at], word)
-            for n, word in enumerate(words)
-            if 0 < abs(n - at) <= context
-        ]
-    with_both = Counter(pair[1:] for pair in {(number, *pair) for number, _, *pair in near})
+        pairs += [(number, n, words[at], word) for n, word in enumerate(words) if n != at]
+    with_both = Counter(pair[1:] for pair in {(number, *pair) for number, _, *pair in pairs})
 
     def disclosure(entity, term):
         shared = math.log(150 * with_both[entity, term] / with_term[entity] / with_term[term])
         return shared / math.log(150 / with_term[entity])
 
-    revealing = {(n, term) for n, _, entity, term in near if disclosure(entity, term) > limit}
+    revealing = {(n, term) for n, _, entity, term in pairs if disclosure(entity, term) > limit}
     expected = [
         (n, len(" ".join([*words[:at], ""])))
         for n, words in enumerate(texts)
         for at, word in enumerate(words)
         if (n, word) in revealing
     ]
-    found = sanitise(as_frame(spark, enumerate(map(" ".join, texts))), limit, context).collect()
-    assert 20 < len(expected) < len(near)
+    found = sanitise(as_frame(spark, enumerate(map(" ".join, texts))), limit).collect()
+    assert 20 < len(expected) < len(pairs)
     assert_rows(
         [(r.doc_id, span.start) for r in found for span in r.spans if span.kind != "email"],
         expected,

@@ -1,21 +1,20 @@
-"""Removing personal data, and the words around it that would give it away again.
+"""Removing personal data, and the words in its text that would give it away again.
 
 The protected entities are the values that ``personal_data`` finds. Hiding them is not enough if
-a word beside one, such as a surname, leads back to it through the corpus. Following Sánchez and
+a word in the text, such as a surname, leads back to one through the corpus. Following Sánchez and
 Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016), a term ``t``
 *discloses* this share of the information in an entity ``c``:
 
     PMI(c; t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
-All probabilities are shares of all documents; ``p(c, t)`` counts those with ``t`` near ``c``.
-A term that discloses too much is generalised to its first letters. If these disclose too much
-as well, or are the whole term, it is removed.
+All probabilities are shares of all documents; ``p(c, t)`` counts those that hold both, however far
+apart. A term that discloses too much is generalised to its first letters. If these disclose too
+much as well, or are the whole term, it is removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,20 +37,17 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 _KEPT_LETTERS = 2
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
-# A form is the hash of an entity, of a term near it, or of that term's generalisation.
-_ENTITY, _TERM, _GENERALISATION = range(3)
-_CONTEXTS = "text_key binary, entity long, form long, level int, start int, end int, is_first int"
+# A form is the hash of a term, or of a term's generalisation.
+_CONTENTS = "text_key binary, entities array<long>, forms array<long>"
 # A task merges its counts of forms until it holds this many.
 _HELD_FORMS = 2_000_000
 
 
-def sanitise(
-    documents: DataFrame, max_disclosure: float = 0.9, context_terms: int = 8
-) -> DataFrame:
+def sanitise(documents: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """``documents`` with ``spans`` of personal data and revealing terms, and a ``clean_text``.
 
-    A term is near an entity if it is among the ``context_terms`` on either side. If it discloses
-    more than ``max_disclosure`` of it, it is changed all through that text. So a text without
+    Every term of a text is tested against every entity of that text. If it discloses more than
+    ``max_disclosure`` of one, it is changed all through that text. So a text without
     personal data stays as it is. ``spans`` lists personal data as ``find_personal_data`` does,
     then the ``generalised`` and the ``removed`` terms. The latter include what
     ``find_run_together`` finds. Each span is replaced as ``redact`` describes.
@@ -64,14 +60,11 @@ def sanitise(
     suspects = documents.where(is_suspect).select(
         F.unhex(F.md5("text")).alias("text_key"), F.struct("*").alias("row")
     )
-    texts = suspects.select("text_key", "row.text")
-    find_contexts = partial(_contexts, context_terms=context_terms)
-    contexts = materialize(batches.map_batches(texts, find_contexts, _CONTEXTS), "zstd")
-    revealing = _disclosures(contexts, documents).where(F.col("disclosure") > max_disclosure)
-    term_spans = materialize(_term_spans(contexts, revealing))
-    marked = join_skewed(suspects, term_spans, "text_key", "left")
+    contents = materialize(_distinct_contents(suspects.select("text_key", "row.text")), "zstd")
+    revealing = materialize(_revealing_forms(contents, documents, max_disclosure))
+    marked = join_skewed(suspects, revealing, "text_key", "left")
     cleaned = batches.annotate(
-        marked, F.struct("row.text", "terms"), _clean, f"spans {_SPANS}, clean_text string"
+        marked, F.struct("row.text", "forms"), _clean, f"spans {_SPANS}, clean_text string"
     )
     untouched = documents.where(~is_suspect).select("*", F.array().cast(_SPANS), "text")
     return cleaned.select("row.*", "spans", "clean_text").union(untouched)
@@ -91,50 +84,66 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _disclosures(contexts: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``form`` that occurs near it."""
-    total = float(documents.count())
-    by_task = batches.map_batches(documents.select("text"), _count_forms, "form long, n long")
-    forms = by_task.groupBy("form").agg(F.sum("n").alias("with_form"))
-    firsts, is_entity = contexts.where(F.col("is_first") == 1), F.col("level") == _ENTITY
-    entities = firsts.where(is_entity).groupBy("entity").agg(F.count("*").alias("with_entity"))
-    pairs = firsts.where(~is_entity).groupBy("entity", "form").agg(F.count("*").alias("with_both"))
-    counts = join_skewed(join_skewed(pairs, forms, "form"), entities, "entity")
-    content = F.log(total / F.col("with_entity"))
+def _distinct_contents(texts: DataFrame) -> DataFrame:
+    """Per distinct text with personal data, its ``entities``, its ``forms`` and its ``copies``."""
+    by_text = batches.map_batches(texts, _contents, _CONTENTS).groupBy("text_key")
+    alike = [F.first(name).alias(name) for name in ("entities", "forms")]
+    return by_text.agg(*alike, F.count("*").alias("copies"))
+
+
+def _revealing_forms(contents: DataFrame, documents: DataFrame, max_disclosure: float) -> DataFrame:
+    """Per ``text_key``, the ``forms`` that disclose too much of one of the text's entities."""
+    rarity = float(documents.count()) / F.col("with_entity")
+    # A form shares at most ``with_entity`` documents with an entity. So one that occurs in more
+    # than this many cannot disclose too much of it, and the pair need not be counted.
+    bound = F.ceil(F.col("with_entity") * F.pow(rarity, 1.0 - max_disclosure))
+    entities = materialize(_entities_by_text(contents).withColumn("bound", bound))
+    pairs = materialize(_pairs_within_bounds(contents, entities, documents), "zstd")
+    counts = pairs.groupBy("entity", "form", "with_entity", "with_form").agg(
+        F.sum("copies").alias("with_both")
+    )
+    content = F.log(rarity)
     shared = content + F.log(F.col("with_both") / F.col("with_form"))
-    return counts.select("entity", "form", F.try_divide(shared, content).alias("disclosure"))
+    revealing = counts.where(F.try_divide(shared, content) > max_disclosure)
+    found = join_skewed(pairs, revealing, ["entity", "form"], "left_semi")
+    return found.groupBy("text_key").agg(F.collect_set("form").alias("forms"))
 
 
-def _term_spans(contexts: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Per ``text_key``, the spans of the ``terms`` that must change."""
-    levels = (
-        join_skewed(contexts, revealing, ["entity", "form"], "left_semi")
-        .groupBy("text_key", "start", "end")
-        .agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
-        .where(F.col("lowest") == _TERM)
+def _entities_by_text(contents: DataFrame) -> DataFrame:
+    """A row for each ``entity`` of each text, with the number of documents ``with_entity``.
+
+    Entities that occur in just the same texts are disclosed alike, so they pass as one, named by
+    a hash of those texts. A long list of addresses then pairs each of its terms only once.
+    """
+    held = contents.select("text_key", "copies", F.explode("entities").alias("value"))
+    entities = held.groupBy("value").agg(
+        F.bit_xor(F.xxhash64("text_key")).alias("entity"), F.sum("copies").alias("with_entity")
     )
-    can_generalise = (F.col("highest") == _TERM) & (F.col("end") - F.col("start") > _KEPT_LETTERS)
-    kind = F.when(can_generalise, GENERALISED).otherwise(REMOVED).alias("kind")
-    spans = F.sort_array(F.collect_list(F.struct(kind, "start", "end")))
-    return levels.groupBy("text_key").agg(spans.alias("terms"))
+    return join_skewed(held, entities, "value").drop("value").distinct()
 
 
-def _contexts(suspects: Iterator[pa.RecordBatch], context_terms: int) -> Iterator[batches.Columns]:
-    for batch in suspects:
-        keys = iter(batch["text_key"].to_pylist())
-        for portion in batches.portions(batch["text"], batches.PORTION_BYTES // 16):
-            texts = batches.as_strings(portion)
-            forms = _forms(words := split_words(texts, term_classes()))
-            yield from batches.as_columns(
-                (key, *row)
-                for text, terms, key in zip(texts, _terms_by_text(words), keys)
-                for row in _context_rows(text, terms, forms, context_terms)
-            )
+def _pairs_within_bounds(
+    contents: DataFrame, entities: DataFrame, documents: DataFrame
+) -> DataFrame:
+    """Each text's ``entities``, with each of its forms that at most ``bound`` documents hold."""
+    by_task = batches.map_batches(documents.select("text"), _count_forms, "form long, n long")
+    forms = by_task.groupBy("form").agg(F.sum("n").alias("with_form"))
+    widest = entities.groupBy("text_key").agg(F.max("bound").alias("bound"))
+    uses = contents.join(widest, "text_key").select(
+        "text_key", "bound", F.explode("forms").alias("form")
+    )
+    is_within = F.col("with_form") <= F.col("bound")
+    rare = join_skewed(uses, forms, "form").where(is_within).drop("bound")
+    return join_skewed(rare, entities, "text_key").where(is_within).drop("bound")
 
 
-def _terms_by_text(words: Words) -> list[np.ndarray]:
-    """For each text, a row per term: its start, its end and the number of its spelling."""
-    return np.split(np.column_stack([words.start, words.end, words.spelling]), words.offsets[1:-1])
+def _contents(suspects: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+    for batch in batches.in_portions(suspects, "text"):
+        yield from batches.as_columns(
+            (key, entities, np.unique(_forms(split_words([text], term_classes()))))
+            for key, text in zip(batch["text_key"].to_pylist(), batches.as_strings(batch["text"]))
+            if (entities := _entities(text))
+        )
 
 
 def _outside(terms: np.ndarray, spans: list[Span]) -> np.ndarray:
@@ -144,23 +153,9 @@ def _outside(terms: np.ndarray, spans: list[Span]) -> np.ndarray:
     return terms[covered_up_to[np.searchsorted(starts, terms[:, 1])] <= terms[:, 0]]
 
 
-def _context_rows(
-    text: str, terms: np.ndarray, forms: np.ndarray, context_terms: int
-) -> Iterator[tuple]:
-    """Each entity of ``text`` with the forms of the ``terms`` near it."""
-    if not (spans := find_personal_data(text)):
-        return
-    terms, seen = _outside(terms, spans), set()
-    for span, at in zip(spans, np.searchsorted(terms[:, 0], [span.start for span in spans])):
-        entity = _entity(span.kind, text[span.start : span.end])
-        near = [(entity, _ENTITY, span.start, span.end)]
-        context = terms[max(at - context_terms, 0) : at + context_terms]
-        for start, end, spelling in context.tolist():
-            term, general = forms[:, spelling].tolist()
-            near += [(term, _TERM, start, end), (general, _GENERALISATION, start, end)]
-        for form, *place in near:
-            yield entity, form, *place, int((entity, form) not in seen)
-            seen.add((entity, form))
+def _entities(text: str) -> list[int]:
+    """The hashes of the distinct entities of ``text``."""
+    return list({_entity(kind, text[start:end]) for kind, start, end in find_personal_data(text)})
 
 
 def _entity(kind: str, value: str) -> int:
@@ -206,24 +201,22 @@ def _summed(held: list[np.ndarray]) -> batches.Columns:
 
 
 def _clean(marked: pa.StructArray) -> batches.Columns:
-    texts, terms = marked.flatten()
+    texts, forms = marked.flatten()
     texts = batches.as_strings(texts)
-    spans = [
-        _all_spans(text, [Span(**term) for term in own or []])
-        for text, own in zip(texts, terms.to_pylist())
-    ]
+    spans = list(map(_all_spans, texts, forms.to_pylist()))
     return spans, list(map(redact, texts, spans))
 
 
-def _all_spans(text: str, revealing: list[Span]) -> list[Span]:
-    """The personal data of ``text``, and every use in it of the terms found ``revealing``."""
+def _all_spans(text: str, revealing: list[int] | None) -> list[Span]:
+    """The personal data of ``text``, and every use in it of a term whose form is ``revealing``."""
     found = find_personal_data(text)
     added = [span._replace(kind=REMOVED) for span in find_run_together(text, found)]
     if revealing:
-        (terms,) = _terms_by_text(split_words([text], term_classes()))
-        spellings = terms[np.searchsorted(terms[:, 0], [span.start for span in revealing]), 2]
-        # The removed terms come last, so a term that must be removed anywhere is so everywhere.
-        kinds = dict(zip(spellings.tolist(), (span.kind for span in revealing)))
-        uses = _outside(terms[np.isin(terms[:, 2], spellings)], found + added)
-        added += [Span(kinds[spelling], start, end) for start, end, spelling in uses.tolist()]
+        words = split_words([text], term_classes())
+        term_reveals, general_reveals = np.isin(_forms(words), revealing)
+        terms = np.column_stack([words.start, words.end, words.spelling])
+        uses = _outside(terms[term_reveals[words.spelling]], found + added)
+        for start, end, spelling in uses.tolist():
+            can_generalise = end - start > _KEPT_LETTERS and not general_reveals[spelling]
+            added.append(Span(GENERALISED if can_generalise else REMOVED, start, end))
     return found + sorted(added)
