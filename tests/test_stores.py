@@ -266,6 +266,18 @@ def test_a_load_can_be_repeated_after_compaction(spark, term_tables):
     assert_rows(counts, [("new", 1), ("b", 1), ("c", 1), ("x", 2)])
 
 
+def test_a_repeated_load_finds_its_own_folders_without_reading_them(spark, term_tables):
+    again = occurrence_frame(spark, [(at(hours=1), "new")]).withColumn("load_id", F.lit("a"))
+    with patch.object(term_tables, "read_folders", wraps=term_tables.read_folders) as read:
+        term_tables.reload(again, ["a"])
+    assert read.call_count == 1
+    term_tables.reload(again.union(again), ["a"])
+    counts = term_tables.read().groupBy("term").count()
+    assert_rows(counts, [("new", 2), ("b", 1), ("c", 1), ("x", 2)])
+    term_tables.reload(again.limit(0), ["a"])
+    assert_rows(term_tables.read().select("load_id").distinct(), [("b",), ("c",)])
+
+
 def test_a_snapshot_is_replaced_as_a_whole(spark, tmp_path):
     def snapshots(*entries):
         schema = "report string, report_time timestamp, rank int, term string, count bigint"

backfill_term_tables: find a repeated load's folders by name

Symptom: Repeating one day's load cost as much CPU as the whole rest of the backfill, mostly in one task.
Evidence: To locate the load's folders, all its 2,263,878 rows were read and a pattern was run on each row's file path: 32 CPU seconds, longest task 27 s.
Fix: Take the folders that bear the load's name from the listing. Only editions are still read, and the pattern sees each of their files once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1052 -> 653 s, shuffle 0.19 -> 0.19 GB, spill 1.14 -> 0.00 GB, read 1.05 -> 1.14 GB, longest task 125 -> 27 s, peak JVM execution memory of a task 872 -> 84 MB; at 6 GB of input CPU 5624 -> 2436 s, shuffle 1.06 -> 1.04 GB, spill 7.82 -> 0.00 GB, read 6.66 -> 7.10 GB, longest task 328 -> 45 s, peak JVM execution memory of a task 1577 -> 336 MB; with hot keys, at 1 GB of input CPU 1031 -> 646 s, shuffle 0.18 -> 0.18 GB, spill 1.13 -> 0.00 GB, read 1.05 -> 1.14 GB, longest task 118 -> 27 s, peak JVM execution memory of a task 872 -> 84 MB.

@@ -86,12 +86,14 @@ class TermTables(LoadTable):
         Only the folders that hold such rows are rewritten, also after a compaction.
         """
         is_repeated = F.col("load_id").isin(*load_ids)
-        old = [folder for folder in self.folders() if folder.is_edition or folder.name in load_ids]
-        if old:
-            place = F.regexp_extract("_metadata.file_path", "((?:/[^/]+){3})/[^/]+$", 1)
-            found = self.read_folders(old).where(is_repeated).select(place).distinct().collect()
-            paths = {self.path + tail for (tail,) in found}
-            old = [folder for folder in old if folder.path in paths]
+        folders = self.folders()
+        old = [folder for folder in folders if not folder.is_edition and folder.name in load_ids]
+        # A load's own folders bear its name. Only editions must be read to see what they hold.
+        if editions := [folder for folder in folders if folder.is_edition]:
+            files = self.read_folders(editions).where(is_repeated).select("_metadata.file_path")
+            place = F.regexp_extract("file_path", "((?:/[^/]+){3})/[^/]+$", 1)
+            paths = {self.path + tail for (tail,) in files.distinct().select(place).collect()}
+            old += [folder for folder in editions if folder.path in paths]
         others = self.read_folders(old).where(~is_repeated)
         self.replace(old, others.unionByName(self.stamped(occurrences, F.col("load_id"))))
 
