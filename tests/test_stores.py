@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     Stopped,
+    assert_matches_sql,
     assert_rows,
     at,
+    created,
     frame,
     occurrence_frame,
     physical_plan,
+    post,
     stop_at_commit,
+    write_tables,
 )
 from trendstream.filesystem import FileSystem
 from trendstream.operators.trends import add_counts
+from trendstream.plans.history.queries import backfill_term_tables
+from trendstream.schemas import TABLES
 from trendstream.scratch import materialize, workspace
 from trendstream.sources.tables import read_table, read_vocabulary
 from trendstream.sources.topics import LogTopic
@@ -238,6 +244,43 @@ def test_a_backfill_scans_the_posts_once_for_all_days(spark, tiny_dir, tmp_path)
     assert {folder.name for folder in tables.folders()} == set(map(str, days))
 
 
+def test_a_backfill_writes_its_terms_without_sorting_them(spark, tiny_dir, tmp_path):
+    def write_plan(rows):
+        rows.createOrReplaceTempView("outgoing")
+        statement = "CREATE TABLE planned USING parquet PARTITIONED BY (report) AS TABLE outgoing"
+        rows.sparkSession.sql(f"{statement} LIMIT 0")
+        insert = "EXPLAIN INSERT INTO planned BY NAME TABLE outgoing"
+        plan = rows.sparkSession.sql(insert).first()[0]
+        rows.sparkSession.sql("DROP TABLE planned")
+        return plan
+
+    posts = read_table(spark, tiny_dir, "posts")
+    days = arrival_dates(posts)
+    tables = TermTables(spark, str(tmp_path))
+    with patch.object(tables, "_write", wraps=tables._write) as write:
+        tables.backfill(posts, read_vocabulary(spark, tiny_dir), days)
+        tables.backfill(posts, read_vocabulary(spark, tiny_dir), days[:1])
+    first, repeated = (write_plan(call.args[0]) for call in write.call_args_list)
+    for plan in (first, repeated):
+        assert "WriteFiles" in plan and "Sort" not in plan and "REBALANCE" not in plan
+    assert "Sort" in write_plan(tables.read()), "the session's other writes stay as they were"
+
+
+def test_a_backfill_gathers_posts_whose_dates_are_scattered(spark, tmp_path):
+    # Made up for the test: posts of 40 creation dates, with repeats, nulls and a broken date.
+    late = [
+        post(n, at(days=n % 2), ["Tag"], created_at=created(at(days=-n)), text="a swamp swamp")
+        for n in range(40)
+    ]
+    odd = [post(50), post(51, text="", screen_name=""), post(52, text="x", created_at="never")]
+    lists = [{"list_name": "watch", "entry": "swamp"}, {"list_name": "english", "entry": "a"}]
+    tables = {name: [] for name in TABLES} | {"posts": late + late[:3] + odd, "word_lists": lists}
+    data_dir = write_tables(tmp_path, **tables)
+    with patch.object(TermTables, "_write", autospec=True, side_effect=TermTables._write) as write:
+        assert_matches_sql(backfill_term_tables, spark, data_dir)
+    assert ["REBALANCE" in physical_plan(call.args[1]) for call in write.mock_calls] == [True, True]
+
+
 def test_a_report_opens_only_the_dates_it_covers(term_tables):
     opened = term_tables.snapshots_as_of(at(hours=30).replace(tzinfo=timezone.utc)).inputFiles()
     assert opened and all("term_date=2024-03-10" in path for path in opened)

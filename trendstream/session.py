backfill_term_tables: write terms without sorting them first

Symptom: A backfill task held every term of its posts in memory, about twelve rows a post, and spilled once its input split was large.
Evidence: The partitioned write sorted the terms by folder. That took 168 MB in a task of 75,000 posts; no stage outside the two writes took over 21 MB.
Fix: Send the terms straight to one open file per folder, with Spark's concurrent writers, set in a copy of the session so that other jobs are untouched. A scan of the two date columns first sees whether a task would reach 64 open files; only then are the posts shuffled by date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1052 -> 653 s, shuffle 0.19 -> 0.19 GB, spill 1.14 -> 0.00 GB, read 1.05 -> 1.14 GB, longest task 125 -> 27 s, peak JVM execution memory of a task 872 -> 84 MB; at 6 GB of input CPU 5624 -> 2436 s, shuffle 1.06 -> 1.04 GB, spill 7.82 -> 0.00 GB, read 6.66 -> 7.10 GB, longest task 328 -> 45 s, peak JVM execution memory of a task 1577 -> 336 MB; with hot keys, at 1 GB of input CPU 1031 -> 646 s, shuffle 0.18 -> 0.18 GB, spill 1.13 -> 0.00 GB, read 1.05 -> 1.14 GB, longest task 118 -> 27 s, peak JVM execution memory of a task 872 -> 84 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings: they only make the jobs faster or sturdier.
 TUNING = {
@@ -37,3 +37,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``rows`` in a copy of their session with other ``settings``.
+
+    Changing the session itself would also reach the jobs that other threads have under way.
+    """
+    spark = rows.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    moved = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(copy, rows._jdf.logicalPlan())
+    return DataFrame(moved, SparkSession(spark.sparkContext, copy, dict(settings)))

@@ -19,6 +19,7 @@ from trendstream.operators.terms import all_occurrences
 from trendstream.operators.trends import snapshot_as_of
 from trendstream.operators.word_lists import Vocabulary
 from trendstream.reports import STANDARD_REPORTS, Report
+from trendstream.session import with_settings
 from trendstream.stores.load_table import REPLACED_NAMES, Folder, LoadTable, Partition
 
 SCHEMA = """
@@ -27,6 +28,8 @@ SCHEMA = """
 """
 # A load without rows, which gives SQL a table's columns before it has any other.
 EMPTY_LOAD = "empty"
+# The most files that a task keeps open. Each takes a megabyte or two besides its compressed rows.
+_OPEN_FILES = 64
 
 
 class TermTables(LoadTable):
@@ -95,17 +98,18 @@ class TermTables(LoadTable):
             paths = {self.path + tail for (tail,) in files.distinct().select(place).collect()}
             old += [folder for folder in editions if folder.path in paths]
         others = self.read_folders(old).where(~is_repeated)
-        self.replace(old, others.unionByName(self.stamped(occurrences, F.col("load_id"))))
+        rows = others.unionByName(self.stamped(occurrences, F.col("load_id")))
+        self.replace(old, _written_unsorted(rows))
 
     def backfill(self, posts: DataFrame, vocabulary: Vocabulary, days: Collection[date]) -> None:
         """Load stored posts by their creation time, with one load for each UTC day of arrival.
 
-        All new days take one pass over the posts together, and so do all repeated ones.
+        All new days take one pass over the texts together, and so do all repeated ones.
         """
         repeated = {day for day in days if self.has(day.isoformat())}
         if new := set(days) - repeated:
             found = _arrived_terms(posts, vocabulary, new)
-            self.append_each(self.stamped(found, F.col("load_id")), "load_id")
+            self.append_each(_written_unsorted(self.stamped(found, F.col("load_id"))), "load_id")
         if repeated:
             self.reload(_arrived_terms(posts, vocabulary, repeated), list(map(str, repeated)))
 
@@ -166,7 +170,25 @@ def _arrived_terms(posts: DataFrame, vocabulary: Vocabulary, days: Collection[da
     span = posts.where((arrival >= F.lit(start)) & (arrival < F.lit(end)))
     loads = span.withColumn("load_id", utc_date(arrival).cast("string"))
     chosen = dated(spread(loads.where(F.col("load_id").isin(*map(str, days)))))
-    return all_occurrences(chosen, vocabulary, "posted_at", keep=["load_id"])
+    return all_occurrences(_few_dates_per_task(chosen), vocabulary, "posted_at", keep=["load_id"])
+
+
+def _few_dates_per_task(posts: DataFrame) -> DataFrame:
+    """``posts``, shuffled by their dates only if a task could not keep all its files open."""
+    placed, dates = posts.withColumn("term_date", utc_date("posted_at")), ("load_id", "term_date")
+    tasks = placed.select(F.spark_partition_id().alias("task"), *dates).distinct().groupBy("task")
+    if tasks.count().where(F.col("count") * len(STANDARD_REPORTS) >= _OPEN_FILES).isEmpty():
+        return posts
+    return placed.hint("rebalance", *dates).drop("term_date")
+
+
+def _written_unsorted(rows: DataFrame) -> DataFrame:
+    """``rows`` that a write sends straight to an open file for each folder.
+
+    Otherwise a task first sorts all its occurrences by folder, and they take many times the room
+    of their posts. A task that reaches ``_OPEN_FILES`` still sorts the rows that it has left.
+    """
+    return with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)})
 
 
 def _in_time_order(rows: DataFrame, files: int) -> DataFrame:
