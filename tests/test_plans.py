@@ -94,6 +94,13 @@ def test_records_are_numbered_with_one_shuffle_of_their_payload(spark, tiny_dir)
     assert "Exchange" not in physical_plan(numbered).split("BroadcastExchange")[0]
 
 
+def test_sorted_records_are_read_once_to_be_numbered(spark, tiny_dir):
+    records = read_table(spark, tiny_dir, "topic_records")
+    plan = physical_plan(running.numbered_in_order(records, "partition_id", "record_time"))
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
 def test_the_schema_census_stays_inside_the_jvm(spark, tiny_dir):
     store = json_schema.materialize_counting
     with patch.object(json_schema, "materialize_counting", wraps=store) as stored:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, evaluate, frame, sql_rows, table_rows
 from trendstream.functions.codecs import decode_int64, encode_int64
 from trendstream.functions.times import shifted
-from trendstream.operators import offsets, records
+from trendstream.operators import offsets, records, running
 from trendstream.operators.offsets import AtOffset, AtTime, FromHead, FromTail, TopicChoice
 from trendstream.plans.topics import queries
 from trendstream.sources import kafka, topics
@@ -108,6 +108,41 @@ def test_tasks_that_fail_midway_leave_no_gaps_or_repeats(spark, tmp_path, send):
     assert_rows(topic.read().select("offset_no", "record_time"), [(n, at(n)) for n in range(400)])
 
 
+@pytest.mark.usefixtures("many_slices")
+def test_a_task_that_fails_while_storing_sorted_records_is_counted_once(spark, monkeypatch):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made to fail")
+
+    def unreliably(rows, *order, number=running._numbered_in_tasks):
+        numbered = number(rows, *order)
+        return numbered.mapInArrow(failing_once, numbered.schema)
+
+    monkeypatch.setattr(running, "_numbered_in_tasks", unreliably)
+    numbers = spark.range(400).withColumn("part", F.col("id") % 3)
+    numbered = running.numbered_in_order(numbers, "part", "id")
+    assert_rows(numbered.select("id", "row_no"), [(n, n // 3) for n in range(400)])
+
+
+@pytest.mark.usefixtures("many_slices")
+def test_offsets_have_no_gaps_with_a_hot_key_nulls_repeats_or_an_empty_batch(spark, tmp_path):
+    rows = [(at(n // 4), "hot" if n % 2 else f"key {n}") for n in range(300)]
+    rows += [(at(0), None), (None, "hot"), (None, None), (at(1), "")] * 5
+    table = spark.createDataFrame(rows, "time timestamp, key string")
+    outgoing = records.json_records(table, "time", key="key")
+    topic = topics.LogTopic(spark, str(tmp_path), "t")
+    topic.publish(outgoing.limit(0), "none")
+    topic.publish(outgoing, "all")
+    assert_rows(topic.read().select("record_time", F.col("record_key").cast("string")), rows)
+
+    times = defaultdict(list)
+    for record in topic.read().orderBy("offset_no").collect():
+        assert record.offset_no == len(times[record.partition_id])
+        times[record.partition_id].append(record.record_time or at(-1))
+    assert all(found == sorted(found) for found in times.values())
+
+
 def test_a_record_of_exactly_the_limit_passes(spark):
     sides = [(None, None), (b"", None), (b"ab", b"cdef"), (b"ab", b"cdefg")]
     table = frame(spark, "topic_records", [{"record_key": k, "record_value": v} for k, v in sides])

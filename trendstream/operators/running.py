@@ -7,11 +7,12 @@ slices contributed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendstream.functions.columns import ColumnOrName, as_column
@@ -20,6 +21,10 @@ from trendstream.operators.skew import SLICE, split_hot_groups, with_slices
 from trendstream.scratch import cached, materialize
 
 _GROUP = "_group"
+# In each task, ``monotonically_increasing_id`` starts at the task's number times this.
+_IDS_PER_TASK = 2**33
+# ``approx_top_k`` counts exactly while it can track every value. Spark allows this many at most.
+_TRACKED_VALUES = 1_000_000
 
 
 class Running(NamedTuple):
@@ -100,7 +105,9 @@ def numbered_in_order(rows: DataFrame, by: str, order: str) -> DataFrame:
     """
     by_origin = rows.withColumn("_task", F.spark_partition_id())
     in_ranges = by_origin.repartitionByRange(by, order, "_task")
-    return _without_gaps(materialize(_numbered_in_tasks(in_ranges, by, order)), [by], "_task")
+    stored, tasks = _stored_with_sizes(_numbered_in_tasks(in_ranges, by, order), by)
+    first_no = F.col("_task") * _IDS_PER_TASK + _rows_before(["_task"], by)
+    return _without_gaps(stored, tasks.withColumn("first_no", first_no), [by], "_task")
 
 
 @contextmanager
@@ -110,7 +117,10 @@ def numbered_by_task(rows: DataFrame, order: str) -> Iterator[DataFrame]:
     Each task numbers its own rows by ``order``, and tasks follow each other by their first rows.
     """
     with cached(_numbered_in_tasks(rows, order)) as kept:
-        yield _without_gaps(kept, [], order)
+        tasks = kept.groupBy("_task").agg(
+            F.count("*").alias("size"), F.min("row_no").alias("first_no"), F.min(order).alias("at")
+        )
+        yield _without_gaps(kept, tasks, [], "at", "_task")
 
 
 def _numbered_in_tasks(rows: DataFrame, *order: str) -> DataFrame:
@@ -119,12 +129,33 @@ def _numbered_in_tasks(rows: DataFrame, *order: str) -> DataFrame:
     )
 
 
-def _without_gaps(numbered: DataFrame, by: Sequence[str], task_order: str) -> DataFrame:
-    """Shift each task's numbers so that they go on from those of the group's earlier tasks."""
-    tasks = numbered.groupBy("_task", *by).agg(
-        F.count("*").alias("size"), F.min("row_no").alias("first_no"), F.min(task_order).alias("at")
-    )
-    before = F.sum("size").over(Window.partitionBy(*by).orderBy("at", "_task")) - F.col("size")
+def _stored_with_sizes(numbered: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+    """Materialize ``numbered``, and count in the same pass the ``size`` of each task and group."""
+    seen, tracked = Observation(), F.lit(_TRACKED_VALUES)
+    counts = F.call_function("approx_top_k", F.concat_ws("/", "_task", by), tracked, tracked)
+    stored = materialize(numbered.observe(seen, counts.alias("sizes"), F.count("*").alias("total")))
+    sizes = dict(seen.get["sizes"])
+    if sum(sizes.values()) != seen.get["total"]:
+        raise RuntimeError(f"cannot number rows in more than {_TRACKED_VALUES} tasks and groups")
+    listed = F.explode(F.from_json(F.lit(json.dumps(sizes)), "map<string, bigint>"))
+    tasks = numbered.sparkSession.range(1, numPartitions=1).select(listed.alias("place", "size"))
+    place, kind = F.split("place", "/", 2), numbered.schema[by].dataType
+    task, group = place[0].cast("int").alias("_task"), place[1].cast(kind).alias(by)
+    return stored, tasks.select(task, group, "size")
+
+
+def _rows_before(by: Sequence[str], *order: str) -> Column:
+    return F.sum("size").over(Window.partitionBy(*by).orderBy(*order)) - F.col("size")
+
+
+def _without_gaps(
+    numbered: DataFrame, tasks: DataFrame, by: Sequence[str], *task_order: str
+) -> DataFrame:
+    """Shift each task's numbers so that they go on from those of the group's earlier tasks.
+
+    ``tasks`` has the ``size`` and the ``first_no`` of each task's share of a group.
+    """
+    before = _rows_before(by, *task_order)
     # At most one row per task and one per group, whatever the number of rows.
     shifts = tasks.select("_task", *by, (before - F.col("first_no")).alias("_shift"))
     shifted = numbered.join(F.broadcast(shifts), ["_task", *by])
